@@ -1,0 +1,91 @@
+"""Deciding which shards can hold one of a query's best matches, without missing any.
+
+Order each vector's features from rare to popular. If the rarest feature that two unit vectors
+share has the weights ``w`` and ``W``, and their more popular features have the norms ``rest`` and
+``REST``, their cosine is at most ``w * W + rest * REST`` (Bayardo, Ma and Srikant 2007; Anastasiu
+and Karypis 2014). A shard is skipped if that bound, taken over all its vectors, is below a score
+that the query is known to reach ``k`` times. For the most popular feature the bound is exact, so
+its many holders visit only the few shards that hold its heaviest entries.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidecast.operators.skew import salted_join, top_rows
+from tidecast.recommend.tiles import SCORE_STEP
+from tidecast.session import materialize
+
+_BOUNDED = ("weight", "rest", "tail")
+
+
+def route(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """List the ``shard``s that each query, by its ``slot`` among ``vectors``, has to visit."""
+    postings = materialize(_postings(vectors, k))
+    heaviest_first = Window.partitionBy("feature").orderBy(F.desc("max_tail"), "shard")
+    # Tiers of 1, 2, 4, ... shards let a query rule out most shards of a feature in a few checks.
+    shards = materialize(
+        postings.groupBy("feature", "shard")
+        .agg(*[F.max(name).alias(f"max_{name}") for name in _BOUNDED])
+        .withColumn("tier", F.floor(F.log2(F.row_number().over(heaviest_first))))
+    )
+    tiers = shards.groupBy("feature", "tier").agg(
+        *[F.max(f"max_{name}").alias(f"max_{name}") for name in _BOUNDED]
+    )
+    probes = postings.drop("shard").join(queries, "slot", "left_semi")
+    in_reach = materialize(
+        salted_join(probes, tiers, ["feature"], salt_by=["slot"])
+        .where(_can_reach_floor())
+        .select(*probes.columns, "tier")
+    )
+    return (
+        salted_join(in_reach, shards, ["feature", "tier"], salt_by=["slot"])
+        .where(_can_reach_floor())
+        .select("slot", "shard")
+        .distinct()
+    )
+
+
+def _can_reach_floor() -> Column:
+    weight, rest, tail = (F.col(name) * F.col(f"max_{name}") for name in _BOUNDED)
+    return F.least(weight + rest, tail) >= F.col("floor") - 2 * SCORE_STEP
+
+
+def _postings(vectors: DataFrame, k: int) -> DataFrame:
+    """Give each entry its unit ``weight``, ``rest``, both together as ``tail``, and a ``floor``.
+
+    The floor is a score that the entry's vector reaches with ``k`` vectors through one feature
+    alone. That holds only where no other feature can subtract, so negative vectors have none.
+    """
+    entries = vectors.select(
+        "slot",
+        "shard",
+        "norm",
+        (F.array_min("weights") > 0).alias("is_positive"),
+        F.inline(F.arrays_zip("features", "weights")).alias("feature", "raw"),
+    ).withColumn("weight", F.abs("raw") / F.col("norm"))
+    positive = entries.where(F.col("is_positive")).select("feature", "weight")
+    kth_heaviest = (
+        top_rows(positive, ["feature"], [F.desc("weight")], k)
+        .where(F.col("rank") == k)
+        .select("feature", F.col("weight").alias("kth_weight"))
+    )
+    popularity = entries.groupBy("feature").agg(F.count("*").alias("n_rows"))
+    features = materialize(popularity.join(kth_heaviest, "feature", "left"))
+
+    vector = Window.partitionBy("slot")
+    more_popular = vector.orderBy(F.desc("n_rows"), "feature").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    rest = F.sqrt(F.coalesce(F.sum(F.col("weight") ** 2).over(more_popular), F.lit(0.0)))
+    reached = F.when(F.col("is_positive"), F.col("weight") * F.col("kth_weight"))
+    return salted_join(entries, features, ["feature"], salt_by=["slot"], sizes=features).select(
+        "slot",
+        "shard",
+        "feature",
+        "weight",
+        rest.alias("rest"),
+        F.hypot("weight", rest).alias("tail"),
+        F.coalesce(F.max(reached).over(vector), F.lit(0.0)).alias("floor"),
+    )
