@@ -29,5 +29,5 @@ def folder_name(key: Column | str) -> Column:
     """
     text = F.coalesce(as_column(key).cast("string"), F.lit(""))
     safe = F.right(F.regexp_replace(text, r"[^A-Za-z0-9._-]", "_"), F.lit(_FOLDER_NAME_LENGTH))
-    hashed = F.concat_ws("-", safe, F.lower(F.hex(F.xxhash64(text))))
+    hashed = F.concat_ws("-", safe, F.hex(F.xxhash64(text)))
     return F.when((safe == text) & (text != ""), text).otherwise(hashed)

@@ -1,0 +1,22 @@
+"""Rolling statistics over the rows before the current one, in an ordered window."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
+
+
+def _rolling(statistic: Column, value: str, size: int, window: WindowSpec) -> Column:
+    # Left alone, Spark would compute the statistic over whatever part of the frame has values.
+    frame = window.rowsBetween(-size, -1)
+    return F.when(F.count(value).over(frame) == size, statistic.over(frame))
+
+
+def rolling_mean(value: str, size: int, window: WindowSpec) -> Column:
+    """Return the mean of the ``size`` previous values; null unless all of them are there."""
+    return _rolling(F.avg(value), value, size, window)
+
+
+def rolling_std(value: str, size: int, window: WindowSpec) -> Column:
+    """Return the sample deviation of the ``size`` previous values; null unless all are there."""
+    return _rolling(F.stddev_samp(value), value, size, window)

@@ -95,7 +95,7 @@ def dataset_overview(
             "type",
             F.coalesce("series_status", "status").alias("status"),
             F.coalesce("count", "n_rows").alias("count"),
-            "n_users",
+            F.when(F.col("type") == "ratings", F.coalesce("n_users", F.lit(0))).alias("n_users"),
             *SERIES_FIGURES,
             "model",
             "explanation",

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.functions.columns import named
+from tidecast.functions.dates import parse_date
 from tidecast.operators import cleaning, prices
 from tidecast.operators.extraction import dated_values_of
 from tidecast.operators.grids import carried_forward, regularize
@@ -24,10 +26,29 @@ def preprocess_prices(bars: DataFrame, output: Output) -> DataFrame:
     return series
 
 
+def preprocess_table(
+    table: DataFrame, keys: Sequence[str], output: Output, freq: str = "day"
+) -> DataFrame:
+    """Write the closes of a price table, dated by its first column, on a filled ``freq`` calendar.
+
+    The table must have a close column, and a series must not hold one date twice.
+    """
+    time = table.columns[0]
+    closes = cleaning.select_target(table, [*keys, time])
+    dated = closes.select(*keys, parse_date(named(time).cast("string")).alias("ts"), "y")
+    return _write_filled(regularize(dated, keys, "ts", "y", freqs=[freq]), keys, output)
+
+
+def _write_filled(slots: DataFrame, keys: Sequence[str], output: Output) -> DataFrame:
+    series = materialize(slots.select(*keys, "ds", carried_forward("y", keys).alias("y")))
+    output.csv("processed", series, keys, ["ds"])
+    return series
+
+
 def extract_prices(requests: DataFrame, bars: DataFrame, output: Output) -> DataFrame:
     """Write the bars that each request asks for as ``extracts``; one that gets none is a problem."""
     asked = requests.select("request_id", "symbol", "start_date", "end_date")
-    extracts = output.csv(
+    extracts = output.through_csv(
         "extracts",
         prices.requested_prices(asked, bars).select(
             "request_id", "trade_date", "symbol", "close_price", "volume"
@@ -46,9 +67,7 @@ def preprocess_folder(datasets: Datasets, output: Output) -> DataFrame:
     columns = materialize(detect_price_columns(datasets))
     roles = columns.withColumnRenamed("target_position", "value_position")
     values = materialize(dated_values_of(datasets, roles.where(F.isnotnull("value_position"))))
-    slots = regularize(values, FILE, "ts", "value", latest_by="line_no")
-    series = materialize(slots.select(*FILE, "ds", carried_forward("y", FILE).alias("y")))
-    output.csv("processed", series, FILE, ["ds"])
+    series = _write_filled(regularize(values, FILE, "ts", "value", latest_by="line_no"), FILE, output)
 
     problem = (
         F.when(F.col("status") != "ok", F.col("status"))

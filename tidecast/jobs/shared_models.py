@@ -1,4 +1,7 @@
-"""Jobs that train one model on all series, save it, and forecast every series with it."""
+"""Jobs that train one model on all series, save it, and forecast every series with it.
+
+Series whose latest rows are too few or have a gap help to train, but get no forecast.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.models.pooled import PooledForecaster, series_scales
+from tidecast.models.mllib import MLlibForecaster
+from tidecast.models.pooled import PooledForecaster
 from tidecast.models.recurrent import RecurrentForecaster
-from tidecast.models.rules import RuleForecaster
+from tidecast.models.scaling import series_scales
 from tidecast.operators.features import (
     FeatureSet,
     build_features,
@@ -19,14 +23,21 @@ from tidecast.operators.features import (
     without_gaps,
 )
 from tidecast.operators.grids import DEFAULT_HORIZON
-from tidecast.operators.metrics import forecast_metrics
 from tidecast.session import materialize
 from tidecast.sources.outputs import Output
 
 POOLED_MODEL = PooledForecaster()
 RECURRENT_MODEL = RecurrentForecaster()
 
-_LAST_VALUE = RuleForecaster(features=FeatureSet(lags=(1,)))
+
+def _starts(series: DataFrame, scales: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
+    return without_gaps(recent_values(series, keys, depth), depth).join(scales, list(keys))
+
+
+def _scaled_rows(
+    series: DataFrame, scales: DataFrame, keys: Sequence[str], features: FeatureSet
+) -> DataFrame:
+    return training_rows(build_features(series, keys, features), features).join(scales, list(keys))
 
 
 def forecast_pooled(
@@ -38,20 +49,28 @@ def forecast_pooled(
     horizon: int = DEFAULT_HORIZON,
     model: PooledForecaster = POOLED_MODEL,
 ) -> DataFrame:
-    """Forecast with an MLlib model, saved as ``pooled_model`` beside each series' ``scales``.
-
-    If no series has a complete row there is nothing to learn from, and the last value is repeated.
-    """
-    keys, depth = list(keys), model.features.depth
-    scales = output.save_models(series_scales(series, keys), source, "scales").select(*keys, "scale")
-    starts = without_gaps(recent_values(series, keys, depth), depth).join(scales, keys)
-    rows = build_features(series.join(scales, keys), keys, model.features)
-    encoded = materialize(model.encode(training_rows(rows, model.features)).drop(*model.features.names))
-    if encoded.isEmpty():
-        return _LAST_VALUE.project(starts, keys, horizon)
-    fitted = model.fit(encoded)
-    output.save_ml_model("pooled_model", fitted)
-    return model.forecast(fitted, starts, keys, horizon)
+    """Forecast with shared boosted trees, saved as ``pooled_model`` with each series' ``scales``."""
+    scales = output.save_models(series_scales(series, keys), source, "scales")
+    effects = F.lit(model.fit(_scaled_rows(series, scales, keys, model.features)))
+    output.save_models(output.spark.range(1).select(effects.alias("effects")), source, "pooled_model")
+    starts = _starts(series, scales, keys, model.features.depth)
+    return model.as_rule(effects).project(starts, keys, horizon)
+
+
+def forecast_with_mllib(
+    series: DataFrame,
+    keys: Sequence[str],
+    output: Output,
+    model: MLlibForecaster,
+    *,
+    source: str,
+    horizon: int = DEFAULT_HORIZON,
+) -> DataFrame:
+    """Forecast with an MLlib regressor, saved as ``mllib_model`` with each series' ``scales``."""
+    scales = output.save_models(series_scales(series, keys), source, "scales")
+    fitted = model.fit(_scaled_rows(series, scales, keys, model.features))
+    output.save_ml_model("mllib_model", fitted)
+    return model.forecast(fitted, _starts(series, scales, keys, model.features.depth), keys, horizon)
 
 
 def forecast_recurrent(
@@ -63,18 +82,10 @@ def forecast_recurrent(
     horizon: int = DEFAULT_HORIZON,
     model: RecurrentForecaster = RECURRENT_MODEL,
 ) -> DataFrame:
-    """Forecast with an LSTM trained on the first 80% of every series.
-
-    Saves the ``network`` and each series' ``scales``, and writes its one-step errors on the
-    remaining 20% as ``validation``.
-    """
-    keys, timesteps = list(keys), model.timesteps
-    windows = materialize(sequence_windows(series, keys, timesteps))
+    """Forecast with an LSTM trained on the first 80% of every series, saved as ``network``."""
+    windows = materialize(sequence_windows(series, keys, model.timesteps))
     weights = model.fit(windows, keys)
     network = output.spark.createDataFrame([(weights.tolist(),)], "weights array<float>")
     output.save_models(network, source, "network")
     scales = output.save_models(windows.select(*keys, "lo", "hi").distinct(), source, "scales")
-    validated = model.predict(weights, windows.where(F.col("is_validation")))
-    output.table("validation", forecast_metrics(validated, keys))
-    starts = without_gaps(recent_values(series, keys, timesteps), timesteps).join(scales, keys)
-    return model.forecast(weights, starts, keys, horizon)
+    return model.forecast(weights, _starts(series, scales, keys, model.timesteps), keys, horizon)

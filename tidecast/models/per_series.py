@@ -23,7 +23,8 @@ from tidecast.session import spread
 
 MODEL_FIELDS = (
     "model_name string, fallback_reason string, n_train bigint, n_trees int, depth int, "
-    "base double, feature array<smallint>, threshold array<double>, leaf array<double>"
+    "feature array<smallint>, threshold array<double>, leaf array<double>, "
+    "base double, low double, high double"
 )
 
 
@@ -139,11 +140,10 @@ def _fit_first_possible(learners: Sequence[Learner], x: np.ndarray, y: np.ndarra
         except Exception as error:
             failures.append(f"{learner.name}: {error}")
             continue
-        model = {
+        model = trees._asdict() | {
             "model_name": learner.name,
             "n_trees": len(trees.leaf),
             "depth": trees.feature.shape[1].bit_length(),
-            "base": trees.base,
             "feature": trees.feature.ravel().astype(np.int16),
             "threshold": trees.threshold.ravel(),
             "leaf": trees.leaf.ravel(),
@@ -159,10 +159,10 @@ def _values(model: pa.Table, name: str) -> np.ndarray:
 def _trees(model: pa.Table) -> Trees:
     n_leaves = 1 << model["depth"][0].as_py()
     return Trees(
-        model["base"][0].as_py(),
         _values(model, "feature").reshape(-1, n_leaves - 1).astype(np.intp),
         _values(model, "threshold").reshape(-1, n_leaves - 1),
         _values(model, "leaf").reshape(-1, n_leaves),
+        *(model[name][0].as_py() for name in ("base", "low", "high")),
     )
 
 

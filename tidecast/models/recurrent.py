@@ -8,17 +8,18 @@ few hundred numbers, is ever collected.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.models import lstm
 from tidecast.operators.features import scale_span
-from tidecast.operators.grids import DEFAULT_HORIZON, check_horizon
+from tidecast.operators.grids import DEFAULT_HORIZON, check_horizon, dated_forecasts
+from tidecast.operators.metrics import mean_absolute_error
 
 _WINDOWS_PER_SHARD = 25_000
 _MIN_SHARDS = 8
@@ -90,7 +91,7 @@ class RecurrentForecaster:
         )
         return np.array([weight for _, weight in sorted(averaged.collect())], np.float32)
 
-    def _path(self, weights: np.ndarray, steps: int):
+    def _path(self, weights: np.ndarray, steps: int) -> Callable[[Column | str], Column]:
         """Return a function from a column of windows to the ``steps`` values that follow each."""
         width = self.timesteps
 
@@ -102,10 +103,19 @@ class RecurrentForecaster:
 
         return F.arrow_udf(follow, "array<double>")
 
-    def predict(self, weights: np.ndarray, windows: DataFrame) -> DataFrame:
-        """Add ``y`` and its one-step ``forecast``, in the series' own units, to windows."""
-        scaled = {"y": F.col("target"), "forecast": self._path(weights, 1)("inputs")[0]}
-        return windows.withColumns({n: F.col("lo") + v * scale_span() for n, v in scaled.items()})
+    def validate(self, weights: np.ndarray, windows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Score each series' validation windows one step ahead, beside repeating the last value."""
+        predicted = windows.where(F.col("is_validation")).select(
+            *keys,
+            _unscaled(F.col("target")).alias("y"),
+            _unscaled(self._path(weights, 1)("inputs")[0]).alias("forecast"),
+            _unscaled(F.element_at("inputs", -1)).alias("naive"),
+        )
+        return predicted.groupBy(*keys).agg(
+            F.count("*").alias("n_valid"),
+            mean_absolute_error().alias("mae"),
+            mean_absolute_error("naive").alias("naive_mae"),
+        )
 
     def forecast(
         self,
@@ -115,15 +125,10 @@ class RecurrentForecaster:
         horizon: int = DEFAULT_HORIZON,
     ) -> DataFrame:
         """Forecast recursively from gap-free ``recent_values`` with bounds ``lo`` and ``hi``."""
-        step, low = F.col("_index") + 1, F.col("lo")
-        window = F.transform(F.reverse("recent"), lambda value: (value - low) / scale_span())
-        return (
-            starts.withColumn("_path", self._path(weights, check_horizon(horizon))(window))
-            .select("*", F.posexplode("_path").alias("_index", "_scaled"))
-            .select(
-                *keys,
-                step.alias("step"),
-                F.date_add("last_day", step).alias("ds"),
-                (low + F.col("_scaled") * scale_span()).alias("forecast"),
-            )
-        )
+        window = F.transform(F.reverse("recent"), lambda y: (y - F.col("lo")) / scale_span())
+        scaled = starts.withColumn("_path", self._path(weights, check_horizon(horizon))(window))
+        return dated_forecasts(scaled, keys, F.transform("_path", _unscaled))
+
+
+def _unscaled(value: Column) -> Column:
+    return F.col("lo") + value * scale_span()

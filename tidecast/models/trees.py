@@ -16,16 +16,18 @@ BINS = 64
 
 
 class Trees(NamedTuple):
-    """A model that predicts ``base`` plus one leaf of each of its complete binary trees.
+    """A model that predicts ``base`` plus one leaf of each tree, kept within ``low`` and ``high``.
 
-    Each array has one row per tree, with nodes in level order. A row goes right at a node if its
-    ``feature`` exceeds the ``threshold``.
+    Trees are complete and binary. Each array has one row per tree, with nodes in level order. A
+    row goes right at a node if its ``feature`` exceeds the ``threshold``.
     """
 
-    base: float
     feature: np.ndarray
     threshold: np.ndarray
     leaf: np.ndarray
+    base: float = 0.0
+    low: float = -np.inf
+    high: float = np.inf
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Predict each row of a feature matrix."""
@@ -34,51 +36,57 @@ class Trees(NamedTuple):
         node = np.zeros((len(x), n_trees), np.intp)
         for _ in range(n_splits.bit_length()):
             node = 2 * node + 1 + (x[row, self.feature[tree, node]] > self.threshold[tree, node])
-        return self.base + self.leaf[tree, node - n_splits].sum(axis=1)
+        return (self.base + self.leaf[tree, node - n_splits].sum(axis=1)).clip(self.low, self.high)
 
 
 class _Grower:
-    """Grows least-squares trees level by level from histograms over quantile bins."""
+    """Grows least-squares trees level by level, from histograms over quantile bins.
+
+    ``cells`` holds, per feature and row, the number of the row's bin among those of all features.
+    """
 
     def __init__(self, x: np.ndarray, max_depth: int, min_leaf: int) -> None:
         n_rows, n_features = x.shape
         self.min_leaf = max(1, min(min_leaf, n_rows // 4))
         self.depth = max(1, min(max_depth, (n_rows // self.min_leaf).bit_length() - 1))
         quantiles = np.sort(x, axis=0)[np.arange(1, BINS) * n_rows // BINS].T
-        edges = np.column_stack([quantiles, np.full(n_features, np.inf)])
-        bins = [np.searchsorted(quantiles[f], x[:, f]) + f * BINS for f in range(n_features)]
-        self.edges, self.cells = edges.ravel(), np.column_stack(bins)
+        self.edges = np.column_stack([quantiles, np.full(n_features, np.inf)]).ravel()
+        self.cells = np.array(
+            [np.searchsorted(quantiles[f], x[:, f]) + f * BINS for f in range(n_features)]
+        )
+        self._rows = np.arange(n_rows)
+        # One over a leaf's size, and 0 for a size that is too small to be allowed.
+        self._inverse = np.zeros(n_rows + 1)
+        self._inverse[self.min_leaf :] = 1 / np.arange(self.min_leaf, n_rows + 1)
 
     def grow(self, cells: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
         """Return a tree's split cells, its leaf means, and the leaf of each row."""
-        n_rows, n_features = cells.shape
-        width, row_start = len(self.edges), np.arange(n_rows) * n_features
+        width, inverse = len(self.edges), self._inverse
         # Each row weighs 1 plus a sliver of its target, so one histogram holds counts and sums.
-        weights = np.repeat(1 + target / (4 * np.abs(target).sum() or 1), n_features)
-        node, splits = np.zeros(n_rows, np.intp), []
+        weights = np.concatenate([1 + target / (4 * np.abs(target).sum() or 1)] * len(cells))
+        node, splits = np.zeros(len(target), np.intp), []
         for level in range(self.depth):
-            index = cells + (node * width)[:, None] if level else cells
+            index = cells + node * width if level else cells
             left = np.bincount(index.ravel(), weights, width << level).reshape(-1, BINS).cumsum(1)
-            left = left.reshape(-1, width)
-            n_left = np.rint(left)
+            n_left = (left + 0.5).astype(np.intp)
             left -= n_left
             n_all = n_left[:, -1:]
-            balance = n_left * (n_all - n_left)
-            allowed = balance >= self.min_leaf * np.maximum(n_all - self.min_leaf, self.min_leaf)
-            gain = np.square(left * n_all - left[:, -1:] * n_left) * allowed / (balance + 0.5)
-            # The last bin sends every row left. It wins where no real split gains anything.
+            gain = np.square(left * n_all - left[:, -1:] * n_left)
+            gain *= inverse.take(n_left) * inverse.take(n_all - n_left)
+            # A last bin sends every row left. It wins where no real split gains anything.
             gain[:, -1] = 1e-18
-            splits.append(gain.argmax(axis=1))
-            split = splits[-1][node]
-            node = 2 * node + (cells.take(row_start + split // BINS) > split)
+            split = gain.reshape(-1, width).argmax(axis=1)
+            splits.append(split)
+            tested = cells.take((split // BINS * len(target)).take(node) + self._rows)
+            node = node + node + (tested > split.take(node))
         sizes = np.bincount(node, minlength=1 << self.depth)
         means = np.bincount(node, target, 1 << self.depth) / np.maximum(sizes, 1)
         return np.concatenate(splits), means, node
 
-    def model(self, base: float, splits: Sequence[np.ndarray], leaves: Sequence[np.ndarray]) -> Trees:
+    def model(self, splits: Sequence[np.ndarray], leaves: Sequence[np.ndarray]) -> Trees:
         """Assemble grown trees into a model that works on unbinned features."""
         cells = np.array(splits, np.intp).reshape(-1, (1 << self.depth) - 1)
-        return Trees(base, cells // BINS, self.edges[cells], np.reshape(leaves, (-1, 1 << self.depth)))
+        return Trees(cells // BINS, self.edges[cells], np.reshape(leaves, (-1, 1 << self.depth)))
 
 
 def _mean(y: np.ndarray) -> float:
@@ -118,12 +126,15 @@ class Boosting:
             if self.patience is None:
                 best_size = len(splits)
                 continue
-            held_residual -= grower.model(0.0, splits[-1:], leaves[-1:]).predict(x[n_train:])
+            held_residual -= grower.model(splits[-1:], leaves[-1:]).predict(x[n_train:])
             if (error := np.square(held_residual).sum()) < best_error:
                 best_size, best_error = len(splits), error
             elif len(splits) - best_size >= self.patience:
                 break
-        return grower.model(base, splits[:best_size], leaves[:best_size])
+        # Leaves can add up to a value beyond the targets, but not by more than their range.
+        low, high = y[:n_train].min(), y[:n_train].max()
+        trees = grower.model(splits[:best_size], leaves[:best_size])
+        return trees._replace(base=base, low=2 * low - high, high=2 * high - low)
 
 
 @dataclass(frozen=True)
@@ -143,7 +154,7 @@ class Forest:
         splits, leaves = [], []
         for _ in range(self.n_trees):
             sample = random.integers(len(y), size=len(y))
-            tree, means, _ = grower.grow(grower.cells[sample], y[sample] - base)
+            tree, means, _ = grower.grow(grower.cells.take(sample, axis=1), y[sample] - base)
             splits.append(tree)
             leaves.append(means / self.n_trees)
-        return grower.model(base, splits, leaves)
+        return grower.model(splits, leaves)._replace(base=base, low=y.min(), high=y.max())

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidecast.functions.windows import rolling_mean, rolling_std
 from tidecast.operators.grids import in_time_order
 from tidecast.operators.ordering import latest_rows, with_lookback
 from tidecast.operators.splits import chronological_split
@@ -47,27 +48,24 @@ class FeatureSet:
 
     def over(self, window: WindowSpec, value: str = "y") -> dict[str, Column]:
         """Return each row's features, from the rows before it in an ordered window."""
-
-        def rolling(statistic: Column, size: int) -> Column:
-            frame = window.rowsBetween(-size, -1)
-            return F.when(F.count(value).over(frame) == size, statistic.over(frame))
-
         columns = [
             *(F.lag(value, k).over(window) for k in self.lags),
-            *(rolling(F.avg(value), m) for m in self.means),
-            *(rolling(F.stddev_samp(value), m) for m in self.deviations),
+            *(rolling_mean(value, m, window) for m in self.means),
+            *(rolling_std(value, m, window) for m in self.deviations),
         ]
         return dict(zip(self.names, columns))
 
     def after(self, recent: Column) -> dict[str, Column]:
         """Return the features of the row that follows ``recent``, an array held newest first."""
+        newest = F.get(recent, 0)
 
+        @cache
         def total(size: int, power: int) -> Column:
             # Measuring from the newest value keeps a flat stretch exact.
             shifted = F.aggregate(
                 F.slice(recent, 1, size),
                 F.lit(0.0),
-                lambda so_far, value: so_far + (value - F.get(recent, 0)) ** power,
+                lambda so_far, value: so_far + (value - newest) ** power,
             )
             return F.when(F.size(recent) >= size, shifted)
 
@@ -77,7 +75,7 @@ class FeatureSet:
 
         columns = [
             *(F.get(recent, k - 1) for k in self.lags),
-            *(F.get(recent, 0) + total(m, 1) / m for m in self.means),
+            *(newest + total(m, 1) / m for m in self.means),
             *(deviation(m) for m in self.deviations),
         ]
         return dict(zip(self.names, columns))
@@ -108,7 +106,7 @@ def build_raw_features(
 
 def training_rows(rows: DataFrame, features: FeatureSet) -> DataFrame:
     """Keep the rows that have ``y`` and every feature, which drops a series' warm-up."""
-    return rows.where(F.isnotnull(reduce(add, map(F.col, ["y", *features.names]))))
+    return rows.dropna(subset=["y", *features.names])
 
 
 def fill_features(rows: DataFrame, features: FeatureSet) -> DataFrame:

@@ -165,3 +165,11 @@ def future_dates(
         .withColumn("step", F.explode(F.sequence(F.lit(1), "_steps")))
         .select(*keys, "step", F.date_add("_last", "step").alias("ds"))
     )
+
+
+def dated_forecasts(ends: DataFrame, keys: Sequence[str], path: Column) -> DataFrame:
+    """Unfold an array of forecasts per series into ``step``, ``ds`` after ``last_day``, ``forecast``."""
+    step = F.col("_index") + 1
+    return ends.select(*keys, "last_day", F.posexplode(path).alias("_index", "forecast")).select(
+        *keys, step.alias("step"), F.date_add("last_day", step).alias("ds"), "forecast"
+    )

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidecast.operators.skew import top_rows
-from tidecast.session import task_count
+from tidecast.session import materialize, task_count
 
 BLOCKS_PER_TASK = 8
+MIN_BLOCK_ROWS = 25_000
 MAX_CUTS = 65_535
 
 _BLOCK = "_block"
@@ -37,39 +38,47 @@ class _Blocks:
         self.within = Window.partitionBy(*self.block_keys).orderBy(*order)
         self.across = Window.partitionBy(*keys).orderBy(_BLOCK)
 
-        n_cuts = min(BLOCKS_PER_TASK * task_count(rows.sparkSession) - 1, MAX_CUTS)
-        stride = max(1, rows.count() // (2 * n_cuts))
-        place, draw = F.struct(*order), F.xxhash64(*keys, *order)
-        cuts = (
-            rows.where(F.pmod(draw, stride) == 0)
-            .select(*keys, place.alias("_place"), draw.alias("_draw"))
-            .orderBy("_draw", *keys, "_place")
-            .limit(n_cuts)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
-        )
-
-        def numbered(how: str) -> DataFrame:
-            # A binary search, unrolled so that it compiles into the join and copies no array.
-            table = rows.join(F.broadcast(cuts), self.keys, how).withColumn(_BLOCK, F.lit(0))
-            for bit in reversed(range(n_cuts.bit_length())):
-                passed = F.get("_cuts", F.col(_BLOCK) + (2**bit - 1)) <= place
-                step = F.when(passed, 2**bit).otherwise(0)
-                table = table.withColumn(_BLOCK, F.col(_BLOCK) + step)
-            return table.drop("_cuts")
-
-        self.rows = numbered("left")
-        self.rows_of_cut_series = numbered("inner")
+        n_rows, most_blocks = rows.count(), BLOCKS_PER_TASK * task_count(rows.sparkSession)
+        self.n_cuts = min(n_rows // MIN_BLOCK_ROWS, most_blocks - 1, MAX_CUTS)
+        self.rows = rows.withColumn(_BLOCK, F.lit(0))
+        if self.n_cuts:
+            cuts = F.broadcast(_pick_cuts(rows, keys, order, n_rows, self.n_cuts))
+            self.rows_of_cut_series = self._locate(self.rows.join(cuts, self.keys), order)
+            self.rows = self._locate(self.rows.join(cuts, self.keys, "left"), order)
+
+    def _locate(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        # A binary search, unrolled so that it compiles into the join and copies no array.
+        block, place = F.col(_BLOCK), F.struct(*order)
+        for bit in reversed(range(self.n_cuts.bit_length())):
+            passed = F.get("_cuts", block + (2**bit - 1)) <= place
+            rows = rows.withColumn(_BLOCK, block + F.when(passed, 2**bit).otherwise(0))
+        return rows.drop("_cuts")
 
     def with_carry(self, summary: Column, combine: Callable[[str], Column]) -> DataFrame:
         """Add ``_carry``: the ``summary`` of all earlier blocks, folded with ``combine``."""
+        if not self.n_cuts:
+            return self.rows.withColumn("_carry", F.lit(None))
         earlier = self.across.rowsBetween(Window.unboundedPreceding, -1)
         carries = (
             self.rows_of_cut_series.groupBy(*self.block_keys)
             .agg(summary.alias("_summary"))
             .select(*self.block_keys, combine("_summary").over(earlier).alias("_carry"))
         )
-        return self.rows.join(F.broadcast(carries), self.block_keys, "left")
+        return self.rows.join(F.broadcast(materialize(carries)), self.block_keys, "left")
+
+
+def _pick_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int, n_cuts: int
+) -> DataFrame:
+    draw = F.xxhash64(*keys, *order)
+    return materialize(
+        rows.where(F.pmod(draw, max(1, n_rows // (2 * n_cuts))) == 0)
+        .select(*keys, F.struct(*order).alias("_place"), draw.alias("_draw"))
+        .orderBy("_draw", *keys, "_place")
+        .limit(n_cuts)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
+    )
 
 
 def sort_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -110,23 +119,24 @@ def with_lookback(
     Each block borrows the ``depth`` rows before it for as long as the window runs.
     """
     blocks = _Blocks(rows, keys, order)
-    row = F.struct(*order, *[name for name in rows.columns if name not in (*keys, *order)])
+    added = dict(columns(blocks.within))
+    padded = blocks.rows.withColumn("_borrowed", F.lit(False))
+    if blocks.n_cuts:
+        borrowed = _rows_before_blocks(blocks, order, depth)
+        padded = padded.unionByName(borrowed.withColumn("_borrowed", F.lit(True)))
+    return padded.withColumns(added).where(~F.col("_borrowed")).select(*rows.columns, *added)
+
+
+def _rows_before_blocks(blocks: _Blocks, order: Sequence[str], depth: int) -> DataFrame:
+    others = [name for name in blocks.rows.columns if name not in (*blocks.block_keys, *order)]
     # A block holds at least one row, so the ``depth`` blocks before it hold all that it needs.
     before = F.flatten(F.collect_list("_tail").over(blocks.across.rowsBetween(-depth, -1)))
-    borrowed = (
+    return (
         latest_rows(blocks.rows_of_cut_series, blocks.block_keys, order, depth)
         .groupBy(*blocks.block_keys)
-        .agg(F.sort_array(F.collect_list(row)).alias("_tail"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias("_tail"))
         .withColumn("_before", F.slice(F.reverse(before), 1, depth))
-        .select(*blocks.block_keys, F.inline("_before"), F.lit(True).alias("_borrowed"))
-    )
-    added = dict(columns(blocks.within))
-    return (
-        blocks.rows.withColumn("_borrowed", F.lit(False))
-        .unionByName(borrowed)
-        .withColumns(added)
-        .where(~F.col("_borrowed"))
-        .select(*rows.columns, *added)
+        .select(*blocks.block_keys, F.inline("_before"))
     )
 
 

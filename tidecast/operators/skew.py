@@ -27,8 +27,8 @@ def salted_join(
     """Join ``rows`` to ``lookup``, splitting each large key of ``rows`` over several tasks.
 
     Rows of a large key are salted by a hash of ``salt_by`` and its lookup rows are repeated once
-    per salt; other keys are joined as they are. The result is that of a plain join. Only the list
-    of large keys is broadcast, and it holds at most ``MAX_HOT_KEYS`` rows.
+    per salt; other keys are joined as they are. The result is that of a plain join. The large keys
+    are counted at once; only their list, of at most ``MAX_HOT_KEYS``, is collected and broadcast.
 
     A caller that knows the rows per key passes them as ``sizes`` (``keys`` and ``n_rows``) to save
     a scan. If the lookup of an inner join has large keys too, ``lookup_salt_by`` splits those.
@@ -36,47 +36,43 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti") or (lookup_salt_by and how != "inner"):
         raise ValueError(f"this salted join cannot be of kind {how!r}")
     keys = list(keys)
-    hot = _hot_keys(_sizes(rows, keys) if sizes is None else sizes, keys, rows_per_salt)
-    left, right = _salt(rows, lookup, hot, keys, salt_by, "_salt")
-    salts = ["_salt"]
+    splits = {"_salt": (_hot_keys(rows, sizes, keys, rows_per_salt), salt_by, None)}
     if lookup_salt_by:
-        hot = _hot_keys(_sizes(lookup, keys), keys, rows_per_salt)
-        right, left = _salt(right, left, hot, keys, lookup_salt_by, "_lookup_salt")
-        salts.append("_lookup_salt")
-    return left.join(right, [*keys, *salts], how).drop(*salts)
-
-
-def _sizes(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-
-
-def _hot_keys(sizes: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
-    most_salts = F.lit(4 * task_count(sizes.sparkSession))
-    return F.broadcast(
+        splits["_lookup_salt"] = (_hot_keys(lookup, None, keys, rows_per_salt), None, lookup_salt_by)
+    salts = []
+    for name, (hot, rows_by, lookup_by) in splits.items():
+        if hot is not None:
+            rows = _with_salt(rows, hot, keys, name, rows_by)
+            lookup = _with_salt(lookup, hot, keys, name, lookup_by)
+            salts.append(name)
+    return rows.join(lookup, [*keys, *salts], how).drop(*salts)
+
+
+def _hot_keys(
+    rows: DataFrame, sizes: DataFrame | None, keys: list[str], rows_per_salt: int
+) -> DataFrame | None:
+    """List the largest keys that need more than one salt, or return None if there are none."""
+    if sizes is None:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    spark = rows.sparkSession
+    n_salts = F.least(F.ceil(F.col("n_rows") / rows_per_salt), F.lit(4 * task_count(spark)))
+    hot = (
         sizes.where(F.col("n_rows") > rows_per_salt)
-        .orderBy(F.desc("n_rows"), *keys)
+        .select(*keys, n_salts.alias("_n_salts"))
+        .orderBy(F.desc("_n_salts"))
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("n_rows") / rows_per_salt), most_salts).alias("_salts"))
     )
+    found = hot.collect()
+    return F.broadcast(spark.createDataFrame(found, hot.schema)) if found else None
 
 
-def _salt(
-    split: DataFrame,
-    repeated: DataFrame,
-    hot: DataFrame,
-    keys: list[str],
-    salt_by: Sequence[str],
-    name: str,
-) -> tuple[DataFrame, DataFrame]:
-    n_salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, keys, "left").withColumn(name, salt).drop("_salts")
-
-    return (
-        with_salt(split, F.pmod(F.xxhash64(*salt_by), n_salts)),
-        with_salt(repeated, F.explode(F.sequence(F.lit(0), n_salts - 1))),
-    )
+def _with_salt(
+    side: DataFrame, hot: DataFrame, keys: list[str], name: str, by: Sequence[str] | None
+) -> DataFrame:
+    """Give each row the salt that ``by`` hashes to or, without ``by``, a copy for every salt."""
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    salt = F.pmod(F.xxhash64(*by), n_salts) if by else F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return side.join(hot, keys, "left").withColumn(name, salt).drop("_n_salts")
 
 
 def top_rows(

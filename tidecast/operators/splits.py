@@ -80,16 +80,18 @@ def rolling_origin_folds(series: DataFrame, keys: Sequence[str], folds: Folds) -
     if folds.max_train is not None:
         last = F.least(last, F.floor((offset + folds.max_train) / folds.step))
     fold_end = folds.initial + F.col("_fold") * folds.step
-    return (
-        spread(series, *keys)
-        .withColumns({"_position": _position(keys), "_length": _length(keys)})
-        .withColumn("_fold", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .select(
-            *keys,
-            fold_end.alias("fold_end"),
-            *[name for name in series.columns if name not in keys],
-            (F.col("_position") >= fold_end).alias("is_test"),
-        )
+    numbered = spread(series, *keys).withColumns(
+        {"_position": _position(keys), "_length": _length(keys)}
+    )
+    if folds.max_train is None:
+        # Growing folds multiply a series by its own length, so its rows are shared out first.
+        numbered = spread(numbered, *keys, "ds")
+    its_folds = F.when(first <= last, F.sequence(first, last))
+    return numbered.withColumn("_fold", F.explode(its_folds)).select(
+        *keys,
+        fold_end.alias("fold_end"),
+        *[name for name in series.columns if name not in keys],
+        (F.col("_position") >= fold_end).alias("is_test"),
     )
 
 

@@ -14,10 +14,17 @@ from tidecast.jobs.series_summary import SERIES_FIGURES, summarize_series
 from tidecast.models import evaluation, pooled
 from tidecast.models.additive import AdditiveForecaster
 from tidecast.models.base import FEATURE_ROW_OFFSETS
+from tidecast.models.mllib import MLlibForecaster, random_forest
 from tidecast.models.per_series import TreeForecaster
 from tidecast.models.rules import BASELINE, RuleForecaster, forecast_recursive
 from tidecast.models.trees import Boosting, Forest
-from tidecast.operators.features import COMPACT, FULL, prediction_features, training_rows
+from tidecast.operators.features import (
+    COMPACT,
+    FULL,
+    prediction_features,
+    sequence_windows,
+    training_rows,
+)
 from tidecast.operators.grids import future_dates, resample
 from tidecast.operators.splits import (
     MIN_POINTS,
@@ -144,8 +151,8 @@ def pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest one small boosted model for all series, refitted at quarterly dates."""
-    model = pooled.PooledForecaster(FULL, lambda: pooled.boosted_trees(n_trees=3))
+    """Backtest one boosted model for all series, refitted at quarterly dates."""
+    model = pooled.PooledForecaster(FULL)
     return pooled.backtest_pooled(daily_series(spark, data_dir), SERIES, model, QUARTERLY_FOLDS)
 
 
@@ -154,3 +161,27 @@ def recurrent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     output, source = Output.scratch(spark, "recurrent"), table_path(data_dir, "daily_series")
     series = daily_series(spark, data_dir)
     return shared_models.forecast_recurrent(series, SERIES, output, source=source)
+
+
+def recurrent_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the LSTM on the last fifth of each series, which its training never saw."""
+    model = shared_models.RECURRENT_MODEL
+    windows = materialize(sequence_windows(daily_series(spark, data_dir), SERIES, model.timesteps))
+    return model.validate(model.fit(windows, SERIES), windows, SERIES)
+
+
+def pooled_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit one MLlib random forest across all series and forecast each of them 30 days."""
+    return shared_models.forecast_with_mllib(
+        daily_series(spark, data_dir),
+        SERIES,
+        Output.scratch(spark, "pooled_forest"),
+        MLlibForecaster(random_forest(), COMPACT),
+        source=table_path(data_dir, "daily_series"),
+    )
+
+
+def backtest_additive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest the additive model's 30-day forecasts per series from quarterly origins."""
+    series, model = _known_values(spark, data_dir), AdditiveForecaster()
+    return evaluation.backtest(series, SERIES, model, QUARTERLY_FOLDS).scores

@@ -23,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterative jobs repeat more distinct stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

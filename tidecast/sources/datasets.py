@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.cells import is_blank, raw_cells, split_cells, without_byte_order_mark
+from tidecast.operators.ordering import first_rows
 from tidecast.operators.skew import salted_join
 from tidecast.session import materialize
 from tidecast.sources.lines import read_lines
@@ -87,6 +88,24 @@ class Datasets:
             .drop("_header_line", "line_text")
         )
 
+    def head(self, n_rows: int) -> DataFrame:
+        """Return the first data rows of the readable files, adding ``row_no`` and ``header``.
+
+        Lines are cut down before they are joined or split into cells.
+        """
+        lines = first_rows(self._lines.where(~is_blank("line_text")), FILE, ["line_no"], n_rows + 1)
+        return (
+            lines.where(F.col("row_no") > 1)
+            .join(self.readable(), FILE)
+            .select(
+                *FILE,
+                "line_no",
+                (F.col("row_no") - 1).alias("row_no"),
+                "header",
+                split_cells("line_text").alias("cells"),
+            )
+        )
+
 
 def _describe_files(parts: DataFrame) -> DataFrame:
     header_only = (F.col("_lines") == 1) & (

@@ -31,7 +31,7 @@ class Output:
     one step by finishing the next version, which ``path`` then points at. Earlier versions stay
     until their owner clears them away.
 
-    Each writer returns the rows as read back, so later stages start from the stored files.
+    Writers that return rows return them as read back, so later stages start from the stored files.
     """
 
     spark: SparkSession
@@ -57,11 +57,16 @@ class Output:
 
     def csv(
         self, name: str, rows: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ()
-    ) -> DataFrame:
+    ) -> None:
         """Write headed CSV files. Grouping and sorting read ``rows`` more than once."""
-        path = self.new_path(name)
-        write_csv(rows, path, by, order)
-        return read_csv(self.spark, path, rows.schema, multi_line=True, allow_empty=True)
+        write_csv(rows, self.new_path(name), by, order)
+
+    def through_csv(
+        self, name: str, rows: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write headed CSV files and read them back with the schema of ``rows``."""
+        self.csv(name, rows, by, order)
+        return read_csv(self.spark, self.path(name), rows.schema, multi_line=True, allow_empty=True)
 
     def json(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one JSON record per row."""

@@ -43,6 +43,7 @@ class StoredTable:
         self._folder = VersionedFolder(spark, path)
         self._latest_by = list(latest_by)
         self._compact_after = compact_after
+        self._reader = spark.read
 
     def exists(self) -> bool:
         """Tell whether anything has been written yet."""
@@ -53,18 +54,21 @@ class StoredTable:
         labelled = (v for v in self._folder.started() if v.label == _CHANGE + label)
         return any(map(self._folder.is_finished, labelled))
 
-    def read(self, within: DataFrame | None = None) -> DataFrame:
+    def read(self, within: DataFrame | None = None, *, salted: bool = False) -> DataFrame:
         """Return the table as it is now, or only its rows that match distinct rows ``within``.
 
-        Later changes do not affect the returned frame.
+        Pass ``salted`` if one of those can match any number of rows. Later changes do not affect
+        the returned frame.
         """
         versions = self._live_versions()
         if not versions:
             raise FileNotFoundError(f"{self.path} holds no table yet")
-        rows = self.spark.read.parquet(*[version.path for version in versions])
+        rows = self._reader.parquet(*[version.path for version in versions])
         columns = [name for name in rows.columns if name not in ("_version", "_deleted")]
-        if within is not None:
+        if within is not None and salted:
             rows = salted_join(rows, within, within.columns, salt_by=self.keys, how="left_semi")
+        elif within is not None:
+            rows = rows.join(within, within.columns, "left_semi")
         if len(versions) > 1:
             rows = latest_per_key(rows, self.keys, [*self._latest_by, "_version"])
         return rows.where(~F.col("_deleted")).select(*columns)
@@ -95,9 +99,9 @@ class StoredTable:
             self.compact()
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        number = max((version.number for version in self._folder.started()), default=0) + 1
-        numbered = rows.withColumn("_version", F.lit(number))
+        numbered = rows.withColumn("_version", F.lit(self._folder.next_number()))
         keyed_writer(numbered).parquet(self._folder.next_path(label))
+        self._reader = self.spark.read.schema(numbered.schema)
 
     def _live_versions(self) -> list[Version]:
         live = []

@@ -58,7 +58,11 @@ class VersionedFolder:
             return version.path
         raise FileNotFoundError(f"{self.path} holds no finished version")
 
+    def next_number(self) -> int:
+        """Return the number of the next version, passing over any that were left unfinished."""
+        return max((version.number for version in self.started()), default=0) + 1
+
     def next_path(self, label: str = "") -> str:
         """Return the path at which to write the next version."""
-        number = max((version.number for version in self.started()), default=0) + 1
-        return f"{self.path}/v{number:06d}" + (f"-{quote(label, safe='')}" if label else "")
+        suffix = f"-{quote(label, safe='')}" if label else ""
+        return f"{self.path}/v{self.next_number():06d}{suffix}"

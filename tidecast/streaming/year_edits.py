@@ -34,7 +34,8 @@ def corrected_years(
         if not log.has(label):
             log.upsert(batch, label)
         touched = materialize(batch.select(*keys).distinct())
-        replayed = apply_edits(original.read(touched), materialize(log.read(touched)), keys)
+        history = materialize(log.read(touched, salted=True))
+        replayed = apply_edits(original.read(touched), history, keys)
         table.replace(touched, materialize(replayed), label)
 
     return TableStream(edits, table, apply)
