@@ -31,7 +31,8 @@ def _as_record() -> Column:
     def field(name: Column, position: Column) -> Column:
         is_own = (name != "") & (F.array_position(header, name) == position + 1)
         # Header cells are trimmed, so a name that starts with a space cannot clash with one.
-        return F.when(is_own, name).otherwise(F.format_string(" %s #%d", name, position))
+        numbered = F.concat(F.lit(" "), F.ltrim(F.format_string("%s #%d", name, position)))
+        return F.when(is_own, name).otherwise(numbered)
 
     values = F.transform("cells", lambda cell: F.when(cell != "", cell))
     return F.map_from_arrays(F.transform(header, field), values)

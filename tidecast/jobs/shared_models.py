@@ -1,4 +1,4 @@
-"""Jobs that train one model on all series, save it, and forecast every series with it.
+"""Jobs that train one model on all series, save it, and write each series' ``forecast``.
 
 Series whose latest rows are too few or have a gap help to train, but get no forecast.
 """
@@ -20,10 +20,11 @@ from tidecast.operators.features import (
     recent_values,
     sequence_windows,
     training_rows,
+    with_training_bounds,
     without_gaps,
 )
 from tidecast.operators.grids import DEFAULT_HORIZON
-from tidecast.session import materialize
+from tidecast.session import materialize, spread
 from tidecast.sources.outputs import Output
 
 POOLED_MODEL = PooledForecaster()
@@ -54,7 +55,8 @@ def forecast_pooled(
     effects = F.lit(model.fit(_scaled_rows(series, scales, keys, model.features)))
     output.save_models(output.spark.range(1).select(effects.alias("effects")), source, "pooled_model")
     starts = _starts(series, scales, keys, model.features.depth)
-    return model.as_rule(effects).project(starts, keys, horizon)
+    forecasts = model.as_rule(effects).project(spread(starts, *keys), keys, horizon)
+    return output.table("forecast", forecasts)
 
 
 def forecast_with_mllib(
@@ -70,7 +72,8 @@ def forecast_with_mllib(
     scales = output.save_models(series_scales(series, keys), source, "scales")
     fitted = model.fit(_scaled_rows(series, scales, keys, model.features))
     output.save_ml_model("mllib_model", fitted)
-    return model.forecast(fitted, _starts(series, scales, keys, model.features.depth), keys, horizon)
+    starts = _starts(series, scales, keys, model.features.depth)
+    return output.table("forecast", model.forecast(fitted, starts, keys, horizon))
 
 
 def forecast_recurrent(
@@ -87,5 +90,7 @@ def forecast_recurrent(
     weights = model.fit(windows, keys)
     network = output.spark.createDataFrame([(weights.tolist(),)], "weights array<float>")
     output.save_models(network, source, "network")
-    scales = output.save_models(windows.select(*keys, "lo", "hi").distinct(), source, "scales")
-    return model.forecast(weights, _starts(series, scales, keys, model.timesteps), keys, horizon)
+    bounds = with_training_bounds(series, keys).select(*keys, "lo", "hi").dropna().distinct()
+    scales = output.save_models(bounds, source, "scales")
+    starts = _starts(series, scales, keys, model.timesteps)
+    return output.table("forecast", model.forecast(weights, starts, keys, horizon))

@@ -11,6 +11,7 @@ import numpy as np
 HIDDEN = 12
 # Day-to-day moves of a min-max scaled series are small; this brings them near unit size.
 _GAIN = 8.0
+# Rows: the hidden state, the value and the bias. Columns: forget, write and read gate, candidate.
 _GATE_SHAPE = (HIDDEN + 2, 4 * HIDDEN)
 
 
@@ -21,8 +22,15 @@ def initial_weights(seed: int) -> np.ndarray:
     return np.concatenate([gates.ravel(), np.zeros(HIDDEN)]).astype(np.float32)
 
 
+def _without_candidate_bias(gates: np.ndarray) -> np.ndarray:
+    """Keep the cell empty on a flat window, so that a constant series is forecast as constant."""
+    gates = gates.reshape(_GATE_SHAPE).copy()
+    gates[-1, -HIDDEN:] = 0
+    return gates
+
+
 def _forward(weights: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-    gates = weights[:-HIDDEN].reshape(_GATE_SHAPE)
+    gates = _without_candidate_bias(weights[:-HIDDEN])
     hidden = cell = np.zeros((len(windows), HIDDEN), weights.dtype)
     ones, trace = np.ones(len(windows), weights.dtype), []
     for value in (_GAIN * (windows - windows[:, -1:])).astype(weights.dtype).T:
@@ -44,7 +52,7 @@ def predict(weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
 def gradient(weights: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Return the gradient of half the mean squared error, by backpropagation through time."""
     predicted, hidden, trace = _forward(weights, windows)
-    gates = weights[:-HIDDEN].reshape(_GATE_SHAPE)
+    gates = _without_candidate_bias(weights[:-HIDDEN])
     error = ((predicted - targets) / (_GAIN * len(targets))).astype(weights.dtype)
     d_gates, d_hidden, d_cell = np.zeros_like(gates), np.outer(error, weights[-HIDDEN:]), 0.0
     for inputs, squashed, forget, write, read, previous, exposed in reversed(trace):
@@ -53,4 +61,4 @@ def gradient(weights: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> n
         d_sums = np.hstack([0.5 * np.hstack(halved), d_cell * write]) * (1 - squashed**2)
         d_gates += inputs.T @ d_sums
         d_hidden, d_cell = d_sums @ gates[:HIDDEN].T, d_cell * forget
-    return np.concatenate([d_gates.ravel(), error @ hidden])
+    return np.concatenate([_without_candidate_bias(d_gates).ravel(), error @ hidden])

@@ -145,17 +145,22 @@ def scale_span() -> Column:
     return F.when(F.col("hi") > F.col("lo"), F.col("hi") - F.col("lo")).otherwise(1.0)
 
 
+def with_training_bounds(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_validation`` and each series' least and greatest training value, ``lo`` and ``hi``."""
+    whole, training_y = Window.partitionBy(*keys), F.when(~F.col("is_validation"), F.col("y"))
+    return chronological_split(series, keys).withColumns(
+        {"lo": F.min(training_y).over(whole), "hi": F.max(training_y).over(whole)}
+    )
+
+
 def sequence_windows(series: DataFrame, keys: Sequence[str], timesteps: int = 30) -> DataFrame:
     """Cut series into the min-max scaled ``inputs`` and ``target`` of a sequence model.
 
-    The bounds ``lo`` and ``hi`` come from training rows only, so validation leaks nothing.
+    The bounds come from training rows only, so validation leaks nothing.
     """
-    whole = Window.partitionBy(*keys)
-    training_y = F.when(~F.col("is_validation"), F.col("y"))
     before = in_time_order(keys).rowsBetween(-timesteps, -1)
     return (
-        chronological_split(spread(series, *keys), keys)
-        .withColumns({"lo": F.min(training_y).over(whole), "hi": F.max(training_y).over(whole)})
+        with_training_bounds(spread(series, *keys), keys)
         .withColumn("target", (F.col("y") - F.col("lo")) / scale_span())
         .withColumn("inputs", F.collect_list("target").over(before))
         .where(F.isnotnull("target") & (F.size("inputs") == timesteps))

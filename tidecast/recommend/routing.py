@@ -5,7 +5,8 @@ share has the weights ``w`` and ``W``, and their more popular features have the
 ``REST``, their cosine is at most ``w * W + rest * REST`` (Bayardo, Ma and Srikant 2007; Anastasiu
 and Karypis 2014). A shard is skipped if that bound, taken over all its vectors, is below a score
 that the query is known to reach ``k`` times. For the most popular feature the bound is exact, so
-its many holders visit only the few shards that hold its heaviest entries.
+its many holders visit only the few shards that hold its heaviest entries. Shards follow the ids, so
+one that could at best tie is skipped as well if it comes too late to win the tie.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from tidecast.recommend.tiles import SCORE_STEP
 from tidecast.session import materialize
 
 _BOUNDED = ("weight", "rest", "tail")
+# More than the floating-point error of any score or bound.
+_SLACK = 1e-11
 
 
 def route(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -31,7 +34,8 @@ def route(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         .withColumn("tier", F.floor(F.log2(F.row_number().over(heaviest_first))))
     )
     tiers = shards.groupBy("feature", "tier").agg(
-        *[F.max(f"max_{name}").alias(f"max_{name}") for name in _BOUNDED]
+        F.min("shard").alias("shard"),
+        *[F.max(f"max_{name}").alias(f"max_{name}") for name in _BOUNDED],
     )
     probes = postings.drop("shard").join(queries, "slot", "left_semi")
     in_reach = materialize(
@@ -49,13 +53,18 @@ def route(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 def _can_reach_floor() -> Column:
     weight, rest, tail = (F.col(name) * F.col(f"max_{name}") for name in _BOUNDED)
-    return F.least(weight + rest, tail) >= F.col("floor") - 2 * SCORE_STEP
+    return _standing(F.least(weight + rest, tail) + _SLACK, "shard") >= F.col("floor")
+
+
+def _standing(score: Column, slot: str) -> Column:
+    """Return a value that is higher for the match that ranks first."""
+    return F.struct(F.rint(score / SCORE_STEP).alias("steps"), (-F.col(slot)).alias("earliness"))
 
 
 def _postings(vectors: DataFrame, k: int) -> DataFrame:
     """Give each entry its unit ``weight``, ``rest``, both together as ``tail``, and a ``floor``.
 
-    The floor is a score that the entry's vector reaches with ``k`` vectors through one feature
+    The floor is a standing that the entry's vector reaches with ``k`` vectors through one feature
     alone. That holds only where no other feature can subtract, so negative vectors have none.
     """
     entries = vectors.select(
@@ -65,11 +74,14 @@ def _postings(vectors: DataFrame, k: int) -> DataFrame:
         (F.array_min("weights") > 0).alias("is_positive"),
         F.inline(F.arrays_zip("features", "weights")).alias("feature", "raw"),
     ).withColumn("weight", F.abs("raw") / F.col("norm"))
-    positive = entries.where(F.col("is_positive")).select("feature", "weight")
+    positive = entries.where(F.col("is_positive")).select("feature", "weight", "slot")
     kth_heaviest = (
-        top_rows(positive, ["feature"], [F.desc("weight")], k)
-        .where(F.col("rank") == k)
-        .select("feature", F.col("weight").alias("kth_weight"))
+        top_rows(positive, ["feature"], [F.desc("weight"), "slot"], k)
+        .groupBy("feature")
+        .agg(
+            F.when(F.count("*") == k, F.min("weight")).alias("kth_weight"),
+            F.max("slot").alias("last_slot"),
+        )
     )
     popularity = entries.groupBy("feature").agg(F.count("*").alias("n_rows"))
     features = materialize(popularity.join(kth_heaviest, "feature", "left"))
@@ -79,7 +91,8 @@ def _postings(vectors: DataFrame, k: int) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     rest = F.sqrt(F.coalesce(F.sum(F.col("weight") ** 2).over(more_popular), F.lit(0.0)))
-    reached = F.when(F.col("is_positive"), F.col("weight") * F.col("kth_weight"))
+    reached = F.when(F.col("is_positive"), F.col("weight") * F.col("kth_weight") - _SLACK)
+    floor = F.max(_standing(F.coalesce(reached, F.lit(-1.0)), "last_slot")).over(vector)
     return salted_join(entries, features, ["feature"], salt_by=["slot"], sizes=features).select(
         "slot",
         "shard",
@@ -87,5 +100,5 @@ def _postings(vectors: DataFrame, k: int) -> DataFrame:
         "weight",
         rest.alias("rest"),
         F.hypot("weight", rest).alias("tail"),
-        F.coalesce(F.max(reached).over(vector), F.lit(0.0)).alias("floor"),
+        floor.alias("floor"),
     )

@@ -66,19 +66,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
     """Return how many tasks a stage should have: the shuffle width, or more to use every core."""
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_width, spark.sparkContext.defaultParallelism)
+    return max(_shuffle_width(spark), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
-    """Hash ``rows`` over a fixed number of tasks.
+    """Hash ``rows`` over a fixed number of tasks, at least two per core.
 
     Adaptive execution merges partitions by their bytes. That starves a stage whose input is small
-    but whose work is not, such as a model fit or a large ``explode``.
+    but whose work is not, such as a model fit or a large ``explode``. The number differs from the
+    shuffle width, or Spark would reuse an earlier shuffle on the same keys, which it may merge.
     """
-    return rows.repartition(task_count(rows.sparkSession), *by)
+    spark = rows.sparkSession
+    n_tasks = max(_shuffle_width(spark) + 1, 2 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *by)
 
 
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
