@@ -60,7 +60,8 @@ def test_fill_crosses_blocks_that_hold_no_value(table, records):
 
 
 def test_lookback_equals_one_window_over_the_series(table):
-    whole = table.withColumns(SHORT.over(Window.partitionBy(*KEYS).orderBy(*ORDER)))
+    lags = SHORT.lags_needed(Window.partitionBy(*KEYS).orderBy(*ORDER), "y")
+    whole = SHORT.from_lags(table.withColumns(lags))
     assert_same_rows(build_raw_features(table, KEYS, ORDER, "y", SHORT), whole)
 
 

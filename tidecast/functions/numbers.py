@@ -24,9 +24,14 @@ def _starting_with(text: Column | str, pattern: str) -> Column:
     return F.regexp_substr(F.trim(text), F.lit(rf"\A{pattern}"))
 
 
+def _wholly(text: Column | str, pattern: str) -> Column:
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A *+{pattern} *+\z"), text)
+
+
 def strict_number(text: Column | str) -> Column:
     """Read a cell that is a decimal number and nothing else."""
-    return finite(_starting_with(text, rf"{DECIMAL}\z").try_cast("double"))
+    return finite(_wholly(text, DECIMAL).try_cast("double"))
 
 
 def leading_number(text: Column | str) -> Column:
@@ -41,7 +46,7 @@ def edited_number(text: Column | str) -> Column:
 
 def strict_integer(text: Column | str) -> Column:
     """Read a cell that is a 64-bit integer and nothing else."""
-    return _starting_with(text, rf"{INTEGER}\z").try_cast("bigint")
+    return _wholly(text, INTEGER).try_cast("bigint")
 
 
 def leading_integer(text: Column | str) -> Column:

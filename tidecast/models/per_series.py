@@ -94,7 +94,9 @@ class TreeForecaster:
     ) -> DataFrame:
         """Forecast recursively. Of the history, only the rows that the features reach are sent."""
         offset = feature_row_offset(self.feature_row)
-        starts = models.join(recent_values(history, keys, self.features.depth + offset), list(keys))
+        recent = recent_values(history, keys, self.features.depth + offset)
+        # Spark cannot tell how large model rows are, and might otherwise broadcast them.
+        starts = models.join(recent.hint("shuffle_hash"), list(keys))
         return _apply(starts, future, keys, partial(_recurse, self.features, offset))
 
 

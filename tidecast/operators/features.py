@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidecast.functions.windows import rolling_mean, rolling_std
+from tidecast.functions.rolling import rolling_mean, rolling_std
 from tidecast.operators.grids import in_time_order
 from tidecast.operators.ordering import latest_rows, with_lookback
 from tidecast.operators.splits import chronological_split
 from tidecast.session import spread
 
+_BACK = "_back_"
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -31,6 +33,8 @@ class FeatureSet:
     def __post_init__(self) -> None:
         if min((*self.lags, *self.means, *self.deviations), default=0) < 1:
             raise ValueError("a feature set needs lags or windows, all of at least one row")
+        if 1 in self.deviations:
+            raise ValueError("a deviation needs at least two rows")
 
     @property
     def names(self) -> list[str]:
@@ -46,37 +50,26 @@ class FeatureSet:
         """How many rows back the features reach."""
         return max((*self.lags, *self.means, *self.deviations))
 
-    def over(self, window: WindowSpec, value: str = "y") -> dict[str, Column]:
-        """Return each row's features, from the rows before it in an ordered window."""
-        columns = [
-            *(F.lag(value, k).over(window) for k in self.lags),
-            *(rolling_mean(value, m, window) for m in self.means),
-            *(rolling_std(value, m, window) for m in self.deviations),
-        ]
-        return dict(zip(self.names, columns))
+    def lags_needed(self, window: WindowSpec, value: str) -> dict[str, Column]:
+        """Return the helper columns from which ``from_lags`` computes the features."""
+        distances = sorted({*self.lags, *range(1, max((0, *self.means, *self.deviations)) + 1)})
+        return {f"{_BACK}{k}": F.lag(value, k).over(window) for k in distances}
+
+    def from_lags(self, rows: DataFrame) -> DataFrame:
+        """Replace the columns of ``lags_needed`` by the features."""
+        helpers = [name for name in rows.columns if name.startswith(_BACK)]
+        return rows.withColumns(self._columns(lambda k: F.col(f"{_BACK}{k}"))).drop(*helpers)
 
     def after(self, recent: Column) -> dict[str, Column]:
         """Return the features of the row that follows ``recent``, an array held newest first."""
-        newest = F.get(recent, 0)
-
-        @cache
-        def total(size: int, power: int) -> Column:
-            # Measuring from the newest value keeps a flat stretch exact.
-            shifted = F.aggregate(
-                F.slice(recent, 1, size),
-                F.lit(0.0),
-                lambda so_far, value: so_far + (value - newest) ** power,
-            )
-            return F.when(F.size(recent) >= size, shifted)
-
-        def deviation(size: int) -> Column:
-            squares = F.abs(total(size, 2) - total(size, 1) ** 2 / size)
-            return F.sqrt(F.try_divide(squares, F.lit(size - 1)))
+        return self._columns(lambda k: F.get(recent, k - 1))
 
+    def _columns(self, rows_back: Callable[[int], Column]) -> dict[str, Column]:
+        earlier = [rows_back(k) for k in range(1, self.depth + 1)]
         columns = [
-            *(F.get(recent, k - 1) for k in self.lags),
-            *(newest + total(m, 1) / m for m in self.means),
-            *(deviation(m) for m in self.deviations),
+            *(earlier[k - 1] for k in self.lags),
+            *(rolling_mean(earlier[:m]) for m in self.means),
+            *(rolling_std(earlier[:m]) for m in self.deviations),
         ]
         return dict(zip(self.names, columns))
 
@@ -92,16 +85,18 @@ PRESETS = {"full": FULL, "standard": STANDARD, "means": MEANS, "short": SHORT, "
 
 def build_features(series: DataFrame, keys: Sequence[str], features: FeatureSet) -> DataFrame:
     """Add the features of ``y`` to every row of a series, with one shuffle and one sort."""
-    return spread(series, *keys).withColumns(features.over(in_time_order(keys)))
+    lags = features.lags_needed(in_time_order(keys), "y")
+    return features.from_lags(spread(series, *keys).withColumns(lags))
 
 
 def build_raw_features(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, features: FeatureSet
 ) -> DataFrame:
     """Add the features of ``value`` to raw rows, however many of them one series holds."""
-    return with_lookback(
-        rows, keys, order, features.depth, lambda window: features.over(window, value)
+    lagged = with_lookback(
+        rows, keys, order, features.depth, lambda window: features.lags_needed(window, value)
     )
+    return features.from_lags(lagged)
 
 
 def training_rows(rows: DataFrame, features: FeatureSet) -> DataFrame:

@@ -24,7 +24,7 @@ _SLACK = 1e-11
 
 
 def route(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """List the ``shard``s that each query, by its ``slot`` among ``vectors``, has to visit."""
+    """List the ``shard``s that each query ``slot`` has to visit, with the ``min_score`` it needs."""
     postings = materialize(_postings(vectors, k))
     heaviest_first = Window.partitionBy("feature").orderBy(F.desc("max_tail"), "shard")
     # Tiers of 1, 2, 4, ... shards let a query rule out most shards of a feature in a few checks.
@@ -46,7 +46,7 @@ def route(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return (
         salted_join(in_reach, shards, ["feature", "tier"], salt_by=["slot"])
         .where(_can_reach_floor())
-        .select("slot", "shard")
+        .select("slot", "shard", (F.col("floor.steps") * SCORE_STEP).alias("min_score"))
         .distinct()
     )
 
@@ -70,10 +70,9 @@ def _postings(vectors: DataFrame, k: int) -> DataFrame:
     entries = vectors.select(
         "slot",
         "shard",
-        "norm",
         (F.array_min("weights") > 0).alias("is_positive"),
-        F.inline(F.arrays_zip("features", "weights")).alias("feature", "raw"),
-    ).withColumn("weight", F.abs("raw") / F.col("norm"))
+        F.inline(F.arrays_zip("features", "weights")).alias("feature", "weight"),
+    ).withColumn("weight", F.abs("weight"))
     positive = entries.where(F.col("is_positive")).select("feature", "weight", "slot")
     kth_heaviest = (
         top_rows(positive, ["feature"], [F.desc("weight"), "slot"], k)
