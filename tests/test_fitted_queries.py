@@ -20,7 +20,7 @@ from tidecast.plans import (
     recommendations,
     recommendations_sql,
 )
-from tidecast.plans.shared_sql import CURRENT_BARS
+from tidecast.plans.shared_sql import CURRENT_BARS, SERIES
 
 QUERIES = [
     prices.ticker_forecast_job,
@@ -80,7 +80,7 @@ def filled_closes(bars, key, time="trade_date"):
 
 @pytest.fixture(scope="module")
 def daily(sql):
-    return as_series(sql("FROM daily_series"), "series_id")
+    return as_series(sql(f"WITH {SERIES} FROM series"), "series_id")
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +89,11 @@ def closes(sql):
     return filled_closes(bars, "symbol", "ds")
 
 
+def complete_days(y, depth):
+    """Return the values of the days that have one, as do the ``depth`` days before them."""
+    return y[y.rolling(depth + 1).count() == depth + 1]
+
+
 def long_and_varying(series, n_days):
     return [name for name, y in series.items() if y.count() >= n_days and y.nunique() > 1]
 
@@ -134,7 +139,7 @@ def test_split_forecasts_stay_near_their_training_targets(result, closes):
     rows = result("split_forecast_job")
     assert set(rows.symbol) == {name for name, y in closes.items() if y.count() >= 32}
     for name, own in rows.groupby("symbol"):
-        targets = closes[name].dropna().iloc[30:]
+        targets = complete_days(closes[name], 30)
         assert set(own.n_train) == {len(targets) * 4 // 5} and len(own) == 30
         assert_near_range(own.forecast, targets.iloc[: len(targets) * 4 // 5])
 
@@ -179,7 +184,7 @@ def test_early_stopping_splits_like_the_training_table_and_beats_the_mean(result
 def test_forest_predicts_the_later_days_within_its_targets(result, daily):
     wins = {}
     for name, predicted in as_series(result("forest_one_step"), "series_id", value="prediction").items():
-        complete = daily[name].dropna().iloc[7:]
+        complete = complete_days(daily[name], 7)
         train, test = complete.iloc[: len(complete) * 4 // 5], complete.iloc[len(complete) * 4 // 5 :]
         assert predicted.index.equals(test.index) and predicted.between(train.min(), train.max()).all()
         wins[name] = (test - predicted).abs().mean() < (test - train.mean()).abs().mean()
@@ -206,7 +211,7 @@ def check_first_week(rows, series, eligible, n_days, tolerance):
     assert_mostly(
         abs(forecasts[name].iloc[:7].mean() - series[name].iloc[-7:].mean())
         <= tolerance * series[name].std()
-        for name in long_and_varying(series, n_days)
+        for name in forecasts.keys() & long_and_varying(series, n_days)
     )
 
 
@@ -230,7 +235,8 @@ def test_the_network_beats_repeating_the_last_value_on_unseen_days(result, daily
 
 def test_stored_models_predict_what_the_fresh_ones_did(result, daily):
     rows = result("model_store_reload").set_index("series_id")
-    assert dict(rows.n_train) == {name: y.count() - 7 for name, y in daily.items() if y.count() >= 15}
+    sizes = {name: len(complete_days(y, 7)) for name, y in daily.items()}
+    assert dict(rows.n_train) == {name: size for name, size in sizes.items() if size >= 8}
     assert rows.prediction.equals(rows.reloaded_prediction) and rows.prediction.notna().all()
     assert set(rows.model_name) == {"boosted"} and rows.fallback_reason.isna().all()
 
@@ -263,7 +269,7 @@ def test_pooled_backtest_cuts_all_series_at_the_same_dates(result, daily):
     expected = {}
     for cut in pd.date_range(days.min(), days.max())[1000:-29:90]:
         for name, y in daily.items():
-            complete = y.dropna().iloc[30:]
+            complete = complete_days(y, 30)
             train, test = complete[complete.index < cut], complete[cut : cut + pd.Timedelta(days=29)]
             if len(train) and len(test):
                 expected[cut, name] = (len(train), len(test), (test - train.mean()).abs().mean())

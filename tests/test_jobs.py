@@ -13,7 +13,6 @@ from tidecast.jobs import (
     folder,
     preparation,
     recommendations,
-    refresh,
     requests,
     series_summary,
     tickers,
@@ -136,10 +135,10 @@ def test_a_failed_refit_falls_back_to_the_holdout_model(spark, output):
     class FailsOnAllRows:
         name = "boosted"
 
-        def fit(self, x, y):
-            if len(y) > 90:
+        def fit(self, samples):
+            if max(len(y) for _, y in samples) > 90:
                 raise MemoryError
-            return Boosting(5).fit(x, y)
+            return Boosting(5).fit(samples)
 
     summary = series_summary.summarize_series(
         series(spark, flat=[4] * 100, short=[1] * 49),
@@ -237,25 +236,3 @@ def test_inputs_without_the_needed_columns_or_rows_are_rejected(spark, output):
         recommendations.summarize_items(frame(spark, "seq long, item_id long", []), output)
     with pytest.raises(ValueError, match="no bars"):
         exports.export_bars(frame(spark, "price_bars", []), output)
-
-
-def test_a_late_load_is_merged_once_and_writes_only_changed_days(spark, tmp_path):
-    grid = refresh.DailyGrid(spark, str(tmp_path), KEY)
-    grid.merge(series(spark, a=[1, 2, None, 4], other=[9]), "ds", "y", "first")
-    late = frame(spark, "daily_series", [("a", day(1), 4.0), ("a", day(-2), 0.0)])
-    for _ in range(2):
-        grid.merge(late, "ds", "y", "late")
-    merged = rows_of(grid.read().where("series_id = 'a'"), "ds", "n_readings", "y")
-    assert [row[1:] for row in merged] == [(1, 0), (0, 0), (1, 1), (2, 3), (0, 3), (1, 4)]
-    [change] = tmp_path.glob("*late")
-    assert rows_of(spark.read.parquet(str(change)), "ds") == [(day(at),) for at in (-2, -1, 1, 2)]
-
-
-def test_a_revised_bar_marks_the_rows_that_depend_on_it_even_if_merged_twice(spark, tmp_path):
-    table = refresh.PriceFeatures(spark, str(tmp_path))
-    table.merge(bars(spark, A=range(12)), "first")
-    load = frame(spark, "price_bars", [bar(98, "A", day(2), 50.0), bar(99, "A", day(12), 1.0)])
-    for _ in range(2):
-        table.merge(load, "second")
-    changes = [change for _, change in rows_of(table.read("second"), "ds", "change")]
-    assert changes == ["same"] * 2 + ["revised"] * 8 + ["same"] * 2 + ["new"]

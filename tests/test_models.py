@@ -37,7 +37,7 @@ def pandas_features(values, features):
 
 def fit_locally(values, features):
     x = pandas_features(values, features)
-    return SMALL_BOOSTING.fit(x[features.depth : -1], np.array(values[features.depth :]))
+    return SMALL_BOOSTING.fit([(x[features.depth : -1], np.array(values[features.depth :]))])[0]
 
 
 def forecasts_of(table, name):
@@ -89,10 +89,10 @@ def test_a_failing_learner_falls_back_for_its_own_series_only(spark):
         name: str
         most_rows: int
 
-        def fit(self, x, y):
-            if len(y) > self.most_rows:
+        def fit(self, samples):
+            if max(len(y) for _, y in samples) > self.most_rows:
                 raise RuntimeError("too long")
-            return Boosting(5).fit(x, y)
+            return Boosting(5).fit(samples)
 
     table = series(spark, a=weekly(20), b=weekly(40), c=weekly(60))
     model = TreeForecaster(COMPACT, [Picky("first", 20), Picky("second", 40)])

@@ -15,6 +15,10 @@ def noisy_steps(n_rows, seed):
     return x, 5.0 * (x[:, 0] > 0) * (x[:, 1] > 0) + x[:, 2] + draw.normal(0, 0.1, n_rows)
 
 
+def fit(learner, x, y):
+    return learner.fit([(x, y)])[0]
+
+
 def greedy_tree(x, y, depth):
     """Fit a tree by trying every split, and return its predictions for its own rows."""
     splits = [column <= edge for column in x.T for edge in np.unique(column)[:-1]]
@@ -33,35 +37,43 @@ def test_boosting_equals_exhaustive_search_when_every_value_has_a_bin(seed):
     expected = np.full(len(y), y.mean())
     for _ in range(4):
         expected += 0.5 * greedy_tree(x, y - expected, depth=3)
-    model = Boosting(n_trees=4, rate=0.5, max_depth=3, min_leaf=1).fit(x, y)
+    model = fit(Boosting(n_trees=4, rate=0.5, depth=3, min_leaf=1), x, y)
     np.testing.assert_allclose(model.predict(x), expected)
 
 
 @pytest.mark.parametrize("learner", [Boosting(), Forest(50)])
 def test_learners_recover_an_interaction_on_unseen_rows_and_repeat(learner):
     (x, y), (new_x, new_y) = noisy_steps(1000, 1), noisy_steps(300, 2)
-    predicted = learner.fit(x, y).predict(new_x)
+    predicted = fit(learner, x, y).predict(new_x)
     assert np.abs(predicted - new_y).mean() < 0.15 * new_y.std()
-    np.testing.assert_array_equal(predicted, learner.fit(x, y).predict(new_x))
+    np.testing.assert_array_equal(predicted, fit(learner, x, y).predict(new_x))
 
 
 def test_early_stopping_keeps_the_size_with_the_lowest_validation_error():
     x, y = noisy_steps(200, 3)
     y += np.random.default_rng(0).normal(0, 2, 200)
-    kept = len(Boosting(500, 0.3, patience=10).fit(x, y).leaf)
+    kept = len(fit(Boosting(500, 0.3, patience=10), x, y).leaf)
     errors = [
-        np.square(Boosting(size, 0.3).fit(x[:160], y[:160]).predict(x[160:]) - y[160:]).sum()
+        np.square(fit(Boosting(size, 0.3), x[:160], y[:160]).predict(x[160:]) - y[160:]).sum()
         for size in range(kept + 11)
     ]
     assert 0 < kept < 100 and np.argmin(errors) == kept
 
 
+@pytest.mark.parametrize("learner", [Boosting(30), Boosting(100, 0.3, patience=5)])
+def test_a_model_does_not_depend_on_the_others_in_its_batch(learner):
+    samples = [noisy_steps(n_rows, n_rows) for n_rows in (2, 300, 41)]
+    samples += [(samples[1][0], 1e9 * samples[1][1]), (samples[2][0], np.ones(41))]
+    for sample, together in zip(samples, learner.fit(samples)):
+        np.testing.assert_equal(tuple(together), tuple(fit(learner, *sample)))
+
+
 @settings(max_examples=30, deadline=None, database=None)
 @given(st.lists(st.floats(-1e9, 1e9), min_size=1, max_size=40))
 def test_predictions_stay_near_the_targets(values):
     y = np.array(values)
     x, far = noisy_steps(len(y), 0)[0], 10 * noisy_steps(20, 1)[0]
-    forest, boosted = Forest(5).fit(x, y).predict(far), Boosting(20, 0.5).fit(x, y).predict(far)
+    forest, boosted = fit(Forest(5), x, y).predict(far), fit(Boosting(20, 0.5), x, y).predict(far)
     assert y.min() <= forest.min() and forest.max() <= y.max()
     assert 2 * y.min() - y.max() <= boosted.min() and boosted.max() <= 2 * y.max() - y.min()
 

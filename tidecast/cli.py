@@ -37,7 +37,7 @@ from tidecast.sources.outputs import Output
 from tidecast.sources.tables import stream_table
 from tidecast.streaming import accuracy, prices, readings, year_edits
 from tidecast.streaming.folder import watch_folder
-from tidecast.streaming.table_stream import TableStream
+from tidecast.streaming.table_stream import OFF_HEAP_STATE, TableStream
 
 log = logging.getLogger("tidecast")
 
@@ -84,7 +84,8 @@ class Run(argparse.Namespace):
     @cached_property
     def spark(self) -> SparkSession:
         """The session, started on first use."""
-        return build_session(self.master)
+        given = dict(setting.split("=", 1) for setting in self.conf)
+        return build_session(self.master, {**OFF_HEAP_STATE, **given})
 
     @cached_property
     def out(self) -> Output:
@@ -370,6 +371,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **OPTIONS[option])
         command.add_argument("--output", required=True, metavar="PATH", help="folder for results")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 

@@ -1,23 +1,71 @@
-"""Stored tables that take new and late rows without being rebuilt.
+"""Stored daily tables that take new and late rows without being rebuilt.
 
-A merge reads only the new load and the stored rows of the series that it touches, and writes only
-the rows that change. The outcome equals that of a full rebuild.
+A load can change a series only from its earliest day in that load onwards. A merge shuffles just
+those stored rows and writes just the ones that change, so a load of recent days costs little
+however long the history is. The outcome equals that of a full rebuild.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.operators.features import COMPACT, build_features
-from tidecast.operators.grids import grid_from_totals, in_time_order, slot_totals
-from tidecast.operators.prices import daily_closes, load_prices
+from tidecast.operators.grids import fill_calendar, in_time_order, slot_totals
+from tidecast.operators.prices import SYMBOL, load_prices
 from tidecast.session import materialize
 from tidecast.sources.stored_table import StoredTable
 
-_SYMBOL = ["symbol"]
+
+def _with_stored_rows(
+    arrived: DataFrame, table: StoredTable, keys: Sequence[str], context: int
+) -> DataFrame:
+    """Stack a load with the stored rows that it can change, and the ``context`` days before those.
+
+    A stored row brings its old state as ``before``. The first of a series also brings ``carried``,
+    the value that the history before it has left to be filled forward.
+    """
+    state = [name for name in arrived.columns if name not in table.keys]
+    stored = arrived.limit(0).withColumns({"y": F.lit(0.0), "_since": F.col("ds")})
+    if table.exists():
+        arrived = materialize(arrived)
+        firsts = arrived.groupBy(*keys).agg(F.min("ds").alias("_first"))
+        ends = table.written_keys().groupBy(*keys).agg((F.max("ds") + 1).alias("_end"))
+        since = (F.least("_first", "_end") - context).alias("_since")
+        reach = materialize(firsts.join(ends, list(keys)).select(*keys, since))
+        stored = table.read(reach, F.col("ds") >= F.col("_since")).join(reach, list(keys))
+    return stored.select(
+        *arrived.columns,
+        F.struct(*state, "y").alias("before"),
+        F.when(F.col("ds") == F.col("_since"), F.col("y")).alias("carried"),
+    ).unionByName(arrived, allowMissingColumns=True)
+
+
+def differs_from_before(*names: str) -> Column:
+    """Tell whether a merged row has changed in any of the named columns; absent counts as null."""
+    return ~F.equal_null(F.struct(*names), F.struct(*[f"before.{name}" for name in names]))
+
+
+def merged_closes(table: StoredTable, bars: DataFrame, context: int) -> DataFrame:
+    """Merge primary bars into the stored daily ``bar_id``, ``close_price`` and filled close ``y``.
+
+    Returns each touched symbol from ``context`` days before its first changed day to its end.
+    """
+    arrived = load_prices(bars).select(*SYMBOL, F.col("trade_date").alias("ds"), "bar_id", "close_price")
+    close = F.max_by("close_price", "bar_id")
+    days = (
+        _with_stored_rows(arrived, table, SYMBOL, context)
+        .groupBy(*SYMBOL, "ds")
+        .agg(
+            F.max("bar_id").alias("bar_id"),
+            close.alias("close_price"),
+            F.max("before").alias("before"),
+            F.coalesce(close, F.max("carried")).alias("y"),
+        )
+    )
+    return fill_calendar(days, SYMBOL)
 
 
 class DailyGrid:
@@ -27,8 +75,8 @@ class DailyGrid:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        self._keys, self._day = list(keys), [*keys, "ds"]
-        self._table = StoredTable(spark, path, self._day)
+        self._keys = list(keys)
+        self._table = StoredTable(spark, path, [*keys, "ds"])
 
     def read(self) -> DataFrame:
         """Return the grid as it is now."""
@@ -38,48 +86,27 @@ class DailyGrid:
         """Add a load of readings, unless one with this ``load_id`` has been added before."""
         if self._table.has(load_id):
             return
-        totals = slot_totals(readings, self._keys, time, value)
-        if not self._table.exists():
-            self._table.upsert(grid_from_totals(totals, self._keys), load_id)
-            return
-        totals = materialize(totals)
-        stored = self._table.read(totals.select(*self._keys).distinct())
+        arrived = slot_totals(readings, self._keys, time, value)
+        count, total = F.sum("n_readings"), F.sum("total")
         days = (
-            stored.withColumn("_before", F.col("n_readings"))
-            .unionByName(totals, allowMissingColumns=True)
-            .groupBy(*self._day)
+            _with_stored_rows(arrived, self._table, self._keys, context=1)
+            .groupBy(*self._table.keys)
             .agg(
-                F.sum("n_readings").alias("n_readings"),
-                F.sum("total").alias("total"),
-                F.max("_before").alias("_n_before"),
-                F.max("y").alias("_y_before"),
+                count.alias("n_readings"),
+                total.alias("total"),
+                F.max("before").alias("before"),
+                F.coalesce(F.try_divide(total, count), F.max("carried")).alias("y"),
             )
         )
-        unchanged = F.equal_null("n_readings", "_n_before") & F.equal_null("y", "_y_before")
-        changed = grid_from_totals(days, self._keys).where(~unchanged)
-        self._table.upsert(changed.select(*stored.columns), load_id)
-
-
-class ClosingPrices:
-    """The current primary closes of every symbol, as far as they have been loaded."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, ["symbol", "trade_date"], latest_by=["bar_id"])
-
-    def merge(self, bars: DataFrame, load_id: str) -> DataFrame:
-        """Add new and revised bars; return the whole daily series of the symbols that they touch."""
-        arrived = materialize(load_prices(bars).select("symbol", "trade_date", "bar_id", "close_price"))
-        if not self._table.has(load_id):
-            self._table.upsert(arrived, load_id)
-        return daily_closes(self._table.read(arrived.select(*_SYMBOL).distinct()), _SYMBOL)
+        grid = fill_calendar(days, self._keys).fillna(0, ["n_readings"])
+        self._table.upsert(grid.where(differs_from_before("n_readings", "y")).drop("before"), load_id)
 
 
 class PriceFeatures:
     """A stored table of each symbol's daily close ``y`` with ``lag_1``, ``lag_7`` and ``roll_7``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._closes = ClosingPrices(spark, f"{path}/closes")
-        self._table = StoredTable(spark, f"{path}/features", ["symbol", "ds"])
+        self._table = StoredTable(spark, path, [*SYMBOL, "ds"])
 
     def read(self, load_id: str) -> DataFrame:
         """Return the table with the ``change`` that the latest load, ``load_id``, made to each row.
@@ -87,23 +114,24 @@ class PriceFeatures:
         That is ``new``, ``revised`` if any close that the row depends on changed, or ``same``.
         """
         change = F.when(F.col("load_id") == load_id, F.col("change")).otherwise("same")
-        return self._table.read().withColumn("change", change).drop("load_id")
+        return self._table.read().select(
+            *self._table.keys, "y", "lag_1", "lag_7", "roll_7", change.alias("change")
+        )
 
     def merge(self, bars: DataFrame, load_id: str) -> None:
         """Add a load of bars, unless one with this ``load_id`` has been added before."""
         if self._table.has(load_id):
             return
-        series = self._closes.merge(bars, load_id)
-        stored = series.limit(0)
-        if self._table.exists():
-            stored = self._table.read(bars.select(*_SYMBOL).distinct())
-        before = stored.select(*self._table.keys, F.struct("y").alias("_before"))
-        in_reach = in_time_order(_SYMBOL).rowsBetween(-COMPACT.depth, 0)
-        differs = F.max(~F.equal_null("y", "_before.y")).over(in_reach)
+        in_reach = in_time_order(SYMBOL).rowsBetween(-COMPACT.depth, 0)
+        change = (
+            F.when(F.isnull("before"), "new")
+            .when(F.max(differs_from_before("y")).over(in_reach), "revised")
+            .otherwise("same")
+        )
         changed = (
-            build_features(series.join(before, self._table.keys, "left"), _SYMBOL, COMPACT)
-            .withColumn("change", F.when(F.isnull("_before"), "new").when(differs, "revised"))
-            .where(F.isnotnull("change"))
+            build_features(merged_closes(self._table, bars, COMPACT.depth), SYMBOL, COMPACT)
+            .withColumns({"change": change, "load_id": F.lit(load_id)})
+            .where((F.col("change") != "same") | differs_from_before("bar_id"))
             .withColumnRenamed("roll_mean_7", "roll_7")
         )
-        self._table.upsert(changed.drop("_before").withColumn("load_id", F.lit(load_id)), load_id)
+        self._table.upsert(changed.drop("before"), load_id)

@@ -5,9 +5,11 @@ A group is one daily series or one fold of it, so the calendar bounds its size.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
+from operator import or_
 from typing import Protocol
 
 import numpy as np
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidecast.models.base import feature_row_offset, keyed_schema
-from tidecast.models.trees import Boosting, Forest, Trees
+from tidecast.models.trees import Boosting, Forest, Sample, Trees
 from tidecast.operators.features import FeatureSet, build_features, recent_values, training_rows
+from tidecast.operators.grids import in_time_order
 from tidecast.session import spread
 
 MODEL_FIELDS = (
@@ -29,12 +32,12 @@ MODEL_FIELDS = (
 
 
 class Learner(Protocol):
-    """Anything that fits trees to a feature matrix whose rows are in time order."""
+    """Anything that fits trees to feature matrices and their targets."""
 
     name: str
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> Trees:
-        """Fit a model, or raise if that is not possible."""
+    def fit(self, samples: Sequence[Sample]) -> list[Trees]:
+        """Fit one model per sample, or raise if that is not possible."""
 
 
 @dataclass(frozen=True)
@@ -71,18 +74,22 @@ class TreeForecaster:
 
     def fit(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Fit a model for each key that has a complete row; see ``MODEL_FIELDS``."""
-        names = self.features.names
-        complete = training_rows(rows, self.features).select(*keys, "ds", "y", *names)
-        schema = keyed_schema(rows, keys, MODEL_FIELDS)
+        names, schema = self.features.names, keyed_schema(rows, keys, MODEL_FIELDS)
         learners, arrow_schema = self.learners, to_arrow_schema(schema)
 
-        def fit_group(group):
-            group = group.sort_by("ds")
-            model = _fit_first_possible(learners, _matrix(group, names), group["y"].to_numpy())
-            key = {name: group[name][0].as_py() for name in keys}
-            return pa.Table.from_pylist([key | model], arrow_schema)
+        def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for groups in _whole_groups(batches):
+                samples = [(_matrix(group, names), group["y"].to_numpy()) for group in groups]
+                owners = [group.select(keys)[:1].to_pylist()[0] for group in groups]
+                models = map(or_, owners, _fit_with_fallback(learners, samples))
+                yield pa.RecordBatch.from_pylist(list(models), arrow_schema)
 
-        return spread(complete, *keys).groupBy(*keys).applyInArrow(fit_group, schema)
+        return (
+            spread(training_rows(rows, self.features).select(*keys, "ds", "y", *names), *keys)
+            .withColumn("is_first", F.row_number().over(in_time_order(keys)) == 1)
+            .sortWithinPartitions(*keys, "ds")
+            .mapInArrow(fit_partition, schema)
+        )
 
     def predict(self, models: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``forecast`` from each row's own features, missing ones counting as 0."""
@@ -132,26 +139,45 @@ def _zeroed(features: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(features), 0.0, features)
 
 
-def _fit_first_possible(learners: Sequence[Learner], x: np.ndarray, y: np.ndarray) -> dict:
-    model, failures = {}, []
-    for learner in learners:
-        try:
-            trees = learner.fit(x, y)
-            if not np.isfinite(trees.base + trees.leaf.sum()):
-                raise FloatingPointError("the fitted values overflow")
-        except Exception as error:
-            failures.append(f"{learner.name}: {error}")
-            continue
-        model = trees._asdict() | {
-            "model_name": learner.name,
-            "n_trees": len(trees.leaf),
-            "depth": trees.feature.shape[1].bit_length(),
-            "feature": trees.feature.ravel().astype(np.int16),
-            "threshold": trees.threshold.ravel(),
-            "leaf": trees.leaf.ravel(),
-        }
-        break
-    return model | {"n_train": len(y), "fallback_reason": "; ".join(failures) or None}
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
+    """Cut sorted batches at the rows marked ``is_first``, giving the groups that each completes."""
+    unfinished: list[pa.Table] = []
+    for batch in batches:
+        rows = pa.concat_tables([*unfinished, pa.table(batch)])
+        starts = np.flatnonzero(rows["is_first"])
+        yield [rows[start:end] for start, end in pairwise(starts)]
+        unfinished = [rows[starts[-1] :]]
+    yield unfinished
+
+
+def _fit_with_fallback(
+    learners: Sequence[Learner], samples: Sequence[Sample], failures: Sequence[str] = ()
+) -> list[dict]:
+    """Fit the samples together; after a failure, one by one, each falling back on its own."""
+    records = [{"n_train": len(y), "fallback_reason": "; ".join(failures) or None} for _, y in samples]
+    if not learners or not samples:
+        return records
+    learner = learners[0]
+    try:
+        fitted = [_record(learner.name, trees) for trees in learner.fit(samples)]
+    except Exception as error:
+        if len(samples) > 1:
+            return [_fit_with_fallback(learners, [sample])[0] for sample in samples]
+        return _fit_with_fallback(learners[1:], samples, [*failures, f"{learner.name}: {error}"])
+    return list(map(or_, records, fitted))
+
+
+def _record(name: str, trees: Trees) -> dict:
+    if not np.isfinite(trees.base + trees.leaf.sum()):
+        raise FloatingPointError("the fitted values overflow")
+    return trees._asdict() | {
+        "model_name": name,
+        "n_trees": len(trees.leaf),
+        "depth": trees.feature.shape[1].bit_length(),
+        "feature": trees.feature.ravel().astype(np.int16),
+        "threshold": trees.threshold.ravel(),
+        "leaf": trees.leaf.ravel(),
+    }
 
 
 def _values(model: pa.Table, name: str) -> np.ndarray:

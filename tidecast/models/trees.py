@@ -1,19 +1,29 @@
-"""The NumPy step that fits regression trees to the training rows of one series.
+"""The NumPy step that fits regression trees to the training rows of a few series.
 
 MLlib fits one model per job, which does not carry to a million series. Spark therefore builds the
-features, groups the rows and scores the results, and a task calls this on each small group.
+features, groups the rows and scores the results, and a task calls this on each batch of series.
+One series is too small to keep NumPy busy, so a batch grows its trees together; no model depends
+on which others it was grown with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import numpy as np
 
 BINS = 64
 
+_TREES_BETWEEN_CHECKS = 25
+# As many cells, of rows or of histograms, as stay in a core's cache.
+_CELLS_AT_ONCE = 40_000
+
+# The feature matrix and the targets of one series, in time order.
+Sample = tuple[np.ndarray, np.ndarray]
+
 
 class Trees(NamedTuple):
     """A model that predicts ``base`` plus one leaf of each tree, kept within ``low`` and ``high``.
@@ -25,9 +35,9 @@ class Trees(NamedTuple):
     feature: np.ndarray
     threshold: np.ndarray
     leaf: np.ndarray
-    base: float = 0.0
-    low: float = -np.inf
-    high: float = np.inf
+    base: float
+    low: float
+    high: float
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Predict each row of a feature matrix."""
@@ -39,59 +49,79 @@ class Trees(NamedTuple):
         return (self.base + self.leaf[tree, node - n_splits].sum(axis=1)).clip(self.low, self.high)
 
 
-class _Grower:
-    """Grows least-squares trees level by level, from histograms over quantile bins.
+class _Fit:
+    """One series on its way to a model; only its first ``n_train`` rows are learnt from.
 
-    ``cells`` holds, per feature and row, the number of the row's bin among those of all features.
+    ``cells`` holds, per feature and row, the row's quantile bin, numbered across all features.
     """
 
-    def __init__(self, x: np.ndarray, max_depth: int, min_leaf: int) -> None:
-        n_rows, n_features = x.shape
-        self.min_leaf = max(1, min(min_leaf, n_rows // 4))
-        self.depth = max(1, min(max_depth, (n_rows // self.min_leaf).bit_length() - 1))
-        quantiles = np.sort(x, axis=0)[np.arange(1, BINS) * n_rows // BINS].T
-        self.edges = np.column_stack([quantiles, np.full(n_features, np.inf)]).ravel()
-        self.cells = np.array(
-            [np.searchsorted(quantiles[f], x[:, f]) + f * BINS for f in range(n_features)]
-        )
-        self._rows = np.arange(n_rows)
-        # One over a leaf's size, and 0 for a size that is too small to be allowed.
-        self._inverse = np.zeros(n_rows + 1)
-        self._inverse[self.min_leaf :] = 1 / np.arange(self.min_leaf, n_rows + 1)
-
-    def grow(self, cells: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Return a tree's split cells, its leaf means, and the leaf of each row."""
-        width, inverse = len(self.edges), self._inverse
+    def __init__(self, x: np.ndarray, y: np.ndarray, n_train: int, depth: int) -> None:
+        quantiles = np.sort(x[:n_train], axis=0)[np.arange(1, BINS) * n_train // BINS].T
+        bins = [np.searchsorted(edges, x[:, f]) + f * BINS for f, edges in enumerate(quantiles)]
+        self.cells, self.n_train = np.array(bins), n_train
+        self.edges = np.pad(quantiles, ((0, 0), (0, 1)), constant_values=np.inf).ravel()
+        self.low, self.high = y[:n_train].min(), y[:n_train].max()
+        self.base = self.low + (y[:n_train] - self.low).mean()
+        self.residual = y - self.base
+        self.splits, self.leaves = np.empty((0, 2**depth - 1), np.intp), np.empty((0, 2**depth))
+        self.held_out_errors = [np.square(self.residual[n_train:]).sum()]
+
+    def add(self, splits: np.ndarray, leaves: np.ndarray) -> None:
+        """Append trees, one per row."""
+        self.splits, self.leaves = np.vstack([self.splits, splits]), np.vstack([self.leaves, leaves])
+
+    def model(self, size: int, reach: float) -> Trees:
+        """Keep ``size`` trees, whose sum may pass the targets by ``reach`` times their range."""
+        cells, margin = self.splits[:size], reach * (self.high - self.low)
+        bounds = (self.low - margin, self.high + margin)
+        return Trees(cells // BINS, self.edges[cells], self.leaves[:size], self.base, *bounds)
+
+
+class _Grower:
+    """Grows one least-squares tree for each of several sets of rows, level by level."""
+
+    def __init__(self, cells: Sequence[np.ndarray], n_train: Sequence[int], min_leaf: int) -> None:
+        sizes = [own.shape[1] for own in cells]
+        self.cells, self.ends = np.hstack(cells), np.cumsum(sizes)
+        self.root = np.repeat(np.arange(len(sizes)), sizes)
+        self.trains = np.concatenate([np.arange(size) < n for size, n in zip(sizes, n_train)]) * 1.0
+        self.min_leaf = np.clip(np.array(n_train) // 4, 1, min_leaf)
+
+    def grow(self, target: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return each tree's split cells and leaf means, and the mean that each row ends at."""
+        n_features, n_rows = self.cells.shape
+        n_trees, width, rows = len(self.ends), n_features * BINS, np.arange(n_rows)
+        target = target * self.trains
         # Each row weighs 1 plus a sliver of its target, so one histogram holds counts and sums.
-        weights = np.concatenate([1 + target / (4 * np.abs(target).sum() or 1)] * len(cells))
-        node, splits = np.zeros(len(target), np.intp), []
-        for level in range(self.depth):
-            index = cells + node * width if level else cells
-            left = np.bincount(index.ravel(), weights, width << level).reshape(-1, BINS).cumsum(1)
-            n_left = (left + 0.5).astype(np.intp)
-            left -= n_left
-            n_all = n_left[:, -1:]
-            gain = np.square(left * n_all - left[:, -1:] * n_left)
-            gain *= inverse.take(n_left) * inverse.take(n_all - n_left)
-            # A last bin sends every row left. It wins where no real split gains anything.
-            gain[:, -1] = 1e-18
-            split = gain.reshape(-1, width).argmax(axis=1)
-            splits.append(split)
-            tested = cells.take((split // BINS * len(target)).take(node) + self._rows)
-            node = node + node + (tested > split.take(node))
-        sizes = np.bincount(node, minlength=1 << self.depth)
-        means = np.bincount(node, target, 1 << self.depth) / np.maximum(sizes, 1)
-        return np.concatenate(splits), means, node
-
-    def model(self, splits: Sequence[np.ndarray], leaves: Sequence[np.ndarray]) -> Trees:
-        """Assemble grown trees into a model that works on unbinned features."""
-        cells = np.array(splits, np.intp).reshape(-1, (1 << self.depth) - 1)
-        return Trees(cells // BINS, self.edges[cells], np.reshape(leaves, (-1, 1 << self.depth)))
-
-
-def _mean(y: np.ndarray) -> float:
-    """Return the mean in a way that is exact for a constant series."""
-    return float(y[0] + (y - y[0]).mean())
+        slivers = target / np.maximum(4 * np.bincount(self.root, np.abs(target)), 1e-300)[self.root]
+        weights, node, splits = np.tile(self.trains + slivers, n_features), self.root, []
+        for level in range(depth):
+            index = (self.cells + node * width).ravel()
+            histograms = np.bincount(index, weights, n_trees * width << level)
+            split = self._best_cells(histograms.reshape(n_trees, -1, BINS), width)
+            splits.append(split.reshape(n_trees, -1))
+            node = 2 * node + (self.cells.take((split // BINS * n_rows)[node] + rows) > split[node])
+        sums, sizes = (np.bincount(node, each, n_trees << depth) for each in (target, self.trains))
+        means = sums / np.maximum(sizes, 1)
+        return np.hstack(splits), means.reshape(n_trees, -1), means[node]
+
+    def _best_cells(self, histograms: np.ndarray, width: int) -> np.ndarray:
+        left = histograms.cumsum(axis=2)
+        n_left = np.rint(left)
+        left -= n_left
+        n_right = n_left[..., -1:] - n_left
+        gain = np.square(left * n_right - (left[..., -1:] - left) * n_left)
+        gain *= np.minimum(n_left, n_right) >= self.min_leaf[:, None, None]
+        gain /= np.maximum(n_left * n_right, 1)
+        # A last bin sends every row left. It wins where no real split gains anything.
+        gain[..., -1] = 1e-18
+        return gain.reshape(-1, width).argmax(axis=1)
+
+
+def _cache_sized(fits: Sequence[_Fit]) -> Iterator[list[_Fit]]:
+    filled = accumulate(fit.cells.size + fit.edges.size for fit in fits)
+    for _, together in groupby(zip(filled, fits), key=lambda pair: pair[0] // _CELLS_AT_ONCE):
+        yield [fit for _, fit in together]
 
 
 @dataclass(frozen=True)
@@ -106,35 +136,45 @@ class Boosting:
     rate: float = 0.1
     patience: int | None = None
     training_share: float = 0.8
-    max_depth: int = 3
+    depth: int = 3
     min_leaf: int = 20
     name: str = "boosted"
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> Trees:
-        """Fit to rows that are in time order."""
-        n_train = len(y) if self.patience is None else int(self.training_share * len(y))
-        grower = _Grower(x[:n_train], self.max_depth, self.min_leaf)
-        base = _mean(y[:n_train])
-        residual, held_residual = y[:n_train] - base, y[n_train:] - base
-        splits, leaves = [], []
-        best_size, best_error = 0, np.square(held_residual).sum()
-        while len(splits) < self.n_trees and residual.any():
-            tree, means, leaf_of_row = grower.grow(grower.cells, residual)
-            splits.append(tree)
-            leaves.append(self.rate * means)
-            residual -= leaves[-1][leaf_of_row]
-            if self.patience is None:
-                best_size = len(splits)
-                continue
-            held_residual -= grower.model(splits[-1:], leaves[-1:]).predict(x[n_train:])
-            if (error := np.square(held_residual).sum()) < best_error:
-                best_size, best_error = len(splits), error
-            elif len(splits) - best_size >= self.patience:
-                break
-        # Leaves can add up to a value beyond the targets, but not by more than their range.
-        low, high = y[:n_train].min(), y[:n_train].max()
-        trees = grower.model(splits[:best_size], leaves[:best_size])
-        return trees._replace(base=base, low=2 * low - high, high=2 * high - low)
+    def fit(self, samples: Sequence[Sample]) -> list[Trees]:
+        """Fit one model per sample."""
+        share = 1 if self.patience is None else self.training_share
+        fits = [_Fit(x, y, int(share * len(y)), self.depth) for x, y in samples]
+        for grown in range(0, self.n_trees, _TREES_BETWEEN_CHECKS):
+            growing = [fit for fit in fits if fit.low < fit.high and not self._has_stalled(fit)]
+            for together in _cache_sized(growing):
+                self._extend(together, min(_TREES_BETWEEN_CHECKS, self.n_trees - grown))
+        return [fit.model(self._best_size(fit), reach=0.5) for fit in fits]
+
+    def _extend(self, fits: Sequence[_Fit], n_trees: int) -> None:
+        grower = _Grower([fit.cells for fit in fits], [fit.n_train for fit in fits], self.min_leaf)
+        residual, grown = np.concatenate([fit.residual for fit in fits]), []
+        for _ in range(n_trees):
+            splits, means, fitted = grower.grow(residual, self.depth)
+            residual -= self.rate * fitted
+            errors = np.bincount(grower.root, np.square(residual * (1 - grower.trains)))
+            grown.append((splits, self.rate * means, errors))
+        by_fit = [np.stack(part, axis=1) for part in zip(*grown)]
+        for fit, rest, splits, leaves, errors in zip(fits, np.split(residual, grower.ends), *by_fit):
+            fit.residual = rest
+            fit.add(splits, leaves)
+            fit.held_out_errors.extend(errors)
+
+    def _best_size(self, fit: _Fit) -> int:
+        if self.patience is None:
+            return len(fit.leaves)
+        best, errors = 0, fit.held_out_errors
+        for size, error in enumerate(errors):
+            if error < errors[best] and size - best <= self.patience:
+                best = size
+        return best
+
+    def _has_stalled(self, fit: _Fit) -> bool:
+        return self.patience is not None and len(fit.leaves) - self._best_size(fit) >= self.patience
 
 
 @dataclass(frozen=True)
@@ -143,18 +183,22 @@ class Forest:
 
     n_trees: int = 200
     seed: int = 42
-    max_depth: int = 6
+    depth: int = 6
     min_leaf: int = 2
     name: str = "forest"
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> Trees:
-        """Fit to rows that are in time order."""
-        grower, base = _Grower(x, self.max_depth, self.min_leaf), _mean(y)
-        random = np.random.default_rng(self.seed)
-        splits, leaves = [], []
-        for _ in range(self.n_trees):
-            sample = random.integers(len(y), size=len(y))
-            tree, means, _ = grower.grow(grower.cells.take(sample, axis=1), y[sample] - base)
-            splits.append(tree)
-            leaves.append(means / self.n_trees)
-        return grower.model(splits, leaves)._replace(base=base, low=y.min(), high=y.max())
+    def fit(self, samples: Sequence[Sample]) -> list[Trees]:
+        """Fit one model per sample."""
+        return [self._fit_one(x, y) for x, y in samples]
+
+    def _fit_one(self, x: np.ndarray, y: np.ndarray) -> Trees:
+        n_rows, depth = len(y), min(self.depth, len(y).bit_length())
+        fit, random = _Fit(x, y, n_rows, depth), np.random.default_rng(self.seed)
+        at_once = 1 + _CELLS_AT_ONCE // (fit.cells.size + fit.edges.size * 2 ** (depth - 1))
+        while n_trees := min(at_once, self.n_trees - len(fit.leaves)):
+            draws = random.integers(n_rows, size=(n_trees, n_rows))
+            resampled = [fit.cells.take(rows, axis=1) for rows in draws]
+            grower = _Grower(resampled, [n_rows] * n_trees, self.min_leaf)
+            splits, means, _ = grower.grow(fit.residual[draws.ravel()], depth)
+            fit.add(splits, means / self.n_trees)
+        return fit.model(self.n_trees, reach=0)

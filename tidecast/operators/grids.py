@@ -85,17 +85,13 @@ def slot_totals(
     )
 
 
-def grid_from_totals(totals: DataFrame, keys: Sequence[str], unit: str = "day") -> DataFrame:
-    """Turn ``slot_totals`` into a gap-free series of means."""
-    means = totals.withColumn("y", F.try_divide("total", "n_readings"))
-    return fill_calendar(means, keys, unit).fillna(0, ["n_readings"])
-
-
 def resample(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, unit: str = "day"
 ) -> DataFrame:
     """Average raw rows per day or hour into a gap-free series: ``ds``, ``n_readings``, ``y``."""
-    return grid_from_totals(slot_totals(rows, keys, time, value, unit), keys, unit).drop("total")
+    totals = slot_totals(rows, keys, time, value, unit)
+    means = totals.withColumn("y", F.try_divide("total", "n_readings")).drop("total")
+    return fill_calendar(means, keys, unit).fillna(0, ["n_readings"])
 
 
 def regularize(

@@ -22,6 +22,7 @@ from tidecast.operators.upserts import latest_per_key
 PRIMARY, LOCAL, SECONDARY = "primary", "local", "secondary"
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price", "adj_close")
 BAR_KEYS = ("feed", "symbol", "trade_date")
+SYMBOL = ["symbol"]
 
 # A request fans out into a whole price history, so a task takes few of them.
 _REQUESTS_PER_SALT = 500

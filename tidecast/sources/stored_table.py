@@ -26,6 +26,8 @@ class StoredTable:
 
     A change is all or nothing. Its ``label`` names the batch or load that it came from, which lets
     a job that is run again find out with ``has`` whether it already made that change.
+
+    Set ``large_groups`` if a group that is read or replaced may hold any share of the rows.
     """
 
     def __init__(
@@ -35,6 +37,7 @@ class StoredTable:
         keys: Sequence[str],
         *,
         latest_by: Sequence[str] = (),
+        large_groups: bool = False,
         compact_after: int = COMPACT_AFTER,
     ) -> None:
         self.spark = spark
@@ -42,6 +45,7 @@ class StoredTable:
         self.keys = list(keys)
         self._folder = VersionedFolder(spark, path)
         self._latest_by = list(latest_by)
+        self._large_groups = large_groups
         self._compact_after = compact_after
         self._reader = spark.read
 
@@ -54,24 +58,31 @@ class StoredTable:
         labelled = (v for v in self._folder.started() if v.label == _CHANGE + label)
         return any(map(self._folder.is_finished, labelled))
 
-    def read(self, within: DataFrame | None = None, *, salted: bool = False) -> DataFrame:
-        """Return the table as it is now, or only its rows that match distinct rows ``within``.
+    def read(self, within: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """Return the table as it is now; later changes do not affect the returned frame.
 
-        Pass ``salted`` if one of those can match any number of rows. Later changes do not affect
-        the returned frame.
+        ``within`` narrows it to groups of rows, one per row, that it names by some of the keys.
+        ``where`` narrows those by a condition on the keys and on the other columns of ``within``.
+        Both apply before the versions of a row are merged, so that little is shuffled.
         """
         versions = self._live_versions()
-        if not versions:
-            raise FileNotFoundError(f"{self.path} holds no table yet")
-        rows = self._reader.parquet(*[version.path for version in versions])
-        columns = [name for name in rows.columns if name not in ("_version", "_deleted")]
-        if within is not None and salted:
-            rows = salted_join(rows, within, within.columns, salt_by=self.keys, how="left_semi")
-        elif within is not None:
-            rows = rows.join(within, within.columns, "left_semi")
+        rows = self._scan(versions)
+        columns = rows.columns
+        if within is not None:
+            group = [name for name in within.columns if name in self.keys]
+            if self._large_groups:
+                rows = salted_join(rows, within, group, salt_by=self.keys)
+            else:
+                rows = rows.join(within, group)
+        if where is not None:
+            rows = rows.where(where)
         if len(versions) > 1:
             rows = latest_per_key(rows, self.keys, [*self._latest_by, "_version"])
-        return rows.where(~F.col("_deleted")).select(*columns)
+        return rows.where(~F.col("_deleted")).select(*columns).drop("_version", "_deleted")
+
+    def written_keys(self) -> DataFrame:
+        """Return the keys as they were written, repeated and deleted ones too, without a shuffle."""
+        return self._scan(self._live_versions()).select(*self.keys)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
@@ -103,6 +114,11 @@ class StoredTable:
         keyed_writer(numbered).parquet(self._folder.next_path(label))
         self._reader = self.spark.read.schema(numbered.schema)
 
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        if not versions:
+            raise FileNotFoundError(f"{self.path} holds no table yet")
+        return self._reader.parquet(*[version.path for version in versions])
+
     def _live_versions(self) -> list[Version]:
         live = []
         for version in filter(self._folder.is_finished, self._folder.started()):

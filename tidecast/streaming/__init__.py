@@ -1,5 +1,5 @@
 """Structured Streaming jobs, each of which keeps a ``StoredTable`` current.
 
-No row is ever too late, so there are no watermarks and state is not evicted. On a cluster, set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider to keep it off the heap.
+No row is ever too late, so there are no watermarks and state is not evicted. On a cluster, start the
+session with ``table_stream.OFF_HEAP_STATE``, as the command line does.
 """

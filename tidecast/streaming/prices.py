@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidecast.jobs.refresh import ClosingPrices
+from tidecast.jobs.refresh import differs_from_before, merged_closes
 from tidecast.models.rules import BASELINE, RuleForecaster
 from tidecast.operators.features import recent_values, without_gaps
 from tidecast.operators.grids import DEFAULT_HORIZON, check_horizon
-from tidecast.operators.prices import BAR_KEYS, PRICE_COLUMNS, current_bars
+from tidecast.operators.prices import BAR_KEYS, PRICE_COLUMNS, SYMBOL, current_bars
 from tidecast.session import materialize
 from tidecast.sources.stored_table import StoredTable
 from tidecast.streaming.table_stream import TableStream
@@ -37,13 +38,15 @@ def current_forecasts(
     of the symbols that it touches, and removes those that can no longer be made.
     """
     check_horizon(horizon)
-    symbol = ["symbol"]
-    closes = ClosingPrices(bars.sparkSession, f"{path}/closes")
-    table = StoredTable(bars.sparkSession, path, [*symbol, "step"])
+    closes = StoredTable(bars.sparkSession, f"{path}/closes", [*SYMBOL, "ds"])
+    table = StoredTable(bars.sparkSession, path, [*SYMBOL, "step"])
 
     def apply(batch: DataFrame, label: str) -> None:
-        recent = materialize(recent_values(closes.merge(batch, label), symbol, model.reach))
-        complete = without_gaps(recent, model.reach)
-        table.replace(recent.select(*symbol), model.project(complete, symbol, horizon), label)
+        days = materialize(merged_closes(closes, batch, model.reach))
+        is_changed = F.isnull("before") | differs_from_before("bar_id", "y")
+        closes.upsert(days.where(is_changed).drop("before"), label)
+        recent = materialize(recent_values(days, SYMBOL, model.reach))
+        forecasts = model.project(without_gaps(recent, model.reach), SYMBOL, horizon)
+        table.replace(recent.select(*SYMBOL), forecasts, label)
 
     return TableStream(bars.select(*BAR_KEYS, "bar_id", "close_price"), table, apply)

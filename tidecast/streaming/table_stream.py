@@ -11,6 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tidecast.session import materialize
 from tidecast.sources.stored_table import StoredTable
 
+# The session setting that lets a stream's state outgrow memory.
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 @dataclass(frozen=True)
 class TableStream:

@@ -24,7 +24,7 @@ def corrected_years(
     """
     spark, slot = edits.sparkSession, [*keys, "year"]
     original = StoredTable(spark, f"{path}/entries", slot)
-    log = StoredTable(spark, f"{path}/log", [*keys, "edit_id"])
+    log = StoredTable(spark, f"{path}/log", [*keys, "edit_id"], large_groups=True)
     table = StoredTable(spark, path, slot)
     if not table.exists():
         original.upsert(upsert_years(entries, keys).drop("entry_id"), "entries")
@@ -34,7 +34,7 @@ def corrected_years(
         if not log.has(label):
             log.upsert(batch, label)
         touched = materialize(batch.select(*keys).distinct())
-        history = materialize(log.read(touched, salted=True))
+        history = materialize(log.read(touched))
         replayed = apply_edits(original.read(touched), history, keys)
         table.replace(touched, materialize(replayed), label)
 
