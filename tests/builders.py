@@ -59,7 +59,8 @@ def file_lines(files: Mapping[str, Sequence[str]]) -> list[tuple[str, int, str]]
 def weekly(n_days: int, seed: int = 0, level: float = 100.0, noise: float = 0.3) -> np.ndarray:
     """Return a planted weekly pattern with a little noise."""
     pattern = np.array([0.0, 4.0, 9.0, 3.0, -2.0, -8.0, -6.0])
-    return level + pattern[np.arange(n_days) % 7] + np.random.default_rng(seed).normal(0, noise, n_days)
+    jitter = np.random.default_rng(seed).normal(0, noise, n_days)
+    return level + pattern[np.arange(n_days) % 7] + jitter
 
 
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:

@@ -1,4 +1,4 @@
-"""Awkward rows for every input table. All of them, the corrupted text too, are made up for tests."""
+"""Awkward rows for every input table. All of them, corrupted text too, are made up for tests."""
 
 from __future__ import annotations
 
@@ -41,13 +41,18 @@ VALUE_TEXTS = [
 ]
 
 CSV_FILES = {
-    "data/odd/mark.csv": ['\ufeff"a,b",Close', "", "  ", "2021-01-01,1", "2021-01-03,x", "3/1/21,4"],
-    "data/odd/mark in row.csv": ['\ufeff"a,b",c', '\ufeff"1,2",3'],
+    "data/odd/bom.csv": ['\ufeff"a,b",Close', "", "  ", "2021-01-01,1", "2021-01-03,x", "3/1/21,4"],
+    "data/odd/bom in row.csv": ['\ufeff"a,b",c', '\ufeff"1,2",3'],
     "data/odd/blank.csv": ["", "   "],
     "data/odd/header only.csv": ["user_id,item_id,rating"],
     "data/odd/ragged.csv": ["a,b", "1,2,3"],
     "data/odd/open quote.csv": ["a,b", '1,"2""'],
-    "data/odd/quotes.csv": ["item_id,,text,text", '007,"a"b"c, "x",', '+7,""," say ""hi"", ok "', "8"],
+    "data/odd/quotes.csv": [
+        "item_id,,text,text",
+        '007,"a"b"c, "x",',
+        '+7,""," say ""hi"", ok "',
+        "8",
+    ],
     "data/odd/ids.csv": ["Rating,ITEM_ID,user_id", "x,007,9223372036854775808", "4,+8,01", "5,9,"],
     "data/odd/two levels.csv": ["Price,Close,,Volume", "Ticker,QZ,QZ", ",1,2,", "2021-01-01,,,4"],
     "data/odd/seven dates.csv": _dated("date,value", "{d},{n}", 7),
@@ -106,7 +111,8 @@ ODD_ROWS = {
             ("REVISED", day(0), day(40), 366, "additive"),
             ("REVISED", day(0), day(41), 3, None),
             ("REVISED", day(0), day(41), 3, "additive"),
-            *[(name, day(0), day(99), 1, "boosted") for name in ("OLD", "Z9", "z9", "", ' "A,\nB" ')],
+            *[(name, day(0), day(99), 1, "boosted") for name in ("OLD", "Z9", "z9", "")],
+            (' "A,\nB" ', day(0), day(99), 1, "boosted"),
         ]
     ),
     "daily_series": [
@@ -131,7 +137,7 @@ ODD_ROWS = {
         (_FIRST_ID + upload, line_no, "odd uploads", text)
         for upload, lines in enumerate(
             [
-                [" ", "2019,10", "2020,20,", "2021,x,-3", "2022-01-01, 8kg ,2,9", '"2023",1', "2024"],
+                [" ", "2019,10", "2020,20,", "2021,x,-3", "2022-01-01, 8kg ,2,9", '"2023",1', "24"],
                 ["2019,.5", "2020,,4", "99999999999,1", "2024,0,99999999999", "2024,6,3"],
             ]
         )

@@ -38,7 +38,8 @@ def test_a_price_file_becomes_a_series_on_the_chosen_calendar(spark, tmp_path, o
 
 def test_an_empty_folder_is_no_error(spark, tmp_path, output):
     (tmp_path / "empty").mkdir()
-    assert cli.main(["summarize-folder", "--folder", f"{tmp_path}/empty", "--output", output.root]) == 0
+    arguments = ["--folder", f"{tmp_path}/empty", "--output", output.root]
+    assert cli.main(["summarize-folder", *arguments]) == 0
     assert read_csv(spark, output.path("overview"), allow_empty=True).count() == 0
 
 
@@ -48,3 +49,9 @@ def test_an_empty_folder_is_no_error(spark, tmp_path, output):
 )
 def test_a_failure_gives_an_error_status(arguments, output):
     assert cli.main([*arguments.split(), "--output", output.root]) == 1
+
+
+def test_any_ready_made_query_can_be_run_by_name(spark, odd_dir, output):
+    arguments = ["--name", "recommendations.ratings_summary", "--data", odd_dir]
+    assert cli.main(["query", *arguments, "--output", output.root]) == 0
+    assert spark.read.parquet(output.path("ratings_summary")).count() == 1

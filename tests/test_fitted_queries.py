@@ -85,7 +85,8 @@ def daily(sql):
 
 @pytest.fixture(scope="module")
 def closes(sql):
-    bars = sql(f"WITH {CURRENT_BARS} FROM bars WHERE feed = 'primary' AND year(ds) BETWEEN 2015 AND 2023")
+    wanted = "feed = 'primary' AND year(ds) BETWEEN 2015 AND 2023"
+    bars = sql(f"WITH {CURRENT_BARS} FROM bars WHERE {wanted}")
     return filled_closes(bars, "symbol", "ds")
 
 
@@ -146,7 +147,8 @@ def test_split_forecasts_stay_near_their_training_targets(result, closes):
 
 def test_price_backtest_covers_every_fold_and_beats_the_mean(result, closes):
     folds = result("price_backtest_job").set_index(["symbol", "fold_end"])
-    assert set(folds.index) == {(s, end) for s, y in closes.items() for end in range(1000, len(y) - 29, 90)}
+    ends = {(name, end) for name, y in closes.items() for end in range(1000, len(y) - 29, 90)}
+    assert set(folds.index) == ends
     wins = []
     for (name, end), fold in folds.iterrows():
         train, test = closes[name].iloc[:end], closes[name].iloc[end : end + 30]
@@ -183,10 +185,13 @@ def test_early_stopping_splits_like_the_training_table_and_beats_the_mean(result
 
 def test_forest_predicts_the_later_days_within_its_targets(result, daily):
     wins = {}
-    for name, predicted in as_series(result("forest_one_step"), "series_id", value="prediction").items():
+    predictions = as_series(result("forest_one_step"), "series_id", value="prediction")
+    for name, predicted in predictions.items():
         complete = complete_days(daily[name], 7)
-        train, test = complete.iloc[: len(complete) * 4 // 5], complete.iloc[len(complete) * 4 // 5 :]
-        assert predicted.index.equals(test.index) and predicted.between(train.min(), train.max()).all()
+        n_train = len(complete) * 4 // 5
+        train, test = complete.iloc[:n_train], complete.iloc[n_train:]
+        assert predicted.index.equals(test.index)
+        assert predicted.between(train.min(), train.max()).all()
         wins[name] = (test - predicted).abs().mean() < (test - train.mean()).abs().mean()
     assert_mostly(wins[name] for name in long_and_varying(daily, 365))
 
@@ -199,7 +204,8 @@ def test_additive_components_add_up_and_explain_most_variation(result, daily):
         assert own.groupby(own.ds.dt.weekday).weekly.nunique().max() == 1
         left_over[name] = np.sqrt(np.square(own.y - own.fitted).mean())
         assert left_over[name] <= own.y.std(ddof=0)
-    assert_mostly(left_over[name] < 0.6 * daily[name].std() for name in long_and_varying(daily, 730))
+    long = long_and_varying(daily, 730)
+    assert_mostly(left_over[name] < 0.6 * daily[name].std() for name in long)
 
 
 def check_first_week(rows, series, eligible, n_days, tolerance):
@@ -270,7 +276,8 @@ def test_pooled_backtest_cuts_all_series_at_the_same_dates(result, daily):
     for cut in pd.date_range(days.min(), days.max())[1000:-29:90]:
         for name, y in daily.items():
             complete = complete_days(y, 30)
-            train, test = complete[complete.index < cut], complete[cut : cut + pd.Timedelta(days=29)]
+            train = complete[complete.index < cut]
+            test = complete[cut : cut + pd.Timedelta(days=29)]
             if len(train) and len(test):
                 expected[cut, name] = (len(train), len(test), (test - train.mean()).abs().mean())
     assert set(folds.index) == set(expected)
@@ -282,7 +289,8 @@ def test_pooled_backtest_cuts_all_series_at_the_same_dates(result, daily):
 def test_series_summaries_score_the_eligible_series(result, sql):
     rows = result("series_summary_job").set_index("series_id").sort_index()
     counts = ["status", "n_points", "n_test"]
-    assert rows[counts].equals(sql(features_sql.ELIGIBILITY).set_index("series_id").sort_index()[counts])
+    eligibility = sql(features_sql.ELIGIBILITY).set_index("series_id").sort_index()
+    assert rows[counts].equals(eligibility[counts])
     figures = rows.drop(columns=counts)
     assert figures[rows.status != "ok"].isna().all(axis=None)
     assert figures[rows.status == "ok"].notna().all(axis=None)
@@ -298,7 +306,8 @@ def test_return_quantiles_are_within_a_thousandth_of_their_rank(result, sql):
     returns = sql(
         f"""WITH {CURRENT_BARS}
         SELECT year(ds) AS year,
-            close_price / nullif(lag(close_price) OVER (PARTITION BY symbol ORDER BY ds), 0) - 1 AS r
+            lag(close_price) OVER (PARTITION BY symbol ORDER BY ds) AS previous,
+            close_price / nullif(previous, 0) - 1 AS r
         FROM bars WHERE feed = 'primary' AND close_price IS NOT NULL QUALIFY r IS NOT NULL"""
     )
     rows = result("return_quantiles_approx")
@@ -307,7 +316,8 @@ def test_return_quantiles_are_within_a_thousandth_of_their_rank(result, sql):
         own = returns.r[returns.year == row.year]
         wanted, slack = row.n * row.percentile / 100, 0.001 * row.n + 1
         assert row.n == len(own) and (own == row.estimate).any()
-        assert (own < row.estimate).sum() + 1 - slack <= wanted <= (own <= row.estimate).sum() + slack
+        first_rank, last_rank = (own < row.estimate).sum() + 1, (own <= row.estimate).sum()
+        assert first_rank - slack <= wanted <= last_rank + slack
 
 
 def test_approximate_neighbours_are_nearly_the_best(result, sql):

@@ -40,7 +40,8 @@ def test_edited_numbers_lose_separators_and_percent_signs(check):
 
 def test_integers_must_fit_their_width(check):
     check(numbers.leading_integer, {"2021-01-01": 2021, "+07x": 7, "2147483648": None, "x1": None})
-    check(numbers.strict_integer, {"007": 7, str(-(2**63)): -(2**63), str(2**63): None, "1.0": None})
+    limits = {str(-(2**63)): -(2**63), str(2**63): None}
+    check(numbers.strict_integer, {"007": 7, "1.0": None} | limits)
 
 
 def test_dates_are_iso_or_day_first_and_never_roll_over(check):
@@ -93,10 +94,10 @@ def test_folder_names_are_safe_and_distinct(spark):
 
 
 def test_figures_go_half_away_from_zero_and_drop_the_sign_of_zero(check):
-    diffs = {-1234.5: "-1,234.5", 20.0: "20", 1000.0: "1,000", 0.125: "0.13", -0.001: "0", None: "-"}
-    check(reporting.format_diff, diffs, "double")
-    percentages = {16.666: "16.67%", -1234.5: "-1234.50%", -0.125: "-0.13%", -0.001: "0.00%", None: "-"}
-    check(reporting.format_pct, percentages, "double")
+    diffs = {-1234.5: "-1,234.5", 1000.0: "1,000", 0.125: "0.13", 20.0: "20", -0.001: "0"}
+    check(reporting.format_diff, diffs | {None: "-"}, "double")
+    percentages = {16.666: "16.67%", -1234.5: "-1234.50%", -0.125: "-0.13%", -0.001: "0.00%"}
+    check(reporting.format_pct, percentages | {None: "-"}, "double")
 
 
 @pytest.mark.parametrize("level", [100.0, -100.0])

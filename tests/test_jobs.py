@@ -45,7 +45,8 @@ def datasets_of(spark, files):
 def test_processed_prices_are_written_by_feed_and_symbol(spark, output):
     table = frame(spark, "price_bars", [bar(1, "A", day(0), 1.0), bar(2, "A", day(2), 3.0)])
     returned = preparation.preprocess_prices(table, output)
-    written = read_csv(spark, f"{output.path('processed')}/by_feed=primary/by_symbol=A", returned.schema)
+    own_folder = f"{output.path('processed')}/by_feed=primary/by_symbol=A"
+    written = read_csv(spark, own_folder, returned.schema)
     assert rows_of(written) == rows_of(returned) and [y for *_, y in rows_of(written)] == [1, 1, 3]
     with pytest.raises(ValueError, match="no close column"):
         preparation.preprocess_prices(table.drop("close_price"), output)
@@ -54,9 +55,13 @@ def test_processed_prices_are_written_by_feed_and_symbol(spark, output):
 def test_ticker_job_records_its_run_and_reports_the_tickers_without_a_forecast(spark, output):
     table = bars(spark, GOOD=weekly(80), SHORT=[1, 2], UNASKED=weekly(80))
     result = tickers.forecast_tickers(
-        table, output, tickers=["GOOD", "SHORT", "GONE"], dates=DateRange(day(0), day(70)), horizon=5
+        table,
+        output,
+        tickers=["GOOD", "SHORT", "GONE"],
+        dates=DateRange(day(0), day(70)),
+        horizon=5,
     )
-    counts = result.groupBy("symbol").agg(F.count("actual"), F.count("forecast")).toDF("s", "a", "f")
+    counts = result.groupBy("symbol").agg(F.count("actual"), F.count("forecast"))
     assert rows_of(counts) == [("GOOD", 70, 5), ("SHORT", 2, 0)]
     assert rows_of(read_csv(spark, output.path("forecast"), result.schema)) == rows_of(result)
     assert rows_of(output.load_models(), "symbol", "n_trees", "n_train") == [("GOOD", 200, 40)]
@@ -156,7 +161,8 @@ def test_a_failed_refit_falls_back_to_the_holdout_model(spark, output):
         ("short", "too_short", 4, None, None, None),
     ]
     flat = records(output, "series_summaries")[0]
-    assert flat["forecast"][0] == {"date": str(day(100)), "value": 4} and len(flat["preview"]) == 100
+    assert flat["forecast"][0] == {"date": str(day(100)), "value": 4}
+    assert len(flat["preview"]) == 100
 
 
 def test_folder_files_without_a_series_are_reported(spark, output):
@@ -190,8 +196,10 @@ def test_folder_summary_sends_each_file_to_its_processor(spark, output):
         ("table", "table", "ok", 1, None, None),
         ("unrated", "ratings", "ok", 0, 0, None),
     ]
-    assert [(row["user_id"], row["item_id"]) for row in records(output, "recommendations")] == [("1", "2")]
-    assert [row["similar"][0]["similar_item_id"] for row in records(output, "similar_items")] == ["2", "1"]
+    [pick] = records(output, "recommendations")
+    assert (pick["user_id"], pick["item_id"]) == ("1", "2")
+    lists = [row["similar"] for row in records(output, "similar_items")]
+    assert [similar[0]["similar_item_id"] for similar in lists] == ["2", "1"]
     summaries = {row["name"]: row for row in records(output, "summaries")}
     assert summaries["table"]["preview"] == [["1", ""]]
     assert "MAE 0.000" in summaries["series"]["explanation"]
@@ -213,10 +221,12 @@ def test_an_override_rescues_ratings_that_look_like_a_series(spark):
 
 
 def test_previews_are_written_with_their_own_headers(spark, output):
-    exports.export_previews(datasets_of(spark, {"data/a.csv": ["x,x,", '1,"é,""b"""', "2"]}), output)
+    files = {"data/a.csv": ["x,x,", '1,"é,""b"""', "2"]}
+    exports.export_previews(datasets_of(spark, files), output)
     [file] = Path(output.path("previews")).glob("*/*.txt")
     assert file.read_text(encoding="utf-8").splitlines() == ['"x","x",', '"1","é,""b""",', '"2",,']
-    assert records(output, "preview_records")[0]["record"] == {"x": "1", " x #1": 'é,"b"', " #2": None}
+    first = records(output, "preview_records")[0]
+    assert first["record"] == {"x": "1", " x #1": 'é,"b"', " #2": None}
 
 
 def test_ratings_of_one_user_get_a_summary_but_no_model(spark, output):

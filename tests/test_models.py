@@ -41,10 +41,13 @@ def fit_locally(values, features):
 
 
 def forecasts_of(table, name):
-    return [value for _, value in rows_of(table.where(F.col("series_id") == name), "step", "forecast")]
+    own = table.where(F.col("series_id") == name)
+    return [value for _, value in rows_of(own, "step", "forecast")]
 
 
-@pytest.mark.parametrize(("row", "expected"), [("next", [41, 42, 43, 44]), ("last", [40, 41, 41, 42])])
+@pytest.mark.parametrize(
+    ("row", "expected"), [("next", [41, 42, 43, 44]), ("last", [40, 41, 41, 42])]
+)
 def test_a_rule_continues_a_ramp_from_either_feature_row(spark, row, expected):
     model = RuleForecaster(lambda features: features["lag_1"] + 1, feature_row=row)
     forecast = forecast_recursive(series(spark, ramp=range(1, 41)), KEY, model, horizon=4)
@@ -54,7 +57,8 @@ def test_a_rule_continues_a_ramp_from_either_feature_row(spark, row, expected):
 @pytest.mark.parametrize(("row", "from_end"), [("next", -1), ("last", -2)])
 def test_tree_forecast_equals_rebuilding_all_features_at_every_step(spark, row, from_end):
     history = list(weekly(150, noise=2))
-    table, model = series(spark, a=history, b=weekly(90, 1)), TreeForecaster(SHORT, [SMALL_BOOSTING], row)
+    table = series(spark, a=history, b=weekly(90, 1))
+    model = TreeForecaster(SHORT, [SMALL_BOOSTING], row)
     models = model.fit(model.prepare(table, KEY), KEY)
     forecast = model.forecast(models, table, future_dates(table, KEY, 12), KEY)
 
@@ -71,7 +75,8 @@ def test_backtest_equals_refitting_on_each_prefix(spark):
     for end in (80, 100, 120):
         tested = slice(end, end + 10)
         predicted = fit_locally(values[:end], SHORT).predict(pandas_features(values, SHORT)[tested])
-        errors = [np.abs(values[tested] - guess).mean() for guess in (predicted, values[:end].mean())]
+        guesses = (predicted, values[:end].mean())
+        errors = [np.abs(values[tested] - guess).mean() for guess in guesses]
         expected.append((end, day(end), *map(pytest.approx, errors)))
     assert rows_of(scores, "fold_end", "test_start", "mae", "baseline_mae") == expected
 
@@ -183,7 +188,9 @@ def test_pooled_trees_forecast_each_series_in_its_own_units(two_scales, output):
 
 def test_an_mllib_regressor_forecasts_and_can_be_loaded(two_scales, output):
     model = MLlibForecaster(random_forest(n_trees=5, max_depth=4), COMPACT)
-    forecast = shared_models.forecast_with_mllib(two_scales, KEY, output, model, source="t", horizon=7)
+    forecast = shared_models.forecast_with_mllib(
+        two_scales, KEY, output, model, source="test", horizon=7
+    )
     assert_continues_the_pattern(forecast, 7)
     assert RandomForestRegressionModel.load(output.path("mllib_model")).getNumTrees == 5
 

@@ -66,13 +66,16 @@ def test_lookback_equals_one_window_over_the_series(table):
 
 
 def test_no_window_sees_much_of_a_flood_at_one_instant(table):
-    numbered = ordering.with_lookback(table, KEYS, ORDER, 1, lambda w: {"n": F.row_number().over(w)})
+    numbered = ordering.with_lookback(
+        table, KEYS, ORDER, 1, lambda window: {"n": F.row_number().over(window)}
+    )
     assert numbered.agg(F.max("n")).first()[0] < 60
 
 
 @pytest.mark.parametrize("k", [3, 1001])
 def test_latest_rows_are_the_same_with_and_without_a_salted_pass(table, records, k):
-    expected = [(*row, at) for rows in by_series(records) for at, row in enumerate(rows[::-1][:k], 1)]
+    newest = [rows[::-1][:k] for rows in by_series(records)]
+    expected = [(*row, at) for rows in newest for at, row in enumerate(rows, 1)]
     assert rows_of(ordering.latest_rows(table, KEYS, ORDER, k)) == sorted(expected)
 
 
@@ -89,7 +92,8 @@ def test_salted_join_equals_a_plain_join(spark, table, how):
 
 
 def test_salted_join_splits_keys_that_are_large_on_both_sides(spark, table):
-    lookup = frame(spark, "key string, tag int", [(key, n) for key in ("hot", "a") for n in range(50)])
+    tags = [(key, tag) for key in ("hot", "a") for tag in range(50)]
+    lookup = frame(spark, "key string, tag int", tags)
     salted = salted_join(
         table, lookup.hint("merge"), KEYS, salt_by=["seq"], lookup_salt_by=["tag"], rows_per_salt=20
     )

@@ -1,4 +1,4 @@
-"""Every query with a fixed result equals its SQL statement, on sample tables with odd rows added."""
+"""Every query with a fixed result equals its SQL statement, on sample tables with odd rows."""
 
 from __future__ import annotations
 
@@ -107,7 +107,8 @@ def outcomes(request, spark, odd_dir):
         result = query(spark, odd_dir)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    parameters = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    cases = [item for item in request.session.items if hasattr(item, "callspec")]
+    parameters = [case.callspec.params for case in cases]
     selected = [query for query in STATEMENTS if {"query": query} in parameters]
     return all_at_once({query.__name__: partial(run, query) for query in selected})
 

@@ -12,9 +12,9 @@ from tidecast.operators.prices import SYMBOL, daily_closes, load_prices
 
 def scattered_loads(n_loads):
     """Deal sparse points of many series into loads, so each extends, revises and voids others."""
-    draw = random.Random(4)
+    draw, values = random.Random(4), [None, 1.0, 2.5, 7.0]
     points = [
-        (number, f"S{draw.randrange(30)}", day(draw.randrange(25)), draw.choice([None, 1.0, 2.5, 7.0]))
+        (number, f"S{draw.randrange(30)}", day(draw.randrange(25)), draw.choice(values))
         for number in range(300)
     ]
     draw.shuffle(points)
@@ -40,7 +40,8 @@ def test_features_merged_in_any_loads_equal_a_full_rebuild(spark, tmp_path):
     for number, load in enumerate(loads):
         table.merge(as_bars(load), str(number))
     rebuilt = build_features(daily_closes(load_prices(as_bars(points)), SYMBOL), SYMBOL, COMPACT)
-    assert_same_rows(table.read("2").drop("change"), rebuilt.withColumnRenamed("roll_mean_7", "roll_7"))
+    merged = table.read("2").drop("change")
+    assert_same_rows(merged, rebuilt.withColumnRenamed("roll_mean_7", "roll_7"))
 
 
 def test_a_late_load_is_merged_once_and_writes_only_changed_days(spark, tmp_path):

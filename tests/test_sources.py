@@ -26,7 +26,8 @@ def failing(rows):
 
 def test_csv_keeps_every_text_and_digit(spark, output):
     texts = ["", None, " padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash", "#x", "é", "k"]
-    table = frame(spark, "k string, x double", [(text, 1 / (3 + n)) for n, text in enumerate(texts)])
+    rows = [(text, 1 / (3 + number)) for number, text in enumerate(texts)]
+    table = frame(spark, "k string, x double", rows)
     assert rows_of(output.through_csv("table", table, ["k"])) == rows_of(table)
 
 
@@ -122,7 +123,8 @@ def test_price_filters_reach_the_scan(spark, odd_dir, capsys):
     bars = read_table(spark, odd_dir, "price_bars")
     load_prices(bars, ["A", "B"], DEFAULT_DATES).select("close_price").explain("formatted")
     plan = capsys.readouterr().out
-    assert all(pushed in plan for pushed in ("EqualTo(feed,primary)", "In(symbol", "LessThan(trade"))
+    for pushed in ("EqualTo(feed,primary)", "In(symbol", "LessThan(trade_date"):
+        assert pushed in plan
     assert "volume" not in plan
 
 

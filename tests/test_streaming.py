@@ -70,7 +70,8 @@ def test_a_late_cell_corrects_the_following_year(arrive, path):
 def test_an_older_bar_never_replaces_a_newer_one(arrive, path):
     prices.current_prices(arrive("price_bars", bar(2, "A", day(0), None)), path).catch_up()
     later = arrive("price_bars", bar(1, "A", day(0), 1.0), bar(3, "A", None, 1.0))
-    assert rows_of(prices.current_prices(later, path).catch_up(), "bar_id", "close_price") == [(2, None)]
+    table = prices.current_prices(later, path).catch_up()
+    assert rows_of(table, "bar_id", "close_price") == [(2, None)]
 
 
 def test_a_revision_that_voids_a_close_removes_the_forecast(arrive, path):
@@ -114,7 +115,8 @@ def test_a_late_edit_takes_effect_at_its_place_in_the_log(spark, arrive, path, c
     def build():
         return year_edits.corrected_years(entries, edits, KEY, path)
 
-    entries = frame(spark, "yearly_entries", [(1, "a", 2019, 1.0, 1), (2, "unedited", 2019, 2.0, 1)])
+    typed = [(1, "a", 2019, 1.0, 1), (2, "unedited", 2019, 2.0, 1)]
+    entries = frame(spark, "yearly_entries", typed)
     edits = arrive("year_edits", (20, "a", "save", 2019, 2021, 5.0, 1, None, None))
     crash_after_writing(build)
     arrive("year_edits", (10, "a", "save", 2019, None, 9.0, 1, 77.0, None))

@@ -68,6 +68,14 @@ def test_a_model_does_not_depend_on_the_others_in_its_batch(learner):
         np.testing.assert_equal(tuple(together), tuple(fit(learner, *sample)))
 
 
+@pytest.mark.parametrize("learner", [Boosting(50), Forest(10)])
+def test_noise_in_the_last_digit_changes_no_split(learner):
+    x, y = (values.round(1) for values in noisy_steps(200, 4))
+    draw = np.random.default_rng(0)
+    nudged = [values * draw.choice([1, 1 + 2e-16], values.shape) for values in (x, y)]
+    np.testing.assert_array_equal(fit(learner, *nudged).leaf, fit(learner, x, y).leaf)
+
+
 @settings(max_examples=30, deadline=None, database=None)
 @given(st.lists(st.floats(-1e9, 1e9), min_size=1, max_size=40))
 def test_predictions_stay_near_the_targets(values):

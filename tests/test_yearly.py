@@ -94,15 +94,20 @@ def test_edits_by_joins_equal_a_replay_in_order(spark, monkeypatch):
         )
         for edit_id in draw.sample(range(10_000), 1500)
     ]
-    chain = [(10_000 + n, "chain", "save", n, n + 1, 1.0, 1, None if n else 42.0, None) for n in range(20)]
-    edited = apply_edits(frame(spark, YEARLY, start), frame(spark, "year_edits", edits + chain), KEY)
+    chain = [
+        (10_000 + year, "chain", "save", year, year + 1, 1.0, 1, None if year else 42.0, None)
+        for year in range(20)
+    ]
+    log = frame(spark, "year_edits", edits + chain)
+    edited = apply_edits(frame(spark, YEARLY, start), log, KEY)
     result = rows_of(edited)
     assert result == replay(start, edits + chain)
     assert ("chain", 20, 1.0, 1, 42.0, None, True) in result
 
 
 def test_export_reads_back_whole_cells_by_series(spark, output):
-    years = frame(spark, YEARLY, [("a", 2019, 100.0, 1), ("a", 2020, 1334.5, 2), ("b", 2019, 1.0, 1)])
+    totals = [("a", 2019, 100.0, 1), ("a", 2020, 1334.5, 2), ("b", 2019, 1.0, 1)]
+    years = frame(spark, YEARLY, totals)
     yearly.export_comparison(yoy.compare_years(years, KEY, yoy.YearRange(2019, 2021)), KEY, output)
     parts = sorted(Path(output.path("yoy"), "by_series_id=a").glob("*.csv"))
     files = [list(csv.reader(part.read_text().splitlines())) for part in parts]
@@ -120,13 +125,15 @@ def test_entries_merge_alike_in_any_batches_and_report_the_rejected(spark, outpu
     for batch in (late, early, late):
         merged = yearly.merge_entries(frame(spark, "yearly_entries", batch), KEY, output)
     assert rows_of(merged) == [("a", 2020, 30.0, 1, 3), ("a", 2021, 20.0, 0, 2)]
-    assert rows_of(spark.read.json(output.path("problems")), "entry_id", "problem") == [(4, "no_value")]
+    problems = spark.read.json(output.path("problems"))
+    assert rows_of(problems, "entry_id", "problem") == [(4, "no_value")]
 
 
 def test_an_older_upload_imported_later_does_not_win(spark, output):
     def imported(*lines):
         uploads = frame(spark, "yearly_lines", lines)
-        return yearly.import_yearly(uploads, KEY, output, years=yoy.YearRange(2019, 2020), agg="sum")
+        years = yoy.YearRange(2019, 2020)
+        return yearly.import_yearly(uploads, KEY, output, years=years, agg="sum")
 
     imported((2, 1, "a", "2020,300,3"))
     result = imported((1, 1, "a", "2019,100"), (1, 2, "a", "2020,1"))

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,8 @@ OPTIONS = {
     "uploads": _table("the lines of yearly uploads"),
     "entries": _table("hand-entered yearly totals"),
     "edits": _table("corrections to yearly totals"),
+    "data": {"required": True, "metavar": "PATH", "help": "a folder of Parquet tables"},
+    "name": {"required": True, "help": "module and query, such as diagnostics.autocorrelation"},
     "csv": {"required": True, "metavar": "PATH", "help": "CSV files that share one header"},
     "folder": {"required": True, "metavar": "PATH", "help": "a folder of CSV files of any layout"},
     "roots": {"nargs": "+", "default": DATA_ROOTS, "help": "subfolders to search; '' for all"},
@@ -141,6 +144,14 @@ def job(*options: str) -> Callable[[Job], Job]:
     return register
 
 
+@job("name", "data")
+def query(run: Run) -> None:
+    """Run a ready-made query of tidecast.plans and write its rows as Parquet."""
+    module, _, name = run.name.partition(".")
+    plan = getattr(import_module(f"tidecast.plans.{module}"), name)
+    run.out.table(name, plan(run.spark, run.data))
+
+
 @job("bars")
 def preprocess_prices(run: Run) -> None:
     """Turn price bars into gap-free daily closing series."""
@@ -380,6 +391,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status: 0 if it finished, 1 if it failed."""
     run = build_parser().parse_args(arguments, namespace=Run())
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
     try:
         run.job(run)
     except Exception:

@@ -29,7 +29,7 @@ def format_pct(pct: Column | str) -> Column:
 
 
 def trend_label(recent_mean: Column | str, forecast_mean: Column | str) -> Column:
-    """Label a forecast ``increase``, ``decrease`` or, within 2% of the recent level, ``similar``."""
+    """Label a forecast ``increase``, ``decrease`` or, within 2% of the level, ``similar``."""
     change = as_column(forecast_mean) - as_column(recent_mean)
     band = TREND_BAND * F.abs(recent_mean)
     return (

@@ -39,7 +39,7 @@ def _as_record() -> Column:
 
 
 def export_previews(datasets: Datasets, output: Output) -> DataFrame:
-    """Write each file's first rows as fully quoted CSV (``previews``) and JSON (``preview_records``).
+    """Write each file's first rows as quoted CSV (``previews``) and as JSON (``preview_records``).
 
     Headers differ, so every preview is a file of its own. Returns the written ``csv_line``s.
     """

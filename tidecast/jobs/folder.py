@@ -1,9 +1,9 @@
-"""Summarising a whole data folder: one pass per kind of dataset, however many files there are."""
+"""Summarising a whole data folder: one pass per type of dataset, however many files there are."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from tidecast.session import materialize, side_by_side
 from tidecast.sources.datasets import FILE, Datasets
 from tidecast.sources.outputs import Output
 
+OVERVIEW_COLUMNS = ("type", "name", "count", "model", "explanation")
+
 
 def summarize_datasets(
     datasets: Datasets,
@@ -34,57 +36,65 @@ def summarize_datasets(
     Besides what each of those steps writes, this writes the JSON ``summaries``, which hold the
     first rows of each file, and the CSV ``overview``. Returns one row per file.
     """
-    check_horizon(horizon)
+    settings = {"horizon": check_horizon(horizon), "min_points": min_points}
     profile = materialize(profile_columns(datasets))
     classified = materialize(classify_datasets(profile, type_overrides))
 
-    def series() -> DataFrame:
-        roles = classified.where(F.col("type") == "time_series")
-        readings = materialize(extraction.dated_values_of(datasets, roles))
-        summaries = summarize_series(
-            readings, FILE, "ts", "value", output, source=source, horizon=horizon, min_points=min_points
-        )
-        return summaries.select(
-            *FILE,
-            F.col("status").alias("series_status"),
-            F.col("n_points").alias("count"),
-            _saved(output, "models", F.isnotnull("model_name")),
-            *SERIES_FIGURES,
-            "explanation",
-        )
+    series_files = classified.where(F.col("type") == "time_series")
+    readings = extraction.dated_values_of(datasets, series_files)
+    ratings = extraction.normalize_ratings(datasets, profile, classified)
+    items = extraction.normalize_items(datasets, profile, classified)
+    processors = [
+        partial(_process_series, readings, output, source, **settings),
+        partial(_process_ratings, ratings, output, source),
+        partial(_process_items, items, output, source),
+    ]
+    findings = side_by_side(output.spark, processors)
+
+    overview = materialize(dataset_overview(datasets, classified, findings))
+    output.json("summaries", overview.join(_first_rows(datasets), FILE, "left"))
+    output.csv("overview", overview.select(*OVERVIEW_COLUMNS, *FILE), order=FILE)
+    return overview
 
-    def ratings() -> DataFrame:
-        rows = materialize(extraction.normalize_ratings(datasets, profile, classified))
-        picks = recommend_to_first_users(rows, output, source, FILE, "line_no")
-        output.json("recommendations", picks)
-        counts = rows.groupBy(*FILE).agg(
-            F.count_distinct("item_id").alias("count"), F.count_distinct("user_id").alias("n_users")
-        )
-        return counts.select("*", _saved(output, "ratings_model", F.col("n_users") > 1))
 
-    def items() -> DataFrame:
-        rows = extraction.normalize_items(datasets, profile, classified)
-        similar = relate_items(item_texts(rows, FILE, "line_no"), output, source, FILE)
-        return similar.select(*FILE, _saved(output, "term_weights", F.lit(True))).distinct()
+def _process_series(readings: DataFrame, output: Output, source: str, **settings: int) -> DataFrame:
+    summaries = summarize_series(
+        materialize(readings), FILE, "ts", "value", output, source=source, **settings
+    )
+    return summaries.select(
+        *FILE,
+        F.col("status").alias("series_status"),
+        F.col("n_points").alias("count"),
+        _model_path(output, "models", F.isnotnull("model_name")),
+        *SERIES_FIGURES,
+        "explanation",
+    )
 
-    details = side_by_side(output.spark, [series, ratings, items])
-    overview = materialize(dataset_overview(datasets, classified, details))
-    output.json("summaries", overview.join(_first_rows(datasets), FILE, "left"))
-    output.csv(
-        "overview", overview.select("type", "name", "count", "model", "explanation", *FILE), order=FILE
+
+def _process_ratings(ratings: DataFrame, output: Output, source: str) -> DataFrame:
+    ratings = materialize(ratings)
+    picks = recommend_to_first_users(ratings, output, source, FILE, "line_no")
+    output.json("recommendations", picks)
+    counts = ratings.groupBy(*FILE).agg(
+        F.count_distinct("item_id").alias("count"), F.count_distinct("user_id").alias("n_users")
     )
-    return overview
+    return counts.select("*", _model_path(output, "ratings_model", F.col("n_users") > 1))
+
+
+def _process_items(items: DataFrame, output: Output, source: str) -> DataFrame:
+    similar = relate_items(item_texts(items, FILE, "line_no"), output, source, FILE)
+    return similar.select(*FILE, _model_path(output, "term_weights", F.lit(True))).distinct()
 
 
-def _saved(output: Output, name: str, has_model: Column) -> Column:
+def _model_path(output: Output, name: str, has_model: Column) -> Column:
     return F.when(has_model, output.path(name)).alias("model")
 
 
 def dataset_overview(
-    datasets: Datasets, classified: DataFrame, details: list[DataFrame]
+    datasets: Datasets, classified: DataFrame, findings: Sequence[DataFrame]
 ) -> DataFrame:
-    """Join what each kind of processing found; a file without a ``count`` counts its rows."""
-    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), details)
+    """Give each file what its processor found; a file without a ``count`` counts its rows."""
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), findings)
     return (
         datasets.scan()
         .join(classified.select(*FILE, "type"), FILE, "left")

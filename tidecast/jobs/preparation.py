@@ -46,7 +46,7 @@ def _write_filled(slots: DataFrame, keys: Sequence[str], output: Output) -> Data
 
 
 def extract_prices(requests: DataFrame, bars: DataFrame, output: Output) -> DataFrame:
-    """Write the bars that each request asks for as ``extracts``; one that gets none is a problem."""
+    """Write each request's bars as ``extracts``; a request that gets none is a problem."""
     asked = requests.select("request_id", "symbol", "start_date", "end_date")
     extracts = output.through_csv(
         "extracts",
@@ -67,7 +67,8 @@ def preprocess_folder(datasets: Datasets, output: Output) -> DataFrame:
     columns = materialize(detect_price_columns(datasets))
     roles = columns.withColumnRenamed("target_position", "value_position")
     values = materialize(dated_values_of(datasets, roles.where(F.isnotnull("value_position"))))
-    series = _write_filled(regularize(values, FILE, "ts", "value", latest_by="line_no"), FILE, output)
+    slots = regularize(values, FILE, "ts", "value", latest_by="line_no")
+    series = _write_filled(slots, FILE, output)
 
     problem = (
         F.when(F.col("status") != "ok", F.col("status"))
@@ -76,12 +77,13 @@ def preprocess_folder(datasets: Datasets, output: Output) -> DataFrame:
         .otherwise("no_dates")
     )
     left_out = datasets.scan().join(series.select(*FILE).distinct(), FILE, "left_anti")
-    output.json("problems", left_out.join(columns, FILE, "left").select(*FILE, problem.alias("problem")))
+    explained = left_out.join(columns, FILE, "left").select(*FILE, problem.alias("problem"))
+    output.json("problems", explained)
     return series
 
 
 def clean_readings(cells: DataFrame, keys: Sequence[str], output: Output) -> DataFrame:
-    """Write the rows whose ``date_text`` and ``value_text`` parse as ``readings``; report on all."""
+    """Write the rows whose two text cells parse as ``readings``, and a ``report`` on all rows."""
     output.table("readings", cleaning.clean_observations(cells, "date_text", "value_text"))
     parsed = cleaning.parse_observations(cells, "date_text", "value_text")
     return output.table("report", cleaning.cleaning_report(parsed, keys))

@@ -53,7 +53,9 @@ def merged_closes(table: StoredTable, bars: DataFrame, context: int) -> DataFram
 
     Returns each touched symbol from ``context`` days before its first changed day to its end.
     """
-    arrived = load_prices(bars).select(*SYMBOL, F.col("trade_date").alias("ds"), "bar_id", "close_price")
+    arrived = load_prices(bars).select(
+        *SYMBOL, F.col("trade_date").alias("ds"), "bar_id", "close_price"
+    )
     close = F.max_by("close_price", "bar_id")
     days = (
         _with_stored_rows(arrived, table, SYMBOL, context)
@@ -99,11 +101,12 @@ class DailyGrid:
             )
         )
         grid = fill_calendar(days, self._keys).fillna(0, ["n_readings"])
-        self._table.upsert(grid.where(differs_from_before("n_readings", "y")).drop("before"), load_id)
+        changed = grid.where(differs_from_before("n_readings", "y"))
+        self._table.upsert(changed.drop("before"), load_id)
 
 
 class PriceFeatures:
-    """A stored table of each symbol's daily close ``y`` with ``lag_1``, ``lag_7`` and ``roll_7``."""
+    """A stored table of the daily close ``y`` with ``lag_1``, ``lag_7`` and ``roll_7``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = StoredTable(spark, path, [*SYMBOL, "ds"])

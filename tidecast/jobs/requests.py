@@ -66,7 +66,8 @@ def _question_series(questions: DataFrame, bars: DataFrame) -> DataFrame:
         *[F.when(F.col("model_choice") == name, days) for name, (_, days) in MODEL_CHOICES.items()]
     )
     n_known = F.count("y").over(Window.partitionBy(*_QUESTION))
-    return materialize(fill_calendar(closes, _QUESTION).withColumn("long_enough", n_known >= needed))
+    series = fill_calendar(closes, _QUESTION)
+    return materialize(series.withColumn("long_enough", n_known >= needed))
 
 
 def _answer(series: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def _answer(series: DataFrame) -> DataFrame:
     for name, (model, _) in MODEL_CHOICES.items():
         own = series.where((F.col("model_choice") == name) & F.col("long_enough"))
         models = model.fit(model.prepare(own, _QUESTION), _QUESTION)
-        forecasts.append(model.forecast(models, own, future_dates(own, _QUESTION, "horizon"), _QUESTION))
+        future = future_dates(own, _QUESTION, "horizon")
+        forecasts.append(model.forecast(models, own, future, _QUESTION))
     paths = (
         reduce(DataFrame.unionByName, forecasts)
         .groupBy(*_QUESTION)

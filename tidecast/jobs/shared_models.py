@@ -50,10 +50,11 @@ def forecast_pooled(
     horizon: int = DEFAULT_HORIZON,
     model: PooledForecaster = POOLED_MODEL,
 ) -> DataFrame:
-    """Forecast with shared boosted trees, saved as ``pooled_model`` with each series' ``scales``."""
+    """Forecast with boosted trees, saved as ``pooled_model`` with each series' ``scales``."""
     scales = output.save_models(series_scales(series, keys), source, "scales")
     effects = F.lit(model.fit(_scaled_rows(series, scales, keys, model.features)))
-    output.save_models(output.spark.range(1).select(effects.alias("effects")), source, "pooled_model")
+    one_row = output.spark.range(1, numPartitions=1)
+    output.save_models(one_row.select(effects.alias("effects")), source, "pooled_model")
     starts = _starts(series, scales, keys, model.features.depth)
     forecasts = model.as_rule(effects).project(spread(starts, *keys), keys, horizon)
     return output.table("forecast", forecasts)

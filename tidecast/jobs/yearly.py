@@ -76,7 +76,7 @@ def import_yearly(
 
 
 def merge_entries(entries: DataFrame, keys: Sequence[str], output: Output) -> DataFrame:
-    """Upsert valid entries into the table ``entries`` and return it; list the rest as ``problems``."""
+    """Upsert valid entries into the returned table ``entries``; list the rest as ``problems``."""
     slot = [*keys, "year"]
     table = StoredTable(output.spark, output.folder("entries"), slot, latest_by=["entry_id"])
     table.upsert(year_edits.upsert_years(entries, keys), output.stamp)

@@ -36,7 +36,8 @@ class MLlibForecaster:
     def fit(self, rows: DataFrame) -> Model:
         """Train on complete feature rows that have a ``scale``."""
         vector, label = array_to_vector(scaled_inputs(self.features)), scaled_label(self.features)
-        return self.learner.fit(materialize(rows.select(vector.alias("features"), label.alias("label"))))
+        examples = rows.select(vector.alias("features"), label.alias("label"))
+        return self.learner.fit(materialize(examples))
 
     def forecast(
         self, model: Model, starts: DataFrame, keys: Sequence[str], horizon: int = DEFAULT_HORIZON

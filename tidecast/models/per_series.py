@@ -93,8 +93,7 @@ class TreeForecaster:
 
     def predict(self, models: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``forecast`` from each row's own features, missing ones counting as 0."""
-        names = self.features.names
-        return _apply(models, rows, keys, lambda m, r: _trees(m).predict(_zeroed(_matrix(r, names))))
+        return _apply(models, rows, keys, partial(_one_step, self.features.names))
 
     def forecast(
         self, models: DataFrame, history: DataFrame, future: DataFrame, keys: Sequence[str]
@@ -154,7 +153,8 @@ def _fit_with_fallback(
     learners: Sequence[Learner], samples: Sequence[Sample], failures: Sequence[str] = ()
 ) -> list[dict]:
     """Fit the samples together; after a failure, one by one, each falling back on its own."""
-    records = [{"n_train": len(y), "fallback_reason": "; ".join(failures) or None} for _, y in samples]
+    reason = "; ".join(failures) or None
+    records = [{"n_train": len(y), "fallback_reason": reason} for _, y in samples]
     if not learners or not samples:
         return records
     learner = learners[0]
@@ -194,6 +194,10 @@ def _trees(model: pa.Table) -> Trees:
     )
 
 
+def _one_step(names: Sequence[str], model: pa.Table, rows: pa.Table) -> np.ndarray:
+    return _trees(model).predict(_zeroed(_matrix(rows, names)))
+
+
 def _recurse(features: FeatureSet, offset: int, model: pa.Table, future: pa.Table) -> np.ndarray:
     trees, steps, known = _trees(model), future["step"].to_numpy(), _values(model, "recent")
     horizon = steps.max()

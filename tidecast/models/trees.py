@@ -25,6 +25,12 @@ _CELLS_AT_ONCE = 40_000
 Sample = tuple[np.ndarray, np.ndarray]
 
 
+def _coarse(values: np.ndarray) -> np.ndarray:
+    """Keep ten digits. The last ones vary with the order of a sum and must not decide a split."""
+    mantissa, exponent = np.frexp(values)
+    return np.ldexp(np.rint(mantissa * 2**34), exponent - 34)
+
+
 class Trees(NamedTuple):
     """A model that predicts ``base`` plus one leaf of each tree, kept within ``low`` and ``high``.
 
@@ -41,7 +47,7 @@ class Trees(NamedTuple):
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Predict each row of a feature matrix."""
-        n_trees, n_splits = self.feature.shape
+        x, (n_trees, n_splits) = _coarse(x), self.feature.shape
         tree, row = np.arange(n_trees), np.arange(len(x))[:, None]
         node = np.zeros((len(x), n_trees), np.intp)
         for _ in range(n_splits.bit_length()):
@@ -56,19 +62,21 @@ class _Fit:
     """
 
     def __init__(self, x: np.ndarray, y: np.ndarray, n_train: int, depth: int) -> None:
+        self.low, self.high = y[:n_train].min(), y[:n_train].max()
+        x, y = _coarse(x), _coarse(y)
         quantiles = np.sort(x[:n_train], axis=0)[np.arange(1, BINS) * n_train // BINS].T
         bins = [np.searchsorted(edges, x[:, f]) + f * BINS for f, edges in enumerate(quantiles)]
         self.cells, self.n_train = np.array(bins), n_train
         self.edges = np.pad(quantiles, ((0, 0), (0, 1)), constant_values=np.inf).ravel()
-        self.low, self.high = y[:n_train].min(), y[:n_train].max()
-        self.base = self.low + (y[:n_train] - self.low).mean()
+        self.base = y[:n_train].mean()
         self.residual = y - self.base
         self.splits, self.leaves = np.empty((0, 2**depth - 1), np.intp), np.empty((0, 2**depth))
         self.held_out_errors = [np.square(self.residual[n_train:]).sum()]
 
     def add(self, splits: np.ndarray, leaves: np.ndarray) -> None:
         """Append trees, one per row."""
-        self.splits, self.leaves = np.vstack([self.splits, splits]), np.vstack([self.leaves, leaves])
+        self.splits = np.vstack([self.splits, splits])
+        self.leaves = np.vstack([self.leaves, leaves])
 
     def model(self, size: int, reach: float) -> Trees:
         """Keep ``size`` trees, whose sum may pass the targets by ``reach`` times their range."""
@@ -159,7 +167,8 @@ class Boosting:
             errors = np.bincount(grower.root, np.square(residual * (1 - grower.trains)))
             grown.append((splits, self.rate * means, errors))
         by_fit = [np.stack(part, axis=1) for part in zip(*grown)]
-        for fit, rest, splits, leaves, errors in zip(fits, np.split(residual, grower.ends), *by_fit):
+        rests = np.split(residual, grower.ends[:-1])
+        for fit, rest, splits, leaves, errors in zip(fits, rests, *by_fit):
             fit.residual = rest
             fit.add(splits, leaves)
             fit.held_out_errors.extend(errors)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import DataType, NumericType, StructType
 
 from tidecast.functions.columns import named
 from tidecast.functions.dates import parse_date
@@ -19,16 +20,15 @@ CLOSE_NAMES = ("Close", "close", "Adj Close", "Adj_Close", "adjclose", "AdjClose
 def flatten_columns(table: DataFrame) -> DataFrame:
     """Replace nested columns by their leaves, joining the non-empty levels with ``_``."""
 
-    def leaves(column: Column, kind: object, levels: tuple[str, ...]) -> Iterator[Column]:
+    def leaves(column: Column, kind: DataType, levels: tuple[str, ...]) -> Iterator[Column]:
         if isinstance(kind, StructType):
             for field in kind:
                 yield from leaves(column[field.name], field.dataType, (*levels, field.name))
         else:
             yield column.alias("_".join(level for level in levels if level))
 
-    return table.select(
-        [leaf for top in table.schema for leaf in leaves(named(top.name), top.dataType, (top.name,))]
-    )
+    per_column = (leaves(named(top.name), top.dataType, (top.name,)) for top in table.schema)
+    return table.select(*chain.from_iterable(per_column))
 
 
 def _as_number(table: DataFrame, name: str) -> Column:

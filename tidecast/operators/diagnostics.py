@@ -124,7 +124,7 @@ def yearly_return_quantiles(
     percentiles: Sequence[int] = PERCENTILES,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """Estimate percentiles of each year's returns over all series, to within ``n / accuracy`` ranks.
+    """Estimate percentiles of each year's returns to within ``n / accuracy`` ranks.
 
     A year pools every series, so tasks exchange fixed-size sketches instead of returns.
     """

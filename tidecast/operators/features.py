@@ -141,7 +141,7 @@ def scale_span() -> Column:
 
 
 def with_training_bounds(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_validation`` and each series' least and greatest training value, ``lo`` and ``hi``."""
+    """Add ``is_validation`` and the range ``lo`` to ``hi`` of each series' training values."""
     whole, training_y = Window.partitionBy(*keys), F.when(~F.col("is_validation"), F.col("y"))
     return chronological_split(series, keys).withColumns(
         {"lo": F.min(training_y).over(whole), "hi": F.max(training_y).over(whole)}

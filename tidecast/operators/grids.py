@@ -164,7 +164,7 @@ def future_dates(
 
 
 def dated_forecasts(ends: DataFrame, keys: Sequence[str], path: Column) -> DataFrame:
-    """Unfold an array of forecasts per series into ``step``, ``ds`` after ``last_day``, ``forecast``."""
+    """Unfold the array of values that follow ``last_day`` into ``step``, ``ds``, ``forecast``."""
     step = F.col("_index") + 1
     return ends.select(*keys, "last_day", F.posexplode(path).alias("_index", "forecast")).select(
         *keys, step.alias("step"), F.date_add("last_day", step).alias("ds"), "forecast"

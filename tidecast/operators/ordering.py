@@ -84,7 +84,8 @@ def _pick_cuts(
 def sort_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``, which numbers the rows of each series from 0 along ``order``."""
     blocks = _Blocks(rows, keys, order)
-    position = F.coalesce("_carry", F.lit(0)).cast("bigint") + F.row_number().over(blocks.within) - 1
+    in_earlier_blocks = F.coalesce("_carry", F.lit(0)).cast("bigint")
+    position = in_earlier_blocks + F.row_number().over(blocks.within) - 1
     return blocks.with_carry(F.count("*"), F.sum).select(*rows.columns, position.alias("position"))
 
 

@@ -57,7 +57,7 @@ def current_bars(bars: DataFrame) -> DataFrame:
 def load_prices(
     bars: DataFrame, symbols: Sequence[str] | None = None, dates: DateRange | None = None
 ) -> DataFrame:
-    """Return the current bars of the primary feed, of all symbols and dates unless some are given."""
+    """Return the current bars of the primary feed, by default for all symbols and dates."""
     wanted = bars.where(F.col("feed") == PRIMARY)
     if symbols is not None:
         wanted = wanted.where(F.col("symbol").isin(list(symbols)))
@@ -67,7 +67,7 @@ def load_prices(
 
 
 def closes(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Narrow current bars to a series of closing prices; bars without such a column are rejected."""
+    """Narrow current bars to a series of closing prices; reject bars that have no such column."""
     target = select_target(prices, [*keys, "trade_date"], names=("close_price", *CLOSE_NAMES))
     return target.withColumnRenamed("trade_date", "ds")
 
@@ -107,8 +107,8 @@ def coalesce_sources(
     ]
     candidates = F.array(
         *[
-            F.struct(F.lit(-rank).alias("priority"), F.lit(feed).alias("feed"), name.alias("symbol"))
-            for rank, (feed, name) in enumerate(spellings)
+            F.struct(F.lit(-at).alias("priority"), F.lit(feed).alias("feed"), name.alias("symbol"))
+            for at, (feed, name) in enumerate(spellings)
         ]
     )
     source = ["feed", "symbol"]
@@ -121,5 +121,6 @@ def coalesce_sources(
     return (
         latest_per_key(available, ["ticker"], ["priority"])
         .join(current_bars(usable), source)
-        .select("ticker", "trade_date", "feed", F.col("symbol").alias("source_symbol"), "close_price")
+        .withColumnRenamed("symbol", "source_symbol")
+        .select("ticker", "trade_date", "feed", "source_symbol", "close_price")
     )

@@ -33,18 +33,20 @@ def salted_join(
     A caller that knows the rows per key passes them as ``sizes`` (``keys`` and ``n_rows``) to save
     a scan. If the lookup of an inner join has large keys too, ``lookup_salt_by`` splits those.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti") or (lookup_salt_by and how != "inner"):
+    kinds = ("inner",) if lookup_salt_by else ("inner", "left", "left_semi", "left_anti")
+    if how not in kinds:
         raise ValueError(f"this salted join cannot be of kind {how!r}")
-    keys = list(keys)
-    splits = {"_salt": (_hot_keys(rows, sizes, keys, rows_per_salt), salt_by, None)}
-    if lookup_salt_by:
-        splits["_lookup_salt"] = (_hot_keys(lookup, None, keys, rows_per_salt), None, lookup_salt_by)
-    salts = []
-    for name, (hot, rows_by, lookup_by) in splits.items():
-        if hot is not None:
-            rows = _with_salt(rows, hot, keys, name, rows_by)
-            lookup = _with_salt(lookup, hot, keys, name, lookup_by)
-            salts.append(name)
+    keys, salts = list(keys), []
+    hot = _hot_keys(rows, sizes, keys, rows_per_salt)
+    hot_in_lookup = _hot_keys(lookup, None, keys, rows_per_salt) if lookup_salt_by else None
+    if hot is not None:
+        rows = _with_salt(rows, hot, keys, "_salt", salt_by)
+        lookup = _with_salt(lookup, hot, keys, "_salt")
+        salts.append("_salt")
+    if hot_in_lookup is not None:
+        rows = _with_salt(rows, hot_in_lookup, keys, "_lookup_salt")
+        lookup = _with_salt(lookup, hot_in_lookup, keys, "_lookup_salt", lookup_salt_by)
+        salts.append("_lookup_salt")
     return rows.join(lookup, [*keys, *salts], how).drop(*salts)
 
 
@@ -62,12 +64,12 @@ def _hot_keys(
         .orderBy(F.desc("_n_salts"))
         .limit(MAX_HOT_KEYS)
     )
-    found = hot.collect()
-    return F.broadcast(spark.createDataFrame(found, hot.schema)) if found else None
+    found = hot.toArrow()
+    return F.broadcast(spark.createDataFrame(found, hot.schema)) if found.num_rows else None
 
 
 def _with_salt(
-    side: DataFrame, hot: DataFrame, keys: list[str], name: str, by: Sequence[str] | None
+    side: DataFrame, hot: DataFrame, keys: list[str], name: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Give each row the salt that ``by`` hashes to or, without ``by``, a copy for every salt."""
     n_salts = F.coalesce("_n_salts", F.lit(1))
@@ -86,7 +88,7 @@ def top_rows(
 
     Spark cuts every input partition to ``k`` rows per key before the shuffle, but only up to a
     configured ``k``. Beyond that, a salted first pass keeps a large key out of a single task.
-    Without keys, the table is cut to ``k`` rows before they are numbered.
+    Without keys, the table is cut to one partition of ``k`` rows before they are numbered.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -33,13 +33,13 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
     return entries.withColumn("reason", _rejection()).where(F.isnotnull("reason"))
 
 
-def upsert_years(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge valid entries into a yearly table; the last for a year wins and a blank count is 1."""
+def upsert_years(entries: DataFrame, keys: Sequence[str], blank_count: int = 1) -> DataFrame:
+    """Merge the valid entries into a yearly table, in which the last entry for a year wins."""
     valid = entries.where(_rejection().isNull()).select(
         *keys,
         F.col("entry_year").alias("year"),
         F.col("entry_value").alias("value"),
-        F.coalesce("entry_count", F.lit(1)).alias("count"),
+        F.coalesce("entry_count", F.lit(blank_count)).alias("count"),
         "entry_id",
     )
     return latest_per_key(valid, [*keys, "year"], ["entry_id"])

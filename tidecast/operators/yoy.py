@@ -6,7 +6,7 @@ A *yearly table* has at most one row per key and ``year``, with ``value`` and ``
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -31,7 +31,7 @@ class YearRange:
         if self.last < self.first:
             raise ValueError(f"the year range {self.first} to {self.last} ends before it starts")
 
-    def __iter__(self):
+    def __iter__(self) -> Iterator[int]:
         return iter(range(self.first, self.last + 1))
 
 
@@ -128,7 +128,7 @@ def yearly_from_totals(
 
 
 def dated_or_manual(dated: DataFrame, manual: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Take each series from ``dated`` if it is there at all, else from ``manual``; add ``basis``."""
+    """Take each series from ``dated`` if it is there, else from ``manual``; add ``basis``."""
     both = dated.withColumn("basis", F.lit("dated")).unionByName(
         manual.withColumn("basis", F.lit("manual"))
     )

@@ -78,7 +78,8 @@ COLUMN_PROFILES = f"WITH {CSV_CELLS} SELECT * FROM profile"
 
 CATALOGUE = f"""
 WITH {_CLASSES}
-SELECT file_path, name, status, type, scanned.n_rows FROM scanned LEFT JOIN classes USING (file_path)"""
+SELECT file_path, name, status, type, scanned.n_rows
+FROM scanned LEFT JOIN classes USING (file_path)"""
 
 DATASET_CLASSES = f"""
 WITH {_CLASSES}

@@ -105,11 +105,11 @@ def model_store_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     output.save_models(fresh, table_path(data_dir, "daily_series"))
 
     rows = prediction_features(series, SERIES, COMPACT)
-    for name, models in {"prediction": fresh, "reloaded_prediction": output.load_models()}.items():
+    copies = {"prediction": fresh, "reloaded_prediction": output.load_models()}
+    for name, models in copies.items():
         rows = model.predict(models, rows, SERIES).withColumnRenamed("forecast", name)
-    return rows.join(fresh, SERIES).select(
-        *SERIES, "ds", "n_train", "model_name", "fallback_reason", "prediction", "reloaded_prediction"
-    )
+    described = rows.join(fresh, SERIES)
+    return described.select(*SERIES, "ds", "n_train", "model_name", "fallback_reason", *copies)
 
 
 def holdout_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +147,8 @@ def series_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one boosted model across all series and forecast each of them 30 days."""
     output, source = Output.scratch(spark, "pooled"), table_path(data_dir, "daily_series")
-    return shared_models.forecast_pooled(daily_series(spark, data_dir), SERIES, output, source=source)
+    series = daily_series(spark, data_dir)
+    return shared_models.forecast_pooled(series, SERIES, output, source=source)
 
 
 def backtest_pooled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ _PICKS = f"""{_NEIGHBOURS}, scores AS (
         count(*)::INT AS n_raters
     FROM neighbours n JOIN matrix ON matrix.user_id = neighbour_id GROUP BY n.user_id, item_id
 ), picks AS (
-    SELECT user_id,
-        row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id)::INT AS rank,
+    SELECT user_id, row_number() OVER (
+        PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id)::INT AS rank,
         item_id, score, n_raters
     FROM scores ANTI JOIN matrix USING (user_id, item_id) QUALIFY rank <= 10
 )"""
@@ -67,10 +67,12 @@ FROM matrix"""
 
 BLOCK_DENSITIES = f"""
 WITH {_MATRIX}, users AS (
-    SELECT user_id, (10 * (rank() OVER (ORDER BY user_id) - 1) // count(*) OVER ())::INT AS user_block
+    SELECT user_id,
+        (10 * (rank() OVER (ORDER BY user_id) - 1) // count(*) OVER ())::INT AS user_block
     FROM matrix GROUP BY user_id
 ), items AS (
-    SELECT item_id, (10 * (rank() OVER (ORDER BY item_id) - 1) // count(*) OVER ())::INT AS item_block
+    SELECT item_id,
+        (10 * (rank() OVER (ORDER BY item_id) - 1) // count(*) OVER ())::INT AS item_block
     FROM matrix GROUP BY item_id
 ), cells AS (
     FROM (SELECT user_block, count(*) AS n_users, unnest(range(10))::INT AS item_block
@@ -102,4 +104,5 @@ WITH {_PICKS}, {_SIMILAR}, listed AS (
 SELECT recommender,
     row_number() OVER (PARTITION BY recommender ORDER BY count(*) DESC, item_id)::INT AS rank,
     item_id, count(*) AS n_lists, title
-FROM listed LEFT JOIN items USING (item_id) GROUP BY recommender, item_id, title QUALIFY rank <= 10"""
+FROM listed LEFT JOIN items USING (item_id) GROUP BY recommender, item_id, title
+QUALIFY rank <= 10"""

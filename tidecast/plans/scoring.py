@@ -12,7 +12,8 @@ from tidecast.sources.tables import read_table
 
 
 def _forecasts_and_actuals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "stored_forecasts"), read_table(spark, data_dir, "daily_series")
+    forecasts = read_table(spark, data_dir, "stored_forecasts")
+    return forecasts, read_table(spark, data_dir, "daily_series")
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,7 @@ def combine_actual_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack each series' history and its newest forecasts, and export them by series."""
     forecasts, actuals = _forecasts_and_actuals(spark, data_dir)
     newest = summaries.latest_runs(forecasts, SERIES)
-    combined = materialize(summaries.combine_actual_forecast(actuals, newest, SERIES, ["model_name"]))
+    stacked = summaries.combine_actual_forecast(actuals, newest, SERIES, ["model_name"])
+    combined = materialize(stacked)
     Output.scratch(spark, "combined").csv("actual_and_forecast", combined, SERIES, ["ds"])
     return combined

@@ -24,7 +24,7 @@ _SLACK = 1e-11
 
 
 def route(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """List the ``shard``s that each query ``slot`` has to visit, with the ``min_score`` it needs."""
+    """List the ``shard``s that each query ``slot`` has to visit, and its ``min_score``."""
     postings = materialize(_postings(vectors, k))
     heaviest_first = Window.partitionBy("feature").orderBy(F.desc("max_tail"), "shard")
     # Tiers of 1, 2, 4, ... shards let a query rule out most shards of a feature in a few checks.

@@ -56,7 +56,6 @@ def keyed_writer(
     by: Sequence[str] = (),
     order: Sequence[str] = (),
     *,
-    columns: Sequence[str] | None = None,
     max_folders: int | None = MAX_FOLDERS,
 ) -> DataFrameWriter:
     """Prepare to write ``rows`` grouped ``by`` some keys and sorted within them by ``order``.
@@ -75,7 +74,7 @@ def keyed_writer(
             .withColumns(folders)
             .sortWithinPartitions(*folders, *by, *order)
         )
-    writer = arranged.select(*(columns or rows.columns), *folders).write.partitionBy(*folders)
+    writer = arranged.write.partitionBy(*folders)
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 

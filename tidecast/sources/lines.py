@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,8 @@ def number_lines(scan: DataFrame, folder: str) -> DataFrame:
     lines of the splits before, so no task ever holds more than one split of a file.
     """
     split = ["_uri", "_split"]
-    earlier = Window.partitionBy("_uri").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("_uri").orderBy("_split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         scan.groupBy(*split)
         .count()
@@ -61,14 +63,15 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     sight. Like every Spark reader, this one skips names that start with ``_`` or ``.``.
     """
     text = spark.read.options(**_READER_OPTIONS).text(folder)
-    listed = spark.createDataFrame([(uri,) for uri in text.inputFiles()], "_uri string").select(
+    uris = pa.table({"_uri": pa.array(text.inputFiles(), pa.string())})
+    listed = spark.createDataFrame(uris).select(
         _relative_path(spark, folder), F.lit(0).alias("line_no"), F.lit("").alias("line_text")
     )
     return number_lines(_with_origin(text), folder).unionByName(listed)
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the ``*.csv`` files that arrive under ``folder``; pass each batch to ``number_lines``."""
+    """Stream the ``*.csv`` files that arrive in ``folder``, as batches for ``number_lines``."""
     reader = spark.readStream.options(**_READER_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -14,6 +15,8 @@ from tidecast.session import scratch_path
 from tidecast.sources.files import keyed_writer, read_csv, read_json, write_csv, write_json
 from tidecast.sources.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 # A model is a large row. Small row groups keep the batches of a Parquet reader small as well.
 _MODEL_FILE_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.enable.dictionary": False}
 
@@ -53,7 +56,9 @@ class Output:
 
     def new_path(self, name: str) -> str:
         """Return where this run writes its version of a result."""
-        return VersionedFolder(self.spark, self.folder(name)).next_path(self.stamp)
+        path = VersionedFolder(self.spark, self.folder(name)).next_version(self.stamp).path
+        log.info("writing %s", path)
+        return path
 
     def csv(
         self, name: str, rows: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ()
@@ -91,7 +96,6 @@ class Output:
 
     def save_ml_model(self, name: str, model: MLWritable) -> None:
         """Write an MLlib model, which its class can ``load`` from ``path(name)``."""
-        folder = VersionedFolder(self.spark, self.folder(name))
-        path = folder.next_path(self.stamp)
+        path = self.new_path(name)
         model.save(path)
-        folder.mark_finished(path)
+        VersionedFolder(self.spark, self.folder(name)).mark_finished(path)

@@ -21,8 +21,9 @@ class StoredTable:
     """One row per ``keys``, stored as a snapshot and the changes since.
 
     A change writes only its own rows, so its cost follows the batch and not the table. Reading
-    keeps, per key, the row that is highest in ``latest_by`` and then the one written last. After
-    ``compact_after`` changes the table is written out as a new snapshot.
+    keeps, per key, the row that is highest in ``latest_by`` and then the one written last. Every
+    ``compact_after`` changes, the table is written out as a new snapshot if they have added half
+    to its size, so a large table is not rewritten for the sake of a few small changes.
 
     A change is all or nothing. Its ``label`` names the batch or load that it came from, which lets
     a job that is run again find out with ``has`` whether it already made that change.
@@ -81,7 +82,7 @@ class StoredTable:
         return rows.where(~F.col("_deleted")).select(*columns).drop("_version", "_deleted")
 
     def written_keys(self) -> DataFrame:
-        """Return the keys as they were written, repeated and deleted ones too, without a shuffle."""
+        """Return the keys as written, repeated and deleted ones too, without a shuffle."""
         return self._scan(self._live_versions()).select(*self.keys)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
@@ -106,12 +107,15 @@ class StoredTable:
 
     def _change(self, changes: DataFrame, label: str) -> None:
         self._write(changes, _CHANGE + label)
-        if len(self._live_versions()) > self._compact_after:
+        *newer, oldest = self._live_versions()
+        is_due = newer and len(newer) % self._compact_after == 0
+        if is_due and 2 * sum(map(self._folder.size, newer)) >= self._folder.size(oldest):
             self.compact()
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        numbered = rows.withColumn("_version", F.lit(self._folder.next_number()))
-        keyed_writer(numbered).parquet(self._folder.next_path(label))
+        version = self._folder.next_version(label)
+        numbered = rows.withColumn("_version", F.lit(version.number))
+        keyed_writer(numbered).parquet(version.path)
         self._reader = self.spark.read.schema(numbered.schema)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:

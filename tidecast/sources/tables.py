@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
-    "observations": "seq bigint, series_id string, ts timestamp_ntz, reading double, loaded_on date",
+    "observations": (
+        "seq bigint, series_id string, ts timestamp_ntz, reading double, loaded_on date"
+    ),
     "raw_readings": "seq bigint, series_id string, date_text string, value_text string",
     "price_bars": (
         "bar_id bigint, feed string, symbol string, trade_date date, open_price double, "
@@ -17,7 +19,9 @@ SCHEMAS = {
         "model_choice string"
     ),
     "daily_series": "series_id string, ds date, y double",
-    "stored_forecasts": "series_id string, model_name string, origin date, ds date, forecast double",
+    "stored_forecasts": (
+        "series_id string, model_name string, origin date, ds date, forecast double"
+    ),
     "csv_lines": "file_path string, line_no bigint, line_text string",
     "yearly_lines": "upload_id bigint, line_no bigint, series_id string, line_text string",
     "yearly_entries": (

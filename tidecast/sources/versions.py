@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 _NAME = re.compile(r"v(\d+)(?:-(.+))?")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Version:
     """One subfolder, written by one Spark job."""
 
@@ -29,40 +29,59 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._as_path = self._hadoop.Path
         self._file_system = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _exists(self, path: str) -> bool:
-        return self._file_system.exists(self._as_path(path))
+        # A stream makes thousands of versions, so what has been seen is not looked up again.
+        self._started = self._matching("v*")
+        self._finished: set[Version] = set()
 
     def started(self) -> list[Version]:
         """List all versions, finished or not, newest first."""
-        if not self._exists(self.path):
-            return []
-        entries = self._file_system.listStatus(self._as_path(self.path))
-        names = filter(None, (_NAME.fullmatch(entry.getPath().getName()) for entry in entries))
-        found = [Version(int(n[1]), unquote(n[2] or ""), f"{self.path}/{n[0]}") for n in names]
-        return sorted(found, key=lambda version: -version.number)
+        while newer := self._matching(f"v{self._highest_number() + 1:06d}*"):
+            self._started += newer
+        return self._started[::-1]
 
     def is_finished(self, version: Version) -> bool:
         """Tell whether a version was written to its end."""
-        return self._exists(f"{version.path}/_SUCCESS")
+        if version not in self._finished and self._exists(f"{version.path}/_SUCCESS"):
+            self._finished.add(version)
+        return version in self._finished
 
     def mark_finished(self, path: str) -> None:
         """Finish a version whose writer leaves no mark of its own."""
         self._file_system.createNewFile(self._as_path(f"{path}/_SUCCESS"))
 
+    def size(self, version: Version) -> int:
+        """Return how many bytes a version holds."""
+        return self._file_system.getContentSummary(self._as_path(version.path)).getLength()
+
     def current_path(self) -> str:
         """Return the path of the newest finished version."""
-        for version in filter(self.is_finished, self.started()):
-            return version.path
-        raise FileNotFoundError(f"{self.path} holds no finished version")
-
-    def next_number(self) -> int:
-        """Return the number of the next version, passing over any that were left unfinished."""
-        return max((version.number for version in self.started()), default=0) + 1
-
-    def next_path(self, label: str = "") -> str:
-        """Return the path at which to write the next version."""
-        suffix = f"-{quote(label, safe='')}" if label else ""
-        return f"{self.path}/v{self.next_number():06d}{suffix}"
+        current = next(filter(self.is_finished, self.started()), None)
+        if current is None:
+            raise FileNotFoundError(f"{self.path} holds no finished version")
+        return current.path
+
+    def next_version(self, label: str) -> Version:
+        """Name the version to write next, passing over any that were left unfinished."""
+        self.started()
+        number = self._highest_number() + 1
+        return Version(number, label, f"{self.path}/v{number:06d}-{quote(label, safe='')}")
+
+    def _highest_number(self) -> int:
+        return self._started[-1].number if self._started else 0
+
+    def _exists(self, path: str) -> bool:
+        return self._file_system.exists(self._as_path(path))
+
+    def _matching(self, pattern: str) -> list[Version]:
+        if not self._exists(self.path):
+            return []
+        wanted = self._hadoop.GlobFilter(pattern)
+        entries = self._file_system.listStatus(self._as_path(self.path), wanted)
+        names = filter(None, (_NAME.fullmatch(entry.getPath().getName()) for entry in entries))
+        return sorted(
+            Version(int(name[1]), unquote(name[2] or ""), f"{self.path}/{name[0]}")
+            for name in names
+        )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.operators.metrics import align_predictions, forecast_metrics, root_mean_square
+from tidecast.session import materialize
 from tidecast.sources.stored_table import StoredTable
 from tidecast.streaming.table_stream import TableStream
 
@@ -25,7 +26,7 @@ def monthly_errors(
     table = StoredTable(forecasts.sparkSession, path, month)
 
     def apply(batch: DataFrame, label: str) -> None:
-        scores = forecast_metrics(batch, month).drop("mape")
+        scores = materialize(forecast_metrics(batch, month).drop("mape"))
         if table.exists():
             scores = _pooled(scores.unionByName(table.read(scores.select(*month))), month)
         table.upsert(scores, label)

@@ -18,7 +18,7 @@ from tidecast.streaming.table_stream import TableStream
 def daily_means(
     readings: DataFrame, keys: Sequence[str], time: str, value: str, path: str
 ) -> TableStream:
-    """Keep ``n_readings`` and their mean ``y`` per day; a batch upserts the days that it changes."""
+    """Keep ``n_readings`` and their mean ``y`` per day; a batch upserts the days it changes."""
     totals = slot_totals(readings.where(finite(value).isNotNull()), keys, time, value)
     means = totals.withColumn("y", F.col("total") / F.col("n_readings")).drop("total")
     table = StoredTable(readings.sparkSession, path, [*keys, "ds"])

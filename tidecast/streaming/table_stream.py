@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidecast.session import materialize
 from tidecast.sources.stored_table import StoredTable
 
 # The session setting that lets a stream's state outgrow memory.
@@ -36,9 +35,11 @@ class TableStream:
         """Start or resume the stream; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            # Stateful operators must see each batch exactly once, even one that is then skipped.
-            batch, label = materialize(batch), f"batch{batch_id}"
-            if not self.table.has(label):
+            label = f"batch{batch_id}"
+            if self.table.has(label):
+                # The stream's own state has yet to take this batch in.
+                batch.write.format("noop").mode("append").save()
+            else:
                 self.apply(batch, label)
 
         writer = (

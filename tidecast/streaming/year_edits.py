@@ -28,11 +28,11 @@ def corrected_years(
     table = StoredTable(spark, path, slot)
     if not table.exists():
         original.upsert(upsert_years(entries, keys).drop("entry_id"), "entries")
-        table.upsert(yoy_change(original.read(), keys).withColumn("manual", F.lit(False)), "entries")
+        unedited = yoy_change(original.read(), keys).withColumn("manual", F.lit(False))
+        table.upsert(unedited, "entries")
 
     def apply(batch: DataFrame, label: str) -> None:
-        if not log.has(label):
-            log.upsert(batch, label)
+        log.upsert(batch, label)
         touched = materialize(batch.select(*keys).distinct())
         history = materialize(log.read(touched))
         replayed = apply_edits(original.read(touched), history, keys)
