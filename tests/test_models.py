@@ -166,9 +166,9 @@ def test_pooled_backtest_lets_no_series_leak_the_future(spark):
 
 @pytest.fixture(scope="module")
 def two_scales(spark):
-    """One weekly pattern at two very different scales, a constant, and a series with a late gap."""
-    gap = [*weekly(100), None, 1]
-    return series(spark, a=weekly(700), b=1000 * weekly(700, 1), flat=[3] * 60, gap=gap)
+    """One weekly pattern at two very different scales, beside series that must not disturb it."""
+    others = {"flat": [3] * 60, "gap": [*weekly(100), None, 1], "overflow": [1e308, -1e308] * 30}
+    return series(spark, a=weekly(700), b=1000 * weekly(700, 1), **others)
 
 
 def assert_continues_the_pattern(forecast, horizon):

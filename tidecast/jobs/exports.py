@@ -21,7 +21,7 @@ def export_bars(bars: DataFrame, output: Output) -> DataFrame:
         raise ValueError("there are no bars to export")
     kept = ("bar_id", "feed", "symbol", "trade_date", *PRICE_COLUMNS, "volume")
     versions = coerce_numeric(bars.select(*kept), PRICE_COLUMNS).distinct()
-    return output.through_csv("bars", versions, ["feed"], ["bar_id"])
+    return output.through_csv("bars", versions, by=["feed"])
 
 
 def _as_record() -> Column:

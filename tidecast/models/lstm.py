@@ -11,6 +11,7 @@ import numpy as np
 HIDDEN = 12
 # Day-to-day moves of a min-max scaled series are small; this brings them near unit size.
 _GAIN = 8.0
+_MAX_MOVE = 1000.0
 # Rows: the hidden state, the value and the bias. Columns: forget, write and read gate, candidate.
 _GATE_SHAPE = (HIDDEN + 2, 4 * HIDDEN)
 
@@ -33,7 +34,8 @@ def _forward(weights: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.n
     gates = _without_candidate_bias(weights[:-HIDDEN])
     hidden = cell = np.zeros((len(windows), HIDDEN), weights.dtype)
     ones, trace = np.ones(len(windows), weights.dtype), []
-    for value in (_GAIN * (windows - windows[:, -1:])).astype(weights.dtype).T:
+    moves = (_GAIN * (windows - windows[:, -1:])).clip(-_MAX_MOVE, _MAX_MOVE)
+    for value in moves.astype(weights.dtype).T:
         inputs = np.column_stack([hidden, value, ones])
         squashed = np.tanh(inputs @ gates)
         forget, write, read = np.split(0.5 + 0.5 * squashed[:, :-HIDDEN], 3, axis=1)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.functions.numbers import finite
 from tidecast.models import lstm
 from tidecast.operators.features import scale_span
 from tidecast.operators.grids import DEFAULT_HORIZON, check_horizon, dated_forecasts
@@ -55,7 +56,9 @@ class RecurrentForecaster:
 
     def fit(self, windows: DataFrame, keys: Sequence[str]) -> np.ndarray:
         """Train on the training rows of ``sequence_windows`` and return the weights."""
-        training = windows.where(~F.col("is_validation")).select(
+        # A series whose range overflows would turn the weights of all series into NaN.
+        can_be_scaled = finite(scale_span()).isNotNull()
+        training = windows.where(~F.col("is_validation") & can_be_scaled).select(
             F.xxhash64(*keys, "ds").alias("draw"), "inputs", "target"
         )
         weights, n_windows = lstm.initial_weights(self.seed), training.count()

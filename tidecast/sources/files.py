@@ -62,18 +62,19 @@ def keyed_writer(
 
     Each key gets a folder ``by_<column>=<value>`` unless there are more than ``max_folders`` keys.
     Then keys share sorted files, since millions of tiny files would swamp the file system. The
-    keys stay in the files as columns, so readers treat both layouts alike. Rows are cut into
-    ranges, so a large key spans several files whose names follow the order.
+    keys stay in the files as columns, so readers treat both layouts alike.
+
+    With an ``order``, rows are cut into ranges, so a large key spans several files whose names
+    follow the order. Without one, each task writes its own rows, which suits a few large keys.
     """
-    arranged, folders = rows, {}
+    folders = {}
     if by and (max_folders is None or _has_few_keys(rows, by, max_folders)):
         folders = {f"by_{key}": folder_name(key) for key in by}
-    if by or order:
-        arranged = (
-            rows.repartitionByRange(task_count(rows.sparkSession), *by, *order)
-            .withColumns(folders)
-            .sortWithinPartitions(*folders, *by, *order)
-        )
+    if order:
+        ranges = rows.repartitionByRange(task_count(rows.sparkSession), *by, *order)
+        arranged = ranges.withColumns(folders).sortWithinPartitions(*folders, *by, *order)
+    else:
+        arranged = rows.withColumns(folders)
     writer = arranged.write.partitionBy(*folders)
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
