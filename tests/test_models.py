@@ -182,7 +182,7 @@ def test_pooled_trees_forecast_each_series_in_its_own_units(two_scales, output):
     forecast = shared_models.forecast_pooled(two_scales, KEY, output, source="test", horizon=7)
     assert_continues_the_pattern(forecast, 7)
     assert forecasts_of(forecast, "flat") == [3] * 7
-    assert output.load_models("scales").count() == 4
+    assert output.load_models("scales").count() == 5
     assert any(output.load_models("pooled_model").first().effects)
 
 
