@@ -1,4 +1,7 @@
-"""Labels and figures for people to read. None depends on the locale."""
+"""Labels and figures for people to read. None depends on the locale.
+
+Changes are cut to two decimals before they are formatted, so that halves go away from zero.
+"""
 
 from __future__ import annotations
 
@@ -13,8 +16,8 @@ CAVEAT = "The model is a simple one, so check the forecast against the history b
 
 
 def fixed_point(number: Column | str, decimals: int) -> Column:
-    """Write a number with exactly ``decimals`` decimals, halves going away from zero."""
-    return F.replace(F.format_number(F.round(number, decimals), decimals), F.lit(","))
+    """Write a number with exactly ``decimals`` decimals and no separators."""
+    return F.replace(F.format_number(number, decimals), F.lit(","))
 
 
 def format_diff(diff: Column | str) -> Column:
@@ -25,7 +28,7 @@ def format_diff(diff: Column | str) -> Column:
 
 def format_pct(pct: Column | str) -> Column:
     """Write a percentage with exactly two decimals: ``16.67%``."""
-    return F.coalesce(F.concat(fixed_point(pct, 2), F.lit("%")), F.lit(NO_FIGURE))
+    return F.coalesce(F.concat(fixed_point(F.round(pct, 2), 2), F.lit("%")), F.lit(NO_FIGURE))
 
 
 def trend_label(recent_mean: Column | str, forecast_mean: Column | str) -> Column:

@@ -33,8 +33,7 @@ class Datasets:
 
     def __init__(self, lines: DataFrame, roots: Sequence[str] = DATA_ROOTS) -> None:
         path = F.col("file_path")
-        prefixes = [f"{root.rstrip('/')}/" if root else "" for root in roots]
-        under_a_root = reduce(or_, map(path.startswith, prefixes))
+        under_a_root = reduce(or_, map(path.startswith, _prefixes(roots)))
         self._lines = lines.where(under_a_root & path.endswith(".csv"))
 
     @classmethod
@@ -42,7 +41,7 @@ class Datasets:
         cls, spark: SparkSession, folder: str, roots: Sequence[str] = DATA_ROOTS
     ) -> Datasets:
         """Read the files of a folder on any file system that Spark can reach."""
-        return cls(materialize(read_lines(spark, folder)), roots)
+        return cls(materialize(read_lines(spark, folder, _prefixes(roots))), roots)
 
     @cached_property
     def _files(self) -> DataFrame:
@@ -107,6 +106,10 @@ class Datasets:
         )
 
 
+def _prefixes(roots: Sequence[str]) -> list[str]:
+    return [f"{root.rstrip('/')}/" if root else "" for root in roots]
+
+
 def _describe_files(parts: DataFrame) -> DataFrame:
     header_only = (F.col("_lines") == 1) & (
         F.col("_first") == F.min("_first").over(Window.partitionBy(*FILE))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidecast.sources.file_system import FileSystem
+
 _READER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 _SCHEME_AND_HOST = r"\A[^:/]++:(?://[^/]*+)?+"
 
@@ -21,9 +23,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    absolute = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
-    prefix = unquote(absolute.toUri().getRawPath()).rstrip("/") + "/"
+    prefix = FileSystem(spark, folder).absolute(folder).rstrip("/") + "/"
     encoded = F.regexp_replace("_uri", _SCHEME_AND_HOST, "")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.substr(decoded, F.lit(len(prefix) + 1)).alias("file_path")
@@ -56,13 +56,22 @@ def number_lines(scan: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every ``*.csv`` file under ``folder``, at any depth, line by line.
+def _search_paths(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> list[str]:
+    """List the subfolders that exist and lie in no other, so that every file is found once."""
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    outermost = {min(filter(prefix.startswith, prefixes)) for prefix in prefixes}
+    return [path for prefix in sorted(outermost) if files.exists(path := f"{folder}/{prefix}")]
+
+
+def read_lines(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
+    """Read the ``*.csv`` files under ``folder``, or under subfolders such as ``data/``, by line.
 
     Spark scans no file of zero bytes, so each file also gets a blank line 0 that keeps it in
     sight. Like every Spark reader, this one skips names that start with ``_`` or ``.``.
     """
-    text = spark.read.options(**_READER_OPTIONS).text(folder)
+    text = spark.read.options(**_READER_OPTIONS).text(_search_paths(spark, folder, prefixes))
     uris = pa.table({"_uri": pa.array(text.inputFiles(), pa.string())})
     listed = spark.createDataFrame(uris).select(
         _relative_path(spark, folder), F.lit(0).alias("line_no"), F.lit("").alias("line_text")

@@ -8,6 +8,8 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
+from tidecast.sources.file_system import FileSystem
+
 _NAME = re.compile(r"v(\d+)(?:-(.+))?")
 
 
@@ -29,9 +31,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._as_path = self._hadoop.Path
-        self._file_system = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = FileSystem(spark, path)
         # A stream makes thousands of versions, so what has been seen is not looked up again.
         self._started = self._matching("v*")
         self._finished: set[Version] = set()
@@ -44,17 +44,17 @@ class VersionedFolder:
 
     def is_finished(self, version: Version) -> bool:
         """Tell whether a version was written to its end."""
-        if version not in self._finished and self._exists(f"{version.path}/_SUCCESS"):
+        if version not in self._finished and self._files.exists(f"{version.path}/_SUCCESS"):
             self._finished.add(version)
         return version in self._finished
 
     def mark_finished(self, path: str) -> None:
         """Finish a version whose writer leaves no mark of its own."""
-        self._file_system.createNewFile(self._as_path(f"{path}/_SUCCESS"))
+        self._files.touch(f"{path}/_SUCCESS")
 
     def size(self, version: Version) -> int:
         """Return how many bytes a version holds."""
-        return self._file_system.getContentSummary(self._as_path(version.path)).getLength()
+        return self._files.size(version.path)
 
     def current_path(self) -> str:
         """Return the path of the newest finished version."""
@@ -72,15 +72,8 @@ class VersionedFolder:
     def _highest_number(self) -> int:
         return self._started[-1].number if self._started else 0
 
-    def _exists(self, path: str) -> bool:
-        return self._file_system.exists(self._as_path(path))
-
     def _matching(self, pattern: str) -> list[Version]:
-        if not self._exists(self.path):
-            return []
-        wanted = self._hadoop.GlobFilter(pattern)
-        entries = self._file_system.listStatus(self._as_path(self.path), wanted)
-        names = filter(None, (_NAME.fullmatch(entry.getPath().getName()) for entry in entries))
+        names = filter(None, map(_NAME.fullmatch, self._files.names(self.path, pattern)))
         return sorted(
             Version(int(name[1]), unquote(name[2] or ""), f"{self.path}/{name[0]}")
             for name in names
