@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.models.scaling import in_own_units, scaled_inputs, scaled_label
+from tidecast.models.scaling import clipped, in_own_units, scaled_inputs, scaled_label
 from tidecast.operators.features import STANDARD, FeatureSet
 from tidecast.operators.grids import DEFAULT_HORIZON, check_horizon, dated_forecasts
 from tidecast.session import materialize
@@ -35,8 +35,8 @@ class MLlibForecaster:
 
     def fit(self, rows: DataFrame) -> Model:
         """Train on complete feature rows that have a ``scale``."""
-        vector, label = array_to_vector(scaled_inputs(self.features)), scaled_label(self.features)
-        examples = rows.select(vector.alias("features"), label.alias("label"))
+        vector = _vector(scaled_inputs(self.features))
+        examples = rows.select(vector.alias("features"), scaled_label(self.features).alias("label"))
         return self.learner.fit(materialize(examples))
 
     def forecast(
@@ -47,7 +47,7 @@ class MLlibForecaster:
         Each step advances all series at once, without a shuffle.
         """
         values = self.features.after(F.col("recent"))
-        vector = array_to_vector(scaled_inputs(self.features, values))
+        vector = _vector(scaled_inputs(self.features, values))
         forecast = in_own_units(F.col("prediction"), values[self.features.names[0]])
         advanced = F.concat(F.array(forecast), "recent").alias("recent")
         state = starts
@@ -57,3 +57,7 @@ class MLlibForecaster:
             predicted = model.transform(state.withColumn("features", vector))
             state = predicted.select(*keys, "last_day", "scale", advanced)
         return dated_forecasts(state, keys, F.reverse(F.slice("recent", 1, horizon)))
+
+
+def _vector(inputs: Sequence[Column]) -> Column:
+    return array_to_vector(F.array(*map(clipped, inputs)))

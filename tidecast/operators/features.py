@@ -60,9 +60,12 @@ class FeatureSet:
         helpers = [name for name in rows.columns if name.startswith(_BACK)]
         return rows.withColumns(self._columns(lambda k: F.col(f"{_BACK}{k}"))).drop(*helpers)
 
-    def after(self, recent: Column) -> dict[str, Column]:
-        """Return the features of the row that follows ``recent``, an array held newest first."""
-        return self._columns(lambda k: F.get(recent, k - 1))
+    def after(self, recent: Column, skip: int = 0) -> dict[str, Column]:
+        """Return the features of the row that follows ``recent``, an array held newest first.
+
+        The newest ``skip`` values are treated as not there.
+        """
+        return self._columns(lambda k: F.get(recent, skip + k - 1))
 
     def _columns(self, rows_back: Callable[[int], Column]) -> dict[str, Column]:
         earlier = [rows_back(k) for k in range(1, self.depth + 1)]
@@ -101,7 +104,14 @@ def build_raw_features(
 
 def training_rows(rows: DataFrame, features: FeatureSet) -> DataFrame:
     """Keep the rows that have ``y`` and every feature, which drops a series' warm-up."""
-    return rows.dropna(subset=["y", *features.names])
+    # Spark computes what a filter tests a second time, so test only what the rest follows from.
+    widest_mean = max(features.means, default=0)
+    decisive = [
+        *(f"lag_{k}" for k in features.lags),
+        *(f"roll_mean_{m}" for m in features.means if m == widest_mean),
+        *(f"roll_std_{m}" for m in features.deviations if m > widest_mean),
+    ]
+    return rows.dropna(subset=["y", *decisive])
 
 
 def fill_features(rows: DataFrame, features: FeatureSet) -> DataFrame:
