@@ -11,6 +11,8 @@ import regex
 from tests.builders import all_at_once
 from tests.compare import run_sql
 from tidecast.plans import (
+    datasets,
+    datasets_sql,
     diagnostics,
     features_sql,
     forecasting,
@@ -23,6 +25,7 @@ from tidecast.plans import (
 from tidecast.plans.shared_sql import CURRENT_BARS, SERIES
 
 QUERIES = [
+    datasets.folder_summary_job,
     prices.ticker_forecast_job,
     prices.fallback_forecast_job,
     prices.split_forecast_job,
@@ -302,6 +305,19 @@ def test_series_summaries_score_the_eligible_series(result, sql):
     assert_mostly(wins)
 
 
+def test_folder_overview_counts_each_type_in_its_own_way(result, sql):
+    rows = result("folder_summary_job").set_index("file_path").sort_index()
+    files = sql(datasets_sql.CATALOGUE).set_index("file_path").sort_index()
+    assert rows[["name", "type"]].equals(files[["name", "type"]])
+    plain = files.type.isin(["items", "table"])
+    assert dict(rows["count"][plain]) == dict(files.n_rows[plain])
+    ids = sql(datasets_sql.NORMALIZED_RATINGS).groupby("file_path").nunique()
+    assert dict(rows["count"][rows.type == "ratings"]) == dict(ids.item_id)
+    assert dict(rows.n_users.dropna()) == dict(ids.user_id)
+    forecast = (rows.type == "time_series") & (rows.status == "ok")
+    assert forecast.any() and forecast.equals(rows.trend.notna() & (rows.mae <= rows.rmse))
+
+
 def test_return_quantiles_are_within_a_thousandth_of_their_rank(result, sql):
     returns = sql(
         f"""WITH {CURRENT_BARS}

@@ -17,6 +17,8 @@ TRAINING_SHARE = 0.8
 MIN_POINTS = 30
 MIN_TRAINING_ROWS = 8
 
+_ROWS_PER_STRETCH = 512
+
 
 def _position(keys: Sequence[str]) -> Column:
     return F.row_number().over(in_time_order(keys)).cast("bigint") - 1
@@ -84,8 +86,8 @@ def rolling_origin_folds(series: DataFrame, keys: Sequence[str], folds: Folds) -
         {"_position": _position(keys), "_length": _length(keys)}
     )
     if folds.max_train is None:
-        # Growing folds multiply a series by its own length, so its rows are shared out first.
-        numbered = spread(numbered, *keys, "ds")
+        # Growing folds multiply a series by its own length, so it is shared out in stretches.
+        numbered = spread(numbered, *keys, F.floor(F.col("_position") / _ROWS_PER_STRETCH))
     its_folds = F.when(first <= last, F.sequence(first, last))
     return numbered.withColumn("_fold", F.explode(its_folds)).select(
         *keys,
