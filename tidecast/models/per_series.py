@@ -14,7 +14,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -119,7 +119,7 @@ def _apply(
             return pa.table({})
         return group.append_column("forecast", pa.array(predict(model, group)))
 
-    def grouped(side: DataFrame):
+    def grouped(side: DataFrame) -> GroupedData:
         # Renaming gives the columns new identities, as both sides may stem from one table.
         return spread(side.toDF(*side.columns), *keys).groupBy(*keys)
 
