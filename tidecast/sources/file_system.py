@@ -35,3 +35,11 @@ class FileSystem:
     def touch(self, path: str) -> None:
         """Create an empty file unless there is one."""
         self._files.createNewFile(self._path(path))
+
+    def delete(self, path: str) -> None:
+        """Remove a scratch folder that this run made, if it exists."""
+        self._files.delete(self._path(path), True)
+
+    def delete_on_exit(self, path: str) -> None:
+        """Have a scratch folder that this run made removed when the application ends."""
+        self._files.deleteOnExit(self._path(path))
