@@ -115,8 +115,7 @@ def keep_languages(
     wanted = list(model.languages if languages is None else languages)
     identified = identify_language(docs.select("text", F.struct("*").alias("row")), model)
     accepted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
-    # A filter would be pushed below the projection, and the network would run twice.
-    return identified.select(F.inline(F.when(accepted, F.array("row"))))
+    return identified.where(accepted).select("row.*")
 
 
 def _has_letter(text: Column) -> Column:

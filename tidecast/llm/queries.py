@@ -8,8 +8,12 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.llm.decontamination import find_contamination
+from tidecast.llm.embedding_dedup import embedding_components
+from tidecast.llm.jaccard_join import Similarity, jaccard_components
 from tidecast.llm.language import fit_language_model, identify_language
 from tidecast.llm.licenses import labels_of, scan_licenses
+from tidecast.llm.line_dedup import remove_similar_lines
 from tidecast.llm.mixing import Recipe, Source, mix_sources
 from tidecast.llm.secret_scan import FORMATS, frequent_words, scan_secrets
 from tidecast.sources.tables import table_path
@@ -36,6 +40,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where links need 90% of the three-word shingles in common."""
+    linked = jaccard_components(read_corpus(spark, data_dir), Similarity(3, 0.9))
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are 80% like an earlier line of the corpus."""
+    cleaned = remove_similar_lines(read_corpus(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how close the best match is."""
+    docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.zeroifnull(F.array_max("leaks.similarity")).alias("similarity"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of 150% of the corpus takes."""
     return mix_sources(read_corpus(spark, data_dir), rotating_weights, UPSAMPLED).usage()
@@ -72,3 +100,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("licenses", ",").alias("labels"),
         F.col("restriction").alias("score"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of every vector, at a cosine of 0.98 within its label."""
+    linked = embedding_components(read_corpus(spark, data_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")

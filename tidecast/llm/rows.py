@@ -19,6 +19,11 @@ def content_key(*columns: str) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat_ws(":", *parts), 256), 1, 2 * KEY_BYTES))
 
 
+def first_by_id(identifier: str, *tie_breaks: str) -> Column:
+    """A struct that sorts by an id, with nulls last, and then by other columns."""
+    return F.struct(F.col(identifier).isNull().alias("has_no_id"), identifier, *tie_breaks)
+
+
 def attach(rows: DataFrame, key: Column, found: DataFrame, on: str = "key") -> DataFrame:
     """Add the columns of ``found`` to the rows whose ``key`` equals its column ``on``, else nulls."""
     name = free_name(rows, "_key")

@@ -1,7 +1,9 @@
-"""The ways in which the corpus operators cut a text into words."""
+"""How the corpus operators cut a text into words, and state how alike two sets of them are."""
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,10 @@ def plain_words(text: Column) -> Column:
     """The runs of letters and digits, in lower case; none for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
     return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def as_fraction(threshold: float) -> Fraction:
+    """Read a similarity threshold as an exact ratio, so that a pair right on it is never lost."""
+    if not 0 < threshold <= 1:
+        raise ValueError("a similarity threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
