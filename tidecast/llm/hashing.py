@@ -16,10 +16,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def run_hashes(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
-    """Hash every run of ``width`` items, given hashes of all runs of ``covered``, by doubling."""
-    while covered < width:
-        step = min(covered, width - covered)
-        hashes = scramble(hashes[:-step]) + hashes[step:]
-        covered += step
-    return scramble(hashes)
+def run_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """Hash every run of ``width`` values, by joining the hashes of ever longer runs."""
+    covered = 1
+    while (step := min(covered, width - covered)) > 0:
+        mixed = values[:-step] * np.uint64(_FIRST + 2 * covered)
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= np.uint64(_SECOND)
+        mixed += values[step:]
+        values, covered = mixed, covered + step
+    return scramble(values)

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tidecast.llm.decontamination import find_contamination
 from tidecast.llm.embedding_dedup import embedding_components
+from tidecast.llm.html_extraction import extract_main_text
 from tidecast.llm.jaccard_join import Similarity, jaccard_components
 from tidecast.llm.language import fit_language_model, identify_language
 from tidecast.llm.licenses import labels_of, scan_licenses
 from tidecast.llm.line_dedup import remove_similar_lines
 from tidecast.llm.mixing import Recipe, Source, mix_sources
 from tidecast.llm.secret_scan import FORMATS, frequent_words, scan_secrets
+from tidecast.llm.substring_dedup import remove_repeated_strings
 from tidecast.sources.tables import table_path
 
 UPSAMPLED = Recipe(volume=1.5, max_epochs=2)
@@ -40,6 +42,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    return remove_repeated_strings(read_corpus(spark, data_dir), min_bytes=400).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document, where links need 90% of the three-word shingles in common."""
     linked = jaccard_components(read_corpus(spark, data_dir), Similarity(3, 0.9))
@@ -52,6 +66,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and how close the best match is."""
     docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")

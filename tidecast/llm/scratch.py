@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ class Scratch:
         self._spark, self._name = spark, name
         self._folder = scratch_path(spark, name)
         self._files = FileSystem(spark, self._folder)
-        self._n_tables = 0
+        self._numbers = count()
+        self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -33,10 +35,14 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self._files.delete(self._folder)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, for use inside the block."""
-        self._n_tables += 1
-        return self._write(rows, f"{self._folder}/table-{self._n_tables}")
+    def store(self, rows: DataFrame, *superseded: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, for use inside the block; then free tables stored here earlier."""
+        path = f"{self._folder}/table-{next(self._numbers)}"
+        stored = self._write(rows, path)
+        self._paths[stored] = path
+        for table in self._paths.keys() & superseded:
+            self._files.delete(self._paths.pop(table))
+        return stored
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a table that lasts until the application ends."""
