@@ -42,12 +42,19 @@ def test_csv_reads_as_text_or_with_inferred_types_and_rejects_no_rows(spark, tmp
         files.read_csv(spark, str(tmp_path / "empty.csv"))
 
 
-@pytest.mark.parametrize(("max_folders", "n_folders"), [(3, 3), (2, 0)])
-def test_keys_get_folders_only_while_they_are_few(spark, tmp_path, max_folders, n_folders):
-    table = frame(spark, PAIRS, [("a", 1), ("b", 2), ("c", 3)])
-    files.keyed_writer(table, ["k"], max_folders=max_folders).csv(f"{tmp_path}/t", header=True)
-    assert len(list(tmp_path.glob("t/by_k=*"))) == n_folders
-    assert rows_of(files.read_csv(spark, f"{tmp_path}/t", PAIRS)) == rows_of(table)
+def test_csv_files_with_reordered_columns_are_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Date,Open,Close\n2024-01-02,1,2\n")
+    (tmp_path / "b.csv").write_text("Date,Close,Open\n2024-01-02,2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        files.read_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("n_keys", [3, 1001])
+def test_every_key_gets_a_folder_however_many_there_are(spark, tmp_path, n_keys):
+    table = frame(spark, PAIRS, [(f"k{number}", number) for number in range(n_keys)])
+    files.write_csv(table, f"{tmp_path}/t", ["k"], ["v"])
+    assert len(list(tmp_path.glob("t/by_k=*"))) == n_keys
+    assert rows_of(files.read_csv(spark, f"{tmp_path}/t/by_k=k2", PAIRS)) == [("k2", 2)]
 
 
 def test_a_rerun_replaces_a_result_but_a_failed_one_does_not(spark, output):

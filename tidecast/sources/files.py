@@ -10,8 +10,6 @@ from pyspark.sql.types import StructType
 from tidecast.functions.text import folder_name
 from tidecast.session import task_count
 
-MAX_FOLDERS = 1000
-
 _TIME_FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_OPTIONS = {
     "header": True,
@@ -34,13 +32,14 @@ def read_csv(
 
     An empty cell is null and a quoted empty cell is the empty string. ``multi_line`` allows line
     breaks inside cells, at the price of one task per file. An input without rows is an error
-    unless ``allow_empty``.
+    unless ``allow_empty``. So is a file whose header differs from the others' or from ``schema``.
     """
     table = spark.read.csv(
         path,
         schema=schema,
         inferSchema=infer_types,
         multiLine=multi_line,
+        enforceSchema=False,
         recursiveFileLookup=True,
         # Spark reads "" as null unless null has a spelling of its own.
         nullValue="\0",
@@ -52,24 +51,17 @@ def read_csv(
 
 
 def keyed_writer(
-    rows: DataFrame,
-    by: Sequence[str] = (),
-    order: Sequence[str] = (),
-    *,
-    max_folders: int | None = MAX_FOLDERS,
+    rows: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ()
 ) -> DataFrameWriter:
     """Prepare to write ``rows`` grouped ``by`` some keys and sorted within them by ``order``.
 
-    Each key gets a folder ``by_<column>=<value>`` unless there are more than ``max_folders`` keys.
-    Then keys share sorted files, since millions of tiny files would swamp the file system. The
-    keys stay in the files as columns, so readers treat both layouts alike.
+    Each key gets a folder ``by_<column>=<value>``, and stays in the files as a column. To let very
+    many keys share sorted files instead, name them in ``order`` only.
 
     With an ``order``, rows are cut into ranges, so a large key spans several files whose names
     follow the order. Without one, each task writes its own rows, which suits a few large keys.
     """
-    folders = {}
-    if by and (max_folders is None or _has_few_keys(rows, by, max_folders)):
-        folders = {f"by_{key}": folder_name(key) for key in by}
+    folders = {f"by_{key}": folder_name(key) for key in by}
     if order:
         ranges = rows.repartitionByRange(task_count(rows.sparkSession), *by, *order)
         arranged = ranges.withColumns(folders).sortWithinPartitions(*folders, *by, *order)
@@ -79,10 +71,6 @@ def keyed_writer(
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
-def _has_few_keys(rows: DataFrame, keys: Sequence[str], most: int) -> bool:
-    return rows.select(*keys).distinct().limit(most + 1).count() <= most
-
-
 def write_csv(
     rows: DataFrame, path: str, by: Sequence[str] = (), order: Sequence[str] = ()
 ) -> None:
