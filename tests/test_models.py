@@ -126,6 +126,15 @@ def test_additive_model_separates_a_bent_trend_from_both_seasons(spark):
     assert np.abs(parts["fitted"].to_numpy() - parts["y"].to_numpy())[1200:].max() < 0.5
 
 
+def test_the_yearly_term_grows_smoothly_with_the_history(spark):
+    sine = 10 * np.sin(2 * np.pi * np.arange(549) / 365.25) + np.random.default_rng(0).normal(size=549)
+    table, model = series(spark, **{f"d{n}": sine[:n] for n in (400, 548, 549)}), AdditiveForecaster()
+    parts = model.components(model.fit(table, KEY), table, KEY)
+    peaks = dict(rows_of(parts.groupBy(*KEY).agg(F.max("yearly"))))
+    assert 0.5 < peaks["d400"] < peaks["d548"] < 11
+    assert peaks["d548"] == pytest.approx(peaks["d549"], rel=0.02)
+
+
 def test_additive_model_fits_constants_and_pairs_and_skips_single_values(spark):
     table = series(spark, constant=[0.1] * 50, pair=[1, None, 3], single=[1, None])
     model = AdditiveForecaster()

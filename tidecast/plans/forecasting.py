@@ -25,7 +25,7 @@ from tidecast.operators.features import (
     sequence_windows,
     training_rows,
 )
-from tidecast.operators.grids import future_dates, resample
+from tidecast.operators.grids import resample
 from tidecast.operators.splits import (
     MIN_POINTS,
     MIN_TRAINING_ROWS,
@@ -93,7 +93,7 @@ def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample each raw series and forecast 30 days from its trend and seasons."""
     series = resample(read_table(spark, data_dir, "observations"), SERIES, "ts", "reading")
     model = AdditiveForecaster()
-    return model.forecast(model.fit(series, SERIES), series, future_dates(series, SERIES), SERIES)
+    return model.project(model.fit(series, SERIES), SERIES)
 
 
 def model_store_reload(spark: SparkSession, data_dir: str) -> DataFrame:
