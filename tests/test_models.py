@@ -151,7 +151,7 @@ def test_boosting_from_moments_equals_boosting_over_the_rows(spark):
 
     x = pandas_features(values, COMPACT)[7:-1]
     bins = np.floor(2 * np.arcsinh(10 * (x[:, 1:] - x[:, :1]) / 6)).clip(-8, 7)
-    label, fitted = np.rint((values[7:] - x[:, 0]) / 6 * 1024) / 1024, np.zeros(len(x))
+    label, fitted = np.rint((values[7:] - x[:, 0]) / 6 * 2**20) / 2**20, np.zeros(len(x))
     splits = [column <= edge for column in bins.T for edge in range(-8, 8)]
     splits = [left for left in splits if min(left.sum(), (~left).sum()) >= pooled.MIN_LEAF]
     for _ in range(25):

@@ -41,6 +41,19 @@ def test_boosting_equals_exhaustive_search_when_every_value_has_a_bin(seed):
     np.testing.assert_allclose(model.predict(x), expected)
 
 
+@pytest.mark.parametrize("depth", [2, 4, None])
+def test_a_forest_tree_equals_exhaustive_search_on_its_bootstrap_sample(depth):
+    x, y = noisy_steps(150, 5)
+    drawn = np.random.default_rng(42).integers(150, size=150)
+    expected = y[drawn] if depth is None else greedy_tree(x[drawn], y[drawn], depth)
+    np.testing.assert_allclose(fit(Forest(1, max_depth=depth), x, y).predict(x[drawn]), expected, 1e-6)
+
+
+def test_boosted_predictions_are_not_clamped():
+    model = fit(Boosting(20), *noisy_steps(100, 0))
+    assert (model.low, model.high) == (-np.inf, np.inf)
+
+
 @pytest.mark.parametrize("learner", [Boosting(), Forest(50)])
 def test_learners_recover_an_interaction_on_unseen_rows_and_repeat(learner):
     (x, y), (new_x, new_y) = noisy_steps(1000, 1), noisy_steps(300, 2)
@@ -52,7 +65,7 @@ def test_learners_recover_an_interaction_on_unseen_rows_and_repeat(learner):
 def test_early_stopping_keeps_the_size_with_the_lowest_validation_error():
     x, y = noisy_steps(200, 3)
     y += np.random.default_rng(0).normal(0, 2, 200)
-    kept = len(fit(Boosting(500, 0.3, patience=10), x, y).leaf)
+    kept = len(fit(Boosting(500, 0.3, patience=10), x, y).root)
     errors = [
         np.square(fit(Boosting(size, 0.3), x[:160], y[:160]).predict(x[160:]) - y[160:]).sum()
         for size in range(kept + 11)
@@ -73,7 +86,7 @@ def test_noise_in_the_last_digit_changes_no_split(learner):
     x, y = (values.round(1) for values in noisy_steps(200, 4))
     draw = np.random.default_rng(0)
     nudged = [values * draw.choice([1, 1 + 2e-16], values.shape) for values in (x, y)]
-    np.testing.assert_array_equal(fit(learner, *nudged).leaf, fit(learner, x, y).leaf)
+    np.testing.assert_array_equal(fit(learner, *nudged).value, fit(learner, x, y).value)
 
 
 @settings(max_examples=30, deadline=None, database=None)

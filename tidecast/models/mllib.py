@@ -11,7 +11,13 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.models.scaling import clipped, in_own_units, scaled_inputs, scaled_label
+from tidecast.models.scaling import (
+    OUTLIER_LIMIT,
+    clipped,
+    in_own_units,
+    scaled_inputs,
+    scaled_label,
+)
 from tidecast.operators.features import STANDARD, FeatureSet
 from tidecast.operators.grids import DEFAULT_HORIZON, check_horizon, dated_forecasts
 from tidecast.session import materialize
@@ -19,8 +25,12 @@ from tidecast.session import materialize
 _STEPS_PER_CHECKPOINT = 5
 
 
-def random_forest(n_trees: int = 100, max_depth: int = 6) -> Estimator:
-    """Return a forest whose trees use all features. It takes a pass over the data per level."""
+def random_forest(n_trees: int = 100, max_depth: int = 8) -> Estimator:
+    """Return a forest whose trees use all features.
+
+    One model serves all series and is sent to every task. Grown to its leaves it would be as large
+    as the data, so ``max_depth`` bounds it.
+    """
     return RandomForestRegressor(
         numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="all", seed=42
     )
@@ -28,15 +38,19 @@ def random_forest(n_trees: int = 100, max_depth: int = 6) -> Estimator:
 
 @dataclass(frozen=True)
 class MLlibForecaster:
-    """A ``learner`` that reads the columns ``features`` and ``label``, over scaled features."""
+    """A ``learner`` that reads the columns ``features`` and ``label``, over scaled features.
+
+    Features and labels count as at most ``outlier_limit`` scales; None lifts that limit.
+    """
 
     learner: Estimator
     features: FeatureSet = STANDARD
+    outlier_limit: float | None = OUTLIER_LIMIT
 
     def fit(self, rows: DataFrame) -> Model:
         """Train on complete feature rows that have a ``scale``."""
-        vector = _vector(scaled_inputs(self.features))
-        examples = rows.select(vector.alias("features"), scaled_label(self.features).alias("label"))
+        vector = self._vector(scaled_inputs(self.features)).alias("features")
+        examples = rows.select(vector, scaled_label(self.features, self.outlier_limit).alias("label"))
         return self.learner.fit(materialize(examples))
 
     def forecast(
@@ -47,7 +61,7 @@ class MLlibForecaster:
         Each step advances all series at once, without a shuffle.
         """
         values = self.features.after(F.col("recent"))
-        vector = _vector(scaled_inputs(self.features, values))
+        vector = self._vector(scaled_inputs(self.features, values))
         forecast = in_own_units(F.col("prediction"), values[self.features.names[0]])
         advanced = F.concat(F.array(forecast), "recent").alias("recent")
         state = starts
@@ -58,6 +72,5 @@ class MLlibForecaster:
             state = predicted.select(*keys, "last_day", "scale", advanced)
         return dated_forecasts(state, keys, F.reverse(F.slice("recent", 1, horizon)))
 
-
-def _vector(inputs: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*map(clipped, inputs)))
+    def _vector(self, inputs: Sequence[Column]) -> Column:
+        return array_to_vector(F.array(*[clipped(value, self.outlier_limit) for value in inputs]))

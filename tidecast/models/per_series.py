@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from operator import or_
 from typing import Protocol
 
@@ -25,10 +25,12 @@ from tidecast.operators.grids import in_time_order
 from tidecast.session import spread
 
 MODEL_FIELDS = (
-    "model_name string, fallback_reason string, n_train bigint, n_trees int, depth int, "
-    "feature array<smallint>, threshold array<double>, leaf array<double>, "
-    "base double, low double, high double"
+    "model_name string, fallback_reason string, n_train bigint, n_trees int, "
+    "root binary, feature binary, value binary, left binary, base double, low double, high double"
 )
+# A forest has millions of nodes, which Spark would handle one by one in an array column.
+_NODE_TYPES = {"root": "<i4", "feature": "<i2", "value": "<f8", "left": "<i4"}
+_SERIES_AT_ONCE = 8
 
 
 class Learner(Protocol):
@@ -78,10 +80,10 @@ class TreeForecaster:
         learners, arrow_schema = self.learners, to_arrow_schema(schema)
 
         def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for groups in _whole_groups(batches):
+            for groups in batched(_whole_groups(batches), _SERIES_AT_ONCE):
                 samples = [(_matrix(group, names), group["y"].to_numpy()) for group in groups]
                 owners = [group.select(keys)[:1].to_pylist()[0] for group in groups]
-                models = map(or_, owners, _fit_with_fallback(learners, samples))
+                models = map(or_, owners, fit_with_fallback(learners, samples))
                 yield pa.RecordBatch.from_pylist(list(models), arrow_schema)
 
         return (
@@ -138,18 +140,18 @@ def _zeroed(features: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(features), 0.0, features)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
-    """Cut sorted batches at the rows marked ``is_first``, giving the groups that each completes."""
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut sorted batches into groups at the rows marked ``is_first``."""
     unfinished: list[pa.Table] = []
     for batch in batches:
         rows = pa.concat_tables([*unfinished, pa.table(batch)])
         starts = np.flatnonzero(rows["is_first"])
-        yield [rows[start:end] for start, end in pairwise(starts)]
+        yield from (rows[start:end] for start, end in pairwise(starts))
         unfinished = [rows[starts[-1] :]]
-    yield unfinished
+    yield from unfinished
 
 
-def _fit_with_fallback(
+def fit_with_fallback(
     learners: Sequence[Learner], samples: Sequence[Sample], failures: Sequence[str] = ()
 ) -> list[dict]:
     """Fit the samples together; after a failure, one by one, each falling back on its own."""
@@ -162,54 +164,52 @@ def _fit_with_fallback(
         fitted = [_record(learner.name, trees) for trees in learner.fit(samples)]
     except Exception as error:
         if len(samples) > 1:
-            return [_fit_with_fallback(learners, [sample])[0] for sample in samples]
-        return _fit_with_fallback(learners[1:], samples, [*failures, f"{learner.name}: {error}"])
+            return [fit_with_fallback(learners, [sample])[0] for sample in samples]
+        return fit_with_fallback(learners[1:], samples, [*failures, f"{learner.name}: {error}"])
     return list(map(or_, records, fitted))
 
 
 def _record(name: str, trees: Trees) -> dict:
-    if not np.isfinite(trees.base + trees.leaf.sum()):
+    if not np.isfinite(trees.base + trees.value[trees.left == 0].sum()):
         raise FloatingPointError("the fitted values overflow")
-    return trees._asdict() | {
-        "model_name": name,
-        "n_trees": len(trees.leaf),
-        "depth": trees.feature.shape[1].bit_length(),
-        "feature": trees.feature.ravel().astype(np.int16),
-        "threshold": trees.threshold.ravel(),
-        "leaf": trees.leaf.ravel(),
-    }
-
-
-def _values(model: pa.Table, name: str) -> np.ndarray:
-    return model[name][0].values.to_numpy(zero_copy_only=False)
-
-
-def _trees(model: pa.Table) -> Trees:
-    n_leaves = 1 << model["depth"][0].as_py()
-    return Trees(
-        _values(model, "feature").reshape(-1, n_leaves - 1).astype(np.intp),
-        _values(model, "threshold").reshape(-1, n_leaves - 1),
-        _values(model, "leaf").reshape(-1, n_leaves),
-        *(model[name][0].as_py() for name in ("base", "low", "high")),
-    )
+    packed = {field: getattr(trees, field).astype(kind).tobytes() for field, kind in _NODE_TYPES.items()}
+    return trees._asdict() | packed | {"model_name": name, "n_trees": len(trees.root)}
+
+
+def trees_of(record: dict) -> Trees:
+    """Rebuild a model from its row."""
+    nodes = {field: np.frombuffer(record[field], kind) for field, kind in _NODE_TYPES.items()}
+    return Trees(**{field: record[field] for field in Trees._fields} | nodes)
 
 
 def _one_step(names: Sequence[str], model: pa.Table, rows: pa.Table) -> np.ndarray:
-    return _trees(model).predict(_zeroed(_matrix(rows, names)))
+    return trees_of(model.to_pylist()[0]).predict(_zeroed(_matrix(rows, names)))
 
 
 def _recurse(features: FeatureSet, offset: int, model: pa.Table, future: pa.Table) -> np.ndarray:
-    trees, steps, known = _trees(model), future["step"].to_numpy(), _values(model, "recent")
-    horizon = steps.max()
+    [record], steps = model.to_pylist(), future["step"].to_numpy()
+    known = np.array(record["recent"], float)
+    return recursive_path(trees_of(record), features, offset, known, steps.max())[steps - 1]
+
+
+def recursive_path(
+    trees: Trees, features: FeatureSet, offset: int, known: np.ndarray, horizon: int
+) -> np.ndarray:
+    """Forecast the days after ``known``, given newest first, feeding each forecast back in."""
     # Newest first: the forecasts to come, the known values, then NaN for rows that never existed.
-    path = np.full(horizon + features.depth + offset, np.nan)
+    path, known = np.full(horizon + features.depth + offset, np.nan), known[: features.depth + offset]
     path[horizon : horizon + len(known)] = known
     for at in reversed(range(horizon)):
-        recent = path[at + 1 + offset :]
-        row = [
-            *(recent[k - 1] for k in features.lags),
-            *(recent[:m].sum() / m for m in features.means),
-            *((recent[:m] - recent[0]).std(ddof=1) for m in features.deviations),
+        path[at] = trees.predict(_zeroed(feature_matrix(path[None, at + 1 + offset :], features)))[0]
+    return path[horizon - 1 :: -1]
+
+
+def feature_matrix(earlier: np.ndarray, features: FeatureSet) -> np.ndarray:
+    """Compute the features of days from a row of earlier values for each, newest first."""
+    return np.column_stack(
+        [
+            *(earlier[:, k - 1] for k in features.lags),
+            *(earlier[:, :m].sum(axis=1) / m for m in features.means),
+            *((earlier[:, :m] - earlier[:, :1]).std(axis=1, ddof=1) for m in features.deviations),
         ]
-        path[at] = trees.predict(_zeroed(np.array([row])))[0]
-    return path[horizon - steps]
+    )

@@ -15,8 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-BINS = 64
-
 _TREES_BETWEEN_CHECKS = 25
 # As many cells, of rows or of histograms, as stay in a core's cache.
 _CELLS_AT_ONCE = 40_000
@@ -32,97 +30,112 @@ def _coarse(values: np.ndarray) -> np.ndarray:
 
 
 class Trees(NamedTuple):
-    """A model that predicts ``base`` plus one leaf of each tree, kept within ``low`` and ``high``.
+    """A model that predicts ``base`` plus one leaf of each tree.
 
-    Trees are complete and binary. Each array has one row per tree, with nodes in level order. A
-    row goes right at a node if its ``feature`` exceeds the ``threshold``.
+    The nodes of all trees lie in shared arrays, and each tree starts at its ``root``. A row goes to
+    a node's ``left`` child, or to the one after it if its ``feature`` exceeds the node's ``value``.
+    A node whose ``left`` is 0 is a leaf. ``low`` and ``high`` are infinite, except for a forest: its
+    means lie within the targets' range, and these bounds take off what rounding adds.
     """
 
+    root: np.ndarray
     feature: np.ndarray
-    threshold: np.ndarray
-    leaf: np.ndarray
+    value: np.ndarray
+    left: np.ndarray
     base: float
-    low: float
-    high: float
+    low: float = -np.inf
+    high: float = np.inf
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Predict each row of a feature matrix."""
-        x, (n_trees, n_splits) = _coarse(x), self.feature.shape
-        tree, row = np.arange(n_trees), np.arange(len(x))[:, None]
-        node = np.zeros((len(x), n_trees), np.intp)
-        for _ in range(n_splits.bit_length()):
-            node = 2 * node + 1 + (x[row, self.feature[tree, node]] > self.threshold[tree, node])
-        return (self.base + self.leaf[tree, node - n_splits].sum(axis=1)).clip(self.low, self.high)
+        x, row, node = _coarse(x), np.arange(len(x))[:, None], np.tile(self.root, (len(x), 1))
+        while (left := self.left[node]).any():
+            node = np.where(left, left + (x[row, self.feature[node]] > self.value[node]), node)
+        return (self.base + self.value[node].sum(axis=1)).clip(self.low, self.high)
+
+
+def _centred(y: np.ndarray, n_train: int) -> tuple[float, np.ndarray]:
+    """Return the mean of the training targets, exact for a constant, and all targets less it."""
+    shifted = _coarse(y) - _coarse(y[0])
+    mean = shifted[:n_train].mean()
+    return np.clip(_coarse(y[0]) + mean, y[:n_train].min(), y[:n_train].max()), shifted - mean
 
 
 class _Fit:
-    """One series on its way to a model; only its first ``n_train`` rows are learnt from.
+    """One series on its way to a boosted model; only its first ``n_train`` rows are learnt from.
 
     ``cells`` holds, per feature and row, the row's quantile bin, numbered across all features.
     """
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, n_train: int, depth: int) -> None:
-        self.low, self.high = y[:n_train].min(), y[:n_train].max()
-        x, y = _coarse(x), _coarse(y)
-        quantiles = np.sort(x[:n_train], axis=0)[np.arange(1, BINS) * n_train // BINS].T
-        bins = [np.searchsorted(edges, x[:, f]) + f * BINS for f, edges in enumerate(quantiles)]
-        self.cells, self.n_train = np.array(bins), n_train
+    def __init__(self, x: np.ndarray, y: np.ndarray, n_train: int, depth: int, n_bins: int) -> None:
+        x = _coarse(x)
+        quantiles = np.sort(x[:n_train], axis=0)[np.arange(1, n_bins) * n_train // n_bins].T
+        bins = [np.searchsorted(edges, x[:, f]) + f * n_bins for f, edges in enumerate(quantiles)]
+        self.cells, self.n_train, self.n_bins = np.array(bins), n_train, n_bins
         self.edges = np.pad(quantiles, ((0, 0), (0, 1)), constant_values=np.inf).ravel()
-        self.base = y[:n_train].mean()
-        self.residual = y - self.base
+        self.base, self.residual = _centred(y, n_train)
         self.splits, self.leaves = np.empty((0, 2**depth - 1), np.intp), np.empty((0, 2**depth))
         self.held_out_errors = [np.square(self.residual[n_train:]).sum()]
 
     def add(self, splits: np.ndarray, leaves: np.ndarray) -> None:
-        """Append trees, one per row."""
+        """Append complete trees, one per row, with their nodes in level order."""
         self.splits = np.vstack([self.splits, splits])
         self.leaves = np.vstack([self.leaves, leaves])
 
-    def model(self, size: int, reach: float) -> Trees:
-        """Keep ``size`` trees, whose sum may pass the targets by ``reach`` times their range."""
-        cells, margin = self.splits[:size], reach * (self.high - self.low)
-        bounds = (self.low - margin, self.high + margin)
-        return Trees(cells // BINS, self.edges[cells], self.leaves[:size], self.base, *bounds)
+    def model(self, size: int) -> Trees:
+        """Keep the first ``size`` trees."""
+        cells, leaves = self.splits[:size], self.leaves[:size]
+        value, of_leaves = np.hstack([self.edges[cells], leaves]), np.zeros(leaves.shape, np.intp)
+        root = np.arange(size) * value.shape[1]
+        left = np.hstack([root[:, None] + 2 * np.arange(cells.shape[1]) + 1, of_leaves])
+        feature = np.hstack([cells // self.n_bins, of_leaves])
+        return Trees(root, feature.ravel(), value.ravel(), left.ravel(), self.base)
 
 
 class _Grower:
-    """Grows one least-squares tree for each of several sets of rows, level by level."""
+    """Grows one least-squares tree for each of several series from histograms, level by level."""
 
-    def __init__(self, cells: Sequence[np.ndarray], n_train: Sequence[int], min_leaf: int) -> None:
-        sizes = [own.shape[1] for own in cells]
-        self.cells, self.ends = np.hstack(cells), np.cumsum(sizes)
+    def __init__(self, fits: Sequence[_Fit], min_leaf: int) -> None:
+        sizes = [len(fit.residual) for fit in fits]
+        self.cells, self.ends = np.hstack([fit.cells for fit in fits]), np.cumsum(sizes)
         self.root = np.repeat(np.arange(len(sizes)), sizes)
-        self.trains = np.concatenate([np.arange(size) < n for size, n in zip(sizes, n_train)]) * 1.0
-        self.min_leaf = np.clip(np.array(n_train) // 4, 1, min_leaf)
+        self.trains = np.concatenate([np.arange(n) < f.n_train for n, f in zip(sizes, fits)]) * 1.0
+        self.min_leaf, self.n_bins = min_leaf, fits[0].n_bins
 
     def grow(self, target: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return each tree's split cells and leaf means, and the mean that each row ends at."""
         n_features, n_rows = self.cells.shape
-        n_trees, width, rows = len(self.ends), n_features * BINS, np.arange(n_rows)
+        n_trees, width, rows = len(self.ends), n_features * self.n_bins, np.arange(n_rows)
         target = target * self.trains
         # Each row weighs 1 plus a sliver of its target, so one histogram holds counts and sums.
         slivers = target / np.maximum(4 * np.bincount(self.root, np.abs(target)), 1e-300)[self.root]
         weights, node, splits = np.tile(self.trains + slivers, n_features), self.root, []
         for level in range(depth):
-            index = (self.cells + node * width).ravel()
-            histograms = np.bincount(index, weights, n_trees * width << level)
-            split = self._best_cells(histograms.reshape(n_trees, -1, BINS), width)
+            # Nodes that are too small to split share histogram 0, which is not searched.
+            is_open = np.bincount(node, self.trains, n_trees << level) >= 2 * self.min_leaf
+            slot = is_open.cumsum()
+            index = (self.cells + (slot * is_open * width)[node]).ravel()
+            histograms = np.bincount(index, weights, (slot[-1] + 1) * width)[width:]
+            split = np.full(n_trees << level, self.n_bins - 1)
+            split[is_open] = self._best_cells(histograms.reshape(-1, n_features, self.n_bins), width)
             splits.append(split.reshape(n_trees, -1))
-            node = 2 * node + (self.cells.take((split // BINS * n_rows)[node] + rows) > split[node])
+            own_cell = self.cells.take((split // self.n_bins * n_rows)[node] + rows)
+            node = 2 * node + (own_cell > split[node])
         sums, sizes = (np.bincount(node, each, n_trees << depth) for each in (target, self.trains))
         means = sums / np.maximum(sizes, 1)
         return np.hstack(splits), means.reshape(n_trees, -1), means[node]
 
     def _best_cells(self, histograms: np.ndarray, width: int) -> np.ndarray:
-        left = histograms.cumsum(axis=2)
-        n_left = np.rint(left)
-        left -= n_left
-        n_right = n_left[..., -1:] - n_left
-        gain = np.square(left * n_right - (left[..., -1:] - left) * n_left)
-        gain *= np.minimum(n_left, n_right) >= self.min_leaf[:, None, None]
-        gain /= np.maximum(n_left * n_right, 1)
+        gain = histograms.cumsum(axis=2, out=histograms)
+        n_left = np.rint(gain)
+        n_rows = n_left[:, :1, -1:].copy()
+        gain -= n_left * (gain[:, :1, -1:] / n_rows)
+        gain *= gain
+        n_left *= n_rows - n_left
+        n_left[n_left < self.min_leaf * (n_rows - self.min_leaf)] = np.inf
+        gain /= n_left
         # A last bin sends every row left. It wins where no real split gains anything.
-        gain[..., -1] = 1e-18
+        gain[:, 0, -1] = 1e-24
         return gain.reshape(-1, width).argmax(axis=1)
 
 
@@ -136,6 +149,9 @@ def _cache_sized(fits: Sequence[_Fit]) -> Iterator[list[_Fit]]:
 class Boosting:
     """Gradient-boosted trees on squared error.
 
+    A tree has up to ``2 ** depth`` leaves of at least ``min_leaf`` rows, and splits at the edges of
+    ``n_bins`` quantile bins. The defaults are those usual for histogram boosting.
+
     With a ``patience`` the latest rows, beyond ``training_share``, only validate: growth stops
     once that many trees in a row fail to lower their error, and the best model so far is kept.
     """
@@ -144,22 +160,23 @@ class Boosting:
     rate: float = 0.1
     patience: int | None = None
     training_share: float = 0.8
-    depth: int = 3
+    depth: int = 5
+    n_bins: int = 255
     min_leaf: int = 20
     name: str = "boosted"
 
     def fit(self, samples: Sequence[Sample]) -> list[Trees]:
         """Fit one model per sample."""
         share = 1 if self.patience is None else self.training_share
-        fits = [_Fit(x, y, int(share * len(y)), self.depth) for x, y in samples]
+        fits = [_Fit(x, y, int(share * len(y)), self.depth, self.n_bins) for x, y in samples]
         for grown in range(0, self.n_trees, _TREES_BETWEEN_CHECKS):
-            growing = [fit for fit in fits if fit.low < fit.high and not self._has_stalled(fit)]
+            growing = [fit for fit in fits if self._can_improve(fit)]
             for together in _cache_sized(growing):
                 self._extend(together, min(_TREES_BETWEEN_CHECKS, self.n_trees - grown))
-        return [fit.model(self._best_size(fit), reach=0.5) for fit in fits]
+        return [fit.model(self._best_size(fit)) for fit in fits]
 
     def _extend(self, fits: Sequence[_Fit], n_trees: int) -> None:
-        grower = _Grower([fit.cells for fit in fits], [fit.n_train for fit in fits], self.min_leaf)
+        grower = _Grower(fits, self.min_leaf)
         residual, grown = np.concatenate([fit.residual for fit in fits]), []
         for _ in range(n_trees):
             splits, means, fitted = grower.grow(residual, self.depth)
@@ -182,18 +199,23 @@ class Boosting:
                 best = size
         return best
 
-    def _has_stalled(self, fit: _Fit) -> bool:
-        return self.patience is not None and len(fit.leaves) - self._best_size(fit) >= self.patience
+    def _can_improve(self, fit: _Fit) -> bool:
+        n_idle = len(fit.leaves) - self._best_size(fit)
+        return fit.residual[: fit.n_train].any() and (self.patience is None or n_idle < self.patience)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest: the mean of trees grown on bootstrap samples, each using all features."""
+    """A random forest: the mean of trees grown on bootstrap samples, each using all features.
+
+    Every split is the best one possible. Unless ``max_depth`` or ``min_leaf`` stop it sooner, a tree
+    grows until the rows of each leaf have one target or cannot be told apart.
+    """
 
     n_trees: int = 200
     seed: int = 42
-    depth: int = 6
-    min_leaf: int = 2
+    max_depth: int | None = None
+    min_leaf: int = 1
     name: str = "forest"
 
     def fit(self, samples: Sequence[Sample]) -> list[Trees]:
@@ -201,13 +223,48 @@ class Forest:
         return [self._fit_one(x, y) for x, y in samples]
 
     def _fit_one(self, x: np.ndarray, y: np.ndarray) -> Trees:
-        n_rows, depth = len(y), min(self.depth, len(y).bit_length())
-        fit, random = _Fit(x, y, n_rows, depth), np.random.default_rng(self.seed)
-        at_once = 1 + _CELLS_AT_ONCE // (fit.cells.size + fit.edges.size * 2 ** (depth - 1))
-        while n_trees := min(at_once, self.n_trees - len(fit.leaves)):
-            draws = random.integers(n_rows, size=(n_trees, n_rows))
-            resampled = [fit.cells.take(rows, axis=1) for rows in draws]
-            grower = _Grower(resampled, [n_rows] * n_trees, self.min_leaf)
-            splits, means, _ = grower.grow(fit.residual[draws.ravel()], depth)
-            fit.add(splits, means / self.n_trees)
-        return fit.model(self.n_trees, reach=0)
+        x, (base, target) = _coarse(x), _centred(y, len(y))
+        draws = np.random.default_rng(self.seed).integers(len(y), size=(self.n_trees, len(y)))
+        counts = np.array([np.bincount(rows, minlength=len(y)) for rows in draws])
+        at_once, roots, levels, n_nodes = 1 + _CELLS_AT_ONCE // x.size, [], [], 0
+        for together in np.split(counts, range(at_once, self.n_trees, at_once)):
+            roots.append(n_nodes + np.arange(len(together)))
+            for feature, value, splits in self._levels(x, target, together):
+                n_nodes += len(splits)
+                levels.append((feature, value, splits * (n_nodes + 2 * splits.cumsum() - 2)))
+        return Trees(np.concatenate(roots), *map(np.concatenate, zip(*levels)), base, y.min(), y.max())
+
+    def _levels(self, x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        """Yield by level the feature and value of each node, and whether it splits.
+
+        An entry is one row in one tree. For each feature, ``order`` sorts them by node and value.
+        """
+        node, row = np.nonzero(counts)
+        weight, x, y = counts[node, row] * 1.0, x[row].T, y[row]
+        order, depth = np.array([np.lexsort((column, node)) for column in x]), 0
+        while order.size:
+            own, w, target = node[order[0]], weight[order[0]], y[order[0]]
+            starts, total = np.flatnonzero(np.diff(own, prepend=-1)), np.bincount(own, w)
+            mean = np.bincount(own, w * target) / total
+            varies = np.minimum.reduceat(target, starts) < np.maximum.reduceat(target, starts)
+            deviation = np.empty(len(y))
+            deviation[order[0]] = w * (target - mean[own])
+
+            values = np.take_along_axis(x, order, axis=1)
+            n_left = weight[order].cumsum(axis=1) - (total.cumsum() - total)[own]
+            n_right = total[own] - n_left
+            allowed = (np.minimum(n_left, n_right) >= self.min_leaf) & varies[own]
+            allowed[:, :-1] &= values[:, :-1] < values[:, 1:]
+            gain = np.square(deviation[order].cumsum(axis=1)) / np.maximum(n_left * n_right, 1)
+            gain = np.where(allowed & (depth != self.max_depth), np.fmax(gain, 0), -1)
+            best = gain.max(axis=0)
+            tops = np.flatnonzero(best == np.maximum.reduceat(best, starts)[own])
+            at = tops[tops.searchsorted(starts)]
+            feature, splits = gain[:, at].argmax(axis=0), best[at] >= 0
+            middle = values[feature, at] / 2 + values[feature, at + splits] / 2
+            yield feature, np.where(splits, middle, mean / self.n_trees), splits
+
+            order, own = order[:, splits[own]], own[splits[own]]
+            node[order[0]] = (2 * splits.cumsum() - 2)[own] + (x[feature[own], order[0]] > middle[own])
+            by_child = node[order].astype(np.min_scalar_type(2 * len(splits))).argsort(kind="stable")
+            order, depth = np.take_along_axis(order, by_child, axis=1), depth + 1

@@ -18,7 +18,11 @@ from tidecast.sources.versions import VersionedFolder
 log = logging.getLogger(__name__)
 
 # A model is a large row. Small row groups keep the batches of a Parquet reader small as well.
-_MODEL_FILE_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.enable.dictionary": False}
+_MODEL_FILE_OPTIONS = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 def utc_stamp() -> str:
