@@ -11,7 +11,8 @@ from tidecast import session
 from tidecast.operators.prices import DEFAULT_DATES, load_prices
 from tidecast.sources import files
 from tidecast.sources.datasets import Datasets
-from tidecast.sources.lines import read_lines
+from tidecast.sources.lines import CsvFolder
+from tidecast.sources.listing import list_files, read_splits
 from tidecast.sources.outputs import Output
 from tidecast.sources.stored_table import StoredTable
 from tidecast.sources.tables import read_table
@@ -111,7 +112,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
         (folder / name).write_text("\r\n".join(lines))
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", 700)
-    lines = read_lines(small_splits, str(folder)).where("line_no > 0")
+    lines = CsvFolder(small_splits, str(folder)).read_lines().where("line_no > 0")
     assert rows_of(lines) == file_lines(contents)
 
 
@@ -126,6 +127,23 @@ def test_overlapping_roots_give_each_file_once_even_one_of_zero_bytes(spark, tmp
     ]
 
 
+def test_no_name_hides_a_file(spark, tmp_path):
+    names = ["data/.c.csv", "data/_b.csv", "data/_old/d.csv", "data/_x=1/deep/er/é f.csv"]
+    for name in names:
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_text("\ufeffh\n1\n2\n")
+    found = Datasets.in_folder(spark, f"{tmp_path}/in box").scan()
+    assert rows_of(found, "file_path", "header", "n_rows") == [(name, ["h"], 2) for name in names]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 5])
+def test_byte_ranges_give_every_line_once(spark, tmp_path, split_bytes):
+    (tmp_path / "_a.csv").write_bytes("\ufeffone\r\n\r\ntwö\rthree is long\n\nend".encode())
+    listed = list_files(spark, tmp_path.as_uri(), [""])
+    lines = read_splits(listed, tmp_path.as_uri(), split_bytes).toArrow().sort_by("_split")
+    assert lines["line_text"].to_pylist() == ["one", "", "twö", "three is long", "", "end"]
+
+
 def test_price_filters_reach_the_scan(spark, odd_dir, capsys):
     bars = read_table(spark, odd_dir, "price_bars")
     load_prices(bars, ["A", "B"], DEFAULT_DATES).select("close_price").explain("formatted")

@@ -102,12 +102,19 @@ def test_pairs_count_once_across_a_crash_and_repeats(arrive, path, crash_after_w
 def test_each_arriving_file_is_catalogued_once(spark, tmp_path, path):
     inbox = tmp_path / "inbox"
     (inbox / "data").mkdir(parents=True)
-    for name, text in {"data/a.csv": "item_id,text\n1,x\n", "data/b.csv": 'a\n"open\n'}.items():
+    (inbox / "data/_old").mkdir()
+    contents = {"data/a.csv": "item_id,text\n1,x\n", "data/b.csv": 'a\n"open\n', "data/e.csv": ""}
+    contents |= dict.fromkeys(["data/.c.csv", "data/_b.csv", "data/_old/d.csv"], "h\n1\n")
+    for name, text in contents.items():
         (inbox / name).write_text(text)
         catalogue = folder.watch_folder(spark, str(inbox), path).catch_up()
     assert rows_of(catalogue) == [
+        ("data/.c.csv", ".c", "ok", "table", 1),
+        ("data/_b.csv", "_b", "ok", "table", 1),
+        ("data/_old/d.csv", "d", "ok", "table", 1),
         ("data/a.csv", "a", "ok", "items", 1),
         ("data/b.csv", "b", "unreadable", None, None),
+        ("data/e.csv", "e", "unreadable", None, None),
     ]
 
 

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.cells import is_blank, raw_cells, split_cells, without_byte_order_mark
+from tidecast.functions.dates import parse_date
 from tidecast.operators.ordering import first_rows
 from tidecast.operators.skew import salted_join
 from tidecast.session import materialize
-from tidecast.sources.lines import read_lines
+from tidecast.sources.lines import CsvFolder
 
 # Subfolders searched for datasets. They may overlap; a file is still taken once.
 DATA_ROOTS = ("data", "data/raw", "data/processed")
 
 FILE = ["file_path"]
 
+DateReader = Callable[[Column], Column]
+
 _BYTE_ORDER_MARK = chr(0xFEFF)
 
 
@@ -29,19 +32,34 @@ class Datasets:
     Blank lines are skipped, the first other line is a file's header, and no record spans lines.
     The file is just another key, so a folder costs the same few jobs however many files it holds,
     and a huge file is spread over many tasks. The root ``""`` stands for the whole folder.
+    ``read_date`` is how the operators on these files turn a cell into a time.
     """
 
-    def __init__(self, lines: DataFrame, roots: Sequence[str] = DATA_ROOTS) -> None:
+    def __init__(
+        self,
+        lines: DataFrame,
+        roots: Sequence[str] = DATA_ROOTS,
+        read_date: DateReader = parse_date,
+    ) -> None:
         path = F.col("file_path")
-        under_a_root = reduce(or_, map(path.startswith, _prefixes(roots)))
+        under_a_root = reduce(or_, map(path.startswith, prefixes_of(roots)))
         self._lines = lines.where(under_a_root & path.endswith(".csv"))
+        self.read_date = read_date
 
     @classmethod
     def in_folder(
-        cls, spark: SparkSession, folder: str, roots: Sequence[str] = DATA_ROOTS
+        cls,
+        spark: SparkSession,
+        folder: str,
+        roots: Sequence[str] = DATA_ROOTS,
+        read_date: DateReader = parse_date,
     ) -> Datasets:
-        """Read the files of a folder on any file system that Spark can reach."""
-        return cls(materialize(read_lines(spark, folder, _prefixes(roots))), roots)
+        """Read the files of a folder, or the one file that a path ending in ``.csv`` names."""
+        prefixes = prefixes_of(roots)
+        if folder.endswith(".csv"):
+            parent, _, name = folder.rpartition("/")
+            folder, prefixes, roots = parent or ".", [name], [""]
+        return cls(materialize(CsvFolder(spark, folder, prefixes).read_lines()), roots, read_date)
 
     @cached_property
     def _files(self) -> DataFrame:
@@ -106,7 +124,8 @@ class Datasets:
         )
 
 
-def _prefixes(roots: Sequence[str]) -> list[str]:
+def prefixes_of(roots: Sequence[str]) -> list[str]:
+    """Return what the paths under each root begin with."""
     return [f"{root.rstrip('/')}/" if root else "" for root in roots]
 
 

@@ -21,6 +21,10 @@ class FileSystem:
         """Return the path from the file system's root, without scheme or host."""
         return self._files.makeQualified(self._path(path)).toUri().getPath()
 
+    def uri(self, path: str) -> str:
+        """Return the path as a URI, with the default file system's scheme if it has none."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str, pattern: str) -> list[str]:
         """List the names in a folder that match a glob pattern; none if it does not exist."""
         if not self.exists(folder):

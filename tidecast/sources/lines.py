@@ -4,84 +4,90 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidecast.session import materialize
 from tidecast.sources.file_system import FileSystem
+from tidecast.sources.listing import is_passed_over, list_files, read_splits
 
 _READER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 _SCHEME_AND_HOST = r"\A[^:/]++:(?://[^/]*+)?+"
 
 
+class CsvFolder:
+    """The ``*.csv`` files under ``path``, or under some of its ``prefixes`` such as ``data/``."""
+
+    def __init__(self, spark: SparkSession, path: str, prefixes: Sequence[str] = ("",)) -> None:
+        self._spark, self._path, self._files = spark, path, FileSystem(spark, path)
+        if not self._files.exists(path):
+            raise FileNotFoundError(f"there is no folder {path}")
+        self._uri = self._files.uri(path)
+        # Only prefixes that lie in no other are searched, so that every file is found once.
+        self._outermost = sorted({min(filter(prefix.startswith, prefixes)) for prefix in prefixes})
+
+    def read_lines(self) -> DataFrame:
+        """Read every file, whatever its name. An empty one is kept in sight by a blank line 0."""
+        paths = [f"{self._path}/{prefix}" for prefix in self._existing()]
+        scan = _with_origin(self._spark.read.options(**_READER_OPTIONS).text(paths))
+        return self.scanned_lines(scan).unionByName(self.lines_of(self.passed_over()))
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """Stream the files that Spark sees arriving, as batches for ``scanned_lines``."""
+        reader = self._spark.readStream.options(**_READER_OPTIONS)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return _with_origin(reader.text(self._path))
+
+    def scanned_lines(self, scan: DataFrame) -> DataFrame:
+        """Number the lines of a text scan, leaving out the files that count as passed over."""
+        prefix = self._files.absolute(self._path).rstrip("/") + "/"
+        encoded = F.regexp_replace("_file", _SCHEME_AND_HOST, "")
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        path = F.substr(decoded, F.lit(len(prefix) + 1))
+        splits = scan.groupBy("_file", "_split", "_size").count().withColumn("file_path", path)
+        return _numbered(scan, splits.where(~is_passed_over(F.col("file_path"), F.col("_size"))))
+
+    def passed_over(self) -> DataFrame:
+        """List the ``file_path`` and ``size`` of the files that a scan or a stream does not give."""
+        files = list_files(self._spark, self._uri, self._existing())
+        return materialize(files.where(is_passed_over(F.col("file_path"), F.col("size"))))
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """Read listed files, giving each a blank line 0 as well."""
+        present = files.select("file_path", F.lit(0).alias("line_no"), F.lit("").alias("line_text"))
+        if files.where(F.col("size") > 0).isEmpty():
+            return present
+        scan = read_splits(files, self._uri).withColumnRenamed("file_path", "_file")
+        splits = scan.groupBy("_file", "_split").count().withColumn("file_path", F.col("_file"))
+        return _numbered(scan, splits).unionByName(present)
+
+    def _existing(self) -> list[str]:
+        return [prefix for prefix in self._outermost if self._files.exists(f"{self._path}/{prefix}")]
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
-        F.col("_metadata.file_path").alias("_uri"),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_size").alias("_size"),
         F.col("value").alias("line_text"),
     )
 
 
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    prefix = FileSystem(spark, folder).absolute(folder).rstrip("/") + "/"
-    encoded = F.regexp_replace("_uri", _SCHEME_AND_HOST, "")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(prefix) + 1)).alias("file_path")
-
-
-def number_lines(scan: DataFrame, folder: str) -> DataFrame:
-    """Number the lines of a text scan within their files, and make paths relative to ``folder``.
+def _numbered(scan: DataFrame, splits: DataFrame) -> DataFrame:
+    """Number the lines of the counted ``splits`` within their files.
 
-    A large file is read in several splits. A line's number is its place in its split plus the
-    lines of the splits before, so no task ever holds more than one split of a file.
+    A line's number is its place in its split plus the lines of the splits before, so no task ever
+    holds more than one split of a file.
     """
-    split = ["_uri", "_split"]
-    in_file = Window.partitionBy("_uri").orderBy("_split")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        scan.groupBy(*split)
-        .count()
-        .select(
-            *split,
-            _relative_path(scan.sparkSession, folder),
-            F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"),
-        )
-    )
+    split = ["_file", "_split"]
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset")
     in_split = F.row_number().over(Window.partitionBy(*split).orderBy("_read_order"))
     return (
         scan.withColumn("_read_order", F.monotonically_increasing_id())
         .withColumn("_in_split", in_split)
-        .join(offsets, split)
+        .join(splits.select(*split, "file_path", offset), split)
         .select("file_path", (F.col("_offset") + F.col("_in_split")).alias("line_no"), "line_text")
     )
-
-
-def _search_paths(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> list[str]:
-    """List the subfolders that exist and lie in no other, so that every file is found once."""
-    files = FileSystem(spark, folder)
-    if not files.exists(folder):
-        raise FileNotFoundError(f"there is no folder {folder}")
-    outermost = {min(filter(prefix.startswith, prefixes)) for prefix in prefixes}
-    return [path for prefix in sorted(outermost) if files.exists(path := f"{folder}/{prefix}")]
-
-
-def read_lines(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
-    """Read the ``*.csv`` files under ``folder``, or under subfolders such as ``data/``, by line.
-
-    Spark scans no file of zero bytes, so each file also gets a blank line 0 that keeps it in
-    sight. Like every Spark reader, this one skips names that start with ``_`` or ``.``.
-    """
-    text = spark.read.options(**_READER_OPTIONS).text(_search_paths(spark, folder, prefixes))
-    uris = pa.table({"_uri": pa.array(text.inputFiles(), pa.string())})
-    listed = spark.createDataFrame(uris).select(
-        _relative_path(spark, folder), F.lit(0).alias("line_no"), F.lit("").alias("line_text")
-    )
-    return number_lines(_with_origin(text), folder).unionByName(listed)
-
-
-def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the ``*.csv`` files that arrive in ``folder``, as batches for ``number_lines``."""
-    reader = spark.readStream.options(**_READER_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.operators.triage import catalogue
 from tidecast.session import materialize
-from tidecast.sources.datasets import DATA_ROOTS, FILE, Datasets
-from tidecast.sources.lines import number_lines, stream_text
+from tidecast.sources.datasets import DATA_ROOTS, FILE, Datasets, prefixes_of
+from tidecast.sources.lines import CsvFolder
 from tidecast.sources.stored_table import StoredTable
 from tidecast.streaming.table_stream import TableStream
 
@@ -24,12 +24,22 @@ def watch_folder(
 ) -> TableStream:
     """Add each new file to a catalogue with its ``name``, ``status``, ``type`` and ``n_rows``.
 
-    Files must appear whole, as by a rename. Spark does not read a file of zero bytes.
+    Files must appear whole, as by a rename. Spark's stream does not see empty files, or names that
+    start with ``_`` or ``.``; a listing adds those after each batch and when the stream has caught up.
     """
-    table = StoredTable(spark, path, FILE)
+    table, inbox = StoredTable(spark, path, FILE), CsvFolder(spark, folder, prefixes_of(roots))
 
-    def apply(batch: DataFrame, label: str) -> None:
-        lines = materialize(number_lines(batch, folder))
-        table.upsert(catalogue(Datasets(lines, roots)), label)
+    def add(lines: DataFrame, label: str) -> None:
+        table.upsert(catalogue(Datasets(materialize(lines), roots)), label)
 
-    return TableStream(stream_text(spark, folder, files_per_batch), table, apply)
+    def add_batch(batch: DataFrame, label: str) -> None:
+        add(inbox.scanned_lines(batch), label)
+
+    def add_passed_over() -> None:
+        listed = inbox.passed_over()
+        if not listed.isEmpty():
+            new = materialize(listed.join(table.read(listed.select(*FILE)), FILE, "left_anti"))
+            if not new.isEmpty():
+                add(inbox.lines_of(new), "listing")
+
+    return TableStream(inbox.stream(files_per_batch), table, add_batch, reconcile=add_passed_over)

@@ -24,12 +24,14 @@ class TableStream:
 
     Progress is kept in the table's own folder. After a stop, Spark delivers the last batch again;
     ``apply`` labels its change with the batch, so one that had gone through is not applied twice.
+    ``reconcile`` adds what the stream cannot see, after each batch and after catching up.
     """
 
     changes: DataFrame
     table: StoredTable
     apply: Callable[[DataFrame, str], None]
     output_mode: str = "append"
+    reconcile: Callable[[], None] = lambda: None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
@@ -41,6 +43,7 @@ class TableStream:
                 batch.write.format("noop").mode("append").save()
             else:
                 self.apply(batch, label)
+            self.reconcile()
 
         writer = (
             self.changes.writeStream.outputMode(self.output_mode)
@@ -54,4 +57,5 @@ class TableStream:
         self.start(availableNow=True).awaitTermination()
         if not self.table.exists():
             self.apply(self.table.spark.createDataFrame([], self.changes.schema), "empty")
+        self.reconcile()
         return self.table.read()
