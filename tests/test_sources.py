@@ -88,11 +88,25 @@ def test_table_takes_upserts_and_deletes_across_a_compaction(spark, tmp_path):
 
     reopened = StoredTable(spark, str(tmp_path), ["g", "k"])
     assert rows_of(reopened.read()) == [("a", 1, 5), ("a", 3, 4), ("b", 1, None)]
-    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 2
+    assert len({Path(file).parents[1] for file in reopened.read().inputFiles()}) == 2
     assert reopened.has("load 1/2") and not reopened.has("load 2/2")
     assert rows_of(as_first_read) == [("a", 1, 1), ("a", 2, 2), ("b", 1, 3)]
 
 
+def test_a_read_of_one_group_opens_only_its_bucket(spark, tmp_path):
+    rows = frame(spark, PAIRS, [(f"k{number}", number) for number in range(100)])
+    StoredTable(spark, str(tmp_path), ["k"], n_buckets=8).upsert(rows, "first")
+    table = StoredTable(spark, str(tmp_path), ["k"])
+    table.upsert(rows.withColumn("v", -F.col("v")), "second")
+
+    def buckets(read):
+        return {Path(file).parent.name for file in read.inputFiles()}
+
+    one = table.read(frame(spark, "k string", [("k7",)]))
+    assert rows_of(one) == [("k7", -7)]
+    assert len(buckets(one)) == 1 and len(buckets(table.read())) == 8
+
+
 def test_a_stopped_change_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["k"])
     table.upsert(frame(spark, PAIRS, [("a", 1)]), "first")

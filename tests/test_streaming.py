@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -97,6 +98,7 @@ def test_pairs_count_once_across_a_crash_and_repeats(arrive, path, crash_after_w
     arrive("stored_forecasts", forecast(1, 11.0), forecast(3, 5.0))
     arrive("daily_series", ("a", day(2), 10.0))
     assert rows_of(build().catch_up(), "n", "mae", "rmse") == [pytest.approx((3, 13 / 3, 5))]
+    assert not Path(path, "_progress/state").exists()
 
 
 def test_each_arriving_file_is_catalogued_once(spark, tmp_path, path):

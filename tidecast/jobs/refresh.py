@@ -1,8 +1,8 @@
 """Stored daily tables that take new and late rows without being rebuilt.
 
-A load can change a series only from its earliest day in that load onwards. A merge shuffles just
-those stored rows and writes just the ones that change, so a load of recent days costs little
-however long the history is. The outcome equals that of a full rebuild.
+A load can change a series only from its earliest day in that load onwards. A merge opens just the
+buckets of its series, shuffles just those stored rows and writes just the ones that change. The
+outcome equals that of a full rebuild.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def _with_stored_rows(
     if table.exists():
         arrived = materialize(arrived)
         firsts = arrived.groupBy(*keys).agg(F.min("ds").alias("_first"))
-        ends = table.written_keys().groupBy(*keys).agg((F.max("ds") + 1).alias("_end"))
+        ends = table.written_keys(arrived).groupBy(*keys).agg((F.max("ds") + 1).alias("_end"))
         since = (F.least("_first", "_end") - context).alias("_since")
         reach = materialize(firsts.join(ends, list(keys)).select(*keys, since))
         stored = table.read(reach, F.col("ds") >= F.col("_since")).join(reach, list(keys))
@@ -78,7 +78,7 @@ class DailyGrid:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         self._keys = list(keys)
-        self._table = StoredTable(spark, path, [*keys, "ds"])
+        self._table = StoredTable(spark, path, [*keys, "ds"], bucket_by=keys)
 
     def read(self) -> DataFrame:
         """Return the grid as it is now."""

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidecast.operators.skew import salted_join
 from tidecast.operators.upserts import latest_per_key
+from tidecast.sources.file_system import FileSystem
 from tidecast.sources.files import keyed_writer
 from tidecast.sources.versions import Version, VersionedFolder
 
@@ -28,6 +31,10 @@ class StoredTable:
     A change is all or nothing. Its ``label`` names the batch or load that it came from, which lets
     a job that is run again find out with ``has`` whether it already made that change.
 
+    Every version has a folder for each hash bucket of ``bucket_by``, by default the first key, and a
+    read of some groups opens only their buckets. The first change fixes ``n_buckets``, by default
+    one for each core.
+
     Set ``large_groups`` if a group that is read or replaced may hold any share of the rows.
     """
 
@@ -37,6 +44,8 @@ class StoredTable:
         path: str,
         keys: Sequence[str],
         *,
+        bucket_by: Sequence[str] = (),
+        n_buckets: int | None = None,
         latest_by: Sequence[str] = (),
         large_groups: bool = False,
         compact_after: int = COMPACT_AFTER,
@@ -48,7 +57,10 @@ class StoredTable:
         self._latest_by = list(latest_by)
         self._large_groups = large_groups
         self._compact_after = compact_after
-        self._reader = spark.read
+        self._files = FileSystem(spark, path)
+        self._layouts = VersionedFolder(spark, f"{self.path}/layout")
+        self._bucket_by = list(bucket_by or keys[:1])
+        self._n_buckets_if_new = n_buckets or spark.sparkContext.defaultParallelism
 
     def exists(self) -> bool:
         """Tell whether anything has been written yet."""
@@ -62,12 +74,13 @@ class StoredTable:
     def read(self, within: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """Return the table as it is now; later changes do not affect the returned frame.
 
-        ``within`` narrows it to groups of rows, one per row, that it names by some of the keys.
+        ``within`` narrows it to groups of rows, one per row, that it names by some of the keys,
+        among them all of ``bucket_by``. It is read twice.
         ``where`` narrows those by a condition on the keys and on the other columns of ``within``.
         Both apply before the versions of a row are merged, so that little is shuffled.
         """
         versions = self._live_versions()
-        rows = self._scan(versions)
+        rows = self._scan(versions, within)
         columns = rows.columns
         if within is not None:
             group = [name for name in within.columns if name in self.keys]
@@ -81,9 +94,9 @@ class StoredTable:
             rows = latest_per_key(rows, self.keys, [*self._latest_by, "_version"])
         return rows.where(~F.col("_deleted")).select(*columns).drop("_version", "_deleted")
 
-    def written_keys(self) -> DataFrame:
-        """Return the keys as written, repeated and deleted ones too, without a shuffle."""
-        return self._scan(self._live_versions()).select(*self.keys)
+    def written_keys(self, near: DataFrame) -> DataFrame:
+        """Return the keys, repeated and deleted ones too, in the buckets of some groups."""
+        return self._scan(self._live_versions(), near).select(*self.keys)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
@@ -115,13 +128,34 @@ class StoredTable:
     def _write(self, rows: DataFrame, label: str) -> None:
         version = self._folder.next_version(label)
         numbered = rows.withColumn("_version", F.lit(version.number))
-        keyed_writer(numbered).parquet(version.path)
-        self._reader = self.spark.read.schema(numbered.schema)
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        if not any(map(self._layouts.is_finished, self._layouts.started())):
+            layout = self._layouts.next_version(str(self._n_buckets_if_new))
+            keyed_writer(numbered.limit(0)).parquet(layout.path)
+        bucketed = numbered.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        keyed_writer(bucketed).partitionBy("_bucket").parquet(version.path)
+
+    @cached_property
+    def _layout(self) -> tuple[StructType, int]:
+        """The schema, which an empty file holds, and the number of buckets, which labels it."""
+        layout = next(filter(self._layouts.is_finished, self._layouts.started()))
+        return self.spark.read.parquet(layout.path).schema, int(layout.label)
+
+    def _bucket(self) -> Column:
+        values = [F.col(name).cast("string") for name in self._bucket_by]
+        return F.pmod(F.xxhash64(*values), self._layout[1])
+
+    def _scan(self, versions: Sequence[Version], near: DataFrame | None) -> DataFrame:
         if not versions:
             raise FileNotFoundError(f"{self.path} holds no table yet")
-        return self._reader.parquet(*[version.path for version in versions])
+        paths = [version.path for version in versions]
+        if near is not None:
+            wanted = {f"_bucket={row[0]}" for row in near.select(self._bucket()).distinct().collect()}
+            paths = [
+                f"{path}/{name}"
+                for path in paths
+                for name in wanted.intersection(self._files.names(path, "_bucket=*"))
+            ]
+        return self.spark.read.schema(self._layout[0]).parquet(*paths, recursiveFileLookup=True)
 
     def _live_versions(self) -> list[Version]:
         live = []

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.operators.metrics import align_predictions, forecast_metrics, root_mean_square
+from tidecast.operators.metrics import align_predictions, forecast_metrics
 from tidecast.session import materialize
 from tidecast.sources.stored_table import StoredTable
 from tidecast.streaming.table_stream import TableStream
@@ -18,26 +18,23 @@ def monthly_errors(
 ) -> TableStream:
     """Keep ``n``, ``mae`` and ``rmse`` per series, ``model_name`` and ``month``.
 
-    The join of the two streams emits each pair once, whichever side comes first. A batch's scores
-    are pooled with the stored scores of the months that it touches.
+    A partner may come after any delay, so a stream join would hold both inputs in its state for
+    good. They go to stored tables instead, and a batch scores the months that it touches afresh.
+    Forecasts that agree in series, model, origin and day are one forecast.
     """
-    month = [*keys, "model_name", "month"]
-    pairs = align_predictions(forecasts, actuals, keys).withColumn("month", F.trunc("ds", "month"))
-    table = StoredTable(forecasts.sparkSession, path, month)
+    spark, month = forecasts.sparkSession, [*keys, "month"]
+    score = [*keys, "model_name", "month"]
+    table = StoredTable(spark, path, score, bucket_by=keys)
+    issued = StoredTable(spark, f"{path}/forecasts", [*score, "origin", "ds"], bucket_by=keys)
+    observed = StoredTable(spark, f"{path}/actuals", [*month, "ds"], bucket_by=keys)
 
     def apply(batch: DataFrame, label: str) -> None:
-        scores = materialize(forecast_metrics(batch, month).drop("mape"))
-        if table.exists():
-            scores = _pooled(scores.unionByName(table.read(scores.select(*month))), month)
-        table.upsert(scores, label)
-
-    return TableStream(pairs.select(*month, "y", "forecast"), table, apply)
-
-
-def _pooled(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
-    n = F.col("n")
-    mae = F.sum(n * F.col("mae")) / F.sum(n)
-    mean_square = F.sum(n * F.col("rmse") ** 2) / F.sum(n)
-    return scores.groupBy(*groups).agg(
-        F.sum(n).alias("n"), mae.alias("mae"), root_mean_square(mean_square, mae).alias("rmse")
-    )
+        batch = materialize(batch.distinct())
+        for side, value in ((issued, "forecast"), (observed, "y")):
+            side.upsert(batch.where(F.isnotnull(value)).select(*side.keys, value), label)
+        touched = materialize(batch.select(*month).distinct())
+        pairs = align_predictions(issued.read(touched), observed.read(touched), month)
+        table.upsert(forecast_metrics(pairs, score).drop("mape"), label)
+
+    arriving = forecasts.unionByName(actuals, allowMissingColumns=True)
+    return TableStream(arriving.withColumn("month", F.trunc("ds", "month")), table, apply)

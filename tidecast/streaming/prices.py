@@ -21,7 +21,7 @@ def current_prices(bars: DataFrame, path: str) -> TableStream:
     The table itself ranks versions by ``bar_id``, so the stream needs no state and bars may
     arrive in any order.
     """
-    table = StoredTable(bars.sparkSession, path, BAR_KEYS, latest_by=["bar_id"])
+    table = StoredTable(bars.sparkSession, path, BAR_KEYS, bucket_by=SYMBOL, latest_by=["bar_id"])
 
     def apply(batch: DataFrame, label: str) -> None:
         table.upsert(current_bars(batch), label)

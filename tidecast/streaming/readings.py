@@ -21,7 +21,7 @@ def daily_means(
     """Keep ``n_readings`` and their mean ``y`` per day; a batch upserts the days it changes."""
     totals = slot_totals(readings.where(finite(value).isNotNull()), keys, time, value)
     means = totals.withColumn("y", F.col("total") / F.col("n_readings")).drop("total")
-    table = StoredTable(readings.sparkSession, path, [*keys, "ds"])
+    table = StoredTable(readings.sparkSession, path, [*keys, "ds"], bucket_by=keys)
     return TableStream(means, table, table.upsert, "update")
 
 
@@ -46,7 +46,7 @@ def year_over_year(
         .agg(F.array(*map(figures, years)).alias("years"))
         .select(*keys, F.inline("years"))
     )
-    table = StoredTable(cells.sparkSession, path, [*keys, "year"])
+    table = StoredTable(cells.sparkSession, path, [*keys, "year"], bucket_by=keys)
 
     def apply(batch: DataFrame, label: str) -> None:
         table.upsert(yoy_change(batch, keys), label)

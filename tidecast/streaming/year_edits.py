@@ -23,9 +23,9 @@ def corrected_years(
     the whole log of the series that it touches.
     """
     spark, slot = edits.sparkSession, [*keys, "year"]
-    original = StoredTable(spark, f"{path}/entries", slot)
-    log = StoredTable(spark, f"{path}/log", [*keys, "edit_id"], large_groups=True)
-    table = StoredTable(spark, path, slot)
+    original = StoredTable(spark, f"{path}/entries", slot, bucket_by=keys)
+    log = StoredTable(spark, f"{path}/log", [*keys, "edit_id"], bucket_by=keys, large_groups=True)
+    table = StoredTable(spark, path, slot, bucket_by=keys)
     if not table.exists():
         original.upsert(upsert_years(entries, keys).drop("entry_id"), "entries")
         unedited = yoy_change(original.read(), keys).withColumn("manual", F.lit(False))
