@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import bars, rows_of, weekly
+from tests.builders import bars, day, rows_of, weekly
 from tidecast import cli
 from tidecast.sources.files import read_csv
 
@@ -36,6 +36,36 @@ def test_a_price_file_becomes_a_series_on_the_chosen_calendar(spark, tmp_path, o
     ]
 
 
+def test_files_with_reordered_columns_are_prepared_and_then_backtested(spark, tmp_path, output):
+    (tmp_path / "raw").mkdir()
+    layouts = {"a": ("Date,Open,Close", "{},1,7"), "b": ("Date,Close,Open", "{},9,1")}
+    for name, (header, row) in layouts.items():
+        lines = [header, *(row.format(day(at)) for at in range(45))]
+        (tmp_path / f"raw/{name}.csv").write_text("\n".join(lines))
+    (tmp_path / "raw/c.csv").write_text("Date,Open\n2024-01-01,1")
+    assert cli.main(["preprocess-csv", "--csv", f"{tmp_path}/raw", "--output", output.root]) == 0
+    closes = read_csv(spark, output.path("processed")).select("file_path", "y").distinct()
+    assert rows_of(closes) == [("a.csv", "7.0"), ("b.csv", "9.0")]
+    assert rows_of(spark.read.json(output.path("problems"))) == [("c.csv", "no_close_column")]
+
+    folds = ["--initial", "40", "--horizon", "5", "--output", output.root]
+    assert cli.main(["backtest-csv", "--csv", output.folder("processed"), *folds]) == 0
+    results = read_csv(spark, output.path("results"), infer_types=True)
+    assert rows_of(results) == [(f"{name}.csv/day", 40, day(40), 10, 5, 0, 0) for name in "ab"]
+    assert cli.main(["backtest-csv", "--csv", f"{tmp_path}/raw/a.csv", *folds]) == 1
+
+
+def test_a_raw_file_with_other_date_forms_is_forecast_on_request(spark, tmp_path, output):
+    rows = [f"{day(at):%m/%d/%Y} 16:00:00.5-05:00,3" for at in range(35)]
+    (tmp_path / "a.csv").write_text("\n".join(["Date,Close", *rows]))
+    arguments = f"--folder {tmp_path}/a.csv --horizon 1 --month-first --any-dates".split()
+    assert cli.main(["forecast-folder", *arguments, "--output", output.root]) == 0
+    forecast = read_csv(spark, output.path("forecast")).where("forecast IS NOT NULL")
+    assert rows_of(forecast, "ds", "forecast") == [("2021-02-05T21:00:00.500000", "3.0")]
+    record = spark.read.json(output.path("run_info")).first()
+    assert (record.file_path, record.horizon, record.model_used) == ("a.csv", 1, "boosted")
+
+
 def test_an_empty_folder_is_no_error(spark, tmp_path, output):
     (tmp_path / "empty").mkdir()
     arguments = ["--folder", f"{tmp_path}/empty", "--output", output.root]

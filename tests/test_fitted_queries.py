@@ -26,6 +26,7 @@ from tidecast.plans.shared_sql import CURRENT_BARS, SERIES
 
 QUERIES = [
     datasets.folder_summary_job,
+    datasets.raw_folder_forecast_job,
     prices.ticker_forecast_job,
     prices.fallback_forecast_job,
     prices.split_forecast_job,
@@ -134,6 +135,11 @@ def test_ticker_forecasts_continue_their_history(result, closes):
     check_history_and_forecast(result("ticker_forecast_job"), "symbol", closes, warm_up=30)
 
 
+def test_file_forecasts_continue_their_history(result, sql):
+    expected = as_series(sql(datasets_sql.FOLDER_SERIES), "file_path")
+    check_history_and_forecast(result("raw_folder_forecast_job"), "file_path", expected, warm_up=30)
+
+
 def test_forecasts_from_any_feed_continue_their_history(result, sql):
     expected = filled_closes(sql(prices_sql.FIRST_FEED_PRICES), "ticker")
     check_history_and_forecast(result("fallback_forecast_job"), "ticker", expected, warm_up=7)

@@ -17,7 +17,7 @@ from tidecast.jobs import (
     series_summary,
     tickers,
 )
-from tidecast.models.evaluation import backtest
+from tidecast.models.folds import backtest_trees
 from tidecast.models.per_series import TreeForecaster
 from tidecast.models.trees import Boosting
 from tidecast.operators import triage
@@ -114,8 +114,14 @@ def test_every_request_gets_its_own_status_and_horizon(spark, output):
     assert rows_of(own_file) == answers[:2]
 
 
-def test_a_stopped_backtest_resumes_with_only_the_missing_folds(spark, output, monkeypatch):
-    table = series(spark, **{f"s{seed}": weekly(70, seed) for seed in range(6)})
+def test_a_backtest_of_an_unknown_ticker_fails_and_says_which(spark, output):
+    with pytest.raises(ValueError, match="no bars for NOPE"):
+        backtests.backtest_tickers(bars(spark, A=[1]), output, tickers=["A", "NOPE"])
+    assert records(output, "problems") == [{"symbol": "NOPE", "problem": "no_data"}]
+
+
+def test_a_stopped_backtest_refits_only_missing_and_changed_folds(spark, output, monkeypatch):
+    table = series(spark, **{f"s{seed}": weekly(70, seed) for seed in range(30)})
     settings = {"folds": Folds(40, 10, 20), "model": QUICK_MODEL}
     upsert, stored = StoredTable.upsert, []
 
@@ -128,13 +134,18 @@ def test_a_stopped_backtest_resumes_with_only_the_missing_folds(spark, output, m
 
     monkeypatch.setattr(StoredTable, "upsert", stop_at_second_wave)
     with pytest.raises(KeyboardInterrupt):
-        backtests.resumable_backtest(table, KEY, output, folds_per_wave=6, **settings)
+        backtests.resumable_backtest(table, KEY, output, **settings)
     resumed = backtests.resumable_backtest(table, KEY, output, **settings)
 
-    assert 0 < stored[0] < 12 and sum(stored) == 12
-    unbroken = backtest(table, KEY, mode="recursive", **settings).scores
+    assert 0 < stored[0] < 60 and sum(stored) == 60
+    unbroken = backtest_trees(table, KEY, mode="recursive", **settings)
     assert rows_of(resumed) == rows_of(unbroken, *resumed.columns)
 
+    revised = series(spark, s0=[*weekly(70, 0)[:-1], 500], s1=weekly(70, 1))
+    again = backtests.resumable_backtest(revised, KEY, output, **settings)
+    afresh = backtest_trees(revised, KEY, mode="recursive", **settings)
+    assert stored[-1] == 1 and rows_of(again) == rows_of(afresh, *again.columns)
+
 
 def test_a_failed_refit_falls_back_to_the_holdout_model(spark, output):
     class FailsOnAllRows:
@@ -212,7 +223,7 @@ def test_folder_summary_sends_each_file_to_its_processor(spark, output):
 
 def test_an_override_rescues_ratings_that_look_like_a_series(spark):
     lines = ["user_id,item_id,rating,time", *(f"1,{at},5,{day(at)}" for at in range(8))]
-    profile = triage.profile_columns(datasets_of(spark, {"data/a.csv": lines, "data/b.csv": lines}))
+    profile = triage.triage_profile(datasets_of(spark, {"data/a.csv": lines, "data/b.csv": lines}))
     classified = triage.classify_datasets(profile, {"data/b.csv": "ratings"})
     assert rows_of(classified, "file_path", "type", "value_position", "rating_position") == [
         ("data/a.csv", "time_series", 0, None),

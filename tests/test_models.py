@@ -12,6 +12,7 @@ from tests.builders import KEY, day, rows_of, series, weekly
 from tidecast.jobs import shared_models
 from tidecast.models import evaluation, pooled
 from tidecast.models.additive import AdditiveForecaster
+from tidecast.models.folds import backtest_trees
 from tidecast.models.mllib import MLlibForecaster, random_forest
 from tidecast.models.per_series import TreeForecaster
 from tidecast.models.recurrent import RecurrentForecaster
@@ -81,6 +82,27 @@ def test_backtest_equals_refitting_on_each_prefix(spark):
     assert rows_of(scores, "fold_end", "test_start", "mae", "baseline_mae") == expected
 
 
+@pytest.mark.parametrize("mode", evaluation.MODES)
+def test_folds_sliced_in_the_task_equal_folds_made_of_rows(spark, mode):
+    table = series(spark, a=weekly(200, noise=2), b=weekly(95, 1), short=weekly(89))
+    settings = (KEY, TreeForecaster(SHORT, [SMALL_BOOSTING]), Folds(80, 10, 20), mode)
+    columns = (*KEY, "fold_end", "test_start", "n_test", "mae")
+    expected = rows_of(evaluation.backtest(table, *settings).scores, *columns)
+    assert len(expected) == 7
+    assert rows_of(backtest_trees(table, *settings), *columns) == [pytest.approx(r) for r in expected]
+
+
+def test_a_gap_leaves_rows_out_of_a_fold_instead_of_being_filled(spark):
+    table = series(spark, a=[*[2] * 12, None, *[5] * 12], b=[*[None] * 9, *[1] * 6])
+    fitted = backtest_trees(table, KEY, TreeForecaster(COMPACT, [SMALL_BOOSTING]), Folds(10, 5, 5))
+    assert rows_of(fitted, *KEY, "fold_end", "n_train", "n_test", "baseline_mae", "mae") == [
+        ("a", 10, 3, 2, 0, 0),
+        ("a", 15, 5, 0, None, None),
+        ("a", 20, 5, 5, 3, 3),
+        ("b", 10, 0, 0, None, None),
+    ]
+
+
 @pytest.mark.parametrize("model", [TreeForecaster(COMPACT, [Forest(10)]), AdditiveForecaster()])
 def test_held_out_values_never_reach_the_model(spark, model):
     table = series(spark, jump=[5.0] * 90 + [105.0] * 10)

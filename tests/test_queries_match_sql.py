@@ -47,6 +47,7 @@ STATEMENTS = {
     prices.coalesce_sources: prices_sql.FIRST_FEED_PRICES,
     prices.price_csv_round_trip: prices_sql.DISTINCT_BARS,
     prices.regularize_calendars: prices_sql.CALENDAR_GRIDS,
+    prices.explore_prices_job: prices_sql.PRICE_REPORT,
     prices.refresh_price_features: prices_sql.REFRESHED_FEATURES,
     datasets.dataset_catalogue: datasets_sql.CATALOGUE,
     datasets.profile_columns: datasets_sql.COLUMN_PROFILES,

@@ -6,16 +6,18 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tidecast.functions.dates import parse_any_date, parse_date
 from tidecast.functions.numbers import finite
 from tidecast.jobs import (
     backtests,
+    exploration,
     exports,
+    file_forecasts,
     folder,
     preparation,
     recommendations,
@@ -32,10 +34,10 @@ from tidecast.operators.splits import MIN_POINTS, QUARTERLY_FOLDS, Folds
 from tidecast.operators.yoy import AGGREGATIONS, DEFAULT_YEARS, Period, YearRange
 from tidecast.plans.inputs import SERIES
 from tidecast.session import build_session
-from tidecast.sources.datasets import DATA_ROOTS, Datasets
-from tidecast.sources.files import read_csv
+from tidecast.sources.datasets import DATA_ROOTS, Datasets, DateReader
 from tidecast.sources.outputs import Output
 from tidecast.sources.tables import stream_table
+from tidecast.sources.versions import VersionedFolder
 from tidecast.streaming import accuracy, prices, readings, year_edits
 from tidecast.streaming.folder import watch_folder
 from tidecast.streaming.table_stream import OFF_HEAP_STATE, TableStream
@@ -61,7 +63,9 @@ OPTIONS = {
     "edits": _table("corrections to yearly totals"),
     "data": {"required": True, "metavar": "PATH", "help": "a folder of Parquet tables"},
     "name": {"required": True, "help": "module and query, such as diagnostics.autocorrelation"},
-    "csv": {"required": True, "metavar": "PATH", "help": "CSV files that share one header"},
+    "csv": {"required": True, "metavar": "PATH", "help": "a CSV file, or a folder of them"},
+    "month-first": {"action": "store_true", "help": "read 3/4/21 as 4 March, not as 3 April"},
+    "any-dates": {"action": "store_true", "help": "also read 2021/4/3, fractions and zone offsets"},
     "folder": {"required": True, "metavar": "PATH", "help": "a folder of CSV files of any layout"},
     "roots": {"nargs": "+", "default": DATA_ROOTS, "help": "subfolders to search; '' for all"},
     "tickers": {"nargs": "+", "help": "the tickers to process, instead of all"},
@@ -71,7 +75,7 @@ OPTIONS = {
     "min-points": {"type": int, "default": MIN_POINTS, "help": "days that a series needs"},
     "initial": {"type": int, "default": QUARTERLY_FOLDS.initial, "help": "rows of the first fold"},
     "step": {"type": int, "default": QUARTERLY_FOLDS.step, "help": "rows between origins"},
-    "freq": {"choices": list(CALENDARS), "default": "day", "help": "the calendar of the series"},
+    "freq": {"nargs": "+", "choices": list(CALENDARS), "default": ["day"], "help": "calendars"},
     "from-year": {"type": int, "default": DEFAULT_YEARS.first, "help": "first year to compare"},
     "to-year": {"type": int, "default": DEFAULT_YEARS.last, "help": "last year to compare"},
     "agg": {"choices": AGGREGATIONS, "default": "avg", "help": "how a year is summed up"},
@@ -79,6 +83,8 @@ OPTIONS = {
     "load-id": {"required": True, "help": "names the load, so that it is merged only once"},
     "every": {"help": "keep running with this trigger interval, such as '1 minute'"},
 }
+DATE_FORMS = ("month-first", "any-dates")
+FOLDER = ("folder", "roots", *DATE_FORMS)
 
 
 class Run(argparse.Namespace):
@@ -118,9 +124,15 @@ class Run(argparse.Namespace):
         """Read the daily series, with non-finite values as null."""
         return self.read(self.series).withColumn("y", finite("y"))
 
+    @property
+    def read_date(self) -> DateReader:
+        """How the dates of CSV files are read."""
+        parse = parse_any_date if self.any_dates else parse_date
+        return partial(parse, day_first=not self.month_first)
+
     def datasets(self) -> Datasets:
         """Read the folder of CSV files."""
-        return Datasets.in_folder(self.spark, self.folder, self.roots)
+        return Datasets.in_folder(self.spark, self.folder, self.roots, self.read_date)
 
     def follow(self, stream: TableStream) -> None:
         """Run a stream until it has caught up, or for good if an interval was given."""
@@ -158,14 +170,20 @@ def preprocess_prices(run: Run) -> None:
     preparation.preprocess_prices(run.read(run.bars), run.out)
 
 
-@job("csv", "freq")
+@job("bars")
+def explore_prices(run: Run) -> None:
+    """Describe the gaps, weekly season, memory and returns of every ticker."""
+    exploration.explore_prices(run.read(run.bars), run.out)
+
+
+@job("csv", "freq", *DATE_FORMS)
 def preprocess_csv(run: Run) -> None:
     """Turn price files with dates in their first column into regular closing series."""
-    files = read_csv(run.spark, run.csv).withColumn("file_path", F.col("_metadata.file_path"))
-    preparation.preprocess_table(files, ["file_path"], run.out, run.freq)
+    datasets = Datasets.in_folder(run.spark, run.csv, [""], run.read_date)
+    preparation.preprocess_csv(datasets, run.out, run.freq)
 
 
-@job("folder", "roots")
+@job(*FOLDER)
 def preprocess_folder(run: Run) -> None:
     """Turn CSV files of unknown layout into daily series."""
     preparation.preprocess_folder(run.datasets(), run.out)
@@ -207,6 +225,12 @@ def forecast_any_feed(run: Run) -> None:
     )
 
 
+@job(*FOLDER, "horizon")
+def forecast_folder(run: Run) -> None:
+    """Forecast every raw price file of a folder, whatever its layout."""
+    file_forecasts.forecast_files(run.datasets(), run.out, source=run.folder, horizon=run.horizon)
+
+
 @job("series", "horizon")
 def forecast_pooled(run: Run) -> None:
     """Forecast all series with one boosted model."""
@@ -237,6 +261,14 @@ def backtest(run: Run) -> None:
     )
 
 
+@job("csv", "initial", "horizon", "step")
+def backtest_csv(run: Run) -> None:
+    """Measure the one-step error on processed CSV files, or on a job's latest processed result."""
+    result = VersionedFolder(run.spark, run.csv)
+    datasets = Datasets.in_folder(run.spark, result.current_path() if result.exists() else run.csv, [""])
+    backtests.backtest_files(datasets, run.out, source=run.csv, folds=run.folds)
+
+
 @job("series", "initial", "horizon", "step")
 def backtest_recursive(run: Run) -> None:
     """Measure multi-step error from rolling origins; run it again to resume."""
@@ -259,7 +291,7 @@ def summarize_series(run: Run) -> None:
     )
 
 
-@job("folder", "roots", "horizon", "min-points")
+@job(*FOLDER, "horizon", "min-points")
 def summarize_folder(run: Run) -> None:
     """Classify every CSV file of a folder and process it according to its type."""
     folder.summarize_datasets(
@@ -267,7 +299,7 @@ def summarize_folder(run: Run) -> None:
     )
 
 
-@job("folder", "roots")
+@job(*FOLDER)
 def export_previews(run: Run) -> None:
     """Export the first rows of every CSV file of a folder."""
     exports.export_previews(run.datasets(), run.out)
@@ -285,7 +317,7 @@ def similar_items(run: Run) -> None:
     recommendations.summarize_items(run.read(run.items), run.out, run.items)
 
 
-@job("folder", "roots", "from-year", "to-year", "agg", "period")
+@job(*FOLDER, "from-year", "to-year", "agg", "period")
 def yoy(run: Run) -> None:
     """Compare the years of every CSV file of dates and values."""
     periods = {" to ".join(run.period): Period(*run.period)} if run.period else None
@@ -353,7 +385,7 @@ def stream_errors(run: Run) -> None:
     run.follow(accuracy.monthly_errors(forecasts, actuals, SERIES, run.output))
 
 
-@job("folder", "roots", "every")
+@job(*FOLDER, "every")
 def stream_folder(run: Run) -> None:
     """Catalogue CSV files as they arrive in a folder."""
     run.follow(watch_folder(run.spark, run.folder, run.output, roots=run.roots))

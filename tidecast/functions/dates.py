@@ -11,6 +11,26 @@ _YEAR = r"(?!0000)[0-9]{4}"
 _ISO = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}(?:[ T][0-9]{{2}}:[0-9]{{2}}:[0-5][0-9])?\z"
 _YEAR_LAST = rf"\A([0-9]{{1,2}})[-/. ]([0-9]{{1,2}})[-/. ]({_YEAR}|[0-9]{{2}})\z"
 _SHORT_YEAR_FIRST = r"\A(?=[0-9]{2}-)"
+_YEAR_FIRST = rf"\A({_YEAR})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{1,2}})\z"
+_TIME_OF_DAY = (
+    r"[ T]([0-9]{1,2}:[0-9]{2}(?::[0-5][0-9](?:\.[0-9]+)?)?)"
+    r" ?(?:Z|UTC|([+-])([01][0-9]):?([0-5][0-9])?)?\z"
+)
+
+
+def parse_any_date(text: Column | str, day_first: bool = True) -> Column:
+    """Read what ``parse_date`` does, and also ``2021/4/3`` and a time of day after any date.
+
+    The time may have fractional seconds and a zone offset, with which it is converted to UTC.
+    """
+    text = F.trim(text)
+    day = F.regexp_replace(text, _TIME_OF_DAY, "")
+    year_first = F.regexp_replace(day, _YEAR_FIRST, "$1-$2-$3").try_cast("date")
+    day = F.when(day.rlike(_YEAR_FIRST), year_first).otherwise(day_of(parse_date(day, day_first)))
+    time, sign, hours, minutes = (F.regexp_extract(text, _TIME_OF_DAY, n) for n in range(1, 5))
+    hours, minutes = (F.zeroifnull(F.concat(sign, part).try_cast("int")) for part in (hours, minutes))
+    local = F.concat(day.cast("string"), F.lit(" "), time).try_cast("timestamp_ntz")
+    return local - F.make_dt_interval(hours=hours, mins=minutes)
 
 
 def parse_date(text: Column | str, day_first: bool = True) -> Column:

@@ -13,7 +13,7 @@ from tidecast.jobs.series_summary import SERIES_FIGURES, summarize_series
 from tidecast.operators import extraction
 from tidecast.operators.grids import DEFAULT_HORIZON, check_horizon
 from tidecast.operators.splits import MIN_POINTS
-from tidecast.operators.triage import classify_datasets, profile_columns
+from tidecast.operators.triage import classify_datasets, triage_profile
 from tidecast.recommend.texts import item_texts
 from tidecast.session import materialize, side_by_side
 from tidecast.sources.datasets import FILE, Datasets
@@ -37,7 +37,7 @@ def summarize_datasets(
     first rows of each file, and the CSV ``overview``. Returns one row per file.
     """
     settings = {"horizon": check_horizon(horizon), "min_points": min_points}
-    profile = materialize(profile_columns(datasets))
+    profile = materialize(triage_profile(datasets))
     classified = materialize(classify_datasets(profile, type_overrides))
 
     series_files = classified.where(F.col("type") == "time_series")

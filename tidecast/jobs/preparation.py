@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.functions.columns import named
-from tidecast.functions.dates import parse_date
 from tidecast.operators import cleaning, prices
 from tidecast.operators.extraction import dated_values_of
 from tidecast.operators.grids import carried_forward, regularize
@@ -26,17 +24,31 @@ def preprocess_prices(bars: DataFrame, output: Output) -> DataFrame:
     return series
 
 
-def preprocess_table(
-    table: DataFrame, keys: Sequence[str], output: Output, freq: str = "day"
-) -> DataFrame:
-    """Write the closes of a price table, dated by its first column, on a filled ``freq`` calendar.
+def preprocess_csv(datasets: Datasets, output: Output, freqs: Sequence[str] = ("day",)) -> DataFrame:
+    """Put the ``Close`` of every file, dated by its first column, on each calendar of ``freqs``.
 
-    The table must have a close column, and a series must not hold one date twice.
+    Each file's own header says where ``Close`` is. Rows are matched to the slots exactly, the last
+    line of a moment counts, and gaps are filled forward. Writes ``processed`` and ``problems``.
     """
-    time = table.columns[0]
-    closes = cleaning.select_target(table, [*keys, time])
-    dated = closes.select(*keys, parse_date(named(time).cast("string")).alias("ts"), "y")
-    return _write_filled(regularize(dated, keys, "ts", "y", freqs=[freq]), keys, output)
+    close = F.array_position(F.slice("header", 2, F.size("header")), "Close").cast("int")
+    roles = datasets.readable().withColumns({"date_position": F.lit(0), "value_position": close})
+    values = materialize(dated_values_of(datasets, roles.where(close > 0)))
+    slots = regularize(values, FILE, "ts", "value", freqs=freqs, latest_by="line_no")
+    series = _write_filled(slots, [*FILE, "freq"], output)
+    dated = values.where(F.isnotnull("ts"))
+    output.json("problems", _files_left_out(datasets.scan(), dated, close == 0, "no_close_column"))
+    return series
+
+
+def _files_left_out(files: DataFrame, used: DataFrame, lacks_value: Column, reason: str) -> DataFrame:
+    problem = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.col("n_rows") == 0, "empty")
+        .when(lacks_value, reason)
+        .otherwise("no_dates")
+    )
+    left_out = files.join(used.select(*FILE).distinct(), FILE, "left_anti")
+    return left_out.select(*FILE, problem.alias("problem"))
 
 
 def _write_filled(slots: DataFrame, keys: Sequence[str], output: Output) -> DataFrame:
@@ -60,26 +72,26 @@ def extract_prices(requests: DataFrame, bars: DataFrame, output: Output) -> Data
 
 
 def preprocess_folder(datasets: Datasets, output: Output) -> DataFrame:
+    """Write the series of ``folder_series`` as ``processed``, and the other files as ``problems``."""
+    series, problems = folder_series(datasets, output)
+    output.json("problems", problems)
+    return series
+
+
+def folder_series(datasets: Datasets, output: Output) -> tuple[DataFrame, DataFrame]:
     """Find the date and price column of every file and write its daily series as ``processed``.
 
     Rows are matched to the daily slots exactly, never averaged, and gaps are filled forward.
+    Returns the series, and the ``problem`` of each file that has none.
     """
     columns = materialize(detect_price_columns(datasets))
     roles = columns.withColumnRenamed("target_position", "value_position")
     values = materialize(dated_values_of(datasets, roles.where(F.isnotnull("value_position"))))
     slots = regularize(values, FILE, "ts", "value", latest_by="line_no")
     series = _write_filled(slots, FILE, output)
-
-    problem = (
-        F.when(F.col("status") != "ok", F.col("status"))
-        .when(F.col("n_rows") == 0, "empty")
-        .when(F.isnotnull("date_position") & F.isnull("target_position"), "no_numeric_column")
-        .otherwise("no_dates")
-    )
-    left_out = datasets.scan().join(series.select(*FILE).distinct(), FILE, "left_anti")
-    explained = left_out.join(columns, FILE, "left").select(*FILE, problem.alias("problem"))
-    output.json("problems", explained)
-    return series
+    files = datasets.scan().join(columns, FILE, "left")
+    no_target = F.isnotnull("date_position") & F.isnull("target_position")
+    return series, _files_left_out(files, series, no_target, "no_numeric_column")
 
 
 def clean_readings(cells: DataFrame, keys: Sequence[str], output: Output) -> DataFrame:

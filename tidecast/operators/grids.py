@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -51,6 +52,15 @@ def _one(unit: str) -> Column:
     return F.expr(f"INTERVAL 1 {unit}")
 
 
+def _with_slots(rows: DataFrame, name: str, first: str, last: str, unit: str) -> DataFrame:
+    """Repeat each row for the slots in a span. Hours go by day, so that no array grows huge."""
+    days = rows.withColumn(name, F.explode(F.sequence(first, last, _one("day"))))
+    if unit == "day":
+        return days
+    day_end = F.least(F.col(name) + F.expr("INTERVAL 23 HOURS"), last)
+    return days.withColumn(name, F.explode(F.sequence(name, day_end, _one(unit))))
+
+
 def fill_calendar(points: DataFrame, keys: Sequence[str], unit: str = "day") -> DataFrame:
     """Add the slots missing between a series' first and last ``ds`` and carry ``y`` forward.
 
@@ -59,16 +69,14 @@ def fill_calendar(points: DataFrame, keys: Sequence[str], unit: str = "day") ->
     """
     gap_end = F.lead("ds").over(in_time_order(keys)) - _one(unit)
     others = [name for name in points.columns if name not in (*keys, "ds", "y")]
-    return (
-        spread(points, *keys)
-        .withColumns({"y": carried_forward("y", keys), "_until": F.coalesce(gap_end, "ds")})
-        .withColumn("_slot", F.explode(F.sequence("ds", "_until", _one(unit))))
-        .select(
-            *keys,
-            F.col("_slot").alias("ds"),
-            *[F.when(F.col("_slot") == F.col("ds"), F.col(name)).alias(name) for name in others],
-            "y",
-        )
+    spans = spread(points, *keys).withColumns(
+        {"y": carried_forward("y", keys), "_until": F.coalesce(gap_end, "ds")}
+    )
+    return _with_slots(spans, "_slot", "ds", "_until", unit).select(
+        *keys,
+        F.col("_slot").alias("ds"),
+        *[F.when(F.col("_slot") == F.col("ds"), F.col(name)).alias(name) for name in others],
+        "y",
     )
 
 
@@ -129,15 +137,14 @@ def regularize(
 
 
 def _calendar_slots(spans: DataFrame, keys: Sequence[str], freqs: Sequence[str]) -> DataFrame:
-    units = {CALENDARS[freq].unit for freq in freqs}
-    if len(units) > 1:
-        raise ValueError("hourly and daily calendars cannot be built in one call")
-    members = F.array(*[F.when(CALENDARS[freq].keeps(F.col("ds")), freq) for freq in freqs])
-    return (
-        spans.select(*keys, F.explode(F.sequence("_first", "_last", _one(units.pop()))).alias("ds"))
-        .withColumn("freq", F.explode(members))
-        .where(F.isnotnull("freq"))
-    )
+    def slots(unit: str) -> DataFrame:
+        own = [freq for freq in freqs if CALENDARS[freq].unit == unit]
+        members = F.array(*[F.when(CALENDARS[freq].keeps(F.col("ds")), freq) for freq in own])
+        every = _with_slots(spans, "ds", "_first", "_last", unit)
+        return every.select(*keys, "ds", F.explode(members).alias("freq"))
+
+    units = sorted({CALENDARS[freq].unit for freq in freqs})
+    return reduce(DataFrame.union, map(slots, units)).where(F.isnotnull("freq"))
 
 
 def check_horizon(horizon: int) -> int:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidecast.jobs import exports, folder, preparation
+from tidecast.jobs import exports, file_forecasts, folder, preparation
 from tidecast.operators import extraction, triage
 from tidecast.plans.inputs import csv_datasets
 from tidecast.session import materialize
@@ -14,7 +14,7 @@ from tidecast.sources.tables import table_path
 
 
 def _profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return triage.profile_columns(csv_datasets(spark, data_dir))
+    return triage.triage_profile(csv_datasets(spark, data_dir))
 
 
 def dataset_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def dataset_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the filled, numeric and date cells of every column of every file."""
-    return _profile(spark, data_dir).drop("n_integers")
+    return triage.profile_columns(csv_datasets(spark, data_dir))
 
 
 def classify_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +56,14 @@ def flatten_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring all ratings files into one table."""
     datasets = csv_datasets(spark, data_dir)
-    profile = materialize(triage.profile_columns(datasets))
+    profile = materialize(triage.triage_profile(datasets))
     return extraction.normalize_ratings(datasets, profile, triage.classify_datasets(profile))
 
 
 def normalize_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring all item files into one table of ids and texts."""
     datasets = csv_datasets(spark, data_dir)
-    profile = materialize(triage.profile_columns(datasets))
+    profile = materialize(triage.triage_profile(datasets))
     return extraction.normalize_items(datasets, profile, triage.classify_datasets(profile))
 
 
@@ -78,6 +78,12 @@ def preprocess_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.preprocess_folder(csv_datasets(spark, data_dir), output)
 
 
+def raw_folder_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every file that has dates and prices through to a stored model and a 30-day forecast."""
+    output, source = Output.scratch(spark, "file_forecasts"), table_path(data_dir, "csv_lines")
+    return file_forecasts.forecast_files(csv_datasets(spark, data_dir), output, source=source)
+
+
 def folder_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process every file according to its type and give one overview row for each."""
     overview = folder.summarize_datasets(

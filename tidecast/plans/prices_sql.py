@@ -1,5 +1,6 @@
 """DuckDB statements of what the queries in ``prices`` return."""
 
+from tidecast.plans import diagnostics_sql
 from tidecast.plans.shared_sql import CURRENT_BARS, DAILY_CLOSES, calendar, filled, finite
 
 FINITE_PRICES = ", ".join(
@@ -9,6 +10,34 @@ FINITE_PRICES = ", ".join(
 
 DAILY_CLOSING_SERIES = f"WITH {DAILY_CLOSES} SELECT * FROM closes"
 
+PRICE_REPORT = f"""
+WITH {DAILY_CLOSES}, daily_series AS (
+    SELECT struct_pack(feed, symbol) AS series_id, ds, y, close_price IS NULL AS is_missing,
+        count(close_price) OVER (PARTITION BY feed, symbol ORDER BY ds) AS n_known
+    FROM closes LEFT JOIN bars USING (feed, symbol, ds)
+), gaps AS (
+    SELECT series_id, sum(n)::BIGINT AS n_days, sum(gap)::BIGINT AS n_missing,
+        max(gap)::BIGINT AS longest_gap
+    FROM (
+        SELECT series_id, count(*) AS n, count_if(is_missing) AS gap
+        FROM daily_series GROUP BY series_id, n_known
+    ) GROUP BY ALL
+), seasons AS (
+    SELECT series_id, max(seasonal) - min(seasonal) AS weekly_swing,
+        stddev_samp(residual) AS residual_std
+    FROM ({diagnostics_sql.WEEKLY_DECOMPOSITION}) GROUP BY ALL
+), memory AS (
+    SELECT series_id, max(acf) FILTER (lag = 1) AS acf_1, max(acf) FILTER (lag = 7) AS acf_7,
+        max(acf) FILTER (lag = 30) AS acf_30
+    FROM ({diagnostics_sql.AUTOCORRELATION}) GROUP BY ALL
+), changes AS (
+    SELECT series_id, mean_return, std_return, median_return
+    FROM ({diagnostics_sql.RETURN_DISTRIBUTION}) WHERE bin = 0
+)
+SELECT series_id.feed, series_id.symbol, * EXCLUDE (series_id)
+FROM gaps JOIN seasons USING (series_id) JOIN memory USING (series_id)
+    LEFT JOIN changes USING (series_id)"""
+
 DISTINCT_BARS = f"""
 SELECT DISTINCT bar_id, feed, symbol, trade_date, {FINITE_PRICES}, volume FROM price_bars"""
 

@@ -64,7 +64,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Tell whether anything has been written yet."""
-        return bool(self._live_versions())
+        return self._folder.exists()
 
     def has(self, label: str) -> bool:
         """Tell whether a change with this label has been made."""
@@ -128,7 +128,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, label: str) -> None:
         version = self._folder.next_version(label)
         numbered = rows.withColumn("_version", F.lit(version.number))
-        if not any(map(self._layouts.is_finished, self._layouts.started())):
+        if not self._layouts.exists():
             layout = self._layouts.next_version(str(self._n_buckets_if_new))
             keyed_writer(numbered.limit(0)).parquet(layout.path)
         bucketed = numbered.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")

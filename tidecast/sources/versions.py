@@ -48,6 +48,10 @@ class VersionedFolder:
             self._finished.add(version)
         return version in self._finished
 
+    def exists(self) -> bool:
+        """Tell whether any version has been finished."""
+        return any(map(self.is_finished, self.started()))
+
     def mark_finished(self, path: str) -> None:
         """Finish a version whose writer leaves no mark of its own."""
         self._files.touch(f"{path}/_SUCCESS")
