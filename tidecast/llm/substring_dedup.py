@@ -47,14 +47,16 @@ def remove_repeated_strings(
     texts = docs.select(key.alias("key"), data.alias("data"))
     with Scratch(docs.sparkSession, "substring-dedup") as scratch:
         passages = scratch.store(_passages(texts, min_bytes, scratch))
-        distinct = passages.groupBy("digest").agg(F.first("data").alias("data"), _is_repeated())
+        distinct = passages.groupBy("digest").agg(
+            F.first("data").alias("data"), (F.count("*") > 1).alias("is_repeated")
+        )
         blocks = scratch.store(_blocks(distinct, min_bytes, block_size))
         sorter = SuffixSorter(scratch, block_size)
         repeated = sorter.repeated_positions(blocks.select("block", "size", "data"), min_bytes)
         span = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in _SPAN.names))
         spans = scratch.keep(
             passages.select("key", "offset", "digest")
-            .join(_spans_of_passages(blocks, repeated, min_bytes), "digest")
+            .join(scratch.store(_spans_of_passages(blocks, repeated, min_bytes)), "digest")
             .groupBy("key")
             .agg(F.collect_set(span).alias("spans"))
         )
@@ -69,10 +71,6 @@ def remove_repeated_strings(
     return result.withColumns({"spans": F.coalesce("spans", F.array()), "kept": F.coalesce("kept", data)})
 
 
-def _is_repeated():
-    return (F.count("*") > 1).alias("is_repeated")
-
-
 def anchor_runs(data: bytes, length: int) -> Iterator[np.ndarray]:
     """Cut the windows of a text into runs with one anchor, as rows of anchor, start, end and count.
 
@@ -134,7 +132,8 @@ def _passages(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     runs = scratch.store(
         texts.mapInArrow(find_anchors, "key binary, anchor long, start long, end long, n long")
     )
-    repeated = runs.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
+    counts = runs.groupBy("anchor").agg(F.sum("n").alias("n"))
+    repeated = scratch.store(counts.where(F.col("n") > 1).drop("n"))
     suspect = scratch.store(
         runs.join(repeated, "anchor", "left_semi")
         .groupBy("key")
