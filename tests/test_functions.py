@@ -23,6 +23,20 @@ def check(spark):
     return run
 
 
+def test_further_date_forms_on_request(check):
+    cases = {
+        "2021/4/3": datetime(2021, 4, 3),
+        "3/4/21 9:05": datetime(2021, 4, 3, 9, 5),
+        "2021-03-14T02:30:00.25Z": datetime(2021, 3, 14, 2, 30, 0, 250_000),
+        "2021-01-01 00:00:00+05:30": datetime(2020, 12, 31, 18, 30),
+        "2021-01-01 00:00:00 -0330": datetime(2021, 1, 1, 3, 30),
+        "2021/2/30": None,
+        "2021-01-01 25:00": None,
+        "2021": None,
+    }
+    check(dates.parse_any_date, cases)
+
+
 def test_strict_numbers_fill_their_whole_cell(check):
     numeric = {"5": 5, "5.": 5, ".5": 0.5, " -1e3 ": -1000}
     other = dict.fromkeys(["12 kg", "1,250", "NaN", "inf", "1e999", "5d", "0x1p3", "5\n", "", None])
