@@ -6,14 +6,14 @@ Series whose latest rows are too few or have a gap help to train, but get no for
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.models.mllib import MLlibForecaster
 from tidecast.models.pooled import PooledForecaster
 from tidecast.models.recurrent import RecurrentForecaster
-from tidecast.models.scaling import series_scales
 from tidecast.operators.features import (
     FeatureSet,
     build_features,
@@ -24,7 +24,7 @@ from tidecast.operators.features import (
     without_gaps,
 )
 from tidecast.operators.grids import DEFAULT_HORIZON
-from tidecast.session import materialize, spread
+from tidecast.session import materialize, side_by_side, spread
 from tidecast.sources.outputs import Output
 
 POOLED_MODEL = PooledForecaster()
@@ -35,10 +35,23 @@ def _starts(series: DataFrame, scales: DataFrame, keys: Sequence[str], depth: in
     return without_gaps(recent_values(series, keys, depth), depth).join(scales, list(keys))
 
 
-def _scaled_rows(
-    series: DataFrame, scales: DataFrame, keys: Sequence[str], features: FeatureSet
+def _scaled_rows(series: DataFrame, keys: Sequence[str], features: FeatureSet) -> DataFrame:
+    """Take each series' scale in the shuffle that its features need anyway."""
+    scale = F.stddev_pop("y").over(Window.partitionBy(*keys))
+    return training_rows(build_features(series, keys, features).withColumn("scale", scale), features)
+
+
+def _scaled_starts(
+    series: DataFrame, keys: Sequence[str], depth: int, output: Output, source: str
 ) -> DataFrame:
-    return training_rows(build_features(series, keys, features), features).join(scales, list(keys))
+    """Reduce every series to its scale and its latest values at once, and save them as ``scales``."""
+    newest_first = F.sort_array(F.collect_list(F.struct("ds", "y")), asc=False)
+    ends = spread(series, *keys).groupBy(*keys).agg(
+        F.stddev_pop("y").alias("scale"),
+        F.max("ds").alias("last_day"),
+        F.slice(newest_first["y"], 1, depth).alias("recent"),
+    )
+    return without_gaps(output.save_models(ends, source, "scales").select(ends.columns), depth)
 
 
 def forecast_pooled(
@@ -51,12 +64,15 @@ def forecast_pooled(
     model: PooledForecaster = POOLED_MODEL,
 ) -> DataFrame:
     """Forecast with boosted trees, saved as ``pooled_model`` with each series' ``scales``."""
-    scales = output.save_models(series_scales(series, keys), source, "scales")
-    effects = F.lit(model.fit(_scaled_rows(series, scales, keys, model.features)))
+    steps = [
+        partial(model.fit, _scaled_rows(series, keys, model.features)),
+        partial(_scaled_starts, series, keys, model.features.depth, output, source),
+    ]
+    fitted, starts = side_by_side(output.spark, steps)
+    effects = F.lit(fitted)
     one_row = output.spark.range(1, numPartitions=1)
     output.save_models(one_row.select(effects.alias("effects")), source, "pooled_model")
-    starts = _starts(series, scales, keys, model.features.depth)
-    forecasts = model.as_rule(effects).project(spread(starts, *keys), keys, horizon)
+    forecasts = model.as_rule(effects).project(starts, keys, horizon)
     return output.table("forecast", forecasts)
 
 
@@ -70,10 +86,9 @@ def forecast_with_mllib(
     horizon: int = DEFAULT_HORIZON,
 ) -> DataFrame:
     """Forecast with an MLlib regressor, saved as ``mllib_model`` with each series' ``scales``."""
-    scales = output.save_models(series_scales(series, keys), source, "scales")
-    fitted = model.fit(_scaled_rows(series, scales, keys, model.features))
+    fitted = model.fit(_scaled_rows(series, keys, model.features))
     output.save_ml_model("mllib_model", fitted)
-    starts = _starts(series, scales, keys, model.features.depth)
+    starts = _scaled_starts(series, keys, model.features.depth, output, source)
     return output.table("forecast", model.forecast(fitted, starts, keys, horizon))
 
 
