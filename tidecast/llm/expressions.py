@@ -46,6 +46,21 @@ def bucket_table(entries: DataFrame, n_buckets: int) -> DataFrame:
     return pages.agg(F.flatten(in_order("page", F.col("values"))).alias("table"))
 
 
+def with_table(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Offer a bucket table as the column ``table``, for the next projection to name exactly once.
+
+    Looking values up in it saves exploding every text for a join. It reaches the tasks as a scalar
+    subquery, which a lambda may not name itself; Catalyst inlines the column without copying it.
+    """
+    return rows.withColumn("table", table.scalar())
+
+
+def explode_once(rows: DataFrame, kept: str, array: Column, name: str) -> DataFrame:
+    """Explode a costly array. A plain ``explode`` infers a filter that computes it a second time."""
+    exploded = rows.select(kept, array.alias(name)).select(kept, F.posexplode_outer(name))
+    return exploded.where(F.col("pos").isNotNull()).select(kept, F.col("col").alias(name))
+
+
 def inline_with_table(
     rows: DataFrame, kept: str, table: DataFrame, structs: Callable[[Column], Column]
 ) -> DataFrame:

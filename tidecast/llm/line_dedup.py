@@ -22,22 +22,27 @@ from tidecast.llm.expressions import (
     bucket_count,
     bucket_of,
     bucket_table,
+    explode_once,
     indices,
-    inline_with_table,
     let,
+    with_table,
 )
 from tidecast.llm.rows import attach, content_key, first_by_id, free_name, with_fields
 from tidecast.llm.scratch import Scratch, broadcast_if_small
-from tidecast.llm.words import as_fraction
+from tidecast.llm.words import as_fraction, is_blank
 from tidecast.operators.skew import top_rows
 
 # How many of a token's earliest holders a line meets in each pass; the last pass takes them all.
 _HOLDERS_BY_PASS = (1, 32, None)
 _RARITY_SHIFT = 55
-_PLACE_BYTES = 100
+# Sets above this size would fill a bitmap of 64 bits, and get a second one.
+_SMALL_SET = 64
+_PLACE_BYTES, _TOKEN_BYTES = 100, 32
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def remove_similar_lines(
+    docs: DataFrame, threshold: float = 0.8, *, drop_emptied: bool = False
+) -> DataFrame:
     """Remove from ``text`` every line that is similar to an earlier one, and count the lines.
 
     Lines end at line feeds. Two are similar if their sets of lower-case tokens between white space
@@ -46,7 +51,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Adds ``n_lines`` and ``n_removed``. Blank lines always stay. A null text stays null and, like an
     empty one, has no lines. Rows equal in id and text are one document and get the same result;
-    different texts under one id are ordered by their digest.
+    different texts under one id are ordered by their digest. With ``drop_emptied``, a document
+    that loses all of its tokens is left out.
     """
     threshold = as_fraction(threshold)
     key, kept_lines = content_key("doc_id", "text"), free_name(docs, "_kept_lines")
@@ -60,23 +66,33 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             .agg(F.collect_list("place.line_no").alias(kept_lines))
         )
     rebuilt = let(_lines(F.col("text")), lambda lines: _rebuild(lines, F.col(kept_lines)))
-    fields = ["text", "n_lines", "n_removed"]
-    return with_fields(attach(docs, key, kept), rebuilt, fields).drop(kept_lines)
+    joined = attach(docs, key, kept)
+    if drop_emptied:
+        joined = joined.where(F.col(kept_lines).isNotNull() | is_blank(F.col("text")))
+    return with_fields(joined, rebuilt, ["text", "n_lines", "n_removed"]).drop(kept_lines)
 
 
 def _lines(text: Column) -> Column:
     return F.when(text != "", F.split(text, "\n")).otherwise(F.array().cast("array<string>"))
 
 
-def _tokens(text: Column) -> Column:
-    # Splitting at a single character avoids the regular expression engine.
-    return F.array_remove(F.split(F.regexp_replace(F.lower(text), r"[\x09-\x0D]", " "), " "), "")
+def _tokens(line: Column) -> Column:
+    # Most lines can be split at one character, which avoids the regular expression engine.
+    lowered = F.lower(line)
+    split = F.when(line.rlike(r"[\x09-\x0D]"), F.split(lowered, r"\s")).otherwise(F.split(lowered, " "))
+    return F.array_remove(split, "")
+
+
+def _numbered_lines(texts: DataFrame) -> DataFrame:
+    numbered = F.posexplode(_lines(F.col("text"))).alias("line_no", "line")
+    place = first_by_id("doc_id", "key", "line_no").alias("place")
+    return texts.select("key", "doc_id", numbered).select(place, "line")
 
 
 def _rarity_table(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """Count all tokens by hash bucket; return the logarithms of the counts and their number."""
-    tokens = texts.select(F.explode(_tokens(F.col("text"))).alias("token"))
-    bucket = bucket_of(F.xxhash64("token"), MAX_BUCKETS).alias("bucket")
+    tokens = _numbered_lines(texts).select(F.explode(_tokens(F.col("line"))).alias("token"))
+    bucket = bucket_of(F.hash("token"), MAX_BUCKETS).alias("bucket")
     counts = scratch.store(tokens.groupBy(bucket).count())
     n_buckets = bucket_count(2 * counts.count())
     levels = counts.groupBy(bucket_of(F.col("bucket"), n_buckets).alias("bucket")).agg(
@@ -90,44 +106,31 @@ def _distinct_sets(
 ) -> DataFrame:
     """One row for each token set, with its first ``place`` and what the filters need."""
 
-    def rank(levels: Column, hashed: Column) -> Column:
-        level = levels[bucket_of(hashed, n_buckets)].cast("long")
-        tie_break = hashed.bitwiseAND((1 << _RARITY_SHIFT) - 1)
+    def rank(token: Column) -> Column:
+        level = F.get("table", bucket_of(F.hash(token), n_buckets)).cast("long")
+        tie_break = F.shiftrightunsigned(F.xxhash64(token), 64 - _RARITY_SHIFT)
         return F.shiftleft(level, _RARITY_SHIFT).bitwiseOR(tie_break)
 
-    def parity(ranks: Column, bit_of) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            place = token.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(token), place))
-
-        return F.aggregate(ranks, F.lit(0).cast("long"), flip)
-
-    def summary(ranks: Column) -> Column:
-        size = F.size(ranks).cast("long")
-        least_overlap = F.ceil(size * threshold.numerator / threshold.denominator)
-        return F.struct(
-            F.xxhash64(ranks).alias("digest"),
-            F.xxhash64(size, ranks).alias("second_digest"),
-            size.alias("size"),
-            parity(ranks, lambda _: F.lit(1).cast("long")).alias("bits"),
-            parity(ranks, lambda token: F.shiftright(token, 6).bitwiseAND(1)).alias("half_bits"),
-            F.slice(ranks, 1, (size - least_overlap + 1).cast("int")).alias("prefix"),
-        )
-
-    def summarize(levels: Column) -> Column:
-        hashes = F.transform(_tokens(F.col("line")), lambda token: F.xxhash64(token))
-        ranks = F.transform(hashes, lambda hashed: rank(levels, hashed))
-        return F.array(let(F.sort_array(F.array_distinct(ranks)), summary))
-
-    numbered = F.posexplode(_lines(F.col("text"))).alias("line_no", "line")
-    place = first_by_id("doc_id", "key", "line_no").alias("place")
-    lines = texts.select("key", "doc_id", numbered).select(place, "line")
-    summaries = inline_with_table(lines, "place", rarity, summarize)
-    first = F.min(F.struct("place", "size", "bits", "half_bits", "prefix")).alias("first")
+    def parity(bit: str) -> Column:
+        return F.expr(f"aggregate(ranks, 0L, (bits, x) -> bits ^ shiftleft({bit}, int(x & 63)))")
+
+    ranks = F.sort_array(F.array_distinct(F.transform(_tokens(F.col("line")), rank)))
+    ranked = explode_once(with_table(_numbered_lines(texts), rarity), "place", F.array(ranks), "ranks")
+    size = F.size("ranks").cast("long")
+    n_prefix = size - F.ceil(size * threshold.numerator / threshold.denominator) + 1
+    summary = F.struct(
+        "place",
+        size.alias("size"),
+        parity("1L").alias("bits"),
+        F.when(size > _SMALL_SET, parity("shiftright(x, 6) & 1")).alias("half_bits"),
+        F.slice("ranks", 1, n_prefix.cast("int")).alias("prefix"),
+    )
+    digests = [F.xxhash64(F.lit(seed), "ranks").alias(f"digest_{seed}") for seed in range(2)]
     return (
-        summaries.where(F.col("size") > 0)
-        .groupBy("digest", "second_digest")
-        .agg(first)
+        ranked.select(*digests, summary.alias("summary"))
+        .groupBy("digest_0", "digest_1")
+        .agg(F.min("summary").alias("first"))
+        .where(F.col("first.size") > 0)
         .select(F.monotonically_increasing_id().alias("set_id"), "first.*")
     )
 
@@ -136,70 +139,97 @@ def _may_match(threshold: Fraction) -> Column:
     """The filters for postings ``a`` and ``b``; similar sets pass at their rarest common token."""
     top, bottom = threshold.numerator, threshold.denominator
     return F.expr(f"""
-        a.token = b.token AND a.set_id <> b.set_id
-        AND least(a.size, b.size) * {bottom} >= greatest(a.size, b.size) * {top}
+        a.token = b.token
         AND least(a.size - a.position, b.size - b.position) * {top + bottom}
             >= (a.size + b.size) * {top}
-        AND (bit_count(a.half_bits ^ b.half_bits)
-             + bit_count(a.half_bits ^ b.half_bits ^ a.bits ^ b.bits)) * {top + bottom}
-            <= (a.size + b.size) * {bottom - top}
+        AND least(a.size, b.size) * {bottom} >= greatest(a.size, b.size) * {top}
+        AND a.set_id <> b.set_id
+        AND coalesce(
+                bit_count(a.half_bits ^ b.half_bits)
+                    + bit_count(a.half_bits ^ b.half_bits ^ a.bits ^ b.bits),
+                bit_count(a.bits ^ b.bits)
+            ) * {top + bottom} <= (a.size + b.size) * {bottom - top}
     """)
 
 
+def _paired_postings(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """Keep the prefix tokens at which a set passes the filters with some other, listing no pair.
+
+    The smaller set of a pair has the common token in a shorter prefix, of still rarer tokens.
+    """
+    postings = sets.select(
+        "set_id", "size", "bits", "half_bits", F.posexplode("prefix").alias("position", "token")
+    )
+    top, bottom = threshold.numerator, threshold.denominator
+    short = postings.where(F.col("position") * (top + bottom) <= F.col("size") * (bottom - top))
+
+    def paired(own: DataFrame, others: DataFrame) -> DataFrame:
+        return scratch.store(own.alias("a").join(others.alias("b"), _may_match(threshold), "semi"))
+
+    larger = paired(postings, short)
+    tokens = broadcast_if_small(larger.select("token").distinct(), larger.count() * _TOKEN_BYTES)
+    return larger.union(paired(short.join(tokens, "token", "semi").select(larger.columns), larger))
+
+
 def _sets_with_earlier_match(
     sets: DataFrame, texts: DataFrame, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
-    may_match = _may_match(threshold)
-    postings = sets.select(
-        "set_id", "size", "bits", "half_bits", F.posexplode("prefix").alias("position", "token")
+    paired = _paired_postings(sets, threshold, scratch)
+    places = scratch.store(
+        sets.select("set_id", "place")
+        .join(paired, "set_id", "semi")
+        .orderBy("place")
+        .withColumn("order", F.monotonically_increasing_id())
     )
-    paired = postings.alias("a").join(postings.alias("b"), may_match, "left_semi")
-    paired = scratch.store(paired.join(sets.select("set_id", "place"), "set_id"))
-    tokens = scratch.store(_tokens_of_sets(paired.select("set_id", "place").distinct(), texts))
-
-    shared = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-    both = (F.size("tokens") + F.size("other_tokens")).cast("long")
-    similar = shared * (threshold.numerator + threshold.denominator) >= both * threshold.numerator
-    matched = sets.select("set_id").limit(0)
+    lines = scratch.store(_lines_at(places, texts))
+    unmatched = holders = scratch.store(paired.join(places.drop("place"), "set_id").distinct())
+
+    def is_similar(ours: Column, theirs: Column) -> Column:
+        shared = F.size(F.array_intersect(ours, theirs)).cast("long")
+        joint = F.size(F.array_union(ours, theirs)).cast("long")
+        return shared * threshold.denominator >= joint * threshold.numerator
+
+    both = F.array(_tokens(F.col("line")), _tokens(F.col("other_line")))
+    matched = places.select("order").limit(0)
     for n_holders in _HOLDERS_BY_PASS:
-        holders = top_rows(paired, ["token"], ["place"], n_holders) if n_holders else paired
+        earliest = top_rows(holders, ["token"], ["order"], n_holders) if n_holders else holders
         candidates = (
-            paired.join(matched, "set_id", "left_anti")
-            .alias("a")
-            .join(holders.alias("b"), may_match & (F.col("b.place") < F.col("a.place")))
-            .select("a.set_id", F.col("b.set_id").alias("other_id"))
+            unmatched.alias("a")
+            .join(earliest.alias("b"), _may_match(threshold) & F.expr("b.order < a.order"))
+            .select("a.order", F.col("b.order").alias("other"))
             .distinct()
         )
-        verified = (
-            candidates.join(tokens, "set_id")
-            .join(tokens.toDF("other_id", "other_tokens"), "other_id")
-            .where(similar)
+        verified = scratch.store(
+            candidates.join(lines.toDF("other", "other_line"), "other")
+            .join(lines, "order")
+            .where(let(both, lambda pair: is_similar(pair[0], pair[1])))
+            .select("order")
+            .distinct()
         )
-        matched = matched.union(scratch.store(verified.select("set_id").distinct()))
-    return matched
+        matched = matched.union(verified)
+        if n_holders:
+            unmatched = scratch.store(unmatched.join(verified, "order", "anti"))
+    return places.join(matched, "order", "semi").select("set_id")
 
 
-def _tokens_of_sets(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the tokens of the few sets that have candidates from the lines they stand in."""
+def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch the text of the few lines that have candidates."""
     wanted = places.groupBy("place.key").agg(
-        F.collect_list(F.struct("set_id", "place.line_no")).alias("wanted")
+        F.collect_list(F.struct("order", "place.line_no")).alias("wanted")
     )
 
     def picked(lines: Column) -> Column:
-        return F.transform(
-            "wanted",
-            lambda w: F.struct(w.set_id.alias("set_id"), _tokens(lines[w.line_no]).alias("tokens")),
-        )
+        return F.transform("wanted", lambda one: F.struct(one.order, lines[one.line_no]))
 
     return (
         texts.join(broadcast_if_small(wanted, places.count() * _PLACE_BYTES), "key")
         .select(F.inline(let(_lines(F.col("text")), picked)))
-        .withColumn("tokens", F.array_distinct("tokens"))
+        .toDF("order", "line")
     )
 
 
 def _rebuild(lines: Column, kept_lines: Column) -> Column:
-    blank = F.filter(indices(0, F.size(lines) - 1), lambda at: ~lines[at].rlike(r"\S"))
+    blank = F.filter(indices(0, F.size(lines) - 1), lambda at: is_blank(lines[at]))
     staying = F.sort_array(F.concat(F.coalesce(kept_lines, F.array()), blank))
 
     def result(numbers: Column) -> Column:

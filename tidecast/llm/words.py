@@ -15,6 +15,11 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(SPACED_WORD)), F.lit(0)).cast("long")
 
 
+def is_blank(text: Column) -> Column:
+    """Tell whether a text is null or nothing but ASCII white space."""
+    return ~F.coalesce(text.rlike(r"\S"), F.lit(False))
+
+
 def plain_words(text: Column) -> Column:
     """The runs of letters and digits, in lower case; none for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
