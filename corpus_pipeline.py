@@ -25,13 +25,11 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that are like earlier ones, and the documents of which nothing is then left."""
-    cleaned = remove_similar_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    wrapped = docs.select(F.struct("*").alias("row"), "doc_id", "text")
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    stays = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    # A filter would be pushed below the projection, and every text would be rebuilt again for it.
-    return cleaned.select(F.inline(F.when(stays, F.array(row))))
+    return remove_similar_lines(wrapped, drop_emptied=True).select(row.alias("row")).select("row.*")
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
