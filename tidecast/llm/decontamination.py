@@ -1,8 +1,8 @@
 """Benchmark decontamination by SimHash over item-sized windows, in Spark functions only.
 
 1. A document is cut into windows, at every word, of every size that an item has. Only windows made
-   mostly of the benchmark's shingles are kept; no other could reach the threshold. The test is a
-   lookup in a bounded table, so clean text is never shuffled.
+   mostly of shingles that items of their size hold are kept; no other could reach the threshold.
+   The test is a lookup in a bounded table, so clean text is never shuffled.
 2. Windows and items get a 64-bit SimHash of their weighted shingles (Charikar, 2002).
 3. Fingerprints are cut into blocks. Two within the radius differ by at most ``radius // n_blocks``
    bits in some block, so a join on the items' blocks and their near variants finds every such pair
@@ -25,9 +25,10 @@ from tidecast.llm.expressions import (
     bucket_count,
     bucket_of,
     bucket_table,
+    explode_once,
     indices,
-    inline_with_table,
     let,
+    with_table,
 )
 from tidecast.llm.rows import attach, content_key, free_name
 from tidecast.llm.scratch import Scratch, broadcast_if_small
@@ -91,17 +92,17 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         items = scratch.store(_item_passages(benchmark, matching))
         windows = scratch.store(_windows(docs, items, matching))
-        weights = _shingle_weights(items)
+        weights = scratch.store(_shingle_weights(items))
         printed = [scratch.store(_fingerprints(side, weights)) for side in (windows, items)]
-        similar = _verified(within_radius(*printed, matching), *printed, matching.threshold)
+        pairs = _verified(within_radius(*printed, matching), *printed, matching.threshold)
+        owners = items.select(F.col("span_id").alias("other_id"), "item_id")
+        similar = scratch.store(pairs.join(owners, "other_id"))
 
-        owners = items.select(F.col("span_id").alias("other_id"), "item_id").distinct()
         n_words = F.col("length") + matching.shingle_words - 1
         leak = F.struct("item_id", "similarity", "first_word", n_words.alias("n_words"))
         quality = F.struct("similarity", "length", -F.col("first_word"))
         best = scratch.keep(
             windows.join(similar, "span_id")
-            .join(owners, "other_id")
             .groupBy("key", "item_id")
             .agg(F.max_by(leak, quality).alias("leak"))
         )
@@ -136,15 +137,17 @@ def _shingle_weights(items: DataFrame) -> DataFrame:
 
 
 def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """List the item-sized windows in which enough shingles occur in the benchmark.
+    """List the item-sized windows in which enough shingles occur in items of their size.
 
     Foreign shingles have the full weight, so a window's similarity cannot exceed the share of its
-    shingles that the benchmark holds.
+    shingles that such items hold. The table has a bit for each size, modulo 64.
     """
     by_length = items.groupBy("length").count().collect()
     n_buckets = bucket_count(_BUCKETS_PER_SHINGLE * sum(length * n for length, n in by_length))
-    known = items.select(F.explode("shingles").alias("shingle")).select(
-        bucket_of(F.col("shingle"), n_buckets).alias("bucket"), F.lit(True).alias("value")
+    known = (
+        items.select("length", F.explode("shingles").alias("shingle"))
+        .groupBy(bucket_of(F.col("shingle"), n_buckets).alias("bucket"))
+        .agg(F.expr("bit_or(shiftleft(1L, length % 64))").alias("value"))
     )
     share = as_fraction(matching.threshold)
     sizes = F.arrays_zip(
@@ -168,21 +171,25 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
         return F.transform(starts, window)
 
     def of_text(table: Column, shingles: Column) -> Column:
-        def of_all_sizes(hits: Column) -> Column:
-            fitting = F.filter(sizes, lambda size: size.need <= F.size(hits))
-            return F.flatten(F.transform(fitting, lambda s: of_size(shingles, hits, s.length, s.need)))
+        def sizes_at(place: Column) -> Column:
+            return table[bucket_of(shingles[place], n_buckets)]
+
+        def of_known(known_places: Column, size: Column) -> Column:
+            hits = F.filter(known_places, lambda at: F.getbit(sizes_at(at), size.length % 64) == 1)
+            return let(hits, lambda bound: of_size(shingles, bound, size.length, size.need))
+
+        def of_all_sizes(known_places: Column) -> Column:
+            fitting = F.filter(sizes, lambda size: size.need <= F.size(known_places))
+            return F.flatten(F.transform(fitting, lambda size: of_known(known_places, size)))
 
         places = indices(0, F.size(shingles) - 1)
-        return let(F.filter(places, lambda at: table[bucket_of(shingles[at], n_buckets)]), of_all_sizes)
+        return let(F.filter(places, lambda at: sizes_at(at) != 0), of_all_sizes)
 
     shingles = _shingles(F.col("text"), matching.shingle_words)
-    windows = inline_with_table(
-        docs.select("text", content_key("text").alias("key")),
-        "key",
-        bucket_table(known.distinct(), n_buckets),
-        lambda table: let(shingles, lambda bound: of_text(table, bound)),
-    )
-    return _as_spans(windows)
+    windows = let(F.col("table"), lambda table: let(shingles, lambda own: of_text(table, own)))
+    texts = docs.select("text", content_key("text").alias("key"))
+    texts = with_table(texts, bucket_table(known, n_buckets))
+    return _as_spans(explode_once(texts, "key", windows, "window").select("key", "window.*"))
 
 
 def _as_spans(rows: DataFrame) -> DataFrame:

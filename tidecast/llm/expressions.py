@@ -59,20 +59,3 @@ def explode_once(rows: DataFrame, kept: str, array: Column, name: str) -> DataFr
     """Explode a costly array. A plain ``explode`` infers a filter that computes it a second time."""
     exploded = rows.select(kept, array.alias(name)).select(kept, F.posexplode_outer(name))
     return exploded.where(F.col("pos").isNotNull()).select(kept, F.col("col").alias(name))
-
-
-def inline_with_table(
-    rows: DataFrame, kept: str, table: DataFrame, structs: Callable[[Column], Column]
-) -> DataFrame:
-    """Make a row, beside column ``kept``, of each struct that is computed with a bucket table.
-
-    Looking values up in the table saves exploding every text for a join. It reaches the tasks as a
-    scalar subquery of at most ``MAX_BUCKETS`` values.
-    """
-    # A lambda may not hold a subquery, but Catalyst inlines a column that is used exactly once.
-    computed = rows.withColumn("table", table.scalar()).select(
-        kept, let(F.col("table"), structs).alias("structs")
-    )
-    # An inner explode would infer a filter that computes the array a second time.
-    exploded = computed.select(kept, F.posexplode_outer("structs"))
-    return exploded.where(F.col("pos").isNotNull()).select(kept, "col.*")
