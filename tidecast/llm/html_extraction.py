@@ -71,7 +71,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3, min_share: float
     """Add to rows of ``url`` and ``html`` the ``text`` of the article, one block on each line.
 
     A branch is removed if all of it has less than ``threshold`` times the importance of the page's
-    best text. Character references are decoded and white space is collapsed. A null or empty page,
+    best text; an article always keeps its headline. Character references are decoded and white space is collapsed. A null or empty page,
     or one with nothing but furniture, gives an empty text. Pages without a host form one site.
     Repeated rows count as pages and get the same text.
     """
@@ -216,7 +216,7 @@ def main_text(page: Page, site: Mapping[int, TreeNode], threshold: float) -> str
     if articles:
         # An article is judged by its own best text, or the copies of one page would lose it.
         floor = threshold * max(best[block.element] for block in articles)
-        kept = [block for block in articles if best[block.element] >= floor]
+        kept = [b for b in articles if best[b.element] >= floor or b.element.tag == "h1"]
     else:
         kept = _main_branch(page, [block for block in blocks if best[block.element] >= floor], site)
     return "\n".join(block.text for block in kept)
