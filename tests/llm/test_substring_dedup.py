@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import assert_columns_survive, documents, words
 from tidecast.llm.block_sort import BLOCKS, block_row, count_not_above, pack, sort_keys, unpack
+from tidecast.llm.difference_cover import rank_in_block
 from tidecast.llm.scratch import Scratch
 from tidecast.llm.substring_dedup import anchor_runs, remove_repeated_strings
 from tidecast.llm.suffix_array import SuffixSorter
@@ -59,10 +60,19 @@ def test_equal_windows_have_equal_anchors(text, length):
     assert len(windows) == len(dict(windows))
 
 
+@given(st.lists(st.tuples(st.integers(0, 2), st.booleans()), min_size=1), st.integers(1, 30))
+def test_the_marked_suffixes_of_a_block_are_ranked_by_their_prefixes(columns, depth):
+    text = np.array(columns).T
+    ranks, padded = rank_in_block(text, depth), np.pad(text[0], (0, depth)).tolist()
+    ranked = sorted((padded[at : at + depth], ranks[at]) for at in np.flatnonzero(text[1]))
+    assert all(a == b or low < high for (a, low), (b, high) in pairwise(ranked))
+
+
 def test_suffixes_of_many_blocks_are_ranked_across_buckets(spark):
     rng = np.random.default_rng(0)
     blocks = [rng.integers(1, 3, size) for size in (1, 2, 3, 200, 301, 302)] + [np.ones(90, int)]
-    table = pa.concat_tables(pa.table(block_row(n, block[None])) for n, block in enumerate(blocks))
+    marked = [np.stack([block, np.ones_like(block)]) for block in blocks]
+    table = pa.concat_tables(pa.table(block_row(n, block)) for n, block in enumerate(marked))
     with Scratch(spark, "suffixes") as scratch:
         rows = SuffixSorter(scratch, 50).ranks(spark.createDataFrame(table, BLOCKS), 20).collect()
     ranked = sorted(

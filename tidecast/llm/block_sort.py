@@ -65,11 +65,16 @@ def sort_keys(*fields: np.ndarray) -> np.ndarray:
 
 def count_not_above(splitters: np.ndarray, tuples: np.ndarray) -> np.ndarray:
     """Count for each tuple the splitters, in any order, that are not greater than it."""
+    splitters = splitters[:, np.lexsort(splitters[::-1])]
+    counts = splitters[0].searchsorted(tuples[0], "right")
 
     def as_strings(matrix: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(matrix.T, ">u8").view(f"S{8 * len(matrix)}").ravel()
 
-    return np.sort(as_strings(splitters)).searchsorted(as_strings(tuples), "right")
+    # Most tuples are placed by their first field; the slower comparison is for ties.
+    tied = np.flatnonzero(np.append(-1, splitters[0])[counts] == tuples[0])
+    counts[tied] = as_strings(splitters).searchsorted(as_strings(tuples.take(tied, axis=1)), "right")
+    return counts
 
 
 def sample_splitters(
@@ -89,7 +94,7 @@ def sample_splitters(
     share = min(n_buckets * _SAMPLES_PER_BUCKET / n_tuples, 1)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _each_row(batches):
+        for row in each_row(batches):
             tuples, rng = tuples_of(row), np.random.default_rng(row["block"])
             chosen = rng.choice(tuples.shape[1], rng.binomial(tuples.shape[1], share), False)
             yield pa.record_batch({"data": [pack(tuples[:, chosen])]})
@@ -111,7 +116,7 @@ def ask_buckets(
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _each_row(batches):
+        for row in each_row(batches):
             tuples, buckets = deal(row)
             counts = np.bincount(buckets)
             if len(used := np.flatnonzero(counts)):
@@ -136,12 +141,13 @@ def joined_answers(replies: pa.Table) -> np.ndarray:
     return np.hstack([unpack(data.as_py()) for data in replies.sort_by("bucket")["data"]])
 
 
-def total_size(blocks: DataFrame, column: str = "size") -> int:
-    """Add up a column of sizes."""
-    return blocks.agg(F.zeroifnull(F.sum(column))).first()[0]
+def total_size(blocks: DataFrame) -> int:
+    """Add up the sizes of all blocks."""
+    return blocks.agg(F.zeroifnull(F.sum("size"))).first()[0]
 
 
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Convert large rows one at a time."""
     for batch in batches:
         for number in range(batch.num_rows):
             yield batch.slice(number, 1).to_pylist()[0]

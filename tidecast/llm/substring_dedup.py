@@ -1,15 +1,19 @@
 """Removal of long repeated byte strings by a suffix array (Lee et al., 2022).
 
-Sorting the suffixes of a whole corpus would shuffle it dozens of times, so the text that cannot
-repeat is left out first. Each window of the minimum length has an *anchor*, the half-length string
-in it with the least hash (Schleimer et al., 2003). Equal windows have equal anchors, so a window
-whose anchor occurs once in the corpus is unique. The other windows join up into *passages*. The
-suffixes of the distinct passages are sorted, and adjacent ones show what is repeated.
+Sorting the suffixes of a whole corpus would shuffle it dozens of times, so only those that can be
+equal are sorted together. Each window of the minimum length has an *anchor*, a half-length string
+in it that is chosen by hash (Schleimer et al., 2003). Equal windows have equal anchors, so a window
+whose anchor occurs once in the corpus is unique. The other windows join up into *passages*, and
+passages that are connected by anchors into *families*. The suffixes of each family are sorted by the
+difference-cover algorithm, and adjacent ones show what is repeated. A family that fits a block is
+sorted in one task; the large ones are sorted together, across the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +21,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.block_sort import BLOCKS, block_row, unpack
-from tidecast.llm.hashing import run_hashes
+from tidecast.llm.block_sort import BLOCKS, block_row, each_row, unpack
+from tidecast.llm.hashing import scramble
+from tidecast.llm.links import component_roots
 from tidecast.llm.rows import attach, content_key, with_fields
 from tidecast.llm.scratch import Scratch
-from tidecast.llm.suffix_array import SuffixSorter
+from tidecast.llm.suffix_array import SuffixSorter, repeated_within_blocks
 
 # Longer runs of windows are cut, which bounds the memory for any text and loses no window.
 _MAX_WINDOWS = 1 << 14
@@ -47,16 +52,11 @@ def remove_repeated_strings(
     texts = docs.select(key.alias("key"), data.alias("data"))
     with Scratch(docs.sparkSession, "substring-dedup") as scratch:
         passages = scratch.store(_passages(texts, min_bytes, scratch))
-        distinct = passages.groupBy("digest").agg(
-            F.first("data").alias("data"), (F.count("*") > 1).alias("is_repeated")
-        )
-        blocks = scratch.store(_blocks(distinct, min_bytes, block_size))
-        sorter = SuffixSorter(scratch, block_size)
-        repeated = sorter.repeated_positions(blocks.select("block", "size", "data"), min_bytes)
+        found = _repeats_in_passages(passages, min_bytes, block_size, scratch)
         span = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in _SPAN.names))
         spans = scratch.keep(
             passages.select("key", "offset", "digest")
-            .join(scratch.store(_spans_of_passages(blocks, repeated, min_bytes)), "digest")
+            .join(found, "digest")
             .groupBy("key")
             .agg(F.collect_set(span).alias("spans"))
         )
@@ -77,14 +77,18 @@ def anchor_runs(data: bytes, length: int) -> Iterator[np.ndarray]:
     The count is that of the places in the run from which its anchor is taken.
     """
     anchor_bytes = -(-length // 2)
+    n_choices = length - anchor_bytes + 1
+    # Strings are ranked by their first bytes alone, and only the chosen ones are hashed whole.
+    head = np.dtype("<u8" if anchor_bytes >= 8 else "u1")
+    heads = np.ndarray(max(len(data) - anchor_bytes + 1, 0), head, data, strides=1)
     for offset in range(0, len(data) - length + 1, _MAX_WINDOWS):
-        part = np.frombuffer(data, np.uint8)[offset : offset + _MAX_WINDOWS + length - 1]
-        hashes = run_hashes(part.astype(np.uint64), anchor_bytes).view(np.int64)
-        least, covered = (hashes << 32) | np.arange(len(hashes)), 1
-        while step := min(covered, length - anchor_bytes + 1 - covered):
+        part = heads[offset : offset + _MAX_WINDOWS + n_choices - 1].astype(np.uint64)
+        least, covered = (scramble(part).view(np.int64) << 32) | np.arange(len(part)), 1
+        while step := min(covered, n_choices - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         moves = _changes(least)
-        anchors = hashes[least[moves[:-1]] & 0xFFFFFFFF]
+        places = (offset + (least[moves[:-1]] & 0xFFFFFFFF)).tolist()
+        anchors = np.array([xxhash.xxh3_64_intdigest(data[at : at + anchor_bytes]) >> 1 for at in places])
         runs = _changes(anchors)
         bounds = offset + moves[runs]
         yield np.array([anchors[runs[:-1]], bounds[:-1], bounds[1:], runs[1:] - runs[:-1]])
@@ -119,15 +123,12 @@ def _passages(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for key, data, runs in zip(batch["key"].to_pylist(), batch["data"], batch["runs"]):
-                data = data.as_py()
-                for start, end in _merged(runs.values):
-                    for offset in range(start, end, _MAX_WINDOWS):
-                        passage = data[offset : min(offset + _MAX_WINDOWS, end) + length - 1]
-                        rows.append((key, offset, xxhash.xxh3_128_digest(passage), passage))
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), ["key", "offset", "digest", "data"])
+            rows = [
+                (key, *passage)
+                for key, data, runs in zip(batch["key"].to_pylist(), batch["data"], batch["runs"])
+                for passage in _join_runs(data.as_py(), runs.values, length)
+            ]
+            yield pa.record_batch(list(zip(*rows)), ["key", "offset", "digest", "data", "anchors"])
 
     runs = scratch.store(
         texts.mapInArrow(find_anchors, "key binary, anchor long, start long, end long, n long")
@@ -137,15 +138,50 @@ def _passages(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     suspect = scratch.store(
         runs.join(repeated, "anchor", "left_semi")
         .groupBy("key")
-        .agg(F.collect_set(F.struct(*_SPAN.names)).alias("runs")),
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "anchor"))).alias("runs")),
         runs,
     )
-    schema = "key binary, offset long, digest binary, data binary"
+    schema = "key binary, offset long, digest binary, data binary, anchors array<long>"
     return texts.join(suspect, "key").mapInArrow(cut_passages, schema)
 
 
+def _join_runs(data: bytes, runs: pa.StructArray, length: int) -> Iterator[tuple]:
+    """Join consecutive runs into passages; give the offset, digest, bytes and anchors of each."""
+    starts, ends, anchors = (field.to_numpy() for field in runs.flatten())
+    apart = (starts[1:] > ends[:-1]) | (starts[1:] % _MAX_WINDOWS == 0)
+    for first, last in pairwise([0, *(np.flatnonzero(apart) + 1), len(starts)]):
+        passage = data[starts[first] : ends[last - 1] + length - 1]
+        yield starts[first], xxhash.xxh3_128_digest(passage), passage, anchors[first:last]
+
+
+def _repeats_in_passages(
+    passages: DataFrame, length: int, block_size: int, scratch: Scratch
+) -> DataFrame:
+    """Find the ``start`` and ``end`` of the repeated bytes in each passage, by its ``digest``."""
+    least = F.array_min("anchors").alias("node")
+    roots = component_roots(passages.select(least, F.explode("anchors")), scratch)
+    distinct = scratch.store(
+        passages.join(roots, least == roots.node, "left")
+        .groupBy("digest", F.coalesce("root", least).alias("family"))
+        .agg(F.first("data").alias("data"), (F.count("*") > 1).alias("is_repeated"))
+    )
+    sizes = distinct.groupBy("family").agg(F.sum(F.length("data")).alias("size"))
+    large = scratch.store(sizes.where(F.col("size") > block_size).drop("size"))
+
+    def spans(members: DataFrame, find: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+        blocks = scratch.store(_blocks(members, length, block_size))
+        repeated = find(blocks.select("block", "size", "data"), length)
+        return scratch.store(_spans_of_passages(blocks, repeated, length), blocks)
+
+    found = spans(distinct.join(large, "family", "anti"), repeated_within_blocks)
+    if large.isEmpty():
+        return found
+    spread_out = distinct.join(large, "family", "semi").withColumn("family", F.xxhash64("digest"))
+    return found.union(spans(spread_out, SuffixSorter(scratch, block_size).repeated_positions))
+
+
 def _blocks(passages: DataFrame, length: int, block_size: int) -> DataFrame:
-    """Concatenate passages into blocks, marking the positions whose window stays in its passage."""
+    """Concatenate whole families into blocks, marking the windows that stay in their passage."""
 
     def block_of(rows: list[dict]) -> pa.RecordBatch:
         sizes = np.array([len(row["data"]) for row in rows])
@@ -156,9 +192,10 @@ def _blocks(passages: DataFrame, length: int, block_size: int) -> DataFrame:
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            rows.append(row)
-            size += len(row["data"])
+        for _, family in groupby(each_row(batches), key=itemgetter("family")):
+            family = list(family)
+            rows += family
+            size += sum(len(row["data"]) for row in family)
             if size >= block_size:
                 yield block_of(rows)
                 rows, size = [], 0
@@ -166,14 +203,15 @@ def _blocks(passages: DataFrame, length: int, block_size: int) -> DataFrame:
             yield block_of(rows)
 
     schema = f"{BLOCKS}, digest array<binary>, is_repeated array<boolean>, sizes array<long>"
-    return passages.mapInArrow(fill, schema).withColumn("block", F.monotonically_increasing_id())
+    by_family = passages.repartition("family").sortWithinPartitions("family")
+    return by_family.mapInArrow(fill, schema).withColumn("block", F.monotonically_increasing_id())
 
 
 def _spans_of_passages(blocks: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
     """Turn repeated positions into byte spans. A passage that stands for several is all repeated."""
 
     def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in each_row(batches):
             positions, sizes = unpack(row["data"])[0], np.array(row["sizes"])
             digests, whole = pa.array(row["digest"]), np.flatnonzero(row["is_repeated"])
             yield pa.record_batch([digests.take(whole), 0 * whole, sizes[whole]], names)

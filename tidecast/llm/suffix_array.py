@@ -1,21 +1,14 @@
-"""Suffix sorting by the distributed difference-cover algorithm DC3 (Kulla and Sanders, 2007).
+"""Suffix sorting by the distributed difference-cover algorithm (Kulla and Sanders, 2007).
 
-The text is a table of blocks. Each is a string of its own, followed by zeros, and the suffixes of
-all blocks are sorted together:
-
-1. The triples at positions 1 and 2 modulo 3 are sorted, and named by their order.
-2. The names form a text of two thirds the length, whose suffixes are ranked recursively.
-3. All suffixes are merged. Any two reach ranked positions after at most two symbols, so comparing
-   them takes constant time.
-
-Each sort is a sample sort across the cluster. Suffixes need only be ordered by their first
-``depth`` symbols, which ends the recursion after ``log3(depth)`` levels whatever the text's size.
-Ranks and names are positive and ordered but not consecutive, which saves a prefix sum.
+The text is a table of blocks. Each is a string of its own, and the suffixes of all blocks are sorted
+together by the steps of ``difference_cover``. Naming the triples and merging the suffixes are each
+a sample sort across the cluster, and every level of the recursion is a table. Ranks and names are
+positive and ordered but not consecutive, which saves a prefix sum.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,34 +16,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.llm import difference_cover as dc
 from tidecast.llm.block_sort import (
     BLOCKS,
     ask_buckets,
     block_row,
     count_not_above,
+    each_row,
     joined_answers,
     sample_splitters,
-    sort_keys,
     total_size,
     unpack,
 )
-from tidecast.llm.hashing import run_hashes
 from tidecast.llm.scratch import Scratch
 
-# The fields of a suffix in the merge: its position, two symbols, and the next two sampled ranks.
-_POSITION, _FIRST, _SECOND, _NEAR_RANK, _FAR_RANK, _BLOCK, _PREFIX = range(7)
-# The fields by which a suffix is compared with another, by their positions modulo 3.
-_COMPARED_BY = {
-    (0, 0): [_FIRST, _NEAR_RANK],
-    (0, 1): [_FIRST, _NEAR_RANK],
-    (0, 2): [_FIRST, _SECOND, _FAR_RANK],
-    (1, 0): [_FIRST, _FAR_RANK],
-    (1, 1): [_NEAR_RANK],
-    (1, 2): [_NEAR_RANK],
-    (2, 0): [_FIRST, _SECOND, _FAR_RANK],
-    (2, 1): [_NEAR_RANK],
-    (2, 2): [_NEAR_RANK],
-}
+# The fields that a suffix has, beyond those of the merge, when prefixes are compared.
+_BLOCK, _PREFIX = -2, -1
+
+
+def repeated_within_blocks(text: DataFrame, length: int) -> DataFrame:
+    """Do as ``SuffixSorter.repeated_positions`` for blocks that are known to share no string."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            block = unpack(row["data"])
+            marked = np.flatnonzero(block[1])
+            ranks = dc.rank_in_block(block, length)[marked]
+            repeated = marked[dc.equals_a_neighbour(ranks, dc.prefix_hashes(block, length))]
+            yield pa.record_batch(block_row(row["block"], repeated[None]))
+
+    return text.mapInArrow(find, BLOCKS)
 
 
 @dataclass(frozen=True)
@@ -61,58 +56,47 @@ class SuffixSorter:
     bucket_size: int
 
     def ranks(self, text: DataFrame, depth: int) -> DataFrame:
-        """Rank all suffixes so that one with a smaller prefix of ``depth`` has a smaller rank."""
+        """List by block the ranks of its marked suffixes, which follow their first ``depth`` symbols."""
         if depth <= 3:
-            return self._name(text, _placed_triples, lambda names, _: names)
-        n_suffixes = total_size(text)
+            return self._name(text, _placed_triples, lambda _, names: names[None])
+        size = total_size(text)
+
+        def deal(row: dict) -> tuple[np.ndarray, np.ndarray]:
+            suffixes = _suffixes(row)
+            return suffixes, _buckets(suffixes, splitters)
 
         def rank(bucket: int, suffixes: np.ndarray) -> np.ndarray:
-            return np.stack([suffixes[_POSITION], bucket * n_suffixes + _merge(suffixes) + 1])
+            return np.stack([suffixes[dc.POSITION], bucket * size + dc.merge(suffixes) + 1])
 
         def assemble(replies: pa.Table) -> pa.Table:
-            positions, unordered = joined_answers(replies)
-            ranks = np.empty_like(unordered)
-            ranks[positions] = unordered
-            return pa.table(block_row(replies["block"][0].as_py(), ranks[None]))
-
-        def deal(row: dict) -> tuple[np.ndarray, np.ndarray]:
-            suffixes = _suffixes(row)
-            return suffixes, _suffix_buckets(suffixes, splitters)
+            positions, ranks = joined_answers(replies)
+            return pa.table(block_row(replies["block"][0].as_py(), ranks[None, positions.argsort()]))
 
         sampled = self._with_sample_ranks(text, depth)
-        splitters = sample_splitters(sampled, _suffixes, _merge, n_suffixes, self.bucket_size)
+        splitters = sample_splitters(sampled, _suffixes, dc.merge, size, self.bucket_size)
         replies = ask_buckets(sampled, deal, rank)
         return self.scratch.store(replies.groupBy("block").applyInArrow(assemble, BLOCKS), sampled)
 
     def repeated_positions(self, text: DataFrame, length: int) -> DataFrame:
-        """List by block the marked positions whose next ``length`` symbols follow another, too.
+        """List by block the marked positions whose next ``length`` symbols follow another, too."""
 
-        The second row of a block holds its marks. Equal prefixes are adjacent in suffix order, and
-        only neighbours are compared, so 64-bit hashes err once in ``2 ** 64`` positions.
-        """
-
-        def marked(row: dict) -> np.ndarray:
-            symbols, marks = unpack(row["data"])
-            suffixes = _suffixes(row, np.flatnonzero(marks))
-            prefixes = run_hashes(symbols.view(np.uint64), length)[suffixes[_POSITION]]
-            return np.vstack([suffixes, np.full(len(prefixes), row["block"]), prefixes.view("i8")])
+        def with_prefixes(row: dict) -> np.ndarray:
+            prefixes = dc.prefix_hashes(unpack(row["data"]), length)
+            return np.vstack([_suffixes(row), np.full(len(prefixes), row["block"]), prefixes])
 
         def deal(row: dict) -> tuple[np.ndarray, np.ndarray]:
-            suffixes = marked(row)
-            buckets = _suffix_buckets(suffixes, splitters)
+            suffixes = with_prefixes(row)
+            buckets = _buckets(suffixes, splitters)
             if splitters is None:
                 return suffixes, buckets
             # A splitter goes to the buckets on both its sides, so no adjacent pair is cut apart.
             own = np.flatnonzero(splitters[_BLOCK] == row["block"])
-            buckets[suffixes[_POSITION].searchsorted(splitters[_POSITION, own])] = own
+            buckets[suffixes[dc.POSITION].searchsorted(splitters[dc.POSITION, own])] = own
             return np.hstack([suffixes, splitters[:, own]]), np.concatenate([buckets, own + 1])
 
         def compare_adjacent(_: int, suffixes: np.ndarray) -> np.ndarray:
-            order = np.argsort(_merge(suffixes))
-            equal = np.diff(suffixes[_PREFIX, order]) == 0
-            repeated = np.zeros(len(order), bool)
-            repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
-            return ((suffixes[_POSITION] + 1) * repeated)[None]
+            repeated = dc.equals_a_neighbour(dc.merge(suffixes), suffixes[_PREFIX])
+            return ((suffixes[dc.POSITION] + 1) * repeated)[None]
 
         def assemble(replies: pa.Table) -> pa.Table:
             answers = joined_answers(replies)[0]
@@ -120,15 +104,13 @@ class SuffixSorter:
             return pa.table(block_row(replies["block"][0].as_py(), positions[None]))
 
         sampled = self._with_sample_ranks(text, length)
-        splitters = sample_splitters(sampled, marked, _merge, total_size(text), self.bucket_size)
+        size = total_size(text)
+        splitters = sample_splitters(sampled, with_prefixes, dc.merge, size, self.bucket_size)
         replies = ask_buckets(sampled, deal, compare_adjacent)
         return self.scratch.store(replies.groupBy("block").applyInArrow(assemble, BLOCKS), sampled)
 
     def _with_sample_ranks(self, text: DataFrame, depth: int) -> DataFrame:
-        def reduced_text(names: np.ndarray, size: int) -> np.ndarray:
-            return np.insert(names, len(range(1, size, 3)), 0)
-
-        reduced = self._name(text, _sampled_triples, reduced_text)
+        reduced = self._name(text, _sampled_triples, dc.reduced_text)
         ranks = self.ranks(reduced, -(-depth // 3))
         joined = text.join(ranks.select("block", F.col("data").alias("ranks")), "block")
         return self.scratch.store(joined, reduced, ranks)
@@ -137,18 +119,16 @@ class SuffixSorter:
         self,
         text: DataFrame,
         tuples_of: Callable[[dict], np.ndarray],
-        arrange: Callable[[np.ndarray, int], np.ndarray],
+        arrange: Callable[[np.ndarray, np.ndarray], np.ndarray],
     ) -> DataFrame:
         """Name the tuples of all blocks by their order. A block sends each distinct tuple once."""
         size = total_size(text)
-        splitters = sample_splitters(
-            text, tuples_of, lambda tuples: sort_keys(*tuples), size, self.bucket_size
-        )
+        splitters = sample_splitters(text, tuples_of, dc.dense_ranks, size, self.bucket_size)
 
         def deal(row: dict) -> tuple[np.ndarray, np.ndarray]:
             tuples = tuples_of(row)
-            numbers = _dense_ranks(tuples)
-            holders = np.empty(numbers.max(initial=-1) + 1, np.intp)
+            numbers = dc.dense_ranks(tuples)
+            holders = np.empty(numbers.max() + 1, np.intp)
             holders[numbers] = np.arange(len(numbers))
             distinct = tuples.take(holders, axis=1)
             if splitters is None:
@@ -156,77 +136,41 @@ class SuffixSorter:
             return distinct, count_not_above(splitters, distinct)
 
         def name(bucket: int, tuples: np.ndarray) -> np.ndarray:
-            return (bucket * size + _dense_ranks(tuples) + 1)[None]
+            return (bucket * 2 * size + dc.dense_ranks(tuples) + 1)[None]
 
         def assemble(block: pa.Table, replies: pa.Table) -> pa.Table:
-            row = block.to_pylist()[0]
-            numbers = _dense_ranks(tuples_of(row))
-            names = joined_answers(replies)[0, numbers] if len(numbers) else numbers
-            return pa.table(block_row(row["block"], arrange(names, row["size"])[None]))
+            [row] = block.to_pylist()
+            names = joined_answers(replies)[0, dc.dense_ranks(tuples_of(row))]
+            return pa.table(block_row(row["block"], arrange(_text_of(row), names)))
 
         replies = ask_buckets(text, deal, name).groupBy("block")
         return self.scratch.store(text.groupBy("block").cogroup(replies).applyInArrow(assemble, BLOCKS))
 
 
-def _padded_symbols(row: dict) -> np.ndarray:
-    return np.pad(unpack(row["data"])[0], (0, 2))
+def _text_of(row: dict) -> np.ndarray:
+    """Two more zeros give every mark a sampled position, so no block drops out of the recursion."""
+    return np.pad(unpack(row["data"]), ((0, 0), (0, 2)))
 
 
 def _sampled_triples(row: dict) -> np.ndarray:
-    """The triples at positions 1 modulo 3, followed by those at 2 modulo 3."""
-    triples = np.lib.stride_tricks.sliding_window_view(_padded_symbols(row), row["size"])
-    return np.hstack([triples[:, 1::3], triples[:, 2::3]])
+    return dc.sampled(dc.all_triples(_text_of(row)[0]))
 
 
 def _placed_triples(row: dict) -> np.ndarray:
-    """All triples. Their places break ties, so that equal suffixes can spread over buckets."""
-    size = row["size"]
-    triples = np.lib.stride_tricks.sliding_window_view(_padded_symbols(row), size)
-    return np.vstack([triples, np.full(size, row["block"]), np.arange(size)])
-
-
-def _dense_ranks(tuples: np.ndarray) -> np.ndarray:
-    return np.unique(sort_keys(*tuples), return_inverse=True)[1]
-
-
-def _suffixes(row: dict, positions: np.ndarray | None = None) -> np.ndarray:
-    """The fields that the merge needs, for the suffixes at the given positions or for all."""
-    size, symbols, by_sample = row["size"], _padded_symbols(row), unpack(row["ranks"])[0]
-    n_first = len(range(1, size, 3))
-    ranks = np.zeros(size + 2, np.int64)
-    ranks[1:size:3], ranks[2:size:3] = by_sample[:n_first], by_sample[n_first + 1 :]
-    at = np.arange(size) if positions is None else positions
-    residues = at % 3
-    near, far = ranks[at + (residues == 0)], ranks[at + 2 - (residues == 1)]
-    return np.stack([at, symbols[at], symbols[at + 1], near, far])
-
-
-def _by_residue(suffixes: np.ndarray) -> list[np.ndarray]:
-    residues = suffixes[_POSITION] % 3
-    return [np.flatnonzero(residues == residue) for residue in range(3)]
-
-
-def _suffix_buckets(suffixes: np.ndarray, splitters: np.ndarray | None) -> np.ndarray:
-    buckets = np.zeros(suffixes.shape[1], np.intp)
-    for residue, own in enumerate(_by_residue(suffixes) if splitters is not None else ()):
-        ours = suffixes.take(own, axis=1)
-        for other, theirs in enumerate(_by_residue(splitters)):
-            bounds = splitters[np.ix_(_COMPARED_BY[other, residue], theirs)]
-            buckets[own] += count_not_above(bounds, ours[_COMPARED_BY[residue, other]])
-    return buckets
-
-
-def _merge(suffixes: np.ndarray) -> np.ndarray:
-    """Count for each suffix those before it: sort the three residues apart, then merge them."""
-    ranks, members, fields = np.empty(suffixes.shape[1], np.int64), [], []
-    for residue, own in enumerate(_by_residue(suffixes)):
-        keys = sort_keys(*(suffixes[field, own] for field in _COMPARED_BY[residue, residue]))
-        members.append(own[np.argsort(keys)])
-        fields.append(suffixes[: _FAR_RANK + 1].take(members[-1], axis=1))
-        ranks[members[-1]] = np.arange(len(own))
-    for one, other in ((0, 1), (0, 2), (1, 2)):
-        both = np.hstack([fields[one][_COMPARED_BY[one, other]], fields[other][_COMPARED_BY[other, one]]])
-        ours, theirs = np.split(sort_keys(*both), [len(members[one])])
-        ranks[members[one]] += np.sort(theirs, kind="stable").searchsorted(ours, "left")
-        ranks[members[other]] += np.sort(ours, kind="stable").searchsorted(theirs, "right")
-    return ranks
+    """The marked triples. Their places break ties, so that equal suffixes spread over buckets."""
+    symbols, marks = _text_of(row)
+    at = np.flatnonzero(marks)
+    return np.vstack([dc.all_triples(symbols).take(at, axis=1), np.full(len(at), row["block"]), at])
+
+
+def _suffixes(row: dict) -> np.ndarray:
+    text = _text_of(row)
+    ranks = dc.reduced_text(text, dc.sampled(text[0]))[1]
+    ranks[ranks > 0] = unpack(row["ranks"])[0]
+    return dc.marked_suffixes(text, ranks)
+
+
+def _buckets(suffixes: np.ndarray, splitters: np.ndarray | None) -> np.ndarray:
+    if splitters is None:
+        return np.zeros(suffixes.shape[1], np.intp)
+    return dc.count_splitters_before(suffixes, splitters)
