@@ -85,5 +85,5 @@ def test_components_of_a_long_path(spark):
     path = random.Random(6).sample(range(100), 100)
     edges = spark.createDataFrame([*zip(path, path[1:]), (500, 501), (7, 7)], "a long, b long")
     with Scratch(spark, "components") as scratch:
-        roots = dict(component_roots(edges, scratch).collect())
+        roots = dict(component_roots(edges, scratch, edges_per_task=60).collect())
     assert roots == {**dict.fromkeys(range(1, 100), 0), 501: 500}

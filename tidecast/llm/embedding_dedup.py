@@ -91,6 +91,7 @@ def embedding_components(vectors: DataFrame, search: Search = Search()) -> DataF
             ["space", "cell"],
             search.tile_size,
             lambda tile: _links_in_tile(tile, search.threshold),
+            scratch,
         )
         summary = link_summary(nodes, reports, scratch)
         found = scratch.keep(summary.select("key", "n_links", "component_id"))

@@ -135,6 +135,7 @@ def _linked_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
             ["root", "region"],
             similarity.task_shingles,
             lambda tile: _links_in_tile(tile, threshold),
+            scratch,
         )
         return scratch.keep(link_summary(nodes.drop("low"), reports, scratch))
 

@@ -7,7 +7,7 @@ that it reaches there, so a dense group costs comparisons but no more rows than
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,11 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
 
 
 def compare_in_tiles(
-    members: DataFrame, group: Sequence[str], capacity: int, compare: Callable[[pa.Table], pa.Table]
+    members: DataFrame,
+    group: Sequence[str],
+    capacity: int,
+    compare: Callable[[pa.Table], pa.Table],
+    scratch: Scratch,
 ) -> DataFrame:
     """Have every member of a group meet every ``home`` member in exactly one call of ``compare``.
 
@@ -56,7 +60,7 @@ def compare_in_tiles(
     as_home = F.transform(F.sequence(F.lit(0), n_columns - 1), lambda column: tile(own_row, column))
     visited = F.when(F.col("home"), F.array_union(as_probe, as_home)).otherwise(as_probe)
     tiles = (
-        members.join(shapes.where(n_rows > 0), list(group))
+        members.join(scratch.store(shapes.where(n_rows > 0)), list(group))
         .select("*", F.inline(visited))
         .withColumn("home", F.col("home") & (F.col("tile_row") == own_row))
         .withColumn("probe", F.col("tile_column") == own_column)
@@ -72,6 +76,12 @@ def tile_report(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table
     np.add.at(n_links, left, copies[right])
     np.add.at(n_links, right, copies[left])
 
+    report = {"node": nodes, "n_links": n_links, "reaches": _least_reached(nodes, left, right)}
+    return pa.table(report).filter(n_links > 0)
+
+
+def _least_reached(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Give each node the least of its component, given links as pairs of indices."""
     order = np.argsort(nodes)
     ranks = np.argsort(order)
     roots, left, right = np.arange(len(nodes)), ranks[left], ranks[right]
@@ -81,8 +91,7 @@ def tile_report(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table
             roots = jumped
         apart = roots[left] != roots[right]
         left, right = roots[left[apart]], roots[right[apart]]
-    report = {"node": nodes, "n_links": n_links, "reaches": nodes[order[roots[ranks]]]}
-    return pa.table(report).filter(n_links > 0)
+    return nodes[order[roots[ranks]]]
 
 
 def link_summary(nodes: DataFrame, reports: DataFrame, scratch: Scratch) -> DataFrame:
@@ -97,7 +106,7 @@ def link_summary(nodes: DataFrame, reports: DataFrame, scratch: Scratch) -> Data
     linked = counts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     linked = scratch.store(linked.join(nodes.select("node", "id", "key"), "node"))
     leaders = linked.groupBy("root").agg(F.min(first_by_id("id", "key")).alias("leader"))
-    linked = linked.join(leaders, "root").select("node", "n_links", "leader")
+    linked = linked.join(scratch.store(leaders), "root").select("node", "n_links", "leader")
     summary = {
         "n_links": F.zeroifnull("n_links") + F.col("copies") - 1,
         "component_id": F.coalesce("leader.id", "id"),
@@ -106,36 +115,47 @@ def link_summary(nodes: DataFrame, reports: DataFrame, scratch: Scratch) -> Data
     return nodes.join(linked, "node", "left").withColumns(summary).drop("leader")
 
 
-def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def component_roots(edges: DataFrame, scratch: Scratch, edges_per_task: int = 500_000) -> DataFrame:
     """Map each ``node`` of a two-column edge list to its ``root``, the least node that it reaches.
 
-    Roots themselves are not listed. Large-star and small-star steps (Kiveris et al., 2014) turn the
-    graph into stars in few iterations, however long its paths, and never add to the edges.
+    Roots themselves are not listed. Each task contracts its share of the edges into stars, and
+    large-star and small-star steps (Kiveris et al., 2014) join those across tasks. That takes few
+    iterations however long the paths are, and never adds to the edges.
     """
-    ends = edges.columns
-    edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        edges = scratch.store(edges.where(F.col("node") != F.col("root")).distinct())
+        one, other = map(F.col, edges.columns)
+        listed = scratch.store(edges.where(one != other).distinct())
+        shares = listed.repartition(listed.count() // edges_per_task + 1)
+        stars = shares.mapInArrow(_contract, "node long, root long")
+        edges = scratch.store(stars.distinct(), listed)
+
         as_child = edges.select("node", F.lit(1).alias("n_parents"))
         as_root = edges.select("root", F.lit(0))
         not_a_star = (F.sum("n_parents") > 0) & (F.count("*") > 1)
         tangled = as_child.union(as_root).groupBy("node").agg(not_a_star.alias("tangled"))
         if tangled.where("tangled").count() == 0:
             return edges
-        edges = _small_star(scratch.store(_large_star(edges)))
+        edges = _small_star(scratch.store(_large_star(edges, scratch)), scratch)
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if ends := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
+        nodes, (left, right) = np.unique(np.hstack(ends), return_inverse=True)
+        roots = _least_reached(nodes, left, right)
+        yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 
 
-def _least_neighbours(edges: DataFrame, of: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("least"))
+def _least_neighbours(edges: DataFrame, of: str, scratch: Scratch) -> DataFrame:
+    return scratch.store(edges.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("least")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Attach the larger neighbours of every node to its least neighbour."""
-    joined = edges.join(_least_neighbours(edges, "root"), "root", "left")
+    joined = edges.join(_least_neighbours(edges, "root", scratch), "root", "left")
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Attach every node, and its smaller neighbours, to the least of them."""
-    least = _least_neighbours(edges, "node")
+    least = _least_neighbours(edges, "node", scratch)
     return least.union(edges.join(least, "node").select("root", "least")).toDF("node", "root")
