@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from functools import partial
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.builders import all_at_once, rows_of
 from tests.compare import assert_same_rows, run_sql
@@ -100,8 +101,31 @@ STATEMENTS = {
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
+def assert_scalable(plan):
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
+@pytest.fixture(scope="module")
+def earlier_plans():
+    """The plans of all checkpoints and writes, which a query's final plan no longer shows."""
+    plans = []
+
+    def recording(method):
+        def record(rows, *arguments):
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return method(rows, *arguments)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+        yield plans
+
+
 @pytest.fixture(scope="module")
-def outcomes(request, spark, odd_dir):
+def outcomes(request, spark, odd_dir, earlier_plans):
     """The rows and the executed plan of each query that is selected for testing."""
 
     def run(query):
@@ -124,8 +148,13 @@ def test_query_equals_its_statement(query, outcomes, odd_dir):
 @each_query
 def test_plan_has_no_cross_join_and_no_row_by_row_python(query, outcomes):
     _, plan = outcomes[query.__name__].result()
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+    assert_scalable(plan)
+
+
+def test_nor_has_any_plan_before_a_checkpoint_or_a_write(outcomes, earlier_plans):
+    assert earlier_plans or not outcomes
+    for plan in earlier_plans:
+        assert_scalable(plan)
 
 
 def test_explanations_state_the_figures_of_their_run(spark, odd_dir):
