@@ -21,10 +21,14 @@ from tidecast.session import materialize
 _BOUNDED = ("weight", "rest", "tail")
 # More than the floating-point error of any score or bound.
 _SLACK = 1e-11
+_LAST_SLOT = 2**63 - 1
 
 
 def route(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """List the ``shard``s that each query ``slot`` has to visit, and its ``min_score``."""
+    """List the ``shard``s that each query ``slot`` has to visit, and its ``min_score``.
+
+    A query may bring the ``kth_score`` of matches found so far, which is its floor if that is higher.
+    """
     postings = materialize(_postings(vectors, k))
     heaviest_first = Window.partitionBy("feature").orderBy(F.desc("max_tail"), "shard")
     # Tiers of 1, 2, 4, ... shards let a query rule out most shards of a feature in a few checks.
@@ -37,7 +41,13 @@ def route(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         F.min("shard").alias("shard"),
         *[F.max(f"max_{name}").alias(f"max_{name}") for name in _BOUNDED],
     )
-    probes = postings.drop("shard").join(queries, "slot", "left_semi")
+    known = queries.select("slot", "kth_score", F.lit(_LAST_SLOT).alias("last_slot"))
+    reached = _standing(F.coalesce(F.col("kth_score") - _SLACK, F.lit(-1.0)), "last_slot")
+    probes = (
+        postings.join(known, "slot")
+        .withColumn("floor", F.greatest("floor", reached))
+        .drop("shard", "kth_score", "last_slot")
+    )
     in_reach = materialize(
         salted_join(probes, tiers, ["feature"], salt_by=["slot"])
         .where(_can_reach_floor())
