@@ -54,7 +54,9 @@ def test_a_profile_counts_strict_numbers_and_real_dates(spark):
 
 def test_triage_parses_no_cell_of_a_file_that_its_header_rules_out(spark):
     files = folder(spark, plain=["x,y", "1,2021-01-01"], dated=["x,date", "1,2021-01-01"])
-    assert by_file(triage.triage_profile(files), "position", "n_numbers", "n_integers", "n_dates") == [
+    assert by_file(
+        triage.triage_profile(files), "position", "n_numbers", "n_integers", "n_dates"
+    ) == [
         ("dated", 0, 1, 0, 0),
         ("dated", 1, 0, 0, 1),
         ("plain", 0, 0, 0, 0),

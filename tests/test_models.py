@@ -89,7 +89,9 @@ def test_folds_sliced_in_the_task_equal_folds_made_of_rows(spark, mode):
     columns = (*KEY, "fold_end", "test_start", "n_test", "mae")
     expected = rows_of(evaluation.backtest(table, *settings).scores, *columns)
     assert len(expected) == 7
-    assert rows_of(backtest_trees(table, *settings), *columns) == [pytest.approx(r) for r in expected]
+    assert rows_of(backtest_trees(table, *settings), *columns) == [
+        pytest.approx(r) for r in expected
+    ]
 
 
 def test_a_gap_leaves_rows_out_of_a_fold_instead_of_being_filled(spark):
@@ -149,8 +151,12 @@ def test_additive_model_separates_a_bent_trend_from_both_seasons(spark):
 
 
 def test_the_yearly_term_grows_smoothly_with_the_history(spark):
-    sine = 10 * np.sin(2 * np.pi * np.arange(549) / 365.25) + np.random.default_rng(0).normal(size=549)
-    table, model = series(spark, **{f"d{n}": sine[:n] for n in (400, 548, 549)}), AdditiveForecaster()
+    sine = 10 * np.sin(
+        2 * np.pi * np.arange(549) / 365.25
+    ) + np.random.default_rng(0).normal(size=549)
+    table, model = series(
+        spark, **{f"d{n}": sine[:n] for n in (400, 548, 549)}
+    ), AdditiveForecaster()
     parts = model.components(model.fit(table, KEY), table, KEY)
     peaks = dict(rows_of(parts.groupBy(*KEY).agg(F.max("yearly"))))
     assert 0.5 < peaks["d400"] < peaks["d548"] < 11

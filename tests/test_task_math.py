@@ -46,7 +46,9 @@ def test_a_forest_tree_equals_exhaustive_search_on_its_bootstrap_sample(depth):
     x, y = noisy_steps(150, 5)
     drawn = np.random.default_rng(42).integers(150, size=150)
     expected = y[drawn] if depth is None else greedy_tree(x[drawn], y[drawn], depth)
-    np.testing.assert_allclose(fit(Forest(1, max_depth=depth), x, y).predict(x[drawn]), expected, 1e-6)
+    np.testing.assert_allclose(
+        fit(Forest(1, max_depth=depth), x, y).predict(x[drawn]), expected, 1e-6
+    )
 
 
 def test_boosted_predictions_are_not_clamped():

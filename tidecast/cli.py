@@ -265,7 +265,8 @@ def backtest(run: Run) -> None:
 def backtest_csv(run: Run) -> None:
     """Measure the one-step error on processed CSV files, or on a job's latest processed result."""
     result = VersionedFolder(run.spark, run.csv)
-    datasets = Datasets.in_folder(run.spark, result.current_path() if result.exists() else run.csv, [""])
+    path = result.current_path() if result.exists() else run.csv
+    datasets = Datasets.in_folder(run.spark, path, [""])
     backtests.backtest_files(datasets, run.out, source=run.csv, folds=run.folds)
 
 

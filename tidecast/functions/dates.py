@@ -28,7 +28,9 @@ def parse_any_date(text: Column | str, day_first: bool = True) -> Column:
     year_first = F.regexp_replace(day, _YEAR_FIRST, "$1-$2-$3").try_cast("date")
     day = F.when(day.rlike(_YEAR_FIRST), year_first).otherwise(day_of(parse_date(day, day_first)))
     time, sign, hours, minutes = (F.regexp_extract(text, _TIME_OF_DAY, n) for n in range(1, 5))
-    hours, minutes = (F.zeroifnull(F.concat(sign, part).try_cast("int")) for part in (hours, minutes))
+    hours, minutes = (
+        F.zeroifnull(F.concat(sign, part).try_cast("int")) for part in (hours, minutes)
+    )
     local = F.concat(day.cast("string"), F.lit(" "), time).try_cast("timestamp_ntz")
     return local - F.make_dt_interval(hours=hours, mins=minutes)
 

@@ -20,8 +20,9 @@ _KEYS = ["feed", "symbol"]
 def explore_prices(bars: DataFrame, output: Output) -> DataFrame:
     """Describe the daily closes of each feed and symbol, and sum them up in one row of ``report``.
 
-    The tables behind it are written as ``decomposition``, ``autocorrelation`` and ``returns``. A day
-    without a finite close of its own counts as missing; everywhere else its filled value is data.
+    The tables behind it are written as ``decomposition``, ``autocorrelation`` and ``returns``. A
+    day without a finite close of its own counts as missing; everywhere else its filled value is
+    data.
     """
     known = closes(current_bars(bars), _KEYS).withColumn("close", F.col("y"))
     days = materialize(fill_calendar(known, _KEYS))
@@ -40,7 +41,10 @@ def explore_prices(bars: DataFrame, output: Output) -> DataFrame:
             F.stddev_samp("residual").alias("residual_std"),
         ),
         memory.groupBy(*_KEYS).agg(
-            *[F.max(F.when(F.col("lag") == k, F.col("acf"))).alias(f"acf_{k}") for k in REPORTED_LAGS]
+            *[
+                F.max(F.when(F.col("lag") == k, F.col("acf"))).alias(f"acf_{k}")
+                for k in REPORTED_LAGS
+            ]
         ),
         returns.where(F.col("bin") == 0).drop("bin", "bin_low", "n"),
     ]

@@ -24,7 +24,9 @@ def preprocess_prices(bars: DataFrame, output: Output) -> DataFrame:
     return series
 
 
-def preprocess_csv(datasets: Datasets, output: Output, freqs: Sequence[str] = ("day",)) -> DataFrame:
+def preprocess_csv(
+    datasets: Datasets, output: Output, freqs: Sequence[str] = ("day",)
+) -> DataFrame:
     """Put the ``Close`` of every file, dated by its first column, on each calendar of ``freqs``.
 
     Each file's own header says where ``Close`` is. Rows are matched to the slots exactly, the last
@@ -40,7 +42,9 @@ def preprocess_csv(datasets: Datasets, output: Output, freqs: Sequence[str] = ("
     return series
 
 
-def _files_left_out(files: DataFrame, used: DataFrame, lacks_value: Column, reason: str) -> DataFrame:
+def _files_left_out(
+    files: DataFrame, used: DataFrame, lacks_value: Column, reason: str
+) -> DataFrame:
     problem = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(F.col("n_rows") == 0, "empty")
@@ -72,7 +76,7 @@ def extract_prices(requests: DataFrame, bars: DataFrame, output: Output) -> Data
 
 
 def preprocess_folder(datasets: Datasets, output: Output) -> DataFrame:
-    """Write the series of ``folder_series`` as ``processed``, and the other files as ``problems``."""
+    """Write the ``folder_series`` as ``processed``, and the other files as ``problems``."""
     series, problems = folder_series(datasets, output)
     output.json("problems", problems)
     return series

@@ -38,13 +38,14 @@ def _starts(series: DataFrame, scales: DataFrame, keys: Sequence[str], depth: in
 def _scaled_rows(series: DataFrame, keys: Sequence[str], features: FeatureSet) -> DataFrame:
     """Take each series' scale in the shuffle that its features need anyway."""
     scale = F.stddev_pop("y").over(Window.partitionBy(*keys))
-    return training_rows(build_features(series, keys, features).withColumn("scale", scale), features)
+    scaled = build_features(series, keys, features).withColumn("scale", scale)
+    return training_rows(scaled, features)
 
 
 def _scaled_starts(
     series: DataFrame, keys: Sequence[str], depth: int, output: Output, source: str
 ) -> DataFrame:
-    """Reduce every series to its scale and its latest values at once, and save them as ``scales``."""
+    """Reduce every series to its scale and its latest values, and save them as ``scales``."""
     newest_first = F.sort_array(F.collect_list(F.struct("ds", "y")), asc=False)
     ends = spread(series, *keys).groupBy(*keys).agg(
         F.stddev_pop("y").alias("scale"),

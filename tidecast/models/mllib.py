@@ -50,7 +50,9 @@ class MLlibForecaster:
     def fit(self, rows: DataFrame) -> Model:
         """Train on complete feature rows that have a ``scale``."""
         vector = self._vector(scaled_inputs(self.features)).alias("features")
-        examples = rows.select(vector, scaled_label(self.features, self.outlier_limit).alias("label"))
+        examples = rows.select(
+            vector, scaled_label(self.features, self.outlier_limit).alias("label")
+        )
         return self.learner.fit(materialize(examples))
 
     def forecast(

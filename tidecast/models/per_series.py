@@ -172,7 +172,9 @@ def fit_with_fallback(
 def _record(name: str, trees: Trees) -> dict:
     if not np.isfinite(trees.base + trees.value[trees.left == 0].sum()):
         raise FloatingPointError("the fitted values overflow")
-    packed = {field: getattr(trees, field).astype(kind).tobytes() for field, kind in _NODE_TYPES.items()}
+    packed = {
+        field: getattr(trees, field).astype(kind).tobytes() for field, kind in _NODE_TYPES.items()
+    }
     return trees._asdict() | packed | {"model_name": name, "n_trees": len(trees.root)}
 
 
@@ -197,10 +199,12 @@ def recursive_path(
 ) -> np.ndarray:
     """Forecast the days after ``known``, given newest first, feeding each forecast back in."""
     # Newest first: the forecasts to come, the known values, then NaN for rows that never existed.
-    path, known = np.full(horizon + features.depth + offset, np.nan), known[: features.depth + offset]
+    reach = features.depth + offset
+    path, known = np.full(horizon + reach, np.nan), known[:reach]
     path[horizon : horizon + len(known)] = known
     for at in reversed(range(horizon)):
-        path[at] = trees.predict(_zeroed(feature_matrix(path[None, at + 1 + offset :], features)))[0]
+        row = feature_matrix(path[None, at + 1 + offset :], features)
+        path[at] = trees.predict(_zeroed(row))[0]
     return path[horizon - 1 :: -1]
 
 

@@ -34,8 +34,8 @@ class Trees(NamedTuple):
 
     The nodes of all trees lie in shared arrays, and each tree starts at its ``root``. A row goes to
     a node's ``left`` child, or to the one after it if its ``feature`` exceeds the node's ``value``.
-    A node whose ``left`` is 0 is a leaf. ``low`` and ``high`` are infinite, except for a forest: its
-    means lie within the targets' range, and these bounds take off what rounding adds.
+    A node whose ``left`` is 0 is a leaf. ``low`` and ``high`` are infinite, except for a forest:
+    its means lie within the targets' range, and these bounds take off what rounding adds.
     """
 
     root: np.ndarray
@@ -115,9 +115,10 @@ class _Grower:
             is_open = np.bincount(node, self.trains, n_trees << level) >= 2 * self.min_leaf
             slot = is_open.cumsum()
             index = (self.cells + (slot * is_open * width)[node]).ravel()
-            histograms = np.bincount(index, weights, (slot[-1] + 1) * width)[width:]
+            histograms = np.bincount(index, weights, (slot[-1] + 1) * width)
+            histograms = histograms.reshape(-1, n_features, self.n_bins)[1:]
             split = np.full(n_trees << level, self.n_bins - 1)
-            split[is_open] = self._best_cells(histograms.reshape(-1, n_features, self.n_bins), width)
+            split[is_open] = self._best_cells(histograms, width)
             splits.append(split.reshape(n_trees, -1))
             own_cell = self.cells.take((split // self.n_bins * n_rows)[node] + rows)
             node = 2 * node + (own_cell > split[node])
@@ -201,15 +202,16 @@ class Boosting:
 
     def _can_improve(self, fit: _Fit) -> bool:
         n_idle = len(fit.leaves) - self._best_size(fit)
-        return fit.residual[: fit.n_train].any() and (self.patience is None or n_idle < self.patience)
+        has_stalled = self.patience is not None and n_idle >= self.patience
+        return fit.residual[: fit.n_train].any() and not has_stalled
 
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest: the mean of trees grown on bootstrap samples, each using all features.
 
-    Every split is the best one possible. Unless ``max_depth`` or ``min_leaf`` stop it sooner, a tree
-    grows until the rows of each leaf have one target or cannot be told apart.
+    Every split is the best one possible. Unless ``max_depth`` or ``min_leaf`` stop it sooner, a
+    tree grows until the rows of each leaf have one target or cannot be told apart.
     """
 
     n_trees: int = 200
@@ -232,7 +234,9 @@ class Forest:
             for feature, value, splits in self._levels(x, target, together):
                 n_nodes += len(splits)
                 levels.append((feature, value, splits * (n_nodes + 2 * splits.cumsum() - 2)))
-        return Trees(np.concatenate(roots), *map(np.concatenate, zip(*levels)), base, y.min(), y.max())
+        return Trees(
+            np.concatenate(roots), *map(np.concatenate, zip(*levels)), base, y.min(), y.max()
+        )
 
     def _levels(self, x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
         """Yield by level the feature and value of each node, and whether it splits.
@@ -265,6 +269,8 @@ class Forest:
             yield feature, np.where(splits, middle, mean / self.n_trees), splits
 
             order, own = order[:, splits[own]], own[splits[own]]
-            node[order[0]] = (2 * splits.cumsum() - 2)[own] + (x[feature[own], order[0]] > middle[own])
-            by_child = node[order].astype(np.min_scalar_type(2 * len(splits))).argsort(kind="stable")
+            goes_right = x[feature[own], order[0]] > middle[own]
+            node[order[0]] = (2 * splits.cumsum() - 2)[own] + goes_right
+            children = node[order].astype(np.min_scalar_type(2 * len(splits)))
+            by_child = children.argsort(kind="stable")
             order, depth = np.take_along_axis(order, by_child, axis=1), depth + 1

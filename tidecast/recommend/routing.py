@@ -27,7 +27,8 @@ _LAST_SLOT = 2**63 - 1
 def route(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """List the ``shard``s that each query ``slot`` has to visit, and its ``min_score``.
 
-    A query may bring the ``kth_score`` of matches found so far, which is its floor if that is higher.
+    A query may bring the ``kth_score`` of matches found so far, which is its floor if that is
+    higher.
     """
     postings = materialize(_postings(vectors, k))
     heaviest_first = Window.partitionBy("feature").orderBy(F.desc("max_tail"), "shard")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.session import materialize
@@ -49,7 +49,7 @@ class CsvFolder:
         return _numbered(scan, splits.where(~is_passed_over(F.col("file_path"), F.col("_size"))))
 
     def passed_over(self) -> DataFrame:
-        """List the ``file_path`` and ``size`` of the files that a scan or a stream does not give."""
+        """List the ``file_path`` and ``size`` of the files that a scan or a stream misses."""
         files = list_files(self._spark, self._uri, self._existing())
         return materialize(files.where(is_passed_over(F.col("file_path"), F.col("size"))))
 
@@ -63,7 +63,9 @@ class CsvFolder:
         return _numbered(scan, splits).unionByName(present)
 
     def _existing(self) -> list[str]:
-        return [prefix for prefix in self._outermost if self._files.exists(f"{self._path}/{prefix}")]
+        return [
+            prefix for prefix in self._outermost if self._files.exists(f"{self._path}/{prefix}")
+        ]
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -82,7 +84,8 @@ def _numbered(scan: DataFrame, splits: DataFrame) -> DataFrame:
     holds more than one split of a file.
     """
     split = ["_file", "_split"]
-    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("_file").orderBy("_split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset")
     in_split = F.row_number().over(Window.partitionBy(*split).orderBy("_read_order"))
     return (

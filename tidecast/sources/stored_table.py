@@ -31,8 +31,8 @@ class StoredTable:
     A change is all or nothing. Its ``label`` names the batch or load that it came from, which lets
     a job that is run again find out with ``has`` whether it already made that change.
 
-    Every version has a folder for each hash bucket of ``bucket_by``, by default the first key, and a
-    read of some groups opens only their buckets. The first change fixes ``n_buckets``, by default
+    Every version has a folder for each hash bucket of ``bucket_by``, by default the first key, and
+    a read of some groups opens only their buckets. The first change fixes ``n_buckets``, by default
     one for each core.
 
     Set ``large_groups`` if a group that is read or replaced may hold any share of the rows.
@@ -149,7 +149,9 @@ class StoredTable:
             raise FileNotFoundError(f"{self.path} holds no table yet")
         paths = [version.path for version in versions]
         if near is not None:
-            wanted = {f"_bucket={row[0]}" for row in near.select(self._bucket()).distinct().collect()}
+            wanted = {
+                f"_bucket={row[0]}" for row in near.select(self._bucket()).distinct().collect()
+            }
             paths = [
                 f"{path}/{name}"
                 for path in paths
