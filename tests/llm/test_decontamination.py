@@ -18,7 +18,9 @@ def test_planted_items_are_found_and_clean_texts_are_left(spark):
     tails = [words(rng, 40) for _ in range(2)]
     items = [(1, item), (1, item), (2, [*question, "\n", *answers]), (3, ["too", "short"])]
     items += [(4, template + tails[0]), (None, template + tails[1])]
-    benchmark = benchmark_of(spark, [*((n, " ".join(text)) for n, text in items), (6, None), (7, "")])
+    benchmark = benchmark_of(
+        spark, [*((n, " ".join(text)) for n, text in items), (6, None), (7, "")]
+    )
 
     def within(passage, n_before=20):
         return " ".join([*words(rng, n_before), *passage, *words(rng, 20)])

@@ -37,7 +37,9 @@ def test_recall_against_brute_force(spark):
 
     rows = zip(range(len(owners)), vectors.tolist(), labels.tolist())
     found = embedding_components(spark.createDataFrame(rows, SCHEMA), Search(tile_size=64))
-    n_links, components = np.array(found.orderBy("vec_id").select("n_links", "component_id").collect()).T
+    n_links, components = np.array(
+        found.orderBy("vec_id").select("n_links", "component_id").collect()
+    ).T
     assert true_links.sum() > 10_000 and np.all(n_links <= true_links)
     for part in (owners == 0, owners > 0):
         assert n_links[part].sum() >= 0.99 * true_links[part].sum()

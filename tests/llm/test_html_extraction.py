@@ -43,7 +43,9 @@ def test_entropy_finds_a_template_that_no_markup_names(spark, monkeypatch, max_b
     cases = [*unmarked_site(rng, "a.example", 40), *unmarked_site(rng, "B.example:80", 6)]
     assert all(alone(html) != text for _, html, text in cases)
     long = prose(rng, 200_000)
-    cases += [("http://copies.example/", "<nav>Home</nav><article><p>Same</p></article>", "Same")] * 30
+    cases += [
+        ("http://copies.example/", "<nav>Home</nav><article><p>Same</p></article>", "Same")
+    ] * 30
     cases += [(None, None, ""), (None, "", ""), ("", "plain", "plain"), ("x", f"<p>{long}", long)]
     pages = spark.createDataFrame(cases, f"{PAGES}, expected string")
     found = extract_main_text(with_clashing_columns(pages)).collect()
@@ -54,7 +56,9 @@ def test_entropy_finds_a_template_that_no_markup_names(spark, monkeypatch, max_b
 def test_importance_is_one_less_the_entropy_of_the_words(spark):
     # "news" is on all four pages (entropy 1), each other word on two of them (entropy 1/2).
     markup = [f"<p>news {word}</p>" for word in ("up", "up", "down", "down")]
-    tree = site_style_trees(spark.createDataFrame([("//h/", html) for html in markup], PAGES)).first()
+    tree = site_style_trees(
+        spark.createDataFrame([("//h/", html) for html in markup], PAGES)
+    ).first()
     body, paragraph = (element.path for element in parse_page(markup[0]).elements)
     importance = {node.path: node.importance for node in tree.nodes}
     assert importance == pytest.approx({paragraph: 0.25, body: 0.9 * 0.25})
@@ -63,10 +67,19 @@ def test_importance_is_one_less_the_entropy_of_the_words(spark):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<p> a\n\t<b>b</b>c &amp;lt; &#233;&nbsp;&copy; <p><i>d<br>e<br><p>", "a bc &lt; é ©\nd\ne"),
+        (
+            "<p> a\n\t<b>b</b>c &amp;lt; &#233;&nbsp;&copy; <p><i>d<br>e<br><p>",
+            "a bc &lt; é ©\nd\ne",
+        ),
         ("<title>T</title><script>x='</p><p>'</script><style>p{}</style><!-- <p>c --><p>a", "a"),
-        ("<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>a</article>", "T\na"),
-        ("<article><p>a</p><aside>b</aside><form>c</form><div id=comments><p>d</div></article>", "a"),
+        (
+            "<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>a</article>",
+            "T\na",
+        ),
+        (
+            "<article><p>a</p><aside>b</aside><form>c</form><div id=comments><p>d</div></article>",
+            "a",
+        ),
         ("<div class=has-sidebar><main><p>a</p></main><div class=sidebar>b</div></div>", "a"),
         ("<ul><li><a href=/>Home</a><li><a href=/>Shop</a></ul><p>a<ul><li>b<li>c</ul>", "a\nb\nc"),
         ("<p>a<table><tr><td>b<td>c<tr><td>d</table></div></span>", "a\nb\nc\nd"),
@@ -79,7 +92,9 @@ def test_a_page_without_a_site(html, text):
     assert alone(html) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;!-[] a", "<p>", "</div>", "<svg>", "<![", "<li>", "<main>"])))
+@given(
+    st.lists(st.sampled_from([*"<>/&#;!-[] a", "<p>", "</div>", "<svg>", "<![", "<li>", "<main>"]))
+)
 def test_any_markup_can_be_read(pieces):
     assert "\n\n" not in alone("".join(pieces))
 

@@ -23,7 +23,9 @@ def shingles_of(text, width):
 def drifting_corpus(rng):
     """Tight groups, and chains in which each text is an edit of the one before."""
     texts = []
-    for size, n_texts, drifts in [(80, 70, False), (60, 90, True), (12, 30, True), (20_000, 2, False)]:
+    for size, n_texts, drifts in [
+        (80, 70, False), (60, 90, True), (12, 30, True), (20_000, 2, False)
+    ]:
         base = words(rng, size)
         for _ in range(n_texts):
             texts.append(edited(rng, base, rng.randrange(3)))
@@ -31,7 +33,9 @@ def drifting_corpus(rng):
     return [" ".join(text) for text in texts + [words(rng, 30, 4) for _ in range(30)]]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(3, 0.9), Similarity(2, 0.8, task_shingles=15_000)])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(3, 0.9), Similarity(2, 0.8, task_shingles=15_000)]
+)
 def test_links_and_components_equal_all_pairs(spark, similarity):
     rng = random.Random(3)
     on_threshold = ["a b c d e f g h i j k l", "a b c d e f g h i j k"]

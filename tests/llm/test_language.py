@@ -14,7 +14,9 @@ FORWARD, BACKWARD = "abcd " * 40, "dcba " * 40
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(FORWARD, "fw"), (FORWARD, "fw"), (BACKWARD, "bw"), (None, "xx"), ("12", "xx"), ("q", None)]
+    rows = [
+        (FORWARD, "fw"), (FORWARD, "fw"), (BACKWARD, "bw"), (None, "xx"), ("12", "xx"), ("q", None)
+    ]
     return fit_language_model(spark.createDataFrame(rows, LABELLED), Training(n_steps=60))
 
 
@@ -49,7 +51,9 @@ def test_odd_and_very_long_texts(spark, model):
     rows = identify_language(docs, model).collect()
     assert model.languages == ("bw", "fw")
     assert [row.lang_pred for row in rows] == ["und", "und", "und", "fw", "fw", "bw", "bw"]
-    assert [row.score for row in rows[:3]] == [0, 0, 0] and all(0.9 < r.score <= 1 for r in rows[3:])
+    assert [row.score for row in rows[:3]] == [0, 0, 0] and all(
+        0.9 < r.score <= 1 for r in rows[3:]
+    )
     assert_columns_survive(rows, "score")
 
 

@@ -51,12 +51,16 @@ def test_notices(spark):
         "CC-BY, cc\n_by! acc by cc byé": (8, [0, 2], ["cc-by"], 0.2),
         "GNU Lesser General Public License": (5, [1, 2], ["gpl", "lgpl"], 0.4),
         "é /* SPDX-License-Identifier: (MIT OR GPL-2.0) */": (9, [1], ["gpl", "mit"], 0.2),
-        "spdx-license-identifier: ISC\nSPDX-License-Identifier:": (7, [0, 4], ["isc", "unknown"], 0.9),
+        "spdx-license-identifier: ISC\nSPDX-License-Identifier:": (
+            7, [0, 4], ["isc", "unknown"], 0.9
+        ),
         "x " * 1_000_000 + "All rights reserved.": (1_000_003, [1_000_000], ["reserved"], 1.0),
         "": (0, [], [], 0.0),
         None: (0, [], [], 0.0),
     }
-    rows = scan_licenses(documents(spark, [(None, text) for text in cases for _ in range(2)])).collect()
+    rows = scan_licenses(
+        documents(spark, [(None, text) for text in cases for _ in range(2)])
+    ).collect()
     assert len(rows) == 2 * len(cases)
     for row in rows:
         places = [notice.word for notice in row.notices]

@@ -26,7 +26,9 @@ def dedup_by_comparing(texts, threshold):
 def test_equals_all_pairs(spark, threshold):
     rng = random.Random(7)
     bases = [words(rng, size, 300) for size in (1, 4, 5, 9, 10, 20, 40, 40, 300)]
-    lines = [edited(rng, base, rng.randrange(len(base) // 3 + 1)) for base in bases for _ in range(70)]
+    lines = [
+        edited(rng, base, rng.randrange(len(base) // 3 + 1)) for base in bases for _ in range(70)
+    ]
     lines += [words(rng, rng.randrange(8), 9) for _ in range(300)]
     rng.shuffle(lines)
     texts = ["\n".join(map(" ".join, lines[at : at + 6])) for at in range(0, len(lines), 6)]

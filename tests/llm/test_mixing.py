@@ -46,7 +46,9 @@ def test_permutations_are_bijections_that_follow_their_key(size):
 
 def test_shards_hold_exactly_the_words_that_the_plan_takes(spark):
     rng = random.Random(12)
-    sizes = [("a", 3_000), *((rng.choice(["a", "b", "b", None]), rng.randrange(40)) for _ in range(200))]
+    sizes = [
+        ("a", 3_000), *((rng.choice(["a", "b", "b", None]), rng.randrange(40)) for _ in range(200))
+    ]
     rows = [
         (number, source, "\n ".join(f"{number}-{at}" for at in range(size)))
         for number, (source, size) in enumerate(sizes)
@@ -62,14 +64,18 @@ def test_shards_hold_exactly_the_words_that_the_plan_takes(spark):
     targets["a"] = 1.5 * sum(totals.values()) - sum(targets.values())
     for source, target in targets.items():
         own = [row for row in usage if row.source == source]
-        assert own[0].target == pytest.approx(target) and abs(sum(r.taken for r in own) - target) <= 0.5
+        assert own[0].target == pytest.approx(target) and abs(
+            sum(r.taken for r in own) - target
+        ) <= 0.5
 
     emitted = Counter(word for piece in pieces for word in piece.text.split())
     assert max(emitted.values()) == 2
     by_document = Counter(int(word.split("-")[0]) for word in emitted.elements())
     assert by_document == Counter({row.doc_id: row.taken for row in usage})
     assert len({(p.shard, p.position, p.block_offset) for p in pieces}) == len(pieces)
-    assert np.ptp(list(Counter(s for s, _ in {(p.shard, p.position) for p in pieces}).values())) <= 1
+    assert np.ptp(
+        list(Counter(s for s, _ in {(p.shard, p.position) for p in pieces}).values())
+    ) <= 1
 
     again = mix_sources(docs.repartition(5), weights, RECIPE).shards().collect()
     assert Counter(again) == Counter(pieces)
@@ -77,7 +83,9 @@ def test_shards_hold_exactly_the_words_that_the_plan_takes(spark):
 
 def test_odd_rows(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z"), (2, "a", None), (3, "empty", " ")]
-    mix = mix_sources(spark.createDataFrame([*rows, (4, "unwanted", "u v")], SCHEMA), {"a": 1}, RECIPE)
+    mix = mix_sources(
+        spark.createDataFrame([*rows, (4, "unwanted", "u v")], SCHEMA), {"a": 1}, RECIPE
+    )
     found = Counter((row.doc_id, row.size, row.taken) for row in mix.usage().collect())
     assert found == Counter([(1, 2, 4), (1, 2, 4), (None, 1, 2), (2, 0, 0), (3, 0, 0), (4, 2, 0)])
     emitted = Counter(word for piece in mix.shards().collect() for word in piece.text.split())

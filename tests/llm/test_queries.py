@@ -81,7 +81,9 @@ def test_the_mix_shares_half_as_much_again_by_rotating_weights(spark, folder):
 def test_the_digest_of_secrets_covers_only_known_formats(spark, folder):
     rows = {row.doc_id: row[1:] for row in queries.document_secrets(spark, folder).collect()}
     known = "assign:2:24,hex:8:24"
-    assert rows[-3] == (1, 0, 1, hashlib.sha256(known.encode()).hexdigest(), f"{known},credential:30:39")
+    assert rows[-3] == (
+        1, 0, 1, hashlib.sha256(known.encode()).hexdigest(), f"{known},credential:30:39"
+    )
     assert rows[-1] == rows[-2] == (0, 0, 0, hashlib.sha256().hexdigest(), "")
 
 

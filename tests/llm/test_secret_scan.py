@@ -30,7 +30,9 @@ def test_segmentation(value, patterns):
     assert [segment.pattern for segment in cheapest_segments(value, RANKS)] == patterns
 
 
-@given(st.lists(st.sampled_from(["horse", "1999", "qwert", "aaa", "x", "7#", "0102", "İ"]), max_size=6))
+@given(
+    st.lists(st.sampled_from(["horse", "1999", "qwert", "aaa", "x", "7#", "0102", "İ"]), max_size=6)
+)
 def test_the_cost_is_the_least_over_all_segmentations(pieces):
     value = "".join(pieces)
     matches = list(pattern_matches(value, RANKS))
@@ -39,7 +41,9 @@ def test_the_cost_is_the_least_over_all_segmentations(pieces):
     def least(start):
         options = [(end, end - start) for end in range(start + 1, len(value) + 1)]
         options += [(match.end, match.cost) for match in matches if match.start == start]
-        return min((c + (end < len(value)) * log10(5) + least(end) for end, c in options), default=0)
+        return min(
+            (c + (end < len(value)) * log10(5) + least(end) for end, c in options), default=0
+        )
 
     assert guess_cost(value, RANKS) == pytest.approx(least(0))
 
@@ -51,7 +55,9 @@ def test_findings(spark):
         f"{key} {key[:-1]} {hexadecimal[1:]}": [("access", key)],
         "API_KEY:xxxxxxxxxxxx apikey=xxxxxxxxxxx": [("assign", "API_KEY:xxxxxxxxxxxx")],
         "my password is k9#Vt2qLw.": [("credential", "k9#Vt2qLw")],
-        "pwd='t8 Rq!v3Zm' --token Hx7pL2wq9": [("credential", "t8 Rq!v3Zm"), ("credential", "Hx7pL2wq9")],
+        "pwd='t8 Rq!v3Zm' --token Hx7pL2wq9": [
+            ("credential", "t8 Rq!v3Zm"), ("credential", "Hx7pL2wq9")
+        ],
         "db://admin:r7Gk2!pXv@host": [("credential", "r7Gk2!pXv")],
         "pwd: changeme, pwd: Summer2024, pwd: qwertyuiop, pwd: ${DB_PASSWORD}": [],
         "the password is unguessable": [],

@@ -73,7 +73,9 @@ def count_not_above(splitters: np.ndarray, tuples: np.ndarray) -> np.ndarray:
 
     # Most tuples are placed by their first field; the slower comparison is for ties.
     tied = np.flatnonzero(np.append(-1, splitters[0])[counts] == tuples[0])
-    counts[tied] = as_strings(splitters).searchsorted(as_strings(tuples.take(tied, axis=1)), "right")
+    counts[tied] = as_strings(splitters).searchsorted(
+        as_strings(tuples.take(tied, axis=1)), "right"
+    )
     return counts
 
 
@@ -99,7 +101,9 @@ def sample_splitters(
             chosen = rng.choice(tuples.shape[1], rng.binomial(tuples.shape[1], share), False)
             yield pa.record_batch({"data": [pack(tuples[:, chosen])]})
 
-    sample = np.hstack([unpack(row.data) for row in blocks.mapInArrow(draw, "data binary").collect()])
+    sample = np.hstack(
+        [unpack(row.data) for row in blocks.mapInArrow(draw, "data binary").collect()]
+    )
     in_order = np.argsort(order_of(sample))
     return sample[:, in_order[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET]]
 
@@ -123,7 +127,9 @@ def ask_buckets(
                 order = np.argsort(buckets.astype(np.min_scalar_type(used[-1])), kind="stable")
                 cuts = np.split(tuples.take(order, axis=1), counts[used].cumsum()[:-1], axis=1)
                 owner = np.full(len(used), row["block"])
-                yield pa.record_batch({"block": owner, "bucket": used, "data": list(map(pack, cuts))})
+                yield pa.record_batch(
+                    {"block": owner, "bucket": used, "data": list(map(pack, cuts))}
+                )
 
     def reply(bucket: pa.Table) -> pa.Table:
         # A fixed order makes a task that is run again give the same answers.

@@ -42,7 +42,7 @@ def hypergeometric(counts: np.ndarray, n_drawn: int, rng: np.random.Generator) -
 def shard_quota(
     quotas: np.ndarray, n_shards: int, shard: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Descend the splitting tree to a shard; return its first draw and its count for each source."""
+    """Descend the splitting tree to a shard; return its first draw and its count by source."""
     total, low, high = int(quotas.sum()), 0, n_shards
     firsts, counts = np.zeros_like(quotas), quotas
     while high - low > 1:

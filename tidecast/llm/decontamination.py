@@ -247,7 +247,9 @@ def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> D
     )
 
 
-def _verified(pairs: DataFrame, windows: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+def _verified(
+    pairs: DataFrame, windows: DataFrame, items: DataFrame, threshold: float
+) -> DataFrame:
     features = ["span_id", "masses", "total"]
     lesser = F.map_zip_with(
         "masses", "other_masses", lambda _, a, b: F.least(F.zeroifnull(a), F.zeroifnull(b))

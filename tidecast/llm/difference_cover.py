@@ -77,7 +77,9 @@ def merge(suffixes: np.ndarray) -> np.ndarray:
     for residue, own in enumerate(_by_residue(suffixes)):
         keys = sort_keys(*(suffixes[field].take(own) for field in _COMPARED_BY[residue, residue]))
         members.append(own[np.argsort(keys)])
-        fields.append({field: suffixes[field].take(members[-1]) for field in range(1, _FAR_RANK + 1)})
+        fields.append(
+            {field: suffixes[field].take(members[-1]) for field in range(1, _FAR_RANK + 1)}
+        )
         counts.append(np.arange(len(own)))
     for one, other in ((0, 1), (0, 2), (1, 2)):
         compared = zip(_COMPARED_BY[one, other], _COMPARED_BY[other, one])

@@ -34,10 +34,10 @@ _ENDS = {
 }
 # Words in a class, id or role by which a page declares that an element is not its content.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies share sidebar social sponsor sponsored "
-    "subscribe".split()
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies share sidebar social "
+    "sponsor sponsored subscribe".split()
 )
 
 

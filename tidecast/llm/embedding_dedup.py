@@ -32,9 +32,9 @@ _ROWS_AT_ONCE = 2_048
 class Search:
     """Vectors are linked from a cosine of ``threshold``; ``target_recall`` of the links are found.
 
-    The codebooks are fitted on at most ``sample_size`` vectors, and sized so that a cell holds about
-    ``cell_size`` vectors of the largest label. ``n_audited`` vectors are compared with all rows to
-    measure recall. A task compares about ``tile_size`` vectors with as many at a time.
+    The codebooks are fitted on at most ``sample_size`` vectors, and sized so that a cell holds
+    about ``cell_size`` vectors of the largest label. ``n_audited`` vectors are compared with all
+    rows to measure recall. A task compares about ``tile_size`` vectors with as many at a time.
     """
 
     threshold: float = 0.98
@@ -53,9 +53,9 @@ class Search:
 
 
 def embedding_components(vectors: DataFrame, search: Search = Search()) -> DataFrame:
-    """Add ``n_links``, ``component_id`` and ``kept`` to rows of ``vec_id``, ``embedding``, ``label``.
+    """Add ``n_links``, ``component_id`` and ``kept`` to rows of ``vec_id`` and ``embedding``.
 
-    Only vectors of equal length and equal, non-null label are compared, by cosine in double
+    Only vectors of equal length and equal, non-null ``label`` are compared, by cosine in double
     precision, and no pair below the threshold is linked. A vector that is null, empty or zero, or
     holds a null or non-finite component, is linked with nothing. ``n_links`` counts the other rows
     linked directly, repeated rows included. ``component_id`` is the least ``vec_id`` that a row
@@ -137,12 +137,15 @@ def _audited_slack(nodes: DataFrame, audited: pa.Table, index: MultiIndex, searc
             for part in pa.table(batch).to_batches(_ROWS_AT_ONCE):
                 units, spaces, numbers = unpack(pa.table(part))
                 rows, columns = np.nonzero(units @ queries.T >= search.threshold)
-                true = (spaces[rows] == query_spaces[columns]) & (numbers[rows] != query_nodes[columns])
+                true = spaces[rows] == query_spaces[columns]
+                true &= numbers[rows] != query_nodes[columns]
                 needed = index.needed_slack(units, queries)[rows[true], columns[true]]
                 steps = np.unique(np.ceil(needed / _SLACK_STEP), return_counts=True)
                 yield pa.record_batch(list(steps), ["step", "n_pairs"])
 
-    steps = nodes.select("vector", "space", "node").mapInArrow(histogram, "step double, n_pairs long")
+    steps = nodes.select("vector", "space", "node").mapInArrow(
+        histogram, "step double, n_pairs long"
+    )
     step = steps.agg(F.percentile("step", search.target_recall, F.col("n_pairs"))).first()[0]
     return (step or 0.0) * _SLACK_STEP
 

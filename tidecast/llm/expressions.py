@@ -12,7 +12,7 @@ _PAGE_BITS = 12
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``. Named inside a lambda, it would run for each element."""
+    """Evaluate ``value`` once for ``body``; inside a lambda it would run for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -56,6 +56,6 @@ def with_table(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def explode_once(rows: DataFrame, kept: str, array: Column, name: str) -> DataFrame:
-    """Explode a costly array. A plain ``explode`` infers a filter that computes it a second time."""
+    """Explode a costly array; a plain ``explode`` infers a filter that computes it again."""
     exploded = rows.select(kept, array.alias(name)).select(kept, F.posexplode_outer(name))
     return exploded.where(F.col("pos").isNotNull()).select(kept, F.col("col").alias(name))

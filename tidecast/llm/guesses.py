@@ -95,7 +95,9 @@ def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
         for end in range(start + MIN_WORD_LENGTH, min(start + MAX_WORD_LENGTH, len(value)) + 1):
             word = lowered[start:end]
             guesses = (
-                ranks.get(word) or 2 * ranks.get(word[::-1], 0) or 4 * ranks.get(plain[start:end], 0)
+                ranks.get(word)
+                or 2 * ranks.get(word[::-1], 0)
+                or 4 * ranks.get(plain[start:end], 0)
             )
             if guesses:
                 yield Segment(start, end, "word", log10(guesses) + _case_cost(value[start:end]))

@@ -7,9 +7,9 @@ different words, is content; what they repeat is the template. With ``m`` pages
 - its content importance is 1 less the mean entropy of its words' spread over the pages;
 - its composite importance blends the first with the composite importance of what it holds.
 
-Both entropies follow from sums, which tasks add up before the shuffle, so a host of any size spreads
-over the cluster. Only nodes on ``min_share`` of a host's pages enter its tree. That bounds the tree
-by the size of an average page, and rarer nodes cannot be template anyway.
+Both entropies follow from sums, which tasks add up before the shuffle, so a host of any size
+spreads over the cluster. Only nodes on ``min_share`` of a host's pages enter its tree. That bounds
+the tree by the size of an average page, and rarer nodes cannot be template anyway.
 
 Entropy cannot tell reader comments or rotating adverts from an article, and says nothing about a
 site of one page. So what the markup declares to be furniture has no importance, few pages are weak
@@ -38,6 +38,8 @@ _ATTENUATION = 0.9
 # How many pages' worth of belief a node starts with that it is content, outside and in an article.
 _PRIOR_PAGES, _PRIOR_PAGES_IN_ARTICLE = 0.5, 5.0
 _MAX_SHORT_BLOCK = 12
+# A branch with a headline and a few times its words is a story, and needs less of its parent's.
+_STORY_IN_HEADLINES, _SHARE_OF_STORY, _SHARE_OF_MAIN_BRANCH = 4, 0.2, 0.5
 _TREE_NODE_BYTES = 64
 _DIGITS = re.compile(r"\d+")
 _OBSERVATIONS = pa.schema(
@@ -67,13 +69,15 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(host), F.lit(""))
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.3, min_share: float = 0.05) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, threshold: float = 0.3, min_share: float = 0.05
+) -> DataFrame:
     """Add to rows of ``url`` and ``html`` the ``text`` of the article, one block on each line.
 
     A branch is removed if all of it has less than ``threshold`` times the importance of the page's
-    best text; an article always keeps its headline. Character references are decoded and white space is collapsed. A null or empty page,
-    or one with nothing but furniture, gives an empty text. Pages without a host form one site.
-    Repeated rows count as pages and get the same text.
+    best text; an article always keeps its headline. Character references are decoded and white
+    space is collapsed. A null or empty page, or one with nothing but furniture, gives an empty
+    text. Pages without a host form one site. Repeated rows count as pages and get the same text.
     """
     host, tree, salt = (free_name(pages, name) for name in ("_host", "_tree", "_page"))
     with Scratch(pages.sparkSession, "style-tree") as scratch:
@@ -83,7 +87,9 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3, min_share: float
     if n_nodes * _TREE_NODE_BYTES <= MAX_BROADCAST_BYTES:
         joined = located.join(F.broadcast(trees), host, "left")
     else:
-        joined = salted_join(located, trees, [host], salt_by=[salt], how="left", rows_per_salt=10_000)
+        joined = salted_join(
+            located, trees, [host], salt_by=[salt], how="left", rows_per_salt=10_000
+        )
 
     @F.arrow_udf("string")
     def extract(markup: pa.Array, hosts: pa.Array, nodes: pa.Array) -> pa.Array:
@@ -98,7 +104,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3, min_share: float
 
 
 def site_style_trees(pages: DataFrame, min_share: float = 0.05) -> DataFrame:
-    """One row per ``host`` of several pages, with the ``path`` and ``TreeNode`` of its ``nodes``."""
+    """List the ``nodes``, as ``path`` and ``TreeNode``, of each ``host`` with several pages."""
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
     observed = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(
@@ -160,7 +166,7 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _features(page: Page) -> Counter[tuple[int, int, int, int]]:
-    """A short block is its words, with numbers made alike. A long one is one feature of its size."""
+    """A short block is its words, with numbers made alike; a long one is one heavy feature."""
     features = Counter()
     for element in page.elements:
         features[element.path, _PAGES, element.parent.path if element.parent else -1, 0] = 1
@@ -189,7 +195,8 @@ def _composite_importance(nodes: list[dict]) -> list[dict]:
         parts = [tree[child["path"]].importance for child in children[node["path"]]]
         parts += [] if node["content"] is None else [node["content"]]
         inherited = _ATTENUATION ** node["n_styles"] if children[node["path"]] else 1.0
-        importance = (1 - inherited) * node["presentation"] + inherited * sum(parts) / (len(parts) or 1)
+        held = sum(parts) / max(len(parts), 1)
+        importance = (1 - inherited) * node["presentation"] + inherited * held
         n_words = node["n_words"] / node["n_pages"]
         tree[node["path"]] = TreeNode(node["n_pages"], round(max(importance, 0.0), 9), n_words)
     return [{"path": path, **node._asdict()} for path, node in tree.items()]
@@ -201,11 +208,7 @@ def main_text(page: Page, site: Mapping[int, TreeNode], threshold: float) -> str
     for element in page.elements:
         if element.is_furniture or element.parent in furniture:
             furniture.add(element)
-    blocks = [
-        block
-        for block in page.blocks
-        if block.element not in furniture and not _is_link_list(block)
-    ]
+    blocks = [b for b in page.blocks if b.element not in furniture and not _is_link_list(b)]
 
     best = {element: _importance(element, site) for element in page.elements}
     floor = threshold * max((best[block.element] for block in blocks), default=0.0)
@@ -245,7 +248,7 @@ def _main_branch(page: Page, blocks: list[Block], site: Mapping[int, TreeNode])
         node = site.get(element.path)
         mass[element] += node.n_words / n_at_path[element.path] if node else text.count(" ") + 1
     holds_prose = {block.element.parent for block in blocks if block.element.tag in PROSE_TAGS}
-    title_mass = sum(mass[element] for element in titled)
+    least_story = _STORY_IN_HEADLINES * sum(mass[element] for element in titled)
     for element in reversed(page.elements[1:]):
         mass[element.parent] += mass[element]
         if element in titled:
@@ -254,10 +257,11 @@ def _main_branch(page: Page, blocks: list[Block], site: Mapping[int, TreeNode])
     root = page.elements[0]
     while root not in holds_prose:
         containers = [child for child in root.children if child.tag in LAYOUT_TAGS]
-        stories = [child for child in containers if child in titled and mass[child] > 4 * title_mass]
+        stories = [child for child in containers if child in titled and mass[child] > least_story]
         main = max(stories or containers, key=mass.__getitem__, default=None)
         loses_title = root in titled and main not in titled
-        if main is None or loses_title or mass[main] <= mass[root] / (5 if stories else 2):
+        least_share = _SHARE_OF_STORY if stories else _SHARE_OF_MAIN_BRANCH
+        if main is None or loses_title or mass[main] <= least_share * mass[root]:
             break
         root = main
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.llm.dealing import capped_targets, permute, shard_quota
@@ -33,7 +33,7 @@ SourceWeights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[f
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix has ``volume`` times the corpus's words and repeats none over ``max_epochs`` times."""
+    """The mix has ``volume`` times the corpus's words, none more than ``max_epochs`` times."""
 
     volume: float = 1.0
     max_epochs: float = 1.0
@@ -74,7 +74,7 @@ class Mix:
         texts = self.docs.select(_row_key(), "doc_id", "source", "text").dropDuplicates(["key"])
         words = F.regexp_extract_all("text", F.lit(rf"{SPACED_WORD}\s*"), 0)
 
-        def cut(all_words):
+        def cut(all_words: Column) -> Column:
             return F.transform(
                 "pieces",
                 lambda p: p.withField(
@@ -104,11 +104,11 @@ def mix_sources(docs: DataFrame, weights: SourceWeights, recipe: Recipe = Recipe
         )
         sources = _source_targets(sized, weights, recipe)
         layout = scratch.keep(_lay_out(sized, sources, recipe.seed))
-    blocks = _deal_blocks(docs, sources, recipe)
+    blocks = _deal_blocks(docs.sparkSession, sources, recipe)
     return Mix(docs, layout, _pieces(layout, blocks, recipe.block_words))
 
 
-def _row_key():
+def _row_key() -> Column:
     return content_key("doc_id", "source", "text").alias("key")
 
 
@@ -143,7 +143,7 @@ def _lay_out(sized: DataFrame, sources: pa.Table, seed: int) -> DataFrame:
         .withColumn("run", F.pmod("draw", n_runs))
     )
 
-    def words_before(group: list[str], order: list[str]):
+    def words_before(group: list[str], order: list[str]) -> Column:
         earlier = Window.partitionBy(*group).orderBy(*order)
         return F.sum("size").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
@@ -155,7 +155,7 @@ def _lay_out(sized: DataFrame, sources: pa.Table, seed: int) -> DataFrame:
     return rows.join(runs, run).select(*columns, start)
 
 
-def _deal_blocks(docs: DataFrame, sources: pa.Table, recipe: Recipe) -> DataFrame:
+def _deal_blocks(spark: SparkSession, sources: pa.Table, recipe: Recipe) -> DataFrame:
     """List the block at each position of each shard, and how many of its words are used."""
     width, seed = recipe.block_words, recipe.seed
     sizes = sources["source_size"].to_numpy()
@@ -189,7 +189,6 @@ def _deal_blocks(docs: DataFrame, sources: pa.Table, recipe: Recipe) -> DataFram
         for batch in batches:
             yield from map(fill, batch["id"].to_pylist())
 
-    spark = docs.sparkSession
     shards = spark.range(n_shards, numPartitions=max(1, min(n_shards, task_count(spark))))
     schema = "shard long, position long, source_no long, epoch long, block long, used long"
     # The few bytes of the shard numbers would otherwise pass for the size of the blocks.

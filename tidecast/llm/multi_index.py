@@ -29,7 +29,7 @@ class MultiIndex:
         return self.first.shape[1] + self.second.shape[1]
 
     def half_distances(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the squared distances of both halves to their centroids, up to a constant by row."""
+        """Return each half's squared distances to its centroids, up to a constant by row."""
         middle = self.first.shape[1]
         return _distances(units[:, :middle], self.first), _distances(units[:, middle:], self.second)
 

@@ -35,7 +35,7 @@ def rotating_weights(sources: Sequence[Source]) -> list[int]:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, learned from three quarters of them; the rest are held out."""
+    """The language of every document, learned from the three quarters not held out."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
     docs = read_corpus(spark, data_dir).withColumn("held_out", fold.eqNullSafe(2))
     model = fit_language_model(docs.where(~F.col("held_out")))
@@ -69,7 +69,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     return scan_secrets(docs, frequent_words(docs)).select(
         "doc_id",
@@ -108,7 +110,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the three core notices stand in each document, all its licences, and how strict they are."""
+    """Each document's core notices, all its licences, and how strict they are."""
     core = F.filter("notices", lambda notice: notice.phrase.isin(*CORE_NOTICES))
     return scan_licenses(read_corpus(spark, data_dir)).select(
         "doc_id",

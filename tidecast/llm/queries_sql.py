@@ -35,6 +35,7 @@ usable AS (
         AND len(list_filter(v, lambda x: x <> 0)) > 0
 ), links AS (
     SELECT a.id, b.id AS other FROM usable a JOIN usable b USING (label)
-    WHERE a.id <> b.id AND CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) END >= 0.98
+    WHERE a.id <> b.id
+        AND CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) END >= 0.98
 ), {_COMPONENTS}
 SELECT id AS vec_id, n_links, component_id, id = component_id AS kept FROM linked"""

@@ -25,7 +25,7 @@ def first_by_id(identifier: str, *tie_breaks: str) -> Column:
 
 
 def attach(rows: DataFrame, key: Column, found: DataFrame, on: str = "key") -> DataFrame:
-    """Add the columns of ``found`` to the rows whose ``key`` equals its column ``on``, else nulls."""
+    """Add the columns of the row of ``found`` whose ``on`` equals ``key``, or else nulls."""
     name = free_name(rows, "_key")
     added = [column for column in found.columns if column != on]
     keyed = rows.withColumn(name, key).drop(*added)

@@ -20,8 +20,8 @@ class Scratch:
     """The working tables of one operator call, which are removed when its ``with`` block ends.
 
     Parquet is several times smaller than a checkpoint, and later steps read only their columns.
-    Operators also store an aggregate before they join it back to its rows: Spark splits the hot keys
-    of a join only if both sides come straight from a shuffle.
+    Operators also store an aggregate before they join it back to its rows: Spark splits the hot
+    keys of a join only if both sides come straight from a shuffle.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
@@ -61,7 +61,7 @@ class Scratch:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of a write as soon as it ends, not at some later garbage collection."""
+    """Free the shuffle files of a write when it ends, not at some later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -38,7 +38,9 @@ COMMON_PASSWORDS = (
     "required iloveyou monkey dragon master hunter shadow sunshine princess football summer winter"
 ).split()
 
-_NAME = r"(?i:pass(?:word|wd|phrase|wort)|pwd|secret|token|credentials?|(?:api|access|secret)[_-]?key)"
+_NAME = (
+    r"(?i:pass(?:word|wd|phrase|wort)|pwd|secret|token|credentials?|(?:api|access|secret)[_-]?key)"
+)
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;)]))"""
 _CONTEXTS = (
     rf"""{_NAME}["']?(?:[ \t]*(?:=>|:=|[:=])| is:? )[ \t]*{_VALUE}""",

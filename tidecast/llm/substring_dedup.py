@@ -4,9 +4,9 @@ Sorting the suffixes of a whole corpus would shuffle it dozens of times, so only
 equal are sorted together. Each window of the minimum length has an *anchor*, a half-length string
 in it that is chosen by hash (Schleimer et al., 2003). Equal windows have equal anchors, so a window
 whose anchor occurs once in the corpus is unique. The other windows join up into *passages*, and
-passages that are connected by anchors into *families*. The suffixes of each family are sorted by the
-difference-cover algorithm, and adjacent ones show what is repeated. A family that fits a block is
-sorted in one task; the large ones are sorted together, across the cluster.
+passages that are connected by anchors into *families*. The suffixes of each family are sorted by
+the difference-cover algorithm, and adjacent ones show what is repeated. A family that fits a block
+is sorted in one task; the large ones are sorted together, across the cluster.
 """
 
 from __future__ import annotations
@@ -68,7 +68,9 @@ def remove_repeated_strings(
 
     affected = F.when(F.col("spans").isNotNull(), data)
     result = with_fields(attach(docs, key, spans), cut(affected, "spans"), _CUT.names)
-    return result.withColumns({"spans": F.coalesce("spans", F.array()), "kept": F.coalesce("kept", data)})
+    return result.withColumns(
+        {"spans": F.coalesce("spans", F.array()), "kept": F.coalesce("kept", data)}
+    )
 
 
 def anchor_runs(data: bytes, length: int) -> Iterator[np.ndarray]:
@@ -88,7 +90,9 @@ def anchor_runs(data: bytes, length: int) -> Iterator[np.ndarray]:
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         moves = _changes(least)
         places = (offset + (least[moves[:-1]] & 0xFFFFFFFF)).tolist()
-        anchors = np.array([xxhash.xxh3_64_intdigest(data[at : at + anchor_bytes]) >> 1 for at in places])
+        anchors = np.array(
+            [xxhash.xxh3_64_intdigest(data[at : at + anchor_bytes]) >> 1 for at in places]
+        )
         runs = _changes(anchors)
         bounds = offset + moves[runs]
         yield np.array([anchors[runs[:-1]], bounds[:-1], bounds[1:], runs[1:] - runs[:-1]])
@@ -119,7 +123,9 @@ def _passages(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
             if found:
                 rows, runs = zip(*found)
                 keys = batch["key"].take(np.repeat(rows, [part.shape[1] for part in runs]))
-                yield pa.record_batch([keys, *np.hstack(runs)], ["key", "anchor", "start", "end", "n"])
+                yield pa.record_batch(
+                    [keys, *np.hstack(runs)], ["key", "anchor", "start", "end", "n"]
+                )
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +194,9 @@ def _blocks(passages: DataFrame, length: int, block_size: int) -> DataFrame:
         symbols = np.frombuffer(b"".join(row["data"] for row in rows), np.uint8)
         marks = np.arange(len(symbols)) + length <= np.repeat(sizes.cumsum(), sizes)
         layout = {name: [[row[name] for row in rows]] for name in ("digest", "is_repeated")}
-        return pa.record_batch({**block_row(0, np.stack([symbols, marks])), **layout, "sizes": [sizes]})
+        return pa.record_batch(
+            {**block_row(0, np.stack([symbols, marks])), **layout, "sizes": [sizes]}
+        )
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -208,7 +216,7 @@ def _blocks(passages: DataFrame, length: int, block_size: int) -> DataFrame:
 
 
 def _spans_of_passages(blocks: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
-    """Turn repeated positions into byte spans. A passage that stands for several is all repeated."""
+    """Turn repeated positions into byte spans. A passage with copies is repeated as a whole."""
 
     def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
@@ -225,7 +233,9 @@ def _spans_of_passages(blocks: DataFrame, repeated: DataFrame, length: int) -> D
 
     names = ["digest", *_SPAN.names]
     layout = blocks.select("block", "digest", "is_repeated", "sizes")
-    return layout.join(repeated, "block").mapInArrow(translate, "digest binary, start long, end long")
+    return layout.join(repeated, "block").mapInArrow(
+        translate, "digest binary, start long, end long"
+    )
 
 
 def _cut(data: bytes, removed: pa.StructArray) -> dict:

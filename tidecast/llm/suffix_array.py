@@ -1,9 +1,9 @@
 """Suffix sorting by the distributed difference-cover algorithm (Kulla and Sanders, 2007).
 
-The text is a table of blocks. Each is a string of its own, and the suffixes of all blocks are sorted
-together by the steps of ``difference_cover``. Naming the triples and merging the suffixes are each
-a sample sort across the cluster, and every level of the recursion is a table. Ranks and names are
-positive and ordered but not consecutive, which saves a prefix sum.
+The text is a table of blocks. Each is a string of its own, and the suffixes of all blocks are
+sorted together by the steps of ``difference_cover``. Naming the triples and merging the suffixes
+are each a sample sort across the cluster, and every level of the recursion is a table. Ranks and
+names are positive and ordered but not consecutive, which saves a prefix sum.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ class SuffixSorter:
     bucket_size: int
 
     def ranks(self, text: DataFrame, depth: int) -> DataFrame:
-        """List by block the ranks of its marked suffixes, which follow their first ``depth`` symbols."""
+        """Rank each block's marked suffixes among all, by their first ``depth`` symbols."""
         if depth <= 3:
             return self._name(text, _placed_triples, lambda _, names: names[None])
         size = total_size(text)
@@ -70,7 +70,8 @@ class SuffixSorter:
 
         def assemble(replies: pa.Table) -> pa.Table:
             positions, ranks = joined_answers(replies)
-            return pa.table(block_row(replies["block"][0].as_py(), ranks[None, positions.argsort()]))
+            by_position = ranks[positions.argsort()]
+            return pa.table(block_row(replies["block"][0].as_py(), by_position[None]))
 
         sampled = self._with_sample_ranks(text, depth)
         splitters = sample_splitters(sampled, _suffixes, dc.merge, size, self.bucket_size)
@@ -144,7 +145,9 @@ class SuffixSorter:
             return pa.table(block_row(row["block"], arrange(_text_of(row), names)))
 
         replies = ask_buckets(text, deal, name).groupBy("block")
-        return self.scratch.store(text.groupBy("block").cogroup(replies).applyInArrow(assemble, BLOCKS))
+        return self.scratch.store(
+            text.groupBy("block").cogroup(replies).applyInArrow(assemble, BLOCKS)
+        )
 
 
 def _text_of(row: dict) -> np.ndarray:

@@ -100,13 +100,16 @@ def similar_pairs(
             pivots = chosen(homes[:: -(-len(homes) // MAX_PIVOTS)])
             members = np.union1d(homes, probes)
             home_of, visits = assign_regions(chosen(members), pivots, threshold)
-            home_of, visits = home_of[members.searchsorted(homes)], visits[members.searchsorted(probes)]
+            home_of = home_of[members.searchsorted(homes)]
+            visits = visits[members.searchsorted(probes)]
             tight = visits.mean(axis=0) > MAX_KEPT_SHARE
             regions += [(homes[home_of == n], probes[visits[:, n]]) for n in np.flatnonzero(~tight)]
             homes = homes[tight[home_of]]
         if len(homes) and len(probes):
             shared, joint = _shared_and_joint(chosen(homes), chosen(probes))
-            rows, columns = np.nonzero(shared * threshold.denominator >= joint * threshold.numerator)
+            rows, columns = np.nonzero(
+                shared * threshold.denominator >= joint * threshold.numerator
+            )
             found.append((homes[rows], probes[columns]))
     left, right = zip(*found)
     return np.concatenate(left), np.concatenate(right)
