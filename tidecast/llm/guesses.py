@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterator, Mapping
-from itertools import chain
+from heapq import merge
 from math import inf, log10
 from typing import NamedTuple
 
@@ -62,19 +62,24 @@ def guess_cost(value: str, ranks: Mapping[str, int]) -> float:
 
 def cheapest_segments(value: str, ranks: Mapping[str, int]) -> list[Segment]:
     """Cover the value at the least cost by dynamic programming, in time linear in its length."""
-    ending_at: dict[int, list[Segment]] = {}
-    for segment in pattern_matches(value, ranks):
-        ending_at.setdefault(segment.end, []).append(segment)
-
+    # ``least[n]`` is the cost of the first n characters, and ``last[n]`` their last segment.
     least, last = [0.0] + [inf] * len(value), {}
+
+    def offer(segment: Segment) -> None:
+        if (cost := least[segment.start] + segment.cost + _SEGMENT_COST) < least[segment.end]:
+            least[segment.end], last[segment.end] = cost, segment
+
+    matches = pattern_matches(value, ranks)
     # Brute force costs the same for every character, so one best start serves all later ends.
-    brute_start = 0
-    for end in range(1, len(value) + 1):
-        brute = Segment(brute_start, end, BRUTE_FORCE, (end - brute_start) * _CHARACTER_COST)
-        last[end] = min([brute, *ending_at.get(end, ())], key=lambda s: least[s.start] + s.cost)
-        least[end] = least[last[end].start] + last[end].cost + _SEGMENT_COST
-        if least[end] < least[brute_start] + brute.cost:
-            brute_start = end
+    match, brute_start = next(matches, None), 0
+    for start in range(len(value)):
+        if least[start] < least[brute_start] + (start - brute_start) * _CHARACTER_COST:
+            brute_start = start
+        brute_cost = (start + 1 - brute_start) * _CHARACTER_COST
+        offer(Segment(brute_start, start + 1, BRUTE_FORCE, brute_cost))
+        while match and match.start == start:
+            offer(match)
+            match = next(matches, None)
 
     segments, end = [], len(value)
     while end:
@@ -84,8 +89,9 @@ def cheapest_segments(value: str, ranks: Mapping[str, int]) -> list[Segment]:
 
 
 def pattern_matches(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
-    """Find the words, dates, repeats and keyboard walks in a value; they may overlap."""
-    return chain(_words(value, ranks), _dates(value), _repeats(value, ranks), _walks(value))
+    """Find the words, dates, repeats and keyboard walks in a value, by start. They may overlap."""
+    dates = merge(_years(value), _dates(value))
+    return merge(_words(value, ranks), dates, _repeats(value, ranks), _walks(value))
 
 
 def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
@@ -110,9 +116,12 @@ def _case_cost(word: str) -> float:
     return log10(2) * (1 if usual else len(word))
 
 
-def _dates(value: str) -> Iterator[Segment]:
+def _years(value: str) -> Iterator[Segment]:
     for year in re.finditer(f"(?=({_YEAR}))", value):
         yield Segment(*year.span(1), "date", log10(_N_YEARS))
+
+
+def _dates(value: str) -> Iterator[Segment]:
     for digits in re.finditer(r"(?=(\d[\d/._-]{5,9}))", value):
         start = digits.start()
         for end in range(start + 6, digits.end(1) + 1):
