@@ -99,11 +99,12 @@ def sample_splitters(
         for row in each_row(batches):
             tuples, rng = tuples_of(row), np.random.default_rng(row["block"])
             chosen = rng.choice(tuples.shape[1], rng.binomial(tuples.shape[1], share), False)
-            yield pa.record_batch({"data": [pack(tuples[:, chosen])]})
+            if len(chosen):
+                yield pa.record_batch({"data": [pack(tuples[:, chosen])]})
 
-    sample = np.hstack(
-        [unpack(row.data) for row in blocks.mapInArrow(draw, "data binary").collect()]
-    )
+    if not (drawn := blocks.mapInArrow(draw, "data binary").collect()):
+        return None
+    sample = np.hstack([unpack(row.data) for row in drawn])
     in_order = np.argsort(order_of(sample))
     return sample[:, in_order[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET]]
 

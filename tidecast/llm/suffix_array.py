@@ -29,6 +29,7 @@ from tidecast.llm.block_sort import (
     unpack,
 )
 from tidecast.llm.scratch import Scratch
+from tidecast.session import spread
 
 # The fields that a suffix has, beyond those of the merge, when prefixes are compared.
 _BLOCK, _PREFIX = -2, -1
@@ -45,7 +46,7 @@ def repeated_within_blocks(text: DataFrame, length: int) -> DataFrame:
             repeated = marked[dc.equals_a_neighbour(ranks, dc.prefix_hashes(block, length))]
             yield pa.record_batch(block_row(row["block"], repeated[None]))
 
-    return text.mapInArrow(find, BLOCKS)
+    return spread(text, "block").mapInArrow(find, BLOCKS)
 
 
 @dataclass(frozen=True)
