@@ -16,7 +16,9 @@ def content_key(*columns: str) -> Column:
     for name in columns:
         value = F.col(name).cast("string")
         parts += [F.coalesce(F.octet_length(value), F.lit(-1)).cast("string"), value]
-    return F.unhex(F.substring(F.sha2(F.concat_ws(":", *parts), 256), 1, 2 * KEY_BYTES))
+    digest = F.unhex(F.substring(F.sha2(F.concat_ws(":", *parts), 256), 1, 2 * KEY_BYTES))
+    # Were the key nullable for Spark, a join would compute it a second time to test for null.
+    return F.coalesce(digest, F.lit(b""))
 
 
 def first_by_id(identifier: str, *tie_breaks: str) -> Column:
