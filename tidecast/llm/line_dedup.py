@@ -13,6 +13,8 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,11 +78,14 @@ def _lines(text: Column) -> Column:
     return F.when(text != "", F.split(text, "\n")).otherwise(F.array().cast("array<string>"))
 
 
+def _pieces(line: Column) -> Column:
+    """Split a line at every white space, avoiding the regular expression engine for most lines."""
+    lowered, has_controls = F.lower(line), reduce(or_, map(line.contains, "\t\v\f\r"))
+    return F.when(has_controls, F.split(lowered, r"\s")).otherwise(F.split(lowered, " "))
+
+
 def _tokens(line: Column) -> Column:
-    # Most lines can be split at one character, which avoids the regular expression engine.
-    lowered = F.lower(line)
-    split = F.when(line.rlike(r"[\x09-\x0D]"), F.split(lowered, r"\s")).otherwise(F.split(lowered, " "))
-    return F.array_remove(split, "")
+    return F.array_remove(_pieces(line), "")
 
 
 def _numbered_lines(texts: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def _numbered_lines(texts: DataFrame) -> DataFrame:
 
 def _rarity_table(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """Count all tokens by hash bucket; return the logarithms of the counts and their number."""
-    tokens = _numbered_lines(texts).select(F.explode(_tokens(F.col("line"))).alias("token"))
+    tokens = _numbered_lines(texts).select(F.explode(_pieces(F.col("line"))).alias("token"))
     bucket = bucket_of(F.hash("token"), MAX_BUCKETS).alias("bucket")
     counts = scratch.store(tokens.groupBy(bucket).count())
     n_buckets = bucket_count(2 * counts.count())
@@ -107,22 +112,25 @@ def _distinct_sets(
     """One row for each token set, with its first ``place`` and what the filters need."""
 
     def rank(token: Column) -> Column:
-        level = F.get("table", bucket_of(F.hash(token), n_buckets)).cast("long")
+        # An array that cannot hold null is sorted without boxing its elements.
+        level = F.zeroifnull(F.get("table", bucket_of(F.hash(token), n_buckets)).cast("long"))
         tie_break = F.shiftrightunsigned(F.xxhash64(token), 64 - _RARITY_SHIFT)
         return F.shiftleft(level, _RARITY_SHIFT).bitwiseOR(tie_break)
 
     def parity(bit: str) -> Column:
-        return F.expr(f"aggregate(ranks, 0L, (bits, x) -> bits ^ shiftleft({bit}, int(x & 63)))")
+        return F.expr(f"aggregate(ranks, 0L, (bits, x) -> bits ^ shiftleft({bit}, hash(x)))")
 
     ranks = F.sort_array(F.array_distinct(F.transform(_tokens(F.col("line")), rank)))
-    ranked = explode_once(with_table(_numbered_lines(texts), rarity), "place", F.array(ranks), "ranks")
+    ranked = explode_once(
+        with_table(_numbered_lines(texts), rarity), "place", F.array(ranks), "ranks"
+    )
     size = F.size("ranks").cast("long")
     n_prefix = size - F.ceil(size * threshold.numerator / threshold.denominator) + 1
     summary = F.struct(
         "place",
         size.alias("size"),
         parity("1L").alias("bits"),
-        F.when(size > _SMALL_SET, parity("shiftright(x, 6) & 1")).alias("half_bits"),
+        F.when(size > _SMALL_SET, parity("x & 1L")).alias("half_bits"),
         F.slice("ranks", 1, n_prefix.cast("int")).alias("prefix"),
     )
     digests = [F.xxhash64(F.lit(seed), "ranks").alias(f"digest_{seed}") for seed in range(2)]
@@ -160,6 +168,8 @@ def _paired_postings(sets: DataFrame, threshold: Fraction, scratch: Scratch) ->
     postings = sets.select(
         "set_id", "size", "bits", "half_bits", F.posexplode("prefix").alias("position", "token")
     )
+    # A token of rarity 0 occurs once in the corpus.
+    postings = postings.where(F.shiftright("token", _RARITY_SHIFT) > 0)
     top, bottom = threshold.numerator, threshold.denominator
     short = postings.where(F.col("position") * (top + bottom) <= F.col("size") * (bottom - top))
 
@@ -193,7 +203,7 @@ def _sets_with_earlier_match(
     matched = places.select("order").limit(0)
     for n_holders in _HOLDERS_BY_PASS:
         earliest = top_rows(holders, ["token"], ["order"], n_holders) if n_holders else holders
-        candidates = (
+        candidates = scratch.store(
             unmatched.alias("a")
             .join(earliest.alias("b"), _may_match(threshold) & F.expr("b.order < a.order"))
             .select("a.order", F.col("b.order").alias("other"))
@@ -204,11 +214,16 @@ def _sets_with_earlier_match(
             .join(lines, "order")
             .where(let(both, lambda pair: is_similar(pair[0], pair[1])))
             .select("order")
-            .distinct()
         )
         matched = matched.union(verified)
-        if n_holders:
-            unmatched = scratch.store(unmatched.join(verified, "order", "anti"))
+        if n_holders is None:
+            break
+        # The holders of all other tokens have now met every earlier one.
+        crowded = holders.groupBy("token").count().where(F.col("count") > n_holders + 1)
+        holders = scratch.store(holders.join(scratch.store(crowded), "token", "semi"))
+        if holders.isEmpty():
+            break
+        unmatched = holders.join(matched, "order", "anti")
     return places.join(matched, "order", "semi").select("set_id")
 
 
