@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tidecast.llm import gru
 from tidecast.llm.rows import with_fields
-from tidecast.operators.skew import top_rows
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 256
@@ -31,11 +30,11 @@ _TRAINING_BATCH = 96
 class Training:
     """How the network is fitted.
 
-    The sample is one excerpt of ``excerpt_bytes`` from each of at most ``max_per_language``
+    The sample is one excerpt of ``excerpt_bytes`` from each of about ``n_per_language``
     documents of a language, and from at most ``max_documents`` in all.
     """
 
-    max_per_language: int = 1_000
+    n_per_language: int = 1_000
     max_documents: int = 50_000
     excerpt_bytes: int = 1_024
     n_units: int = 16
@@ -111,7 +110,13 @@ def keep_languages(
     languages: Iterable[str] | None = None,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """Keep the documents that score ``min_score`` in one of ``languages``, by default any known."""
+    """Keep the documents that score ``min_score`` in one of ``languages``, by default any known.
+
+    Texts that are null or have no letter always go. A model that knows no language has no ground
+    to reject the others, and keeps them unless ``languages`` are named.
+    """
+    if not model.languages and languages is None:
+        return docs.where(_has_letter(F.col("text")))
     wanted = list(model.languages if languages is None else languages)
     identified = identify_language(docs.select("text", F.struct("*").alias("row")), model)
     accepted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
@@ -127,15 +132,22 @@ def _sample_excerpts(labelled: DataFrame, training: Training) -> dict[str, list[
     n_starts = F.greatest(F.length(data) - training.excerpt_bytes + 1, F.lit(1))
     excerpt = F.substring(data, F.pmod(draw, n_starts).cast("int") + 1, training.excerpt_bytes)
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    drawn = usable.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+    # No more languages than documents can be sampled, which bounds the table of their sizes.
+    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = F.broadcast(sizes.limit(training.max_documents))
+    turn = F.pmod(F.xxhash64(draw), F.col("count")).alias("turn")
     sample = (
-        top_rows(drawn, ["lang"], ["draw"], training.max_per_language)
-        .orderBy("rank", "lang")
+        usable.select("lang", "text")
+        .join(sizes, "lang")
+        .select("lang", turn, excerpt.alias("excerpt"))
+        .where(F.col("turn") < training.n_per_language)
+        .distinct()
+        .orderBy("turn", "lang", "excerpt")
         .limit(training.max_documents)
     )
     excerpts: dict[str, list[bytes]] = {}
-    for language, content in dict.fromkeys((r.lang, bytes(r.excerpt)) for r in sample.collect()):
-        excerpts.setdefault(language, []).append(content)
+    for row in sample.collect():
+        excerpts.setdefault(row.lang, []).append(bytes(row.excerpt))
     return excerpts
 
 
