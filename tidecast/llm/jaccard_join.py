@@ -28,7 +28,7 @@ from tidecast.llm.hashing import run_hashes
 from tidecast.llm.links import collapse_copies, compare_in_tiles, link_summary, tile_report
 from tidecast.llm.rows import attach, content_key, free_name
 from tidecast.llm.scratch import Scratch, broadcast_if_small
-from tidecast.llm.words import as_fraction
+from tidecast.llm.words import as_fraction, is_blank
 from tidecast.operators.skew import top_rows
 
 _HASH_RANGE = 1 << 63
@@ -82,12 +82,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
     own_key = F.struct(content_key("text").alias("key"), F.col("doc_id").alias("id"))
     number = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    wordless = ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
     return (
         docs.withColumn(key, own_key)
         .join(leaders, key, "left")
         .withColumn(leader, F.col(leader) & (number == 1))
-        .where(F.col(leader) | wordless)
+        .where(F.col(leader) | is_blank(F.col("text")))
         .drop(key, leader)
     )
 
@@ -173,7 +172,7 @@ def _neighbourhoods(nodes: DataFrame, threshold: Fraction, scratch: Scratch) ->
     neighbourhood, and shingles with overlapping holders mostly choose the same.
     """
     postings = nodes.select("node", F.explode("low").alias("shingle"))
-    counts = postings.groupBy("shingle").count().where(F.col("count") > 1)
+    counts = scratch.store(postings.groupBy("shingle").count().where(F.col("count") > 1))
     counted = F.col("shingle") < _counted_below(threshold)
     rarity = F.when(counted, F.col("count")).otherwise(_HASH_RANGE - 1)
     shared = (
@@ -195,11 +194,12 @@ def _neighbourhoods(nodes: DataFrame, threshold: Fraction, scratch: Scratch) ->
         return rooted.groupBy(by).agg(F.min("root").alias("root"))
 
     firsts = prefixes.groupBy("shingle").agg(F.min("node").alias("root"), F.count("*").alias("n"))
-    paired = scratch.store(prefixes.join(firsts.where(F.col("n") > 1).drop("n"), "shingle"))
+    firsts = scratch.store(firsts.where(F.col("n") > 1).drop("n"))
+    paired = scratch.store(prefixes.join(firsts, "shingle"), prefixes)
     holders = paired.drop("root")
     roots = least_root(holders.join(least_root(paired, "node"), "node"), "shingle")
     return (
-        holders.join(roots, "shingle")
+        holders.join(scratch.store(roots), "shingle")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set("root")).alias("roots"))
         .join(nodes.select("node", "key", "copies"), "node")
@@ -240,10 +240,16 @@ def _split_large_regions(
 
         crowded = members.join(large, region).withColumn("parent_weight", total)
         drawn = top_rows(
-            crowded.where("home"), region, [F.xxhash64("node", "region"), "node"], voronoi.MAX_PIVOTS
+            crowded.where("home"),
+            region,
+            [F.xxhash64("node", "region"), "node"],
+            voronoi.MAX_PIVOTS,
         )
         pivots = drawn.where(F.col("rank") <= n_tasks()).select(
-            *region, "rank", "shingles", F.explode(F.sequence(F.lit(0), n_tasks() - 1)).alias("part")
+            *region,
+            "rank",
+            "shingles",
+            F.explode(F.sequence(F.lit(0), n_tasks() - 1)).alias("part"),
         )
         parts = crowded.withColumn("part", F.pmod(F.xxhash64("node"), n_tasks()))
         members = (
