@@ -76,6 +76,7 @@ def test_findings(spark):
 def test_the_corpus_ranks_words_but_not_keys(spark):
     docs = documents(spark, [(1, "Two two, one ONE one bee bee k3y9 k3y9 once"), (2, None)])
     assert frequent_words(docs) == ["one", "bee", "two"]
+    assert frequent_words(docs, 2) == ["one", "bee"]
 
 
 def test_an_empty_table(spark):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tidecast.llm.guesses import MAX_WORD_LENGTH, MIN_WORD_LENGTH, guess_cost
+from tidecast.llm.scratch import Scratch
 from tidecast.llm.words import plain_words
 
 # Each known format, with the fewest characters that the value in a match must have.
@@ -70,8 +71,16 @@ def frequent_words(docs: DataFrame, n_words: int = 30_000) -> list[str]:
     )
     # A leaked key must not become a known word: words have no digits, and occur more than once.
     is_word = F.when(F.col("count") > 1, ~F.col("word").rlike(r"\p{N}"))
-    commonest = counts.where(is_word).orderBy(F.desc("count"), "word").limit(n_words)
-    return [row.word for row in commonest.collect()]
+    with Scratch(docs.sparkSession, "frequent-words") as scratch:
+        counts = scratch.store(counts.where(is_word))
+        # Without a cut at the least count on the list, every task would send a full list.
+        histogram = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count"))
+        least = n_listed = 0
+        for least, n_as_common in histogram.limit(n_words).collect():
+            if (n_listed := n_listed + n_as_common) >= n_words:
+                break
+        commonest = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word")
+        return [row.word for row in commonest.limit(n_words).collect()]
 
 
 def scan_secrets(docs: DataFrame, words: Sequence[str] = (), min_cost: float = 8.0) -> DataFrame:
