@@ -107,7 +107,8 @@ def embedding_components(vectors: DataFrame, search: Search = Search()) -> DataF
 
 def fit_index(nodes: DataFrame, search: Search) -> MultiIndex:
     """Fit the codebooks on a sample of the distinct vectors, and set the slack by the recall."""
-    sample = nodes.orderBy("key").limit(search.sample_size).toArrow()
+    drawn = nodes.where(F.pmod(F.xxhash64("key"), max(nodes.count(), 1)) < search.sample_size)
+    sample = drawn.orderBy("key").limit(search.sample_size).toArrow()
     if not sample.num_rows:
         return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1)))
     rng, vectors = np.random.default_rng(search.seed), sample["vector"].to_numpy()
