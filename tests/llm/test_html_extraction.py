@@ -53,15 +53,51 @@ def test_entropy_finds_a_template_that_no_markup_names(spark, monkeypatch, max_b
     assert_columns_survive(found)
 
 
-def test_importance_is_one_less_the_entropy_of_the_words(spark):
-    # "news" is on all four pages (entropy 1), each other word on two of them (entropy 1/2).
-    markup = [f"<p>news {word}</p>" for word in ("up", "up", "down", "down")]
+@pytest.mark.parametrize(
+    ("texts", "expected"),
+    [
+        # "news" is on all four pages (entropy 1), each other word on two of them (entropy 1/2).
+        (("news up", "up news", "news down", "down news"), 0.25),
+        # Copies count once: "news" is on both pages, each other word on one (entropy 0).
+        (("news up", "news up", "news down", "news down"), 0.5),
+    ],
+)
+def test_importance_is_one_less_the_entropy_of_the_words(spark, texts, expected):
+    markup = [f"<p>{text}</p>" for text in texts]
     tree = site_style_trees(
         spark.createDataFrame([("//h/", html) for html in markup], PAGES)
     ).first()
     body, paragraph = (element.path for element in parse_page(markup[0]).elements)
     importance = {node.path: node.importance for node in tree.nodes}
-    assert importance == pytest.approx({paragraph: 0.25, body: 0.9 * 0.25})
+    assert importance == pytest.approx({paragraph: expected, body: 0.9 * expected})
+
+
+def wrongly_extracted(spark, cases):
+    found = extract_main_text(spark.createDataFrame(cases, f"{PAGES}, expected string")).collect()
+    assert len(found) == len(cases)
+    return sum(row.text != row.expected for row in found)
+
+
+@pytest.mark.parametrize(
+    ("tag", "varying"),
+    [("article", "advert"), ("div", "advert"), ("article", "title"), ("article", "paragraph")],
+)
+def test_many_copies_of_a_long_page_cost_no_page_its_text(spark, tag, varying):
+    rng = random.Random(12)
+
+    def page(title, *body):
+        html = (
+            f"<div class=ad>{prose(rng, 5)}</div><{tag}><h1>{title}</h1><p>{'<p>'.join(body)}"
+            f"<div class=x>Tell a friend!</div></{tag}>"
+        )
+        return "//h/", html, "\n".join([title, *body])
+
+    cases = [page(prose(rng, 4), prose(rng, 30), prose(rng, 8)) for _ in range(40)]
+    title, body = prose(rng, 4), [prose(rng, 500) for _ in range(10)]
+    for _ in range(150):
+        title = prose(rng, 4) if varying == "title" else title
+        cases.append(page(title, *body, *[prose(rng, 20)] * (varying == "paragraph")))
+    assert wrongly_extracted(spark, cases) == 0
 
 
 @pytest.mark.parametrize(

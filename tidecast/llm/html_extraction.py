@@ -9,7 +9,8 @@ different words, is content; what they repeat is the template. With ``m`` pages
 
 Both entropies follow from sums, which tasks add up before the shuffle, so a host of any size
 spreads over the cluster. Only nodes on ``min_share`` of a host's pages enter its tree. That bounds
-the tree by the size of an average page, and rarer nodes cannot be template anyway.
+the tree by the size of an average page, and rarer nodes cannot be template anyway. Pages with the
+same content count once, since copies say nothing about the template.
 
 Entropy cannot tell reader comments or rotating adverts from an article, and says nothing about a
 site of one page. So what the markup declares to be furniture has no importance, few pages are weak
@@ -20,13 +21,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from math import log
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tidecast.llm.dom import LAYOUT_TAGS, PROSE_TAGS, Block, Element, Page, hash_of, parse_page
 from tidecast.llm.rows import free_name
@@ -34,6 +36,8 @@ from tidecast.llm.scratch import MAX_BROADCAST_BYTES, Scratch
 from tidecast.operators.skew import salted_join
 
 _PAGES, _STYLE, _CONTENT = range(3)
+# The parent of the nodes that stand for a passage of an article and not for an element.
+_PASSAGES = -2
 _ATTENUATION = 0.9
 # How many pages' worth of belief a node starts with that it is content, outside and in an article.
 _PRIOR_PAGES, _PRIOR_PAGES_IN_ARTICLE = 0.5, 5.0
@@ -42,17 +46,16 @@ _MAX_SHORT_BLOCK = 12
 _STORY_IN_HEADLINES, _SHARE_OF_STORY, _SHARE_OF_MAIN_BRANCH = 4, 0.2, 0.5
 _TREE_NODE_BYTES = 64
 _DIGITS = re.compile(r"\d+")
-_OBSERVATIONS = pa.schema(
+_FEATURES = pa.struct(
     {
-        "host": pa.string(),
-        "path": pa.int64(),
-        "kind": pa.int32(),
-        "feature": pa.int64(),
-        "count": pa.float64(),
-        "count_log_count": pa.float64(),
-        "weight": pa.float64(),
+        "path": pa.list_(pa.int64()),
+        "kind": pa.list_(pa.int8()),
+        "feature": pa.list_(pa.int64()),
+        "n_words": pa.list_(pa.int32()),
+        "count": pa.list_(pa.int32()),
     }
 )
+_OBSERVATION = pa.struct({"content": pa.int64(), "features": _FEATURES})
 
 
 class TreeNode(NamedTuple):
@@ -75,13 +78,13 @@ def extract_main_text(
     """Add to rows of ``url`` and ``html`` the ``text`` of the article, one block on each line.
 
     A branch is removed if all of it has less than ``threshold`` times the importance of the page's
-    best text; an article always keeps its headline. Character references are decoded and white
-    space is collapsed. A null or empty page, or one with nothing but furniture, gives an empty
-    text. Pages without a host form one site. Repeated rows count as pages and get the same text.
+    best text. An article always keeps its headline, and loses only passages that other articles of
+    its site repeat. Character references are decoded and white space is collapsed. A null or empty
+    page, or one with nothing but furniture, gives an empty text. Pages without a host form one
+    site. Copies of a page count once, and each gets its text.
     """
     host, tree, salt = (free_name(pages, name) for name in ("_host", "_tree", "_page"))
-    with Scratch(pages.sparkSession, "style-tree") as scratch:
-        trees = scratch.keep(site_style_trees(pages, min_share).toDF(host, tree))
+    trees = site_style_trees(pages, min_share).toDF(host, tree)
     n_nodes = trees.agg(F.zeroifnull(F.sum(F.size(tree) + 1))).first()[0]
     located = pages.withColumns({host: host_of(F.col("url")), salt: F.xxhash64("url", "html")})
     if n_nodes * _TREE_NODE_BYTES <= MAX_BROADCAST_BYTES:
@@ -107,15 +110,33 @@ def site_style_trees(pages: DataFrame, min_share: float = 0.05) -> DataFrame:
     """List the ``nodes``, as ``path`` and ``TreeNode``, of each ``host`` with several pages."""
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
-    observed = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(
-        _observe,
-        "host string, path long, kind int, feature long, "
-        "count double, count_log_count double, weight double",
+    with Scratch(pages.sparkSession, "style-tree") as scratch:
+        nodes = scratch.store(_node_sums(_features_of_distinct_pages(pages)))
+        return scratch.keep(_trees(nodes, min_share))
+
+
+def _features_of_distinct_pages(pages: DataFrame) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_OBSERVATION))
+    def observe(markup: pa.Array) -> pa.Array:
+        return pa.array((_observe(parse_page(html.as_py())) for html in markup), _OBSERVATION)
+
+    return (
+        pages.select(host_of(F.col("url")).alias("host"), observe("html").alias("page"))
+        .groupBy("host", "page.content")
+        .agg(F.min("page.features").alias("features"))
+        .select("host", "features.*")
+        .select("host", F.inline(F.arrays_zip(*(field.name for field in _FEATURES))))
     )
-    features = observed.groupBy(_OBSERVATIONS.names[:4]).agg(
-        *(F.sum(name).alias(name) for name in _OBSERVATIONS.names[4:])
+
+
+def _node_sums(observed: DataFrame) -> DataFrame:
+    """Add up what the entropies need, for the nodes that are on several pages."""
+    count, weight = F.col("count").cast("double"), F.col("weight")
+    features = observed.groupBy("host", "path", "kind", "feature").agg(
+        F.sum(count).alias("count"),
+        F.sum(count * F.ln(count)).alias("count_log_count"),
+        F.sum(count * F.col("n_words")).alias("weight"),
     )
-    count, weight = F.col("count"), F.col("weight")
 
     def total(kind: int, value: Column) -> Column:
         return F.sum(F.when(F.col("kind") == kind, value))
@@ -128,8 +149,12 @@ def site_style_trees(pages: DataFrame, min_share: float = 0.05) -> DataFrame:
         F.zeroifnull(total(_CONTENT, weight)).alias("n_words"),
         total(_CONTENT, weight * (F.ln(count) - F.col("count_log_count") / count)).alias("spread"),
     )
-    nodes, n_pages = nodes.where(F.col("n_pages") > 1), F.col("n_pages")
-    sites = pages.groupBy(host_of(F.col("url")).alias("host")).agg(F.count("*").alias("n_in_site"))
+    return nodes.where(F.col("n_pages") > 1)
+
+
+def _trees(nodes: DataFrame, min_share: float) -> DataFrame:
+    n_pages = F.col("n_pages")
+    sites = nodes.where(F.col("parent") == -1).select("host", n_pages.alias("n_in_site"))
     presentation = 1 - F.col("style_sum") / (n_pages * F.ln(n_pages))
     content = 1 - F.try_divide("spread", F.col("n_words") * F.ln(n_pages))
     node = F.struct(
@@ -151,23 +176,29 @@ def site_style_trees(pages: DataFrame, min_share: float = 0.05) -> DataFrame:
     )
 
 
-def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count by node its pages, styles and words. The feature of a page count is the parent."""
-    for batch in batches:
-        for part in pa.table(batch).to_batches(1_000):
-            sums = defaultdict(lambda: [0.0, 0.0, 0.0])
-            for host, html in zip(part["host"].to_pylist(), part["html"]):
-                for (*key, n_words), count in _features(parse_page(html.as_py())).items():
-                    entry = sums[host, *key]
-                    entry[0] += count
-                    entry[1] += count * log(count)
-                    entry[2] += count * n_words
-            yield pa.record_batch([*zip(*sums), *zip(*sums.values())], _OBSERVATIONS)
+def _observe(page: Page) -> tuple[int, tuple]:
+    """Hash a page's content, whatever furniture surrounds it, and list its features by column."""
+    blocks = _unfurnished(page)
+    articles = [block for block in blocks if block.element.in_article]
+    features = _features(page)
+    features.update((passage, _PAGES, _PASSAGES, 0) for passage in set(_passages(articles)))
+    content = hash_of("\n".join(block.text for block in articles or blocks))
+    return content, (*zip(*features), tuple(features.values()))
+
+
+def _passages(blocks: list[Block]) -> list[int]:
+    """Hash for each block its passage: all the text that the page has at the same node."""
+    paths, texts = [block.element.path for block in blocks], defaultdict(list)
+    for path, block in zip(paths, blocks):
+        texts[path].append(block.text)
+    hashes = {path: hash_of("\n".join(["", *parts]), path) for path, parts in texts.items()}
+    return [hashes[path] for path in paths]
 
 
 def _features(page: Page) -> Counter[tuple[int, int, int, int]]:
     """A short block is its words, with numbers made alike; a long one is one heavy feature."""
     features = Counter()
+    # The feature of a page count is the parent.
     for element in page.elements:
         features[element.path, _PAGES, element.parent.path if element.parent else -1, 0] = 1
     for element in {element.path: element for element in page.elements}.values():
@@ -190,7 +221,7 @@ def _composite_importance(nodes: list[dict]) -> list[dict]:
     for node in top_down:
         top_down += children[node["path"]]
 
-    tree = {}
+    tree = {node["path"]: TreeNode(node["n_pages"], 0.0, 0.0) for node in children[_PASSAGES]}
     for node in reversed(top_down):
         parts = [tree[child["path"]].importance for child in children[node["path"]]]
         parts += [] if node["content"] is None else [node["content"]]
@@ -204,12 +235,7 @@ def _composite_importance(nodes: list[dict]) -> list[dict]:
 
 def main_text(page: Page, site: Mapping[int, TreeNode], threshold: float) -> str:
     """Map a page onto its site's tree, prune the noisy branches and read the main one."""
-    furniture = set()
-    for element in page.elements:
-        if element.is_furniture or element.parent in furniture:
-            furniture.add(element)
-    blocks = [b for b in page.blocks if b.element not in furniture and not _is_link_list(b)]
-
+    furniture, blocks = _furniture(page), _unfurnished(page)
     best = {element: _importance(element, site) for element in page.elements}
     floor = threshold * max((best[block.element] for block in blocks), default=0.0)
     for element in reversed(page.elements[1:]):
@@ -217,14 +243,52 @@ def main_text(page: Page, site: Mapping[int, TreeNode], threshold: float) -> str
             best[element.parent] = max(best[element.parent], best[element])
     articles = [block for block in blocks if block.element.in_article]
     if articles:
-        # An article is judged by its own best text, or the copies of one page would lose it.
-        floor = threshold * max(best[block.element] for block in articles)
-        kept = [b for b in articles if best[b.element] >= floor or b.element.tag == "h1"]
+        kept = _without_template(articles, best, site, threshold)
     else:
         kept = _main_branch(page, [block for block in blocks if best[block.element] >= floor], site)
     return "\n".join(block.text for block in kept)
 
 
+def _without_template(
+    article: list[Block],
+    best: Mapping[Element, float],
+    site: Mapping[int, TreeNode],
+    threshold: float,
+) -> list[Block]:
+    """Remove the passages that other articles repeat and that are far below this one's best."""
+    floor = threshold * max(best[block.element] for block in article)
+    passages, sizes, kept = _passages(article), Counter(), set()
+    for block, passage in zip(article, passages):
+        sizes[passage] += _n_words(block)
+        if passage not in site or best[block.element] >= floor or block.element.tag == "h1":
+            kept.add(passage)
+    own = [_n_words(b) for b, p in zip(article, passages) if p in kept and b.element.tag != "h1"]
+    [(story, _)] = sizes.most_common(1)
+    has_body = max(own, default=0) > _MAX_SHORT_BLOCK or 2 * sum(own) > sizes.total()
+    if story not in kept and not has_body:
+        # Pages that differ only in a headline or a date line share a story. Their template is
+        # what is on more pages than that story.
+        kept.update(p for p in sizes.keys() - kept if site[p].n_pages <= site[story].n_pages)
+    return [block for block, passage in zip(article, passages) if passage in kept]
+
+
+def _n_words(block: Block) -> int:
+    return block.text.count(" ") + 1
+
+
+def _furniture(page: Page) -> set[Element]:
+    furniture = set()
+    for element in page.elements:
+        if element.is_furniture or element.parent in furniture:
+            furniture.add(element)
+    return furniture
+
+
+def _unfurnished(page: Page) -> list[Block]:
+    furniture = _furniture(page)
+    return [b for b in page.blocks if b.element not in furniture and not _is_link_list(b)]
+
+
 def _is_link_list(block: Block) -> bool:
     is_prose = block.element.in_article or block.element.tag in PROSE_TAGS
     return not is_prose and 2 * block.n_linked > len(block.text)
