@@ -100,6 +100,28 @@ def test_many_copies_of_a_long_page_cost_no_page_its_text(spark, tag, varying):
     assert wrongly_extracted(spark, cases) == 0
 
 
+@pytest.mark.parametrize(("tag", "heads"), [("article", ["Year", "Price", "Score"]), ("div", [])])
+def test_figures_are_kept_on_hosts_of_any_size(spark, tag, heads):
+    def page(number):
+        rng = random.Random(number)
+        title, body = prose(rng, 4), prose(rng, 30)
+        rows = [
+            [str(year), f"{rng.random() * 99:.2f} EUR", str(rng.randrange(3))]
+            for year in range(2015, 2023)
+        ]
+        entries = [str(rng.randrange(10_000)) for _ in range(3)]
+        table = "".join(f"<th>{head}" for head in heads)
+        table += "".join(f"<tr><td>{'<td>'.join(row)}" for row in rows)
+        html = (
+            f"<{tag}><h1>{title}</h1><p>{body}<table><tr>{table}</table>"
+            f"<ul><li>{'<li>'.join(entries)}</ul></{tag}>"
+        )
+        return html, "\n".join([title, body, *heads, *map("\n".join, rows), *entries])
+
+    cases = [(f"//of{size}.example/", *page(n)) for size in (5, 500) for n in range(size)]
+    assert wrongly_extracted(spark, cases) == 0
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

@@ -12,6 +12,7 @@ import xxhash
 
 PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 LAYOUT_TAGS = frozenset("article center div form main table tbody td tr".split())
+_LISTING_TAGS = frozenset("dl ol table ul".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _OTHER_BLOCK_TAGS = frozenset(
     "address caption dd details dl dt fieldset figcaption figure header hgroup li ol section "
@@ -51,6 +52,8 @@ class Element:
     parent: Element | None
     is_furniture: bool = False
     in_article: bool = False
+    # The path of the nearest table or list around it, unless that only lays out its article.
+    listing: int | None = None
     children: list[Element] = field(default_factory=list)
     n_labelled: Counter[str] = field(default_factory=Counter)
 
@@ -147,6 +150,8 @@ class _PageBuilder(HTMLParser):
 
         element = Element(tag, label, path, parent)
         element.in_article = parent.in_article or tag == "article"
+        if tag != "article":
+            element.listing = path if tag in _LISTING_TAGS else parent.listing
         element.is_furniture = (
             tag in _FURNITURE_TAGS
             or not _FURNITURE_NAMES.isdisjoint(names)

@@ -78,10 +78,10 @@ def extract_main_text(
     """Add to rows of ``url`` and ``html`` the ``text`` of the article, one block on each line.
 
     A branch is removed if all of it has less than ``threshold`` times the importance of the page's
-    best text. An article always keeps its headline, and loses only passages that other articles of
-    its site repeat. Character references are decoded and white space is collapsed. A null or empty
-    page, or one with nothing but furniture, gives an empty text. Pages without a host form one
-    site. Copies of a page count once, and each gets its text.
+    best text. An article always keeps its headline and its tables of figures, and loses only
+    passages that other articles of its site repeat. Character references are decoded and white
+    space is collapsed. A null or empty page, or one with nothing but furniture, gives an empty
+    text. Pages without a host form one site. Copies of a page count once, and each gets its text.
     """
     host, tree, salt = (free_name(pages, name) for name in ("_host", "_tree", "_page"))
     trees = site_style_trees(pages, min_share).toDF(host, tree)
@@ -187,8 +187,9 @@ def _observe(page: Page) -> tuple[int, tuple]:
 
 
 def _passages(blocks: list[Block]) -> list[int]:
-    """Hash for each block its passage: all the text that the page has at the same node."""
-    paths, texts = [block.element.path for block in blocks], defaultdict(list)
+    """Hash for each block its passage: its whole table or list, or else all text at its node."""
+    paths = [block.element.listing or block.element.path for block in blocks]
+    texts = defaultdict(list)
     for path, block in zip(paths, blocks):
         texts[path].append(block.text)
     hashes = {path: hash_of("\n".join(["", *parts]), path) for path, parts in texts.items()}
@@ -196,22 +197,40 @@ def _passages(blocks: list[Block]) -> list[int]:
 
 
 def _features(page: Page) -> Counter[tuple[int, int, int, int]]:
-    """A short block is its words, with numbers made alike; a long one is one heavy feature."""
+    """A short block is its words; a long one is one heavy feature.
+
+    Single figures recur by chance, so they repeat only if all those of their passage do. Other
+    numbers outside an article are made alike, as the counters and dates of a template's phrases.
+    """
     features = Counter()
     # The feature of a page count is the parent.
     for element in page.elements:
         features[element.path, _PAGES, element.parent.path if element.parent else -1, 0] = 1
     for element in {element.path: element for element in page.elements}.values():
         features[element.path, _STYLE, hash_of(element.style), 0] = 1
-    for element, text, _ in page.blocks:
-        if (n_words := text.count(" ") + 1) > _MAX_SHORT_BLOCK:
+    figures = []
+    for block in page.blocks:
+        element, text, _ = block
+        if (n_words := _n_words(block)) > _MAX_SHORT_BLOCK:
             features[element.path, _CONTENT, hash_of(text), n_words] += 1
+        elif _is_figure(block):
+            figures.append(block)
         else:
-            words = _DIGITS.sub("0", text.lower()).split()
+            words = (text if element.in_article else _DIGITS.sub("0", text)).lower().split()
             features.update((element.path, _CONTENT, hash_of(word), 1) for word in words)
+    for block, passage in zip(figures, _passages(figures)):
+        features[block.element.path, _CONTENT, hash_of(block.text, passage), _n_words(block)] += 1
     return features
 
 
+def _is_figure(block: Block) -> bool:
+    """Tell whether a short block is mostly numbers; half is enough in a table or list: "3 kg"."""
+    if (n_words := _n_words(block)) > _MAX_SHORT_BLOCK or not _DIGITS.search(block.text):
+        return False
+    n_numbers = sum(1 for word in block.text.split() if _DIGITS.search(word))
+    return 2 * n_numbers >= n_words if block.element.listing else 2 * n_numbers > n_words
+
+
 def _composite_importance(nodes: list[dict]) -> list[dict]:
     """Work from the leaves up. A node's own text counts as one more child."""
     children = defaultdict(list)
@@ -260,7 +279,8 @@ def _without_template(
     passages, sizes, kept = _passages(article), Counter(), set()
     for block, passage in zip(article, passages):
         sizes[passage] += _n_words(block)
-        if passage not in site or best[block.element] >= floor or block.element.tag == "h1":
+        is_template = passage in site and best[block.element] < floor
+        if not is_template or block.element.tag == "h1" or _is_figure(block):
             kept.add(passage)
     own = [_n_words(b) for b, p in zip(article, passages) if p in kept and b.element.tag != "h1"]
     [(story, _)] = sizes.most_common(1)
