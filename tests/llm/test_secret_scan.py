@@ -79,6 +79,19 @@ def test_the_corpus_ranks_words_but_not_keys(spark):
     assert frequent_words(docs, 2) == ["one", "bee"]
 
 
+@pytest.mark.parametrize(
+    ("text", "words"),
+    [("pwd: {0}, yes {0}. Hello hello", ["hello"]), ("Hello {1}, pwd: {0}", ["hello", "pwd"])],
+)
+def test_a_password_is_found_in_every_exact_or_near_copy(spark, text, words):
+    password = "xkqjzvwmtrbl"  # Made up for the test.
+    docs = documents(spark, [(number, text.format(password, number)) for number in range(20)])
+    known = frequent_words(docs)
+    assert known == words
+    rows = scan_secrets(docs, known).collect()
+    assert [[row.text[s.start : s.end] for s in row.secrets] for row in rows] == [[password]] * 20
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert scan_secrets(docs, frequent_words(docs)).collect() == []

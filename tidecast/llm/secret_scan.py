@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tidecast.llm.guesses import MAX_WORD_LENGTH, MIN_WORD_LENGTH, guess_cost
-from tidecast.llm.scratch import Scratch
+from tidecast.llm.rows import content_key
+from tidecast.llm.scratch import Scratch, broadcast_if_small
 from tidecast.llm.words import plain_words
 
 # Each known format, with the fewest characters that the value in a match must have.
@@ -54,6 +55,8 @@ _PATTERNS = [
     *((kind, re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in FORMATS.items()),
     *((GUESSED_KIND, re.compile(pattern, re.ASCII), 1) for pattern in _CONTEXTS),
 ]
+_ANY_PATTERN = "|".join(pattern.pattern for _, pattern, _ in _PATTERNS)
+_KEY_ROW_BYTES = 32
 _SPANS = pa.list_(
     pa.struct(
         {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_cost": pa.float64()}
@@ -62,16 +65,21 @@ _SPANS = pa.list_(
 
 
 def frequent_words(docs: DataFrame, n_words: int = 30_000) -> list[str]:
-    """Count the words of all texts and return the ``n_words`` commonest, ties by spelling."""
-    counts = (
-        docs.select(F.explode(plain_words(F.col("text"))).alias("word"))
-        .where(F.length("word").between(MIN_WORD_LENGTH, MAX_WORD_LENGTH))
-        .groupBy("word")
-        .count()
-    )
+    """Return the ``n_words`` commonest words of the distinct texts, ties by spelling.
+
+    Values in a credential's context are not counted, so a password stays hard to guess however
+    often it has leaked.
+    """
     # A leaked key must not become a known word: words have no digits, and occur more than once.
     is_word = F.when(F.col("count") > 1, ~F.col("word").rlike(r"\p{N}"))
     with Scratch(docs.sparkSession, "frequent-words") as scratch:
+        counts = (
+            _without_values(_distinct_texts(docs, scratch))
+            .select(F.explode(plain_words(F.col("text"))).alias("word"))
+            .where(F.length("word").between(MIN_WORD_LENGTH, MAX_WORD_LENGTH))
+            .groupBy("word")
+            .count()
+        )
         counts = scratch.store(counts.where(is_word))
         # Without a cut at the least count on the list, every task would send a full list.
         histogram = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count"))
@@ -83,6 +91,33 @@ def frequent_words(docs: DataFrame, n_words: int = 30_000) -> list[str]:
         return [row.word for row in commonest.limit(n_words).collect()]
 
 
+def _distinct_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Find the copies by their digests, so that only copied texts need to be shuffled."""
+    texts = docs.select("text", content_key("text").alias("key"))
+    copied = scratch.store(texts.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    copied = broadcast_if_small(copied, copied.count() * _KEY_ROW_BYTES)
+    once_each = texts.join(copied, "key", "left_semi").select("text").distinct()
+    return texts.join(copied, "key", "left_anti").select("text").union(once_each)
+
+
+def _without_values(texts: DataFrame) -> DataFrame:
+    @F.arrow_udf("string")
+    def blank(batch: pa.Array) -> pa.Array:
+        suspect = pc.match_substring_regex(batch, _ANY_PATTERN).fill_null(False)
+        blanked = [_blank_values(text.as_py()) for text in batch.filter(suspect)]
+        return pc.replace_with_mask(batch, suspect, pa.array(blanked, batch.type))
+
+    return texts.select(blank("text").alias("text"))
+
+
+def _blank_values(text: str) -> str:
+    pieces, covered_to = [], 0
+    for start, end in sorted((end - len(value), end) for _, _, end, value in _candidates(text)):
+        pieces.append(text[covered_to:start])
+        covered_to = max(covered_to, end)
+    return " ".join([*pieces, text[covered_to:]])
+
+
 def scan_secrets(docs: DataFrame, words: Sequence[str] = (), min_cost: float = 8.0) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``guess_cost`` of every finding.
 
@@ -95,11 +130,10 @@ def scan_secrets(docs: DataFrame, words: Sequence[str] = (), min_cost: float = 8
     shuffle, so repeated rows and null ids need no care.
     """
     ranks = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_PASSWORDS, *words]), 1)}
-    any_pattern = "|".join(pattern.pattern for _, pattern, _ in _PATTERNS)
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def scan(texts: pa.Array) -> pa.Array:
-        suspect = pc.match_substring_regex(texts, any_pattern).to_pylist()
+        suspect = pc.match_substring_regex(texts, _ANY_PATTERN).to_pylist()
         found = [
             _findings(texts[row].as_py(), ranks, min_cost) if matches else []
             for row, matches in enumerate(suspect)
