@@ -39,7 +39,7 @@ def test_planted_items_are_found_and_clean_texts_are_left(spark):
         within(item[:70]): [],
         within(template): [],
         within(item[::-1]): [],
-        "too short": [],
+        "too short": [(3, 1.0, 0, 2)],
         "": [],
         None: [],
     }
@@ -52,6 +52,29 @@ def test_planted_items_are_found_and_clean_texts_are_left(spark):
     assert_columns_survive(found)
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    # The items are made up for the test.
+    unspaced = "哪一座山在冬天最高"
+    items = ["Zorblat", "Who built Quux Tower?", unspaced, "青山", "?!"]
+    cases = {
+        "a ZORBLAT, and a zorblat": [(0, 1.0, 1, 1)],
+        "so who built quux tower": [(1, 1.0, 1, 4)],
+        "Who built Quux Tower? Zorblat.": [(0, 1.0, 4, 1), (1, 1.0, 0, 4)],
+        unspaced: [(2, 1.0, 0, 9)],
+        f"abc请问{unspaced}呢是青山吗": [(2, 1.0, 3, 9), (3, 1.0, 14, 2)],
+        "zorblats who built the quux tower": [],
+        "who built quux": [],
+        "?!": [],
+        None: [],
+    }
+    docs = documents(spark, list(enumerate(cases)))
+    benchmark = benchmark_of(spark, list(enumerate(items)))
+    found = find_contamination(docs, benchmark).collect()
+    assert {row.text: list(map(tuple, row.leaks)) for row in found} == cases
+    kept = decontaminate(docs, benchmark).collect()
+    assert {row.text for row in kept} == {text for text, leaks in cases.items() if not leaks}
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(radius=3, n_blocks=4)])
 def test_the_blocks_find_every_fingerprint_within_the_radius(spark, matching):
     rng = random.Random(10)

@@ -10,6 +10,7 @@
 4. The exact weighted Jaccard similarity of the shingles decides each pair.
 
 A shingle weighs less the more items hold it, so the phrases of a question template count little.
+An item with fewer words than a shingle is one shingle of all its words, and is sought verbatim.
 """
 
 from __future__ import annotations
@@ -32,11 +33,17 @@ from tidecast.llm.expressions import (
 )
 from tidecast.llm.rows import attach, content_key, free_name
 from tidecast.llm.scratch import Scratch, broadcast_if_small
-from tidecast.llm.words import as_fraction, plain_words
+from tidecast.llm.words import as_fraction
 
 _FULL_WEIGHT = 1_000
 _BUCKETS_PER_SHINGLE = 32
 _MATCH_BYTES = 100
+# Thai, Lao, Myanmar, Khmer, kana and Han do not mark where words end, so each letter is one.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}"
+    r"\x{31F0}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+_WORD = r"[\p{L}\p{N}&&[^" + _UNSPACED + r"]]+|[\p{L}\p{N}]"
 
 
 @dataclass(frozen=True)
@@ -66,11 +73,13 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. A leak has the ``item_id``, its ``similarity`` and
     the window's ``first_word``, from 0, and ``n_words``; ties go to the longest, then the first
-    window. Words are runs of letters and digits in any case.
+    window. Words are runs of letters and digits in any case, or single letters in scripts without
+    spaces.
 
-    Null and empty texts are clean. Items with fewer words than a shingle are ignored. A document
-    shorter than an item counts as padded with foreign words. Only texts are compared, so null or
-    repeated ids and repeated rows need no care.
+    Null and empty texts are clean. An item with fewer words than a shingle leaks where all its
+    words stand in a row; one without any word matches nothing. A document shorter than an item
+    counts as padded with foreign words. Only texts are compared, so null or repeated ids and
+    repeated rows need no care.
     """
     leaks = _leaks_by_text(docs, benchmark, matching)
     found = attach(docs, content_key("text"), leaks)
@@ -90,7 +99,10 @@ def decontaminate(
 
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     with Scratch(docs.sparkSession, "decontamination") as scratch:
-        items = scratch.store(_item_passages(benchmark, matching))
+        passages, width = _item_passages(benchmark, matching), matching.shingle_words
+        shingled = passages.select("item_id", _shingles(F.col("words"), width).alias("shingles"))
+        items = scratch.store(_as_spans(shingled).where(F.col("length") > 0))
+        short_items = scratch.store(passages.where(F.size("words").between(1, width - 1)))
         windows = scratch.store(_windows(docs, items, matching))
         weights = scratch.store(_shingle_weights(items))
         printed = [scratch.store(_fingerprints(side, weights)) for side in (windows, items)]
@@ -98,36 +110,69 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
         owners = items.select(F.col("span_id").alias("other_id"), "item_id")
         similar = scratch.store(pairs.join(owners, "other_id"))
 
-        n_words = F.col("length") + matching.shingle_words - 1
-        leak = F.struct("item_id", "similarity", "first_word", n_words.alias("n_words"))
-        quality = F.struct("similarity", "length", -F.col("first_word"))
+        n_words = (F.col("length") + width - 1).alias("n_words")
+        matches = windows.join(similar, "span_id").select(
+            "key", "item_id", "similarity", "first_word", n_words
+        )
+        if not short_items.isEmpty():
+            matches = matches.unionByName(_verbatim_matches(docs, short_items))
+        leak = F.struct("item_id", "similarity", "first_word", "n_words")
+        quality = F.struct("similarity", "n_words", -F.col("first_word"))
         best = scratch.keep(
-            windows.join(similar, "span_id")
-            .groupBy("key", "item_id")
-            .agg(F.max_by(leak, quality).alias("leak"))
+            matches.groupBy("key", "item_id").agg(F.max_by(leak, quality).alias("leak"))
         )
     leaks = best.groupBy("key").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
     return broadcast_if_small(leaks, best.count() * _MATCH_BYTES)
 
 
-def _shingles(text: Column, width: int) -> Column:
-    def runs(words: Column) -> Column:
-        starts = indices(0, F.size(words) - width)
-        return F.transform(starts, lambda at: F.xxhash64(*(words[at + n] for n in range(width))))
+def _words(text: Column) -> Column:
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _shingles(words: Column, width: int) -> Column:
+    def runs(bound: Column) -> Column:
+        starts = indices(0, F.size(bound) - width)
+        return F.transform(starts, lambda at: F.xxhash64(*(bound[at + n] for n in range(width))))
 
-    return let(F.transform(plain_words(text), lambda word: F.xxhash64(word)), runs)
+    return let(words, runs)
 
 
 def _item_passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The shingles of each whole item and of its long lines; ``length`` counts them."""
+    """The hashed ``words`` of each whole item and of its long lines."""
     lines = F.filter(
-        F.split("text", "\n"), lambda line: F.size(plain_words(line)) >= matching.min_line_words
+        F.transform(F.split("text", "\n"), _words),
+        lambda line: F.size(line) >= matching.min_line_words,
+    )
+    passages = F.array_distinct(F.array_prepend(lines, _words(F.col("text"))))
+    return benchmark.select("item_id", F.explode(passages).alias("words"))
+
+
+def _verbatim_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Find, in one pass, every place where all the ``words`` of an item stand in a row."""
+    items = items.select(
+        "item_id", F.size("words").alias("n_words"), F.xxhash64("words").alias("shingle")
     )
-    passages = F.transform(
-        F.array_prepend(lines, F.col("text")), lambda text: _shingles(text, matching.shingle_words)
+    by_width = items.groupBy("n_words").count().collect()
+
+    def runs(words: Column, width: int) -> Column:
+        def run(at: Column) -> Column:
+            shingle = F.xxhash64(F.slice(words, at + 1, width)).alias("shingle")
+            return F.struct(at.alias("first_word"), F.lit(width).alias("n_words"), shingle)
+
+        return F.transform(indices(0, F.size(words) - width), run)
+
+    every = let(
+        _words(F.col("text")), lambda words: F.concat(*(runs(words, n) for n, _ in by_width))
+    )
+    texts = docs.select("text", content_key("text").alias("key"))
+    items = broadcast_if_small(items, sum(n for _, n in by_width) * _MATCH_BYTES)
+    return (
+        explode_once(texts, "key", every, "run")
+        .select("key", "run.*")
+        .join(items, ["n_words", "shingle"])
+        .select("key", "item_id", F.lit(1.0).alias("similarity"), "first_word", "n_words")
     )
-    spans = benchmark.select("item_id", F.explode(F.array_distinct(passages)).alias("shingles"))
-    return _as_spans(spans).where(F.col("length") > 0)
 
 
 def _shingle_weights(items: DataFrame) -> DataFrame:
@@ -185,7 +230,7 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
         places = indices(0, F.size(shingles) - 1)
         return let(F.filter(places, lambda at: sizes_at(at) != 0), of_all_sizes)
 
-    shingles = _shingles(F.col("text"), matching.shingle_words)
+    shingles = _shingles(_words(F.col("text")), matching.shingle_words)
     windows = let(F.col("table"), lambda table: let(shingles, lambda own: of_text(table, own)))
     texts = docs.select("text", content_key("text").alias("key"))
     texts = with_table(texts, bucket_table(known, n_buckets))
