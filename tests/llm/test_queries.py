@@ -22,17 +22,19 @@ NOTICES = "CC-BY or the MIT License; all RIGHTS reserved"
 def folder(data_root, tmp_path_factory):
     tables = {
         name: pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
-        for name in ("documents", "embeddings", "pages")
+        for name in ("documents", "embeddings", "pages", "benchmark")
     }
     texts = [None, "", f"é token={MADE_UP_KEY} pwd: k9#Vt2qLw", NOTICES]
     rng, first = np.random.default_rng(0), tables["embeddings"].to_pylist()[0]
+    copied_page = tables["pages"].to_pylist()[0]
     added = {
         "documents": [{"doc_id": -n, "text": text} for n, text in enumerate(texts, 1)],
         "embeddings": [
             first | {"vec_id": -n, "embedding": rng.normal(first["embedding"], 0.01).astype("f4")}
             for n in range(1, 6)
         ],
-        "pages": [{"page_id": -1}],
+        "pages": [{"page_id": -1}, {"page_id": -2, "html": ""}, copied_page | {"page_id": -3}],
+        "benchmark": [{"item_id": -1}],
     }
     path = tmp_path_factory.mktemp("corpus")
     for name, table in tables.items():
@@ -55,6 +57,18 @@ def test_similarity_joins_equal_their_statements(spark, folder, query, statement
     assert_same_rows(found, run_sql(statement, folder))
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
+        (queries.benchmark_matches, queries_sql.BENCHMARK_MATCHES),
+    ],
+    ids=["archives", "search"],
+)
+def test_a_query_equals_its_statement(spark, folder, query, statement):
+    assert_same_rows(query(spark, folder), run_sql(statement, folder))
+
+
 def test_page_texts_are_the_blocks_of_their_articles(spark, folder):
     pages = queries.read_corpus(spark, folder, "pages")
     for page in queries.page_texts(spark, folder).join(pages, "page_id").collect():

@@ -19,6 +19,9 @@ QUERIES = (
     queries.document_secrets,
     queries.document_licenses,
     queries.near_duplicate_embeddings,
+    queries.aligned_tokens,
+    queries.archived_pages,
+    queries.benchmark_matches,
 )
 
 

@@ -13,11 +13,16 @@ from tidecast.llm.embedding_dedup import embedding_components
 from tidecast.llm.html_extraction import extract_main_text
 from tidecast.llm.jaccard_join import Similarity, jaccard_components
 from tidecast.llm.language import fit_language_model, identify_language
+from tidecast.llm.lexical_search import search
 from tidecast.llm.licenses import labels_of, scan_licenses
 from tidecast.llm.line_dedup import remove_similar_lines
 from tidecast.llm.mixing import Recipe, Source, mix_sources
 from tidecast.llm.secret_scan import FORMATS, frequent_words, scan_secrets
 from tidecast.llm.substring_dedup import remove_repeated_strings
+from tidecast.llm.token_alignment import align_tokens, count_links
+from tidecast.llm.token_groups import TokenizerPair
+from tidecast.llm.warc import read_archives, resolve_revisits, write_archives
+from tidecast.session import scratch_path
 from tidecast.sources.tables import table_path
 
 UPSAMPLED = Recipe(volume=1.5, max_epochs=2)
@@ -128,3 +133,31 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links and the group of every vector, at a cosine of 0.98 within its label."""
     linked = embedding_components(read_corpus(spark, data_dir, "embeddings"))
     return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers line up on each document, and how common its links are in the corpus."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    aligned = align_tokens(docs, count_links(docs, TokenizerPair.from_folder()))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    figures = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return aligned.select("doc_id", *figures, digest.alias("groups_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of every web page, as read back from the WARC archives that it is written to."""
+    folder = scratch_path(spark, "archives")
+    write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    return resolve_revisits(read_archives(spark, folder)).select(
+        F.col("page_id").cast("long"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        F.col("original_page_id").cast("long").alias("refers_to"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the terms of each benchmark item best."""
+    docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    return search(docs, benchmark, k=10).select("item_id", F.inline("hits"))

@@ -1,4 +1,4 @@
-"""DuckDB statements, by comparing all pairs, of what the similarity joins in ``queries`` return."""
+"""DuckDB statements, by the plainest means, of what some of the ``queries`` return."""
 
 _COMPONENTS = """reach AS (
     SELECT id, id AS reached FROM nodes
@@ -39,3 +39,40 @@ usable AS (
         AND CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) END >= 0.98
 ), {_COMPONENTS}
 SELECT id AS vec_id, n_links, component_id, id = component_id AS kept FROM linked"""
+
+ARCHIVED_PAGES = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS hex,
+        min(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string(list_transform(range(32), lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+        1 + ((('0x' || substr(hex, 1 + i // 4 * 5, 5))::BIGINT >> (15 - i % 4 * 5)) & 31)]), '')
+        AS payload_digest,
+    CASE WHEN page_id = original THEN 'response' ELSE 'revisit' END AS record_type,
+    nullif(original, page_id) AS refers_to
+FROM payloads"""
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+
+BENCHMARK_MATCHES = f"""
+WITH uses AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY ALL
+), totals AS (SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM uses),
+lengths AS (
+    SELECT doc_id, 25 + 75 * sum(tf) * n_docs // n_terms AS m
+    FROM uses, totals GROUP BY doc_id, n_docs, n_terms
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM uses, totals GROUP BY term, n_docs
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} FROM benchmark)
+    JOIN uses USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""
