@@ -45,6 +45,7 @@ STATEMENTS = {
     readings.refresh_daily_grid: readings_sql.REFRESHED_GRID,
     prices.preprocess_prices_job: prices_sql.DAILY_CLOSING_SERIES,
     prices.load_requested_prices: prices_sql.REQUESTED_PRICES,
+    prices.stored_price_extracts: prices_sql.REQUESTED_PRICES,
     prices.coalesce_sources: prices_sql.FIRST_FEED_PRICES,
     prices.price_csv_round_trip: prices_sql.DISTINCT_BARS,
     prices.regularize_calendars: prices_sql.CALENDAR_GRIDS,

@@ -1,7 +1,8 @@
 """Selecting daily prices from stored bars.
 
 A *bar* has ``bar_id``, ``feed``, ``symbol``, ``trade_date`` and prices. A revision of a date
-arrives under a higher ``bar_id``, and a bar may be delivered more than once.
+arrives under a higher ``bar_id``, and a bar may be delivered more than once. If the bars are those
+of a ``price_store``, only the partitions of the wanted feed and symbols are read.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from tidecast.operators.cleaning import CLOSE_NAMES, coerce_numeric, select_targ
 from tidecast.operators.grids import fill_calendar
 from tidecast.operators.skew import salted_join
 from tidecast.operators.upserts import latest_per_key
+from tidecast.sources.price_store import LAYOUT, near_symbols, of_listed_symbols
 
 PRIMARY, LOCAL, SECONDARY = "primary", "local", "secondary"
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price", "adj_close")
@@ -49,7 +51,7 @@ DEFAULT_DATES = DateRange()
 
 def current_bars(bars: DataFrame) -> DataFrame:
     """Keep the latest version of each dated bar, with its non-finite prices as null."""
-    dated = bars.where(F.isnotnull("trade_date"))
+    dated = bars.where(F.isnotnull("trade_date")).drop(*LAYOUT)
     prices = [name for name in PRICE_COLUMNS if name in bars.columns]
     return coerce_numeric(latest_per_key(dated, BAR_KEYS, ["bar_id"]), prices)
 
@@ -60,7 +62,7 @@ def load_prices(
     """Return the current bars of the primary feed, by default for all symbols and dates."""
     wanted = bars.where(F.col("feed") == PRIMARY)
     if symbols is not None:
-        wanted = wanted.where(F.col("symbol").isin(list(symbols)))
+        wanted = of_listed_symbols(wanted, symbols)
     if dates is not None:
         wanted = wanted.where(dates.contains("trade_date"))
     return current_bars(wanted)
@@ -82,7 +84,7 @@ def requested_prices(requests: DataFrame, bars: DataFrame) -> DataFrame:
     day = F.col("trade_date")
     return salted_join(
         requests,
-        load_prices(bars),
+        load_prices(near_symbols(bars, requests)),
         ["symbol"],
         salt_by=requests.columns,
         rows_per_salt=_REQUESTS_PER_SALT,

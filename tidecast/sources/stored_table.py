@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from tidecast.operators.skew import salted_join
 from tidecast.operators.upserts import latest_per_key
-from tidecast.sources.file_system import FileSystem
 from tidecast.sources.files import keyed_writer
 from tidecast.sources.versions import Version, VersionedFolder
 
@@ -31,9 +30,10 @@ class StoredTable:
     A change is all or nothing. Its ``label`` names the batch or load that it came from, which lets
     a job that is run again find out with ``has`` whether it already made that change.
 
-    Every version has a folder for each hash bucket of ``bucket_by``, by default the first key, and
-    a read of some groups opens only their buckets. The first change fixes ``n_buckets``, by default
-    one for each core.
+    Every version is Parquet partitioned by a hash bucket of ``bucket_by``, by default the first
+    key, and Spark prunes a read of some groups to their buckets. The first change fixes
+    ``n_buckets``, by default one for each core. ``bucket_by`` may instead be an integer expression
+    over the keys, such as a month, each value of which is then a bucket.
 
     Set ``large_groups`` if a group that is read or replaced may hold any share of the rows.
     """
@@ -44,7 +44,7 @@ class StoredTable:
         path: str,
         keys: Sequence[str],
         *,
-        bucket_by: Sequence[str] = (),
+        bucket_by: Sequence[str] | Column = (),
         n_buckets: int | None = None,
         latest_by: Sequence[str] = (),
         large_groups: bool = False,
@@ -57,9 +57,8 @@ class StoredTable:
         self._latest_by = list(latest_by)
         self._large_groups = large_groups
         self._compact_after = compact_after
-        self._files = FileSystem(spark, path)
         self._layouts = VersionedFolder(spark, f"{self.path}/layout")
-        self._bucket_by = list(bucket_by or keys[:1])
+        self._bucket_by = bucket_by
         self._n_buckets_if_new = n_buckets or spark.sparkContext.defaultParallelism
 
     def exists(self) -> bool:
@@ -141,23 +140,21 @@ class StoredTable:
         return self.spark.read.parquet(layout.path).schema, int(layout.label)
 
     def _bucket(self) -> Column:
-        values = [F.col(name).cast("string") for name in self._bucket_by]
+        if isinstance(self._bucket_by, Column):
+            return F.zeroifnull(self._bucket_by).cast("long")
+        values = [F.col(name).cast("string") for name in self._bucket_by or self.keys[:1]]
         return F.pmod(F.xxhash64(*values), self._layout[1])
 
     def _scan(self, versions: Sequence[Version], near: DataFrame | None) -> DataFrame:
         if not versions:
             raise FileNotFoundError(f"{self.path} holds no table yet")
-        paths = [version.path for version in versions]
+        reader = self.spark.read.schema(StructType([*self._layout[0]]).add("_bucket", "long"))
+        # The versions are several roots, for which Spark would otherwise find no partitions.
+        rows = reader.load([v.path for v in versions], "parquet", ignoreInvalidPartitionPaths=True)
         if near is not None:
-            wanted = {
-                f"_bucket={row[0]}" for row in near.select(self._bucket()).distinct().collect()
-            }
-            paths = [
-                f"{path}/{name}"
-                for path in paths
-                for name in wanted.intersection(self._files.names(path, "_bucket=*"))
-            ]
-        return self.spark.read.schema(self._layout[0]).parquet(*paths, recursiveFileLookup=True)
+            wanted = [bucket for (bucket,) in near.select(self._bucket()).distinct().collect()]
+            rows = rows.where(F.col("_bucket").isin(wanted))
+        return rows.drop("_bucket")
 
     def _live_versions(self) -> list[Version]:
         live = []

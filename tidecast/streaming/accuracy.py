@@ -19,14 +19,15 @@ def monthly_errors(
     """Keep ``n``, ``mae`` and ``rmse`` per series, ``model_name`` and ``month``.
 
     A partner may come after any delay, so a stream join would hold both inputs in its state for
-    good. They go to stored tables instead, and a batch scores the months that it touches afresh.
-    Forecasts that agree in series, model, origin and day are one forecast.
+    good. They go to tables partitioned by month instead, and a batch reads and scores only the
+    months that it touches. Forecasts that agree in series, model, origin and day are one forecast.
     """
     spark, month = forecasts.sparkSession, [*keys, "month"]
     score = [*keys, "model_name", "month"]
     table = StoredTable(spark, path, score, bucket_by=keys)
-    issued = StoredTable(spark, f"{path}/forecasts", [*score, "origin", "ds"], bucket_by=keys)
-    observed = StoredTable(spark, f"{path}/actuals", [*month, "ds"], bucket_by=keys)
+    by_month = F.unix_date("month")
+    issued = StoredTable(spark, f"{path}/forecasts", [*score, "origin", "ds"], bucket_by=by_month)
+    observed = StoredTable(spark, f"{path}/actuals", [*month, "ds"], bucket_by=by_month)
 
     def apply(batch: DataFrame, label: str) -> None:
         batch = materialize(batch.distinct())
