@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidecast.operators import cleaning, prices
 from tidecast.operators.extraction import dated_values_of
-from tidecast.operators.grids import carried_forward, regularize
+from tidecast.operators.grids import regularize
+from tidecast.operators.ordering import forward_fill
 from tidecast.operators.triage import detect_price_columns
 from tidecast.session import materialize
 from tidecast.sources.datasets import FILE, Datasets
@@ -56,7 +57,8 @@ def _files_left_out(
 
 
 def _write_filled(slots: DataFrame, keys: Sequence[str], output: Output) -> DataFrame:
-    series = materialize(slots.select(*keys, "ds", carried_forward("y", keys).alias("y")))
+    filled = forward_fill(materialize(slots.select(*keys, "ds", "y")), keys, ["ds"])
+    series = materialize(filled.drop("was_filled"))
     output.csv("processed", series, keys, ["ds"])
     return series
 

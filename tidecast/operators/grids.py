@@ -55,10 +55,12 @@ def _one(unit: str) -> Column:
 def _with_slots(rows: DataFrame, name: str, first: str, last: str, unit: str) -> DataFrame:
     """Repeat each row for the slots in a span. Hours go by day, so that no array grows huge."""
     days = rows.withColumn(name, F.explode(F.sequence(first, last, _one("day"))))
-    if unit == "day":
-        return days
+    return days if unit == "day" else _with_hours(days, name, last)
+
+
+def _with_hours(days: DataFrame, name: str, last: str) -> DataFrame:
     day_end = F.least(F.col(name) + F.expr("INTERVAL 23 HOURS"), last)
-    return days.withColumn(name, F.explode(F.sequence(name, day_end, _one(unit))))
+    return days.withColumn(name, F.explode(F.sequence(name, day_end, _one("hour"))))
 
 
 def fill_calendar(points: DataFrame, keys: Sequence[str], unit: str = "day") -> DataFrame:
@@ -140,7 +142,10 @@ def _calendar_slots(spans: DataFrame, keys: Sequence[str], freqs: Sequence[str])
     def slots(unit: str) -> DataFrame:
         own = [freq for freq in freqs if CALENDARS[freq].unit == unit]
         members = F.array(*[F.when(CALENDARS[freq].keeps(F.col("ds")), freq) for freq in own])
-        every = _with_slots(spans, "ds", "_first", "_last", unit)
+        every = _with_slots(spans, "ds", "_first", "_last", "day")
+        if unit == "hour":
+            # One mistyped year makes a span of millions of hours, so its days are shared out.
+            every = _with_hours(spread(every, *keys, "ds"), "ds", "_last")
         return every.select(*keys, "ds", F.explode(members).alias("freq"))
 
     units = sorted({CALENDARS[freq].unit for freq in freqs})
