@@ -25,6 +25,7 @@ from tidecast.plans import (
 from tidecast.plans.shared_sql import CURRENT_BARS, SERIES
 
 QUERIES = [
+    forecasting.pooled_training_job,
     datasets.folder_summary_job,
     datasets.raw_folder_forecast_job,
     prices.ticker_forecast_job,
@@ -43,6 +44,9 @@ QUERIES = [
     forecasting.backtest_pooled,
     forecasting.series_summary_job,
     forecasting.pooled_forecast,
+    forecasting.custom_model_job,
+    forecasting.trend_changepoints,
+    forecasting.shared_season_forecast,
     forecasting.pooled_forest_forecast,
     forecasting.recurrent_forecast,
     forecasting.recurrent_validation,
@@ -243,6 +247,44 @@ def test_shared_models_start_near_the_last_week(result, daily, name, depth):
     check_first_week(result(name), daily, lambda y: y.iloc[-depth:].count() == depth, 365, 0.5)
 
 
+def test_the_trained_pooled_model_has_leafy_trees_and_beats_last_week(result, sql, daily):
+    rows, split = result("pooled_training_job"), sql(features_sql.TRAINING_SPLIT)
+    scales = split[~split.is_validation].groupby("series_id").y.agg(["std", "count"])
+    validation = split[split.is_validation].join(scales, "series_id", how="inner")
+    rows = rows.merge(validation, how="outer", on=["series_id", "ds", "y"], validate="1:1")
+    assert len(rows) == len(validation) and np.isfinite(rows.prediction).all()
+    assert rows.n_trees.between(1, 500).all() and rows.max_leaves.between(16, 31).all()
+    long = rows[(rows["count"] >= 365) & (rows["std"] > 0)]
+    ours, naive = (((long.y - long[n]) / long["std"]).abs().mean() for n in ("prediction", "lag_7"))
+    assert ours < naive
+
+
+def test_the_supplied_regression_covers_every_stage(result, daily):
+    rows, folds = result("custom_model_job"), result("backtest_pooled")
+    assert np.isfinite(rows.prediction).all()
+    assert not rows.duplicated(["stage", "series_id", "ds"]).any()
+    sizes = rows.stage.value_counts()
+    assert sizes["holdout"] == sum(min(30, max(1, len(y) // 10)) for y in daily.values())
+    assert sizes["forecast"] == 30 * len(daily) and sizes["backtest"] >= folds.n_test.sum()
+
+
+def test_most_slope_changes_are_exactly_zero(result, daily):
+    rows = result("trend_changepoints")
+    n_bends = {name: min(25, y.count() * 4 // 5 - 1) for name, y in daily.items()}
+    assert dict(rows.groupby("series_id").size()) == {k: n for k, n in n_bends.items() if n > 0}
+    assert np.isfinite(rows[["trend", "slope", "slope_change"]]).all(axis=None)
+    assert_mostly(rows.slope_change[rows.series_id.isin(long_and_varying(daily, 100))] == 0)
+
+
+def test_all_series_share_one_weekly_season_in_their_own_units(result, daily):
+    rows = result("shared_season_forecast")
+    assert len(rows) == 30 * sum(y.count() >= 2 for y in daily.values())
+    np.testing.assert_allclose(rows.forecast, rows.trend + rows.weekly + rows.yearly)
+    rows = rows[rows.series_id.isin(long_and_varying(daily, 2))]
+    shared = rows.weekly / [daily[name].std() for name in rows.series_id]
+    assert shared.groupby(rows.ds.dt.weekday).std().max() < 1e-9 < shared.std()
+
+
 def test_the_network_beats_repeating_the_last_value_on_unseen_days(result, daily):
     scores = result("recurrent_validation").set_index("series_id")
     assert_mostly((scores.mae < scores.naive_mae)[long_and_varying(daily, 365)])

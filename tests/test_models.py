@@ -5,20 +5,22 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.builders import KEY, day, rows_of, series, weekly
 from tidecast.jobs import shared_models
-from tidecast.models import evaluation, pooled
+from tidecast.models import evaluation
 from tidecast.models.additive import AdditiveForecaster
+from tidecast.models.boosting import HistogramBoosting
 from tidecast.models.folds import backtest_trees
 from tidecast.models.mllib import MLlibForecaster, random_forest
 from tidecast.models.per_series import TreeForecaster
+from tidecast.models.pooled import PooledForecaster
 from tidecast.models.recurrent import RecurrentForecaster
 from tidecast.models.rules import RuleForecaster, forecast_recursive
 from tidecast.models.trees import Boosting, Forest
-from tidecast.operators.features import COMPACT, SHORT, build_features, training_rows
+from tidecast.operators.features import COMPACT, SHORT, FeatureSet
 from tidecast.operators.grids import future_dates
 from tidecast.operators.splits import Folds
 
@@ -170,30 +172,29 @@ def test_additive_model_fits_constants_and_pairs_and_skips_single_values(spark):
     assert rows_of(forecast, *KEY, "forecast") == [("constant", 0.1), ("pair", pytest.approx(4))]
 
 
-def test_boosting_from_moments_equals_boosting_over_the_rows(spark):
-    values, model = weekly(400, noise=3), pooled.PooledForecaster(COMPACT, n_trees=25, rate=0.3)
-    rows = training_rows(build_features(series(spark, a=values), KEY, COMPACT), COMPACT)
-    rows = rows.withColumn("scale", F.lit(6.0))
-    rule = model.as_rule(F.lit(model.fit(rows.repartition(3))))
-    predicted = [value for _, value in rows_of(rule.predict(rows, rows, KEY), "ds", "forecast")]
+def test_pooled_trees_learn_an_interaction_of_two_lags(spark):
+    # The next step is up if the series has moved the same way over one day and over three.
+    draw, values = np.random.default_rng(0), [0.0, 1.0, 0.5, 2.0]
+    for _ in range(3000):
+        agree = np.sign((values[-1] - values[-2]) * (values[-1] - values[-4]))
+        values.append(values[-1] + agree - 0.5 + draw.normal(0, 0.5))
+    table, features = series(spark, a=values), FeatureSet(lags=(1, 2, 4))
 
-    x = pandas_features(values, COMPACT)[7:-1]
-    bins = np.floor(2 * np.arcsinh(10 * (x[:, 1:] - x[:, :1]) / 6)).clip(-8, 7)
-    label, fitted = np.rint((values[7:] - x[:, 0]) / 6 * 2**20) / 2**20, np.zeros(len(x))
-    splits = [column <= edge for column in bins.T for edge in range(-8, 8)]
-    splits = [left for left in splits if min(left.sum(), (~left).sum()) >= pooled.MIN_LEAF]
-    for _ in range(25):
-        rest = label - fitted
-        trees = [np.where(left, rest[left].mean(), rest[~left].mean()) for left in splits]
-        fitted += 0.3 * trees[np.argmin([np.square(rest - tree).sum() for tree in trees])]
-    np.testing.assert_allclose(predicted, x[:, 0] + 6 * fitted)
+    def error(max_leaves):
+        model = PooledForecaster(HistogramBoosting(12, 0.6, max_leaves), features)
+        rows = model.prepare(table, KEY).withColumn("scale", F.lit(1.0))
+        split = rows.withColumn("is_test", F.col("ds") >= day(2500))
+        return evaluation.evaluate(split, KEY, model, "one_step").scores.first().rmse
+
+    assert error(8) < 0.6 and error(2) > 0.8
 
 
 def test_pooled_backtest_lets_no_series_leak_the_future(spark):
     def scores(other):
-        table, model = series(spark, a=weekly(330), other=other), pooled.PooledForecaster(COMPACT)
-        result = pooled.backtest_pooled(table, KEY, model, Folds(200, 30, 100))
-        return rows_of(result.where("series_id = 'a'").drop("series_id"))
+        table, model = series(spark, a=weekly(330), other=other), PooledForecaster(features=SHORT)
+        result = evaluation.backtest_by_date(table, KEY, model, Folds(200, 30, 100))
+        own = result.where("series_id = 'a'")
+        return rows_of(own, "cut_date", "n_train", "n_test", "baseline_mae", "mae")
 
     calm, wild = scores(weekly(330, 1)), scores([*weekly(200, 1), *weekly(130, 2, noise=50)])
     assert [row[:3] for row in calm] == [(day(200), 193, 30), (day(300), 293, 30)]
@@ -220,16 +221,17 @@ def test_pooled_trees_forecast_each_series_in_its_own_units(two_scales, output):
     assert_continues_the_pattern(forecast, 7)
     assert forecasts_of(forecast, "flat") == [3] * 7
     assert output.load_models("scales").count() == 5
-    assert any(output.load_models("pooled_model").first().effects)
+    assert any(output.load_models("pooled_model").first().leaf_values)
 
 
 def test_an_mllib_regressor_forecasts_and_can_be_loaded(two_scales, output):
     model = MLlibForecaster(random_forest(n_trees=5, max_depth=4), COMPACT)
-    forecast = shared_models.forecast_with_mllib(
-        two_scales, KEY, output, model, source="test", horizon=7
+    forecast = shared_models.forecast_pooled(
+        two_scales, KEY, output, source="test", horizon=7, model=model
     )
     assert_continues_the_pattern(forecast, 7)
-    assert RandomForestRegressionModel.load(output.path("mllib_model")).getNumTrees == 5
+    saved = PipelineModel.load(output.load_models("pooled_model").first().path)
+    assert saved.stages[0].getNumTrees == 5
 
 
 def test_the_recurrent_network_learns_the_pattern(two_scales, output):

@@ -1,7 +1,9 @@
-"""Small helpers for naming columns."""
+"""Small helpers for naming and building columns."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,14 @@ def as_column(column: Column | str) -> Column:
 def named(name: str) -> Column:
     """Select a column by its literal name, even if that holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``; inside a lambda it would run for each element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def constant_array(numbers: Iterable[float], kind: str) -> Column:
+    """Return an array of any length as one literal, where ``lit`` would make one per number."""
+    spelled = F.split(F.lit(",".join(map(str, numbers))), ",")
+    return F.array_remove(spelled, "").cast(f"array<{kind}>")

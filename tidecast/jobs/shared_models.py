@@ -11,10 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidecast.models.mllib import MLlibForecaster
-from tidecast.models.pooled import PooledForecaster
+from tidecast.functions.numbers import finite
+from tidecast.models.boosting import HistogramBoosting
+from tidecast.models.pooled import PooledForecaster, series_ends
 from tidecast.models.recurrent import RecurrentForecaster
+from tidecast.models.scaling import Anchored, Standardised
 from tidecast.operators.features import (
+    STANDARD,
     FeatureSet,
     build_features,
     recent_values,
@@ -24,10 +27,13 @@ from tidecast.operators.features import (
     without_gaps,
 )
 from tidecast.operators.grids import DEFAULT_HORIZON
-from tidecast.session import materialize, side_by_side, spread
+from tidecast.operators.metrics import forecast_metrics
+from tidecast.operators.splits import at_least, chronological_split
+from tidecast.session import materialize, side_by_side
 from tidecast.sources.outputs import Output
 
-POOLED_MODEL = PooledForecaster()
+POOLED_MODEL = PooledForecaster(scaling=Anchored())
+EARLY_STOPPING = HistogramBoosting(n_trees=500, rate=0.05, patience=50)
 RECURRENT_MODEL = RecurrentForecaster()
 
 
@@ -35,26 +41,6 @@ def _starts(series: DataFrame, scales: DataFrame, keys: Sequence[str], depth: in
     return without_gaps(recent_values(series, keys, depth), depth).join(scales, list(keys))
 
 
-def _scaled_rows(series: DataFrame, keys: Sequence[str], features: FeatureSet) -> DataFrame:
-    """Take each series' scale in the shuffle that its features need anyway."""
-    scale = F.stddev_pop("y").over(Window.partitionBy(*keys))
-    scaled = build_features(series, keys, features).withColumn("scale", scale)
-    return training_rows(scaled, features)
-
-
-def _scaled_starts(
-    series: DataFrame, keys: Sequence[str], depth: int, output: Output, source: str
-) -> DataFrame:
-    """Reduce every series to its scale and its latest values, and save them as ``scales``."""
-    newest_first = F.sort_array(F.collect_list(F.struct("ds", "y")), asc=False)
-    ends = spread(series, *keys).groupBy(*keys).agg(
-        F.stddev_pop("y").alias("scale"),
-        F.max("ds").alias("last_day"),
-        F.slice(newest_first["y"], 1, depth).alias("recent"),
-    )
-    return without_gaps(output.save_models(ends, source, "scales").select(ends.columns), depth)
-
-
 def forecast_pooled(
     series: DataFrame,
     keys: Sequence[str],
@@ -64,33 +50,56 @@ def forecast_pooled(
     horizon: int = DEFAULT_HORIZON,
     model: PooledForecaster = POOLED_MODEL,
 ) -> DataFrame:
-    """Forecast with boosted trees, saved as ``pooled_model`` with each series' ``scales``."""
+    """Forecast with one model, saved as ``pooled_model`` with each series' ``scales``."""
+    depth, scale = model.features.depth, F.stddev_pop("y").over(Window.partitionBy(*keys))
     steps = [
-        partial(model.fit, _scaled_rows(series, keys, model.features)),
-        partial(_scaled_starts, series, keys, model.features.depth, output, source),
+        partial(model.fit, model.prepare(series, keys).withColumn("scale", scale), keys),
+        partial(output.save_models, series_ends(series, keys, depth), source, "scales"),
     ]
-    fitted, starts = side_by_side(output.spark, steps)
-    effects = F.lit(fitted)
-    one_row = output.spark.range(1, numPartitions=1)
-    output.save_models(one_row.select(effects.alias("effects")), source, "pooled_model")
-    forecasts = model.as_rule(effects).project(starts, keys, horizon)
-    return output.table("forecast", forecasts)
+    models, ends = side_by_side(output.spark, steps)
+    output.save_models(models, source, "pooled_model")
+    return output.table("forecast", model.project(models, without_gaps(ends, depth), keys, horizon))
 
 
-def forecast_with_mllib(
+def train_pooled(
     series: DataFrame,
     keys: Sequence[str],
     output: Output,
-    model: MLlibForecaster,
     *,
     source: str,
-    horizon: int = DEFAULT_HORIZON,
+    learner: HistogramBoosting = EARLY_STOPPING,
+    features: FeatureSet = STANDARD,
 ) -> DataFrame:
-    """Forecast with an MLlib regressor, saved as ``mllib_model`` with each series' ``scales``."""
-    fitted = model.fit(_scaled_rows(series, keys, model.features))
-    output.save_ml_model("mllib_model", fitted)
-    starts = _scaled_starts(series, keys, model.features.depth, output, source)
-    return output.table("forecast", model.forecast(fitted, starts, keys, horizon))
+    """Boost on the first 80% of every series' complete rows; the rest choose the model's size.
+
+    Returns those validation rows with their one-step ``forecast``, and the model's ``n_trees`` and
+    ``max_leaves``. Writes ``pooled_model``, each series' ``scales`` and ``validation_scores``, and
+    ``validation_errors``: the standardised squared error after every tree that was grown.
+    """
+    model = PooledForecaster(learner, features, Standardised())
+    complete = at_least(training_rows(build_features(series, keys, features), features), keys, 2)
+    rows = materialize(_standardised(chronological_split(complete, keys), keys))
+    output.save_models(rows.select(*keys, "level", "scale").distinct(), source, "scales")
+    models = output.save_models(model.fit(rows, keys), source, "pooled_model")
+    errors = F.posexplode("validation_errors").alias("n_trees", "squared_error")
+    output.csv("validation_errors", models.select(errors))
+
+    kept = models.select("n_trees", "max_leaves")
+    sizes = dict(zip(kept.columns, map(F.lit, kept.first() or (0, 0))))
+    predicted = model.predict(models, rows.where(F.col("is_validation")), keys)
+    predicted = materialize(predicted.select(*keys, "ds", "y", "forecast"))
+    output.csv("validation_scores", forecast_metrics(predicted, keys))
+    return predicted.withColumns(sizes)
+
+
+def _standardised(split: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the training targets' mean as ``level`` and their deviation, or 1, as ``scale``."""
+    whole, target = Window.partitionBy(*keys), F.when(~F.col("is_validation"), F.col("y"))
+    lowest = F.min(target).over(whole)
+    varies = lowest < F.max(target).over(whole)
+    level = F.when(varies, finite(F.avg(target).over(whole))).otherwise(lowest)
+    scale = F.when(varies, F.stddev_samp(target).over(whole)).otherwise(1.0)
+    return split.withColumns({"level": level, "scale": scale})
 
 
 def forecast_recurrent(

@@ -1,4 +1,4 @@
-"""What holdouts, backtests and jobs expect of a per-series model."""
+"""What holdouts, backtests and jobs expect of a model."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ FEATURE_ROW_OFFSETS = {"next": 0, "last": 1}
 
 
 class Forecaster(Protocol):
-    """A kind of model. Its fitted instances are rows of a table, one per key."""
+    """A kind of model. Its fitted instances are rows of a table: one per key, or one for all."""
 
     @property
     def name(self) -> str:

@@ -1,26 +1,23 @@
-"""Any MLlib regressor as one model for all series, for learners that need deep trees."""
+"""Any MLlib regressor as one model for all series."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.models.scaling import (
-    OUTLIER_LIMIT,
-    clipped,
-    in_own_units,
-    scaled_inputs,
-    scaled_label,
-)
-from tidecast.operators.features import STANDARD, FeatureSet
+from tidecast.models.binned import GRID
+from tidecast.models.pooled import PooledForecaster, model_number, series_ends
+from tidecast.models.scaling import Values
 from tidecast.operators.grids import DEFAULT_HORIZON, check_horizon, dated_forecasts
-from tidecast.session import materialize
+from tidecast.session import materialize, shared_folder
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -37,42 +34,79 @@ def random_forest(n_trees: int = 100, max_depth: int = 8) -> Estimator:
 
 
 @dataclass(frozen=True)
-class MLlibForecaster:
-    """A ``learner`` that reads the columns ``features`` and ``label``, over scaled features.
+class MLlibForecaster(PooledForecaster):
+    """A ``learner`` that is an estimator of the columns ``features`` and ``label``.
 
-    Features and labels count as at most ``outlier_limit`` scales; None lifts that limit.
+    Fitted models are saved under ``folder``, by default the cluster's shared one. A model's row has
+    the ``path`` from which ``PipelineModel`` loads it.
     """
 
-    learner: Estimator
-    features: FeatureSet = STANDARD
-    outlier_limit: float | None = OUTLIER_LIMIT
-
-    def fit(self, rows: DataFrame) -> Model:
-        """Train on complete feature rows that have a ``scale``."""
-        vector = self._vector(scaled_inputs(self.features)).alias("features")
-        examples = rows.select(
-            vector, scaled_label(self.features, self.outlier_limit).alias("label")
-        )
-        return self.learner.fit(materialize(examples))
+    folder: str | None = None
+
+    @property
+    def name(self) -> str:
+        """What the model is called in results."""
+        return f"pooled_{type(self.learner).__name__}"
+
+    def fit(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Train on the complete rows, one model after the other."""
+        spark, saved = rows.sparkSession, []
+        label = F.rint(F.col("label") * GRID) / GRID
+        ready = {"features": array_to_vector("features"), "label": label}
+        examples = self._examples(rows, keys).where(~F.col("is_validation"))
+        examples = materialize(examples.withColumns(ready))
+        for (number,) in examples.select("model").distinct().collect():
+            path = f"{self.folder or shared_folder(spark)}/mllib-{uuid.uuid4().hex}"
+            Pipeline(stages=[self.learner]).fit(examples.where(F.col("model") == number)).save(path)
+            saved.append((number, path, self.name))
+        return spark.createDataFrame(saved, "model long, path string, model_name string")
+
+    def predict(self, models: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``forecast`` to the rows that have a model, missing features counting as 0."""
+        values = self._own_values()
+        parts = [self._apply(model, own, values) for model, own in _paired(models, rows, keys)]
+        return reduce(DataFrame.union, parts, rows.withColumn("forecast", F.lit(0.0)).limit(0))
 
     def forecast(
-        self, model: Model, starts: DataFrame, keys: Sequence[str], horizon: int = DEFAULT_HORIZON
+        self, models: DataFrame, history: DataFrame, future: DataFrame, keys: Sequence[str]
+    ) -> DataFrame:
+        """Forecast recursively. A series needs no history, as it can borrow the model."""
+        horizon = future.agg(F.max("step")).first()[0] or 1
+        known = series_ends(history, keys, self.features.depth)
+        ends = future.select(*keys).distinct().join(known, list(keys), "left")
+        return future.join(self.project(models, ends, keys, horizon).drop("ds"), [*keys, "step"])
+
+    def project(
+        self,
+        models: DataFrame,
+        ends: DataFrame,
+        keys: Sequence[str],
+        horizon: int = DEFAULT_HORIZON,
     ) -> DataFrame:
-        """Forecast recursively from gap-free ``recent_values`` with a ``scale``.
-
-        Each step advances all series at once, without a shuffle.
-        """
-        values = self.features.after(F.col("recent"))
-        vector = self._vector(scaled_inputs(self.features, values))
-        forecast = in_own_units(F.col("prediction"), values[self.features.names[0]])
-        advanced = F.concat(F.array(forecast), "recent").alias("recent")
-        state = starts
-        for done in range(check_horizon(horizon)):
-            if done % _STEPS_PER_CHECKPOINT == 0:
-                state = materialize(state)
-            predicted = model.transform(state.withColumn("features", vector))
-            state = predicted.select(*keys, "last_day", "scale", advanced)
-        return dated_forecasts(state, keys, F.reverse(F.slice("recent", 1, horizon)))
-
-    def _vector(self, inputs: Sequence[Column]) -> Column:
-        return array_to_vector(F.array(*[clipped(value, self.outlier_limit) for value in inputs]))
+        """Forecast the days that follow ``series_ends``; each step advances all series at once."""
+        values, states = self.features.after(F.col("recent")), [ends.limit(0)]
+        advanced = F.array_prepend(F.coalesce("recent", F.array()), F.col("forecast"))
+        for model, state in _paired(models, ends, keys):
+            for done in range(check_horizon(horizon)):
+                if done % _STEPS_PER_CHECKPOINT == 0:
+                    state = materialize(state)
+                predicted = self._apply(model, state, values)
+                state = predicted.withColumn("recent", advanced).drop("forecast")
+            states.append(state)
+        path = F.reverse(F.slice("recent", 1, horizon))
+        return dated_forecasts(reduce(DataFrame.union, states), keys, path)
+
+    def _apply(self, model: PipelineModel, rows: DataFrame, values: Values) -> DataFrame:
+        values = {name: F.zeroifnull(value) for name, value in values.items()}
+        vector = array_to_vector(F.array(self.scaling.inputs(self.features, values)))
+        forecast = self.scaling.restore(F.col("prediction"), values).alias("forecast")
+        return model.transform(rows.withColumn("features", vector)).select(*rows.columns, forecast)
+
+
+def _paired(
+    models: DataFrame, rows: DataFrame, keys: Sequence[str]
+) -> list[tuple[PipelineModel, DataFrame]]:
+    return [
+        (PipelineModel.load(row.path), rows.where(model_number(keys) == row.model))
+        for row in models.collect()
+    ]

@@ -203,13 +203,13 @@ def recursive_path(
     path, known = np.full(horizon + reach, np.nan), known[:reach]
     path[horizon : horizon + len(known)] = known
     for at in reversed(range(horizon)):
-        row = feature_matrix(path[None, at + 1 + offset :], features)
+        row = _next_features(path[None, at + 1 + offset :], features)
         path[at] = trees.predict(_zeroed(row))[0]
     return path[horizon - 1 :: -1]
 
 
-def feature_matrix(earlier: np.ndarray, features: FeatureSet) -> np.ndarray:
-    """Compute the features of days from a row of earlier values for each, newest first."""
+def _next_features(earlier: np.ndarray, features: FeatureSet) -> np.ndarray:
+    """Compute features from values that the task itself has just forecast, newest first."""
     return np.column_stack(
         [
             *(earlier[:, k - 1] for k in features.lags),

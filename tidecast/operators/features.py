@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -103,7 +103,12 @@ def build_raw_features(
 
 
 def training_rows(rows: DataFrame, features: FeatureSet) -> DataFrame:
-    """Keep the rows that have ``y`` and every feature, which drops a series' warm-up."""
+    """Keep the complete rows, which drops a series' warm-up."""
+    return rows.where(is_complete(features))
+
+
+def is_complete(features: FeatureSet) -> Column:
+    """Tell whether a row has ``y`` and every feature."""
     # Spark computes what a filter tests a second time, so test only what the rest follows from.
     widest_mean = max(features.means, default=0)
     decisive = [
@@ -111,7 +116,7 @@ def training_rows(rows: DataFrame, features: FeatureSet) -> DataFrame:
         *(f"roll_mean_{m}" for m in features.means if m == widest_mean),
         *(f"roll_std_{m}" for m in features.deviations if m > widest_mean),
     ]
-    return rows.dropna(subset=["y", *decisive])
+    return reduce(and_, (F.isnotnull(F.nanvl(name, F.lit(None))) for name in ("y", *decisive)))
 
 
 def fill_features(rows: DataFrame, features: FeatureSet) -> DataFrame:

@@ -39,19 +39,24 @@ def root_mean_square(mean_square: Column, mae: Column) -> Column:
     return F.greatest(F.sqrt(mean_square), mae)
 
 
-def forecast_metrics(
-    pairs: DataFrame, groups: Sequence[str], predicted: str = "forecast"
-) -> DataFrame:
-    """Score each group of pairs: ``n``, ``mae``, ``rmse`` and ``mape`` in percent."""
+def error_figures(predicted: str = "forecast") -> list[Column]:
+    """Return the aggregates ``mae``, ``rmse`` and ``mape``, in percent."""
     error = F.col("y") - F.col(predicted)
     relative = F.abs(F.try_divide(error, F.col("y") + MAPE_OFFSET))
     mae = mean_absolute_error(predicted)
-    return pairs.groupBy(*groups).agg(
-        F.count(error).alias("n"),
+    return [
         mae.alias("mae"),
         root_mean_square(F.avg(error * error), mae).alias("rmse"),
         F.when(F.count(relative) == F.count(error), 100 * F.avg(relative)).alias("mape"),
-    )
+    ]
+
+
+def forecast_metrics(
+    pairs: DataFrame, groups: Sequence[str], predicted: str = "forecast"
+) -> DataFrame:
+    """Score each group of pairs: ``n`` and the ``error_figures``."""
+    n_pairs = F.count(F.col("y") - F.col(predicted)).alias("n")
+    return pairs.groupBy(*groups).agg(n_pairs, *error_figures(predicted))
 
 
 def error_by_horizon(forecasts: DataFrame, actuals: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from tidecast.session import spread
 TRAINING_SHARE = 0.8
 MIN_POINTS = 30
 MIN_TRAINING_ROWS = 8
+CUT_DATE = "cut_date"
 
 _ROWS_PER_STRETCH = 512
 
@@ -97,6 +98,29 @@ def rolling_origin_folds(series: DataFrame, keys: Sequence[str], folds: Folds) -
     )
 
 
+def cut_dates(series: DataFrame, folds: Folds) -> range:
+    """Return the origins, in days since 1970, if ``folds`` counts days from the table's first."""
+    first, last = series.agg(F.unix_date(F.min("ds")), F.unix_date(F.max("ds"))).first()
+    if first is None:
+        return range(0)
+    return range(first + folds.initial, last - folds.horizon + 2, folds.step)
+
+
+def folds_by_date(rows: DataFrame, cuts: range, folds: Folds) -> DataFrame:
+    """Repeat each row for every one of the ``cuts`` that uses it: ``cut_date`` and ``is_test``."""
+    offset = F.unix_date("ds") - cuts.start
+    first = F.greatest(F.floor((offset - folds.horizon) / cuts.step) + 1, F.lit(0))
+    last = F.lit(len(cuts) - 1)
+    if folds.max_train is not None:
+        last = F.least(last, F.floor((offset + folds.max_train) / cuts.step))
+    cut = F.date_from_unix_date((cuts.start + F.col("_fold") * cuts.step).cast("int"))
+    return (
+        rows.withColumn("_fold", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .withColumns({CUT_DATE: cut, "is_test": F.col("ds") >= cut})
+        .drop("_fold")
+    )
+
+
 def series_eligibility(
     rows: DataFrame,
     keys: Sequence[str],

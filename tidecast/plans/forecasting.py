@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 
 from tidecast.jobs import shared_models
 from tidecast.jobs.backtests import resumable_backtest
+from tidecast.jobs.model_trial import try_model
 from tidecast.jobs.series_summary import SERIES_FIGURES, summarize_series
-from tidecast.models import evaluation, pooled
-from tidecast.models.additive import AdditiveForecaster
+from tidecast.models import evaluation
+from tidecast.models.additive import PUBLISHED_PRIORS, AdditiveForecaster, changepoints
 from tidecast.models.base import FEATURE_ROW_OFFSETS
+from tidecast.models.least_squares import LeastSquares
 from tidecast.models.mllib import MLlibForecaster, random_forest
 from tidecast.models.per_series import TreeForecaster
+from tidecast.models.pooled import PooledForecaster
 from tidecast.models.rules import BASELINE, RuleForecaster, forecast_recursive
+from tidecast.models.scaling import Anchored, Unscaled
+from tidecast.models.shared_seasons import SharedSeasonForecaster
 from tidecast.models.trees import Boosting, Forest
 from tidecast.operators.features import (
     COMPACT,
@@ -96,6 +101,18 @@ def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.project(model.fit(series, SERIES), SERIES)
 
 
+def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the few days on which each series' trend changes its slope, and by how much."""
+    model = AdditiveForecaster(PUBLISHED_PRIORS)
+    return changepoints(model.fit(daily_series(spark, data_dir), SERIES), SERIES)
+
+
+def shared_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each series 30 days from its own line and the seasons of all series together."""
+    model = SharedSeasonForecaster()
+    return model.project_components(model.fit(daily_series(spark, data_dir), SERIES), SERIES)
+
+
 def model_store_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each series' next day from its fresh model and again from the stored copy."""
     series, model = daily_series(spark, data_dir), TreeForecaster.boosted(COMPACT, 100, rate=0.1)
@@ -153,8 +170,23 @@ def pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest one boosted model for all series, refitted at quarterly dates."""
-    model = pooled.PooledForecaster(FULL)
-    return pooled.backtest_pooled(daily_series(spark, data_dir), SERIES, model, QUARTERLY_FOLDS)
+    series, model = daily_series(spark, data_dir), PooledForecaster(features=FULL)
+    scores = evaluation.backtest_by_date(series, SERIES, model, QUARTERLY_FOLDS)
+    return scores.select("cut_date", *SERIES, "n_train", "n_test", "baseline_mae", "mae")
+
+
+def pooled_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boost many-leaved trees on all series until their later days stop improving."""
+    output, source = Output.scratch(spark, "pooled_training"), table_path(data_dir, "daily_series")
+    rows = shared_models.train_pooled(daily_series(spark, data_dir), SERIES, output, source=source)
+    return rows.withColumnRenamed("forecast", "prediction")
+
+
+def custom_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take one linear regression for all series through holdout, backtest and forecast."""
+    output, source = Output.scratch(spark, "model_trial"), table_path(data_dir, "daily_series")
+    model = PooledForecaster(LeastSquares(), COMPACT, Unscaled())
+    return try_model(daily_series(spark, data_dir), SERIES, model, output, source=source)
 
 
 def recurrent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,13 +205,10 @@ def recurrent_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one MLlib random forest across all series and forecast each of them 30 days."""
-    return shared_models.forecast_with_mllib(
-        daily_series(spark, data_dir),
-        SERIES,
-        Output.scratch(spark, "pooled_forest"),
-        MLlibForecaster(random_forest(), COMPACT),
-        source=table_path(data_dir, "daily_series"),
-    )
+    output, source = Output.scratch(spark, "pooled_forest"), table_path(data_dir, "daily_series")
+    model = MLlibForecaster(random_forest(), COMPACT, Anchored(), output.folder("mllib"))
+    series = daily_series(spark, data_dir)
+    return shared_models.forecast_pooled(series, SERIES, output, source=source, model=model)
 
 
 def backtest_additive(spark: SparkSession, data_dir: str) -> DataFrame:
