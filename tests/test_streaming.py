@@ -10,6 +10,8 @@ from tests.builders import KEY, bar, day, frame, rows_of
 from tidecast.sources.stored_table import StoredTable
 from tidecast.sources.tables import stream_table
 from tidecast.streaming import accuracy, folder, prices, readings, year_edits
+from tidecast.streaming.table_stream import OFF_HEAP_STATE
+from tidecast.streaming.trend_log import trend_log
 
 
 @pytest.fixture
@@ -139,3 +141,33 @@ def test_a_stream_that_has_seen_no_file_has_an_empty_table(spark, tmp_path, path
     (tmp_path / "inbox").mkdir()
     stream = stream_table(spark, str(tmp_path / "inbox"), "price_bars")
     assert prices.current_prices(stream, path).catch_up().count() == 0
+
+
+def test_the_trend_log_advances_from_its_state_alone_across_restarts(spark, tmp_path, path):
+    values = [10.0, 12, 11, 15, 14, 18, 17, 21, float("inf"), *range(40, 5, -1)]
+    session, inbox = spark.newSession(), tmp_path / "inbox"
+    for name, value in OFF_HEAP_STATE.items():
+        session.conf.set(name, value)
+
+    def run(*days):
+        rows = [("a", day(at), float(values[at])) for at in days] + [("b", day(max(days)), 1.0)]
+        frame(spark, "daily_series", rows).write.parquet(str(inbox), "append")
+        arriving = stream_table(session, str(inbox), "daily_series")
+        log = rows_of(trend_log(arriving, KEY, path, horizon=5).catch_up())
+        for done in inbox.glob("*.parquet"):
+            done.write_text("made-up damage, so that history cannot be read again")
+        return log
+
+    expected = []
+    for at in [6, 7, *range(15, len(values))]:
+        history = values[: at + 1]
+        recent = [y for y in history[-30:] if y < float("inf")]
+        for _ in range(5):
+            history = [*history, (history[-1] + history[-7] + sum(history[-7:]) / 7) / 3]
+        ahead, level = sum(history[-5:]) / 5, sum(recent) / len(recent)
+        trend = "increase" if ahead > 1.02 * level else "decrease"
+        figures = map(pytest.approx, (history[-5], ahead, level))
+        expected.append(("a", day(at), *figures, "similar" if abs(ahead / level - 1) <= 0.02 else trend))
+    assert run(2, 0, 1) == []
+    assert run(*range(19, 2, -1)) == expected[:7]
+    assert run(19, 20, *range(20, len(values))) == expected

@@ -1,5 +1,5 @@
-"""Structured Streaming jobs, each of which keeps a ``StoredTable`` current.
+"""Structured Streaming jobs, each of which keeps a ``StoredTable`` current or appends to a log.
 
-No row is ever too late, so there are no watermarks and state is not evicted. On a cluster, start
-the session with ``table_stream.OFF_HEAP_STATE``, as the command line does.
+No row is ever too late for a table, so there are no watermarks and state is not evicted. On a
+cluster, start the session with ``table_stream.OFF_HEAP_STATE``, as the command line does.
 """
