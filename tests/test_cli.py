@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import bars, day, rows_of, weekly
+from tests.builders import bars, day, rows_of, series, weekly
 from tidecast import cli
 from tidecast.sources.files import read_csv
 
@@ -85,3 +85,31 @@ def test_any_ready_made_query_can_be_run_by_name(spark, odd_dir, output):
     arguments = ["--name", "recommendations.ratings_summary", "--data", odd_dir]
     assert cli.main(["query", *arguments, "--output", output.root]) == 0
     assert spark.read.parquet(output.path("ratings_summary")).count() == 1
+
+
+def test_only_known_key_columns_name_the_series_of_a_processed_file(spark, tmp_path, output):
+    (tmp_path / "in").mkdir()
+    layouts = {"a": ("y,ds", "{0},{1}", 45), "b": (",ds,y", "{0},{1},7", 45)}
+    for name, (header, row, n_rows) in (layouts | {"c": ("ds,y", "{1},1", 3)}).items():
+        lines = [header, *(row.format(at, day(at)) for at in range(n_rows))]
+        (tmp_path / f"in/{name}.csv").write_text("\n".join(lines))
+    arguments = f"--csv {tmp_path}/in --initial 40 --horizon 5 --output {output.root}"
+    assert cli.main(["backtest-csv", *arguments.split()]) == 0
+    results = read_csv(spark, output.path("results"))
+    assert rows_of(results, "series_id", "fold_end") == [("a", "40"), ("b", "40")]
+    assert rows_of(spark.read.json(output.path("problems"))) == [(3, "too_short", "c")]
+
+
+def test_a_job_reads_its_tickers_from_a_price_store(spark, tmp_path, output):
+    bars(spark, A=weekly(60), B=weekly(60)).write.parquet(f"{tmp_path}/bars")
+    assert cli.main(f"store-prices --bars {tmp_path}/bars --output {output.root}".split()) == 0
+    arguments = f"--bars {output.folder('price_store')} --tickers B --output {output.root}"
+    assert cli.main(["forecast", *arguments.split()]) == 0
+    assert rows_of(read_csv(spark, output.path("forecast")), "symbol") == [("B",)] * 90
+
+
+def test_a_model_is_named_by_its_module(spark, tmp_path, output):
+    series(spark, a=[2] * 20).write.parquet(f"{tmp_path}/series")
+    arguments = f"--series {tmp_path}/series --model tidecast.models.rules:BASELINE --horizon 1"
+    assert cli.main(["try-model", *arguments.split(), "--output", output.root]) == 0
+    assert rows_of(read_csv(spark, output.path("forecast")), "forecast") == [("2.0",)]

@@ -19,6 +19,7 @@ from tidecast.jobs import (
     exports,
     file_forecasts,
     folder,
+    model_trial,
     preparation,
     recommendations,
     refresh,
@@ -28,6 +29,13 @@ from tidecast.jobs import (
     tickers,
     yearly,
 )
+from tidecast.models.additive import PUBLISHED_PRIORS, AdditiveForecaster, changepoints
+from tidecast.models.least_squares import LeastSquares
+from tidecast.models.mllib import MLlibForecaster, random_forest
+from tidecast.models.per_series import TreeForecaster
+from tidecast.models.pooled import PooledForecaster
+from tidecast.models.shared_seasons import SharedSeasonForecaster
+from tidecast.operators.features import STANDARD
 from tidecast.operators.grids import CALENDARS, DEFAULT_HORIZON
 from tidecast.operators.prices import DEFAULT_DATES, DateRange
 from tidecast.operators.splits import MIN_POINTS, QUARTERLY_FOLDS, Folds
@@ -36,11 +44,13 @@ from tidecast.plans.inputs import SERIES
 from tidecast.session import build_session
 from tidecast.sources.datasets import DATA_ROOTS, Datasets, DateReader
 from tidecast.sources.outputs import Output
+from tidecast.sources.price_store import N_BUCKETS, write_price_store
 from tidecast.sources.tables import stream_table
 from tidecast.sources.versions import VersionedFolder
 from tidecast.streaming import accuracy, prices, readings, year_edits
 from tidecast.streaming.folder import watch_folder
 from tidecast.streaming.table_stream import OFF_HEAP_STATE, TableStream
+from tidecast.streaming.trend_log import LogStream, trend_log
 
 log = logging.getLogger("tidecast")
 
@@ -49,6 +59,14 @@ def _table(holding: str) -> dict:
     return {"required": True, "metavar": "PATH", "help": f"Parquet files of {holding}"}
 
 
+MODELS = {
+    "boosted": lambda out: TreeForecaster.boosted(STANDARD, n_trees=200, rate=0.05),
+    "additive": lambda out: AdditiveForecaster(),
+    "pooled-boosted": lambda out: PooledForecaster(),
+    "pooled-forest": lambda out: MLlibForecaster(random_forest(), folder=out.folder("mllib")),
+    "pooled-linear": lambda out: PooledForecaster(LeastSquares()),
+    "shared-seasons": lambda out: SharedSeasonForecaster(),
+}
 OPTIONS = {
     "bars": _table("price bars"),
     "requests": _table("forecast requests"),
@@ -80,6 +98,8 @@ OPTIONS = {
     "to-year": {"type": int, "default": DEFAULT_YEARS.last, "help": "last year to compare"},
     "agg": {"choices": AGGREGATIONS, "default": "avg", "help": "how a year is summed up"},
     "period": {"nargs": 2, "metavar": "MM-DD", "help": "compare only this span of each year"},
+    "model": {"required": True, "help": f"one of {', '.join(MODELS)}, or your own module:object"},
+    "buckets": {"type": int, "default": N_BUCKETS, "help": "partitions for each feed"},
     "load-id": {"required": True, "help": "names the load, so that it is merged only once"},
     "every": {"help": "keep running with this trigger interval, such as '1 minute'"},
 }
@@ -118,7 +138,12 @@ class Run(argparse.Namespace):
 
     def read(self, path: str) -> DataFrame:
         """Read a Parquet input with the columns that it has, so that a missing one is noticed."""
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(self.current(path))
+
+    def current(self, path: str) -> str:
+        """Return the latest version if a path is the result of a job, and else the path itself."""
+        result = VersionedFolder(self.spark, path)
+        return result.current_path() if result.exists() else path
 
     def daily_series(self) -> DataFrame:
         """Read the daily series, with non-finite values as null."""
@@ -134,7 +159,7 @@ class Run(argparse.Namespace):
         """Read the folder of CSV files."""
         return Datasets.in_folder(self.spark, self.folder, self.roots, self.read_date)
 
-    def follow(self, stream: TableStream) -> None:
+    def follow(self, stream: TableStream | LogStream) -> None:
         """Run a stream until it has caught up, or for good if an interval was given."""
         if self.every:
             stream.start(processingTime=self.every).awaitTermination()
@@ -164,6 +189,12 @@ def query(run: Run) -> None:
     run.out.table(name, plan(run.spark, run.data))
 
 
+@job("bars", "buckets")
+def store_prices(run: Run) -> None:
+    """Partition price bars by feed and symbol, so that later jobs read only what they need."""
+    write_price_store(run.read(run.bars), run.out.new_path("price_store"), run.buckets)
+
+
 @job("bars")
 def preprocess_prices(run: Run) -> None:
     """Turn price bars into gap-free daily closing series."""
@@ -239,6 +270,36 @@ def forecast_pooled(run: Run) -> None:
     )
 
 
+@job("series")
+def train_pooled(run: Run) -> None:
+    """Train one boosted model on all series, choosing its size on their later days."""
+    shared_models.train_pooled(run.daily_series(), SERIES, run.out, source=run.series)
+
+
+@job("series", "horizon")
+def forecast_shared_seasons(run: Run) -> None:
+    """Forecast each series from its own line and from seasons learnt on all series."""
+    model = SharedSeasonForecaster()
+    models = run.out.save_models(model.fit(run.daily_series(), SERIES), run.series)
+    run.out.table("forecast", model.project_components(models, SERIES, run.horizon))
+
+
+@job("series")
+def find_changepoints(run: Run) -> None:
+    """Find the days on which each series' trend changes its slope."""
+    models = AdditiveForecaster(PUBLISHED_PRIORS).fit(run.daily_series(), SERIES)
+    run.out.table("changepoints", changepoints(run.out.save_models(models, run.series), SERIES))
+
+
+@job("series", "model", "initial", "horizon", "step")
+def try_model(run: Run) -> None:
+    """Take any model through a holdout and a backtest, then refit it and forecast."""
+    module, _, name = run.model.rpartition(":")
+    model = getattr(import_module(module), name) if module else MODELS[name](run.out)
+    settings = {"source": run.series, "horizon": run.horizon, "folds": run.folds}
+    model_trial.try_model(run.daily_series(), SERIES, model, run.out, **settings)
+
+
 @job("series", "horizon")
 def forecast_recurrent(run: Run) -> None:
     """Forecast all series with one recurrent network."""
@@ -264,9 +325,7 @@ def backtest(run: Run) -> None:
 @job("csv", "initial", "horizon", "step")
 def backtest_csv(run: Run) -> None:
     """Measure the one-step error on processed CSV files, or on a job's latest processed result."""
-    result = VersionedFolder(run.spark, run.csv)
-    path = result.current_path() if result.exists() else run.csv
-    datasets = Datasets.in_folder(run.spark, path, [""])
+    datasets = Datasets.in_folder(run.spark, run.current(run.csv), [""])
     backtests.backtest_files(datasets, run.out, source=run.csv, folds=run.folds)
 
 
@@ -378,6 +437,13 @@ def stream_forecasts(run: Run) -> None:
     run.follow(prices.current_forecasts(arriving, run.output, horizon=run.horizon))
 
 
+@job("series", "horizon", "every")
+def stream_trends(run: Run) -> None:
+    """Log where each series' forecast points as files of new days arrive."""
+    arriving = stream_table(run.spark, run.series, "daily_series")
+    run.follow(trend_log(arriving, SERIES, run.output, horizon=run.horizon))
+
+
 @job("forecasts", "series", "every")
 def stream_errors(run: Run) -> None:
     """Keep monthly forecast errors current as forecasts and actual values arrive."""
