@@ -50,6 +50,22 @@ def salted_join(
     return rows.join(lookup, [*keys, *salts], how).drop(*salts)
 
 
+def salted_sides(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    salt_by: Sequence[str],
+    sizes: DataFrame | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``salt`` as ``salted_join`` would, for a join that has conditions besides its keys."""
+    hot = _hot_keys(rows, sizes, list(keys), rows_per_salt)
+    if hot is None:
+        return rows.withColumn("salt", F.lit(0)), lookup.withColumn("salt", F.lit(0))
+    return _with_salt(rows, hot, [*keys], "salt", salt_by), _with_salt(lookup, hot, [*keys], "salt")
+
+
 def _hot_keys(
     rows: DataFrame, sizes: DataFrame | None, keys: list[str], rows_per_salt: int
 ) -> DataFrame | None:
