@@ -1,10 +1,18 @@
 """Decontamination: planted items, the Hamming guarantee and exact similarities."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
-from tests.llm.corpora import assert_columns_survive, documents, with_clashing_columns, words
+from tests.llm.corpora import (
+    assert_columns_survive,
+    documents,
+    edited,
+    with_clashing_columns,
+    words,
+)
 from tidecast.llm.decontamination import Matching, decontaminate, find_contamination, within_radius
 
 
@@ -98,6 +106,74 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark, matching):
     ]
 
 
+def leaks_of_all_windows(texts, items):
+    """Yield text, item, similarity, first word and words of each best window that is 0.8 alike."""
+
+    def shingles(passage):
+        return list(zip(*(passage[n:] for n in range(5))))
+
+    holders = Counter(shingle for item in items for shingle in set(shingles(item)))
+
+    def mass(counts):
+        return sum(n * math.ceil(1000 / (1 + math.log(holders[s] or 1))) for s, n in counts.items())
+
+    for number, text in enumerate(map(shingles, texts)):
+        for item_id, item in enumerate(Counter(shingles(item)) for item in items):
+            size = item.total()
+            padded = text + list(range(size - len(text)))
+            windows = [Counter(padded[at : at + size]) for at in range(len(padded) - size + 1)]
+            scores = [mass(window & item) / mass(window | item) for window in windows]
+            if max(scores) >= 0.8:
+                yield number, item_id, max(scores), scores.index(max(scores)), size + 4
+
+
+def test_leaks_equal_comparing_every_window_with_every_item(spark):
+    rng = random.Random(14)
+    templates = [words(rng, 12) for _ in range(2)]
+    items = [templates[0] + words(rng, 24) for _ in range(12)]
+    items += [templates[1] + words(rng, 40 + n) for n in range(12)]
+    items += [words(rng, 6) * 9, ["la"] * 30]
+    passages = [templates[1] + item[12:] for item in items[:4]]
+    passages += [edited(rng, item, rng.randrange(3)) for item in items for _ in range(2)]
+    passages += [items[-2] * 2, ["la"] * 90, items[20][:-3], items[21] + items[21][5:]]
+    texts = [words(rng, rng.randrange(9)) + own + words(rng, rng.randrange(9)) for own in passages]
+    expected = set(leaks_of_all_windows(texts, items))
+
+    def found(matching):
+        docs = documents(spark, list(enumerate(map(" ".join, texts))))
+        benchmark = benchmark_of(spark, list(enumerate(map(" ".join, items))))
+        rows = find_contamination(docs, benchmark, matching).collect()
+        return {(row.doc_id, *leak) for row in rows for leak in row.leaks}
+
+    assert len(expected) > 30 and found(Matching(radius=64, n_blocks=64)) == expected
+    within_default_radius = found(Matching())
+    assert within_default_radius <= expected and len(within_default_radius) >= 0.9 * len(expected)
+
+
+def test_an_item_is_found_under_the_template_of_items_of_another_size(spark):
+    rng = random.Random(15)
+    ending = words(rng, 4)
+    templates = [words(rng, 10) + ending for _ in range(2)]
+    questions = [words(rng, 36) for _ in range(30)]
+    items = [templates[0] + question for question in questions]
+    items += [templates[1] + words(rng, 70) for _ in range(30)]
+    docs = documents(spark, [(n, " ".join(templates[1] + questions[n])) for n in range(10)])
+    found = find_contamination(docs, benchmark_of(spark, list(enumerate(map(" ".join, items)))))
+    assert all([leak.item_id for leak in row.leaks] == [row.doc_id] for row in found.collect())
+
+
+def test_a_common_short_item_drops_nothing_and_a_very_long_one_is_found(spark):
+    rng = random.Random(16)
+    long = words(rng, 20_000)
+    rows = [(n, f"text {n} is in here") for n in range(20)]
+    rows += [(20, "in zorblat"), (21, " ".join(words(rng, 9_000) + long + words(rng, 9_000)))]
+    benchmark = benchmark_of(spark, [(1, "in"), (2, "zorblat"), (3, " ".join(long))])
+    found = sorted(find_contamination(documents(spark, rows), benchmark).collect())
+    assert [row.contaminated for row in found] == [False] * 20 + [True] * 2
+    assert [[leak.item_id for leak in row.leaks] for row in found[19:]] == [[1], [1, 2], [3]]
+    assert tuple(found[-1].leaks[0]) == (3, 1.0, 9_000, 20_000)
+
+
 def test_empty_tables(spark):
     rows = [(1, "one two three four five six")]
     docs = documents(spark, rows)

@@ -1,13 +1,16 @@
 """Benchmark decontamination by SimHash over item-sized windows, in Spark functions only.
 
-1. A document is cut into windows, at every word, of every size that an item has. Only windows made
-   mostly of shingles that items of their size hold are kept; no other could reach the threshold.
-   The test is a lookup in a bounded table, so clean text is never shuffled.
-2. Windows and items get a 64-bit SimHash of their weighted shingles (Charikar, 2002).
+1. A document is cut into windows, at every word, of every size that an item has. A window in which
+   too many shingles are of full weight and foreign to the items of its size cannot reach the
+   threshold. That test is a lookup in a bounded table, so clean text is never shuffled. The other
+   windows are kept as *spans*: stretches of text that hold a run of them, each shingle once.
+2. Windows and items get a 64-bit SimHash of their weighted shingles (Charikar, 2002), from sums
+   that run along the span.
 3. Fingerprints are cut into blocks. Two within the radius differ by at most ``radius // n_blocks``
    bits in some block, so a join on the items' blocks and their near variants finds every such pair
    (multi-index hashing; Norouzi et al., 2012).
-4. The exact weighted Jaccard similarity of the shingles decides each pair.
+4. The exact weighted Jaccard similarity of the shingles decides each pair. It too is a running sum,
+   so a leak costs time in proportion to the item's length.
 
 A shingle weighs less the more items hold it, so the phrases of a question template count little.
 An item with fewer words than a shingle is one shingle of all its words, and is sought verbatim.
@@ -19,7 +22,7 @@ from dataclasses import dataclass
 from itertools import combinations
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.llm.expressions import (
@@ -38,6 +41,8 @@ from tidecast.llm.words import as_fraction
 _FULL_WEIGHT = 1_000
 _BUCKETS_PER_SHINGLE = 32
 _MATCH_BYTES = 100
+# A span holds at most this many windows more than a window has shingles.
+_WINDOWS_PER_SPAN = 4_096
 # Thai, Lao, Myanmar, Khmer, kana and Han do not mark where words end, so each letter is one.
 _UNSPACED = (
     r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}"
@@ -52,6 +57,9 @@ class Matching:
 
     Each line of an item that has ``min_line_words`` words is also sought alone, since a question
     often leaks without its answers.
+
+    An item of fewer words than a shingle may be an everyday phrase. It contaminates only if the
+    distinct texts that hold it are at most ``rare_texts`` plus ``rare_share`` of all rows.
     """
 
     shingle_words: int = 5
@@ -59,6 +67,8 @@ class Matching:
     radius: int = 17
     n_blocks: int = 6
     min_line_words: int = 10
+    rare_texts: int = 5
+    rare_share: float = 0.001
 
     def __post_init__(self) -> None:
         as_fraction(self.threshold)
@@ -77,23 +87,24 @@ def find_contamination(
     spaces.
 
     Null and empty texts are clean. An item with fewer words than a shingle leaks where all its
-    words stand in a row; one without any word matches nothing. A document shorter than an item
+    words stand in a row, but is only listed unless it is rare; one without any word matches
+    nothing. Items and texts of any length are compared whole, and a document shorter than an item
     counts as padded with foreign words. Only texts are compared, so null or repeated ids and
     repeated rows need no care.
     """
     leaks = _leaks_by_text(docs, benchmark, matching)
     found = attach(docs, content_key("text"), leaks)
-    return found.withColumns(
-        {"contaminated": F.col("leaks").isNotNull(), "leaks": F.coalesce("leaks", F.array())}
-    )
+    defaults = {"contaminated": F.lit(False), "leaks": F.array()}
+    return found.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()})
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Keep, unchanged, the rows in which ``find_contamination`` finds no item."""
+    """Keep, unchanged, the rows that ``find_contamination`` does not call contaminated."""
     name = free_name(docs, "_key")
-    leaking = _leaks_by_text(docs, benchmark, matching).select(F.col("key").alias(name))
+    leaks = _leaks_by_text(docs, benchmark, matching)
+    leaking = leaks.where("contaminated").select(F.col("key").alias(name))
     return docs.join(leaking, content_key("text") == F.col(name), "left_anti")
 
 
@@ -101,30 +112,55 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         passages, width = _item_passages(benchmark, matching), matching.shingle_words
         shingled = passages.select("item_id", _shingles(F.col("words"), width).alias("shingles"))
-        items = scratch.store(_as_spans(shingled).where(F.col("length") > 0))
+        sized = shingled.withColumn("length", F.size("shingles")).where(F.col("length") > 0)
+        items = scratch.store(_as_spans(sized))
         short_items = scratch.store(passages.where(F.size("words").between(1, width - 1)))
-        windows = scratch.store(_windows(docs, items, matching))
-        weights = scratch.store(_shingle_weights(items))
-        printed = [scratch.store(_fingerprints(side, weights)) for side in (windows, items)]
-        pairs = _verified(within_radius(*printed, matching), *printed, matching.threshold)
+        spans = scratch.store(_spans(docs, items, matching))
         owners = items.select(F.col("span_id").alias("other_id"), "item_id")
-        similar = scratch.store(pairs.join(owners, "other_id"))
-
-        n_words = (F.col("length") + width - 1).alias("n_words")
-        matches = windows.join(similar, "span_id").select(
-            "key", "item_id", "similarity", "first_word", n_words
+        similar = _similar_windows(spans, items, matching, scratch).join(owners, "other_id")
+
+        matches = spans.join(scratch.store(similar), "span_id").select(
+            "key",
+            "item_id",
+            "similarity",
+            (F.col("first_word") + F.col("start")).alias("first_word"),
+            (F.col("length") + width - 1).alias("n_words"),
+            F.lit(True).alias("counts"),
         )
         if not short_items.isEmpty():
-            matches = matches.unionByName(_verbatim_matches(docs, short_items))
+            verbatim = scratch.store(_verbatim_matches(docs, short_items))
+            most = matching.rare_texts + matching.rare_share * docs.count()
+            is_rare = (F.count_distinct("key") <= most).alias("counts")
+            phrases = scratch.store(verbatim.groupBy("shingle").agg(is_rare))
+            matches = matches.unionByName(verbatim.join(phrases, "shingle").drop("shingle"))
         leak = F.struct("item_id", "similarity", "first_word", "n_words")
         quality = F.struct("similarity", "n_words", -F.col("first_word"))
-        best = scratch.keep(
-            matches.groupBy("key", "item_id").agg(F.max_by(leak, quality).alias("leak"))
-        )
-    leaks = best.groupBy("key").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
+        chosen = [F.max_by(leak, quality).alias("leak"), F.max("counts").alias("counts")]
+        best = scratch.keep(matches.groupBy("key", "item_id").agg(*chosen))
+    leaks = best.groupBy("key").agg(
+        F.sort_array(F.collect_list("leak")).alias("leaks"), F.max("counts").alias("contaminated")
+    )
     return broadcast_if_small(leaks, best.count() * _MATCH_BYTES)
 
 
+def _similar_windows(
+    spans: DataFrame, items: DataFrame, matching: Matching, scratch: Scratch
+) -> DataFrame:
+    """Give each span the ``start`` and ``similarity`` of its best window for each ``other_id``."""
+    weights = scratch.store(_shingle_weights(items))
+    entries, item_entries = (scratch.store(_entries(side, weights)) for side in (spans, items))
+    window = F.struct("span_id", "start", "total")
+    windows = scratch.store(_fingerprints(entries).withColumn("span_id", window))
+    printed = scratch.store(_fingerprints(item_entries).withColumn("span_id", window))
+    pairs = within_radius(windows, printed, matching).select(
+        "span_id.span_id",
+        "span_id.start",
+        F.col("other_id.span_id").alias("other_id"),
+        (F.col("span_id.total") + F.col("other_id.total")).alias("both"),
+    )
+    return _verified(scratch.store(pairs), entries, item_entries, matching.threshold)
+
+
 def _words(text: Column) -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
     return F.transform(words, lambda word: F.xxhash64(word))
@@ -149,7 +185,7 @@ def _item_passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _verbatim_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Find, in one pass, every place where all the ``words`` of an item stand in a row."""
+    """Find, in one pass, where all the ``words`` of an item first stand in a row in each text."""
     items = items.select(
         "item_id", F.size("words").alias("n_words"), F.xxhash64("words").alias("shingle")
     )
@@ -171,7 +207,8 @@ def _verbatim_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
         explode_once(texts, "key", every, "run")
         .select("key", "run.*")
         .join(items, ["n_words", "shingle"])
-        .select("key", "item_id", F.lit(1.0).alias("similarity"), "first_word", "n_words")
+        .groupBy("key", "item_id", "shingle", "n_words")
+        .agg(F.lit(1.0).alias("similarity"), F.min("first_word").alias("first_word"))
     )
 
 
@@ -181,18 +218,21 @@ def _shingle_weights(items: DataFrame) -> DataFrame:
     return held.groupBy("shingle").agg(weight.alias("weight"))
 
 
-def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """List the item-sized windows in which enough shingles occur in items of their size.
+def _spans(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """List the runs of item-sized windows in which enough shingles are *hits*.
 
-    Foreign shingles have the full weight, so a window's similarity cannot exceed the share of its
-    shingles that such items hold. The table has a bit for each size, modulo 64.
+    A hit is a shingle that items of that size hold, or that has less than the full weight. All
+    others count fully against a window, so its similarity cannot exceed its share of hits. The
+    table has a bit for each size, modulo 64.
     """
     by_length = items.groupBy("length").count().collect()
     n_buckets = bucket_count(_BUCKETS_PER_SHINGLE * sum(length * n for length, n in by_length))
+    light = _shingle_weights(items).where(F.col("weight") < _FULL_WEIGHT)
     known = (
-        items.select("length", F.explode("shingles").alias("shingle"))
+        items.selectExpr("shiftleft(1L, length % 64) AS sizes", "explode(shingles) AS shingle")
+        .union(light.select(F.lit(-1), "shingle"))
         .groupBy(bucket_of(F.col("shingle"), n_buckets).alias("bucket"))
-        .agg(F.expr("bit_or(shiftleft(1L, length % 64))").alias("value"))
+        .agg(F.bit_or("sizes").alias("value"))
     )
     share = as_fraction(matching.threshold)
     sizes = F.arrays_zip(
@@ -207,13 +247,22 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
             reaching = hits[at + need - 1] - length + 1
             return indices(F.greatest(after_previous, reaching), F.least(hits[at], last_start))
 
-        def window(start: Column) -> Column:
+        def span(first: Column, last: Column) -> Column:
             padding = indices(1, length - F.size(shingles)).cast("array<long>")
-            content = F.concat(F.slice(shingles, start + 1, length), padding)
-            return F.struct(start.alias("first_word"), content.alias("shingles"))
+            content = F.concat(F.slice(shingles, first + 1, last - first + length), padding)
+            fields = {"first_word": first, "length": length, "shingles": content}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        def runs(starts: Column) -> Column:
+            def ends_run(at: Column) -> Column:
+                following = F.get(starts, at) + 1
+                is_cut = following % (length + _WINDOWS_PER_SPAN) == 0
+                return F.coalesce(is_cut | (following != F.get(starts, at + 1)), F.lit(True))
 
-        starts = F.flatten(F.transform(indices(0, F.size(hits) - need), starts_at_hit))
-        return F.transform(starts, window)
+            firsts = F.filter(starts, lambda _, at: ends_run(at - 1))
+            return F.zip_with(firsts, F.filter(starts, lambda _, at: ends_run(at)), span)
+
+        return let(F.flatten(F.transform(indices(0, F.size(hits) - need), starts_at_hit)), runs)
 
     def of_text(table: Column, shingles: Column) -> Column:
         def sizes_at(place: Column) -> Column:
@@ -231,35 +280,49 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
         return let(F.filter(places, lambda at: sizes_at(at) != 0), of_all_sizes)
 
     shingles = _shingles(_words(F.col("text")), matching.shingle_words)
-    windows = let(F.col("table"), lambda table: let(shingles, lambda own: of_text(table, own)))
+    spans = let(F.col("table"), lambda table: let(shingles, lambda own: of_text(table, own)))
     texts = docs.select("text", content_key("text").alias("key"))
     texts = with_table(texts, bucket_table(known, n_buckets))
-    return _as_spans(explode_once(texts, "key", windows, "window").select("key", "window.*"))
+    return _as_spans(explode_once(texts, "key", spans, "span").select("key", "span.*"))
 
 
 def _as_spans(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"length": F.size("shingles"), "span_id": content_key("shingles")})
+    return rows.withColumn("span_id", content_key("length", "shingles"))
 
 
-def _fingerprints(spans: DataFrame, weights: DataFrame) -> DataFrame:
-    """Give each distinct span its ``masses`` by shingle, their ``total`` and their ``simhash``."""
-    votes = (f"sum(if(getbit(bits, {bit}) = 1, mass, -mass))" for bit in range(64))
-    simhash = " | ".join(f"if({v} > 0, shiftleft(1L, {bit}), 0L)" for bit, v in enumerate(votes))
-    mass = F.col("count") * F.coalesce("weight", F.lit(_FULL_WEIGHT))
+def _entries(spans: DataFrame, weights: DataFrame) -> DataFrame:
+    """List the ``shingle`` and ``weight`` at every ``place`` of each distinct span."""
+    last_start = (F.size("shingles") - F.col("length")).alias("last_start")
     return (
         spans.select("span_id", "length", "shingles")
         .distinct()
-        .select("span_id", "length", F.explode("shingles").alias("shingle"))
-        .groupBy("span_id", "length", "shingle")
-        .count()
+        .select("span_id", "length", last_start, F.posexplode("shingles").alias("place", "shingle"))
         .join(weights, "shingle", "left")
-        .withColumns({"mass": mass, "bits": F.xxhash64("shingle")})
-        .groupBy("span_id", "length")
-        .agg(
-            F.expr(simhash).alias("simhash"),
-            F.map_from_entries(F.collect_list(F.struct("shingle", "mass"))).alias("masses"),
-            F.sum("mass").alias("total"),
-        )
+        .fillna(_FULL_WEIGHT, ["weight"])
+    )
+
+
+def _changes(enters: Column, leaves: Column) -> Column:
+    """The window ``start``s at which an entry's weight is added and taken away, as ``mass``."""
+    steps = ((enters, F.col("weight")), (leaves, -F.col("weight")))
+    return F.array(*(F.struct(start.alias("start"), mass.alias("mass")) for start, mass in steps))
+
+
+def _fingerprints(entries: DataFrame) -> DataFrame:
+    """Give the window at each ``start`` of each span its ``total`` weight and its ``simhash``."""
+    votes = [f"sum(if(getbit(bits, {bit}) = 1, mass, -mass)) AS vote_{bit}" for bit in range(64)]
+    so_far = "OVER (PARTITION BY span_id ORDER BY start ROWS UNBOUNDED PRECEDING)"
+    bits = (f"if(sum(vote_{bit}) {so_far} > 0, shiftleft(1L, {bit}), 0L)" for bit in range(64))
+    place = F.col("place")
+    changes = _changes(F.greatest(place - F.col("length") + 1, F.lit(0)), place + 1)
+    sums = [f"sum(mass) {so_far} AS total", f"{' | '.join(bits)} AS simhash"]
+    return (
+        entries.repartition("span_id")
+        .select("*", F.xxhash64("shingle").alias("bits"), F.inline(changes))
+        .where(F.col("start") <= F.col("last_start"))
+        .groupBy("span_id", "length", "start")
+        .agg(F.sum("mass").alias("mass"), *map(F.expr, votes))
+        .selectExpr("span_id", "length", "start", *sums)
     )
 
 
@@ -293,17 +356,32 @@ def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> D
 
 
 def _verified(
-    pairs: DataFrame, windows: DataFrame, items: DataFrame, threshold: float
+    pairs: DataFrame, entries: DataFrame, item_entries: DataFrame, threshold: float
 ) -> DataFrame:
-    features = ["span_id", "masses", "total"]
-    lesser = F.map_zip_with(
-        "masses", "other_masses", lambda _, a, b: F.least(F.zeroifnull(a), F.zeroifnull(b))
+    """Keep the best of each span's ``pairs`` with an item, if it reaches the threshold.
+
+    If the item holds a shingle ``count`` times, a window shares its first ``count`` uses of it.
+    """
+    pair, places = ["span_id", "other_id"], F.col("places")
+
+    def shared_while(place: Column, number: Column) -> Column:
+        crowded_out = F.get(places, (number - F.col("count")).cast("int"))
+        return _changes(F.greatest(place - F.col("length"), crowded_out) + 1, place + 1)
+
+    held = item_entries.groupBy(F.col("span_id").alias("other_id"), "shingle").count()
+    changes = (
+        entries.groupBy("span_id", "length", "shingle", "weight")
+        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .join(pairs.select(pair).distinct(), "span_id")
+        .join(held, ["other_id", "shingle"])
+        .select(*pair, F.inline(F.flatten(F.transform(places, shared_while))))
     )
-    shared = F.aggregate(F.map_values(lesser), F.lit(0).cast("long"), lambda total, m: total + m)
-    similarity = let(shared, lambda mass: mass / (F.col("total") + F.col("other_total") - mass))
+    shared = F.sum("mass").over(Window.partitionBy(*pair).orderBy("start"))
+    best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness")))
     return (
-        pairs.join(windows.select(features), "span_id")
-        .join(items.select(features).toDF("other_id", "other_masses", "other_total"), "other_id")
-        .select("span_id", "other_id", similarity.alias("similarity"))
+        changes.unionByName(pairs, allowMissingColumns=True)
+        .withColumn("similarity", shared / (F.col("both") - shared))
         .where(F.col("similarity") >= threshold)
+        .groupBy(*pair)
+        .agg(best["similarity"].alias("similarity"), (-best["earliness"]).alias("start"))
     )
