@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from tests.llm.corpora import assert_columns_survive, with_clashing_columns
 from tidecast.llm import html_extraction
 from tidecast.llm.dom import parse_page
-from tidecast.llm.html_extraction import extract_main_text, main_text, site_style_trees
+from tidecast.llm.html_extraction import extract_main_text, root_path, site_style_trees
+from tidecast.llm.page_pruning import TreeNode, composite_importance, main_text
 
 PAGES = "url string, html string"
 
@@ -64,11 +65,10 @@ def test_entropy_finds_a_template_that_no_markup_names(spark, monkeypatch, max_b
 )
 def test_importance_is_one_less_the_entropy_of_the_words(spark, texts, expected):
     markup = [f"<p>{text}</p>" for text in texts]
-    tree = site_style_trees(
-        spark.createDataFrame([("//h/", html) for html in markup], PAGES)
-    ).first()
-    body, paragraph = (element.path for element in parse_page(markup[0]).elements)
-    importance = {node.path: node.importance for node in tree.nodes}
+    pages = spark.createDataFrame([("//h/", html) for html in markup], PAGES)
+    site = {path: TreeNode(*node) for path, *node in site_style_trees(pages).collect()}
+    page = parse_page(markup[0], pages.select(root_path(pages.url)).first()[0])
+    (body, paragraph), importance = page.elements, composite_importance(page, site)
     assert importance == pytest.approx({paragraph: expected, body: 0.9 * expected})
 
 
@@ -78,10 +78,8 @@ def wrongly_extracted(spark, cases):
     return sum(row.text != row.expected for row in found)
 
 
-@pytest.mark.parametrize(
-    ("tag", "varying"),
-    [("article", "advert"), ("div", "advert"), ("article", "title"), ("article", "paragraph")],
-)
+@pytest.mark.parametrize("varying", ["advert", "title", "paragraph"])
+@pytest.mark.parametrize("tag", ["article", "div"])
 def test_many_copies_of_a_long_page_cost_no_page_its_text(spark, tag, varying):
     rng = random.Random(12)
 
@@ -100,6 +98,42 @@ def test_many_copies_of_a_long_page_cost_no_page_its_text(spark, tag, varying):
     assert wrongly_extracted(spark, cases) == 0
 
 
+LAYOUTS = {
+    "wrapper": "<div class='page has-sidebar'><div>{story}</div><div class=sidebar>{other}</div>",
+    "misnamed wrapper": "<div id=content-sidebar-wrap><div>{story}</div><aside>{other}</aside>",
+    "form": "<form><nav>Home</nav><div>{story}</div><div class=user-comments>{other}</div></form>",
+    "tagged": "<main><article class='post tag-social'>{story}</article></main>",
+    "section": "<article>{opening}<section id=related-work>{closing}</section></article>",
+    "related": "<article>{story}<div class=related-posts>{other}</div></article>",
+    "teaser": "<div>{story}</div><article>{other}</article>",
+    "comment beside": "<article>{story}</article><article>{other}{other}{other}</article>",
+    "comment inside": "<article>{story}<section><article>{other}</article></section></article>",
+    "comment after": "<div>{story}<article>{other}</article></div>",
+    "inline advert": "<article>{opening} <span class=ad>Buy {number}</span>{closing}</article>",
+    "stray paragraph": "<p>Page {number} of many</p><article>{story}</article>",
+}
+
+
+def test_importance_overrules_misleading_names_and_tags(spark):
+    rng, cases = random.Random(17), []
+    for host, (name, layout) in enumerate(LAYOUTS.items()):
+        for number in range(30):
+            title, first, second, other = (prose(rng, n) for n in (4, 30, 30, 25))
+            opening, closing = f"<h1>{title}</h1><p>{first}", f"<p>{second}</p>"
+            parts = {"opening": opening, "closing": closing, "story": opening + closing}
+            html = layout.format(**parts, other=f"<p>{other}</p>", number=number)
+            cases.append((f"//h{host}/", html, f"{title}\n{first}\n{second}", name))
+    pages = spark.createDataFrame(cases, f"{PAGES}, expected string, layout string")
+    assert not {r.layout for r in extract_main_text(pages).collect() if r.text != r.expected}
+
+
+def test_a_rare_template_is_found_among_any_number_of_other_pages(spark):
+    rng = random.Random(18)
+    others = [prose(rng, 20) for _ in range(2_000)]
+    cases = [("//h/", f"<article><p>{text}</article>", text) for text in others]
+    assert wrongly_extracted(spark, [*cases, *unmarked_site(rng, "h", 40)]) == 0
+
+
 @pytest.mark.parametrize(("tag", "heads"), [("article", ["Year", "Price", "Score"]), ("div", [])])
 def test_figures_are_kept_on_hosts_of_any_size(spark, tag, heads):
     def page(number):
@@ -143,8 +177,12 @@ def test_figures_are_kept_on_hosts_of_any_size(spark, tag, heads):
         ("<p>a<table><tr><td>b<td>c<tr><td>d</table></div></span>", "a\nb\nc\nd"),
         ("<nav>a</nav><div class='cookie-notice'>b</div><p hidden>c</p><footer>d", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<article><p>first</article><article><p>equal</article>", "first"),
+        ("<p>a <span class=ad><span>b</span> c</span> d <i hidden>e<p>f", "a d\nf"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
+        ("<div hidden><main><h1>a</h1><p>b c d e f g</main></div>", ""),
     ],
-    ids=range(9),
+    ids=range(13),
 )
 def test_a_page_without_a_site(html, text):
     assert alone(html) == text

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ _OTHER_BLOCK_TAGS = frozenset(
     "summary tfoot th thead ul".split()
 )
 _BLOCK_TAGS = PROSE_TAGS | LAYOUT_TAGS | _FURNITURE_TAGS | _OTHER_BLOCK_TAGS
+_INLINE_TAGS = frozenset("a b em font i ins label small span strong".split())
 _UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -40,6 +42,23 @@ _FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe".split()
 )
+# Words that say only what shape a thing has, as in "ad-slot" or "related-posts".
+_SHAPE_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons container content form inner item "
+    "items left link links list media panel posts right section slot stories text top unit widget "
+    "wrap wrapper".split()
+)
+# First words of names that state a property, as in "has-sidebar" or "tag-social".
+_PROPERTY_NAMES = frozenset("category has is no tag topic with without".split())
+
+
+class Suspicion(IntEnum):
+    """How strongly its markup says that an element is furniture and not content."""
+
+    NONE = 0
+    HINTED = 1
+    DECLARED = 2
+    HIDDEN = 3
 
 
 @dataclass(eq=False)
@@ -50,8 +69,9 @@ class Element:
     label: str
     path: int
     parent: Element | None
-    is_furniture: bool = False
-    in_article: bool = False
+    suspicion: Suspicion = Suspicion.NONE
+    # The innermost article around it, or itself.
+    article: Element | None = None
     # The path of the nearest table or list around it, unless that only lays out its article.
     listing: int | None = None
     children: list[Element] = field(default_factory=list)
@@ -83,9 +103,9 @@ def hash_of(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
-def parse_page(html: str | None) -> Page:
-    """Parse any text as HTML, mending unclosed and stray tags."""
-    builder = _PageBuilder()
+def parse_page(html: str | None, site: int = 0) -> Page:
+    """Parse any text as HTML, mending unclosed and stray tags. Paths start from ``site``."""
+    builder = _PageBuilder(site)
     # Browsers read a marked section as a comment, whereas the standard parser may reject it.
     builder.feed((html or "").replace("<![", "<!x["))
     builder.close()
@@ -93,14 +113,33 @@ def parse_page(html: str | None) -> Page:
     return Page(builder.elements, builder.blocks)
 
 
+def _names(attrs: dict[str, str | None]) -> list[list[str]]:
+    """Split each class, the id and the role into their words."""
+    described = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
+    return [re.findall("[a-z]+", name) for name in described.lower().split()]
+
+
+def _suspicion(attrs: dict[str, str | None]) -> Suspicion:
+    """A name declares what its last telling word says, and only hints at its other words."""
+    if "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", ""):
+        return Suspicion.HIDDEN
+    found = Suspicion.NONE
+    for words in _names(attrs):
+        if not _FURNITURE_NAMES.isdisjoint(words) and words[0] not in _PROPERTY_NAMES:
+            head = next(word for word in reversed(words) if word not in _SHAPE_NAMES)
+            found = max(found, Suspicion.DECLARED if head in _FURNITURE_NAMES else Suspicion.HINTED)
+    return found
+
+
 class _PageBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, site: int) -> None:
         super().__init__()
-        self.elements, self.blocks = [Element("body", "body", 0, None)], []
+        self.elements, self.blocks = [Element("body", "body", site, None)], []
         self._current, self._n_open = self.elements[0], Counter()
         self._pieces, self._n_linked, self._in_link = [], 0, False
         self._unseen: list[str] = []
-        self._has_content_mark = False
+        # The inline tags from one that is furniture on; they end with their block at the latest.
+        self._muted: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _UNSEEN_TAGS:
@@ -114,8 +153,13 @@ class _PageBuilder(HTMLParser):
             self._enter(tag, dict(attrs))
         elif tag in ("br", "hr"):
             self.end_block()
-        elif tag == "a":
-            self._in_link = "href" in dict(attrs)
+        elif tag in _INLINE_TAGS:
+            if tag == "a":
+                self._in_link = "href" in dict(attrs)
+            # In highlighted code, a comment is content.
+            is_suspect = attrs and not self._n_open["pre"]
+            if self._muted or (is_suspect and _suspicion(dict(attrs)) >= Suspicion.DECLARED):
+                self._muted.append(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen:
@@ -126,11 +170,13 @@ class _PageBuilder(HTMLParser):
             self.end_block()
             while self._leave().tag != tag:
                 pass
-        elif tag == "a":
-            self._in_link = False
+        else:
+            self._in_link &= tag != "a"
+            while tag in self._muted and self._muted.pop() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen:
+        if not (self._unseen or self._muted):
             self._pieces.append(data)
             self._n_linked += len(data.strip()) * self._in_link
 
@@ -141,36 +187,28 @@ class _PageBuilder(HTMLParser):
 
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> None:
         parent = self._current
-        described = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        names = sorted(set(re.findall("[a-z]+", described.lower())))
+        names = sorted({word for words in _names(attrs) for word in words}) if attrs else []
         label = ".".join([tag, *names])
         # The first few like containers have roles of their own; further ones are entries of a list.
         parent.n_labelled[label] += tag in LAYOUT_TAGS
         path = hash_of(f"{label} {min(parent.n_labelled[label], 6)}", parent.path)
 
         element = Element(tag, label, path, parent)
-        element.in_article = parent.in_article or tag == "article"
+        element.article = element if tag == "article" else parent.article
         if tag != "article":
             element.listing = path if tag in _LISTING_TAGS else parent.listing
-        element.is_furniture = (
-            tag in _FURNITURE_TAGS
-            or not _FURNITURE_NAMES.isdisjoint(names)
-            or ("header" in (tag, *names) and not (parent.in_article or self._n_open["main"]))
-            or "hidden" in attrs
-            or "display:none" in (attrs.get("style") or "").replace(" ", "")
-        )
+        is_masthead = "header" in (tag, *names) and not (parent.article or self._n_open["main"])
+        if tag in _FURNITURE_TAGS or is_masthead or self._muted:
+            element.suspicion = Suspicion.DECLARED
+        if attrs:
+            element.suspicion = max(element.suspicion, _suspicion(attrs))
         parent.children.append(element)
         self.elements.append(element)
-        self._current = element
+        self._current, self._muted = element, []
         self._n_open[tag] += 1
-        if not self._has_content_mark and (tag == "main" or (tag == "h1" and element.in_article)):
-            self._has_content_mark = True
-            # Whatever wraps the content, such as class="has-sidebar", is not furniture.
-            while element:
-                element.is_furniture, element = False, element.parent
 
     def _leave(self) -> Element:
         left, self._current = self._current, self._current.parent
         self._n_open[left.tag] -= 1
-        self._in_link = False
+        self._in_link, self._muted = False, []
         return left

@@ -8,44 +8,26 @@ different words, is content; what they repeat is the template. With ``m`` pages
 - its composite importance blends the first with the composite importance of what it holds.
 
 Both entropies follow from sums, which tasks add up before the shuffle, so a host of any size
-spreads over the cluster. Only nodes on ``min_share`` of a host's pages enter its tree. That bounds
-the tree by the size of an average page, and rarer nodes cannot be template anyway. Pages with the
-same content count once, since copies say nothing about the template.
-
-Entropy cannot tell reader comments or rotating adverts from an article, and says nothing about a
-site of one page. So what the markup declares to be furniture has no importance, few pages are weak
-evidence, and of the branches that remain the one with most of the site's content is taken.
+spreads over the cluster. The trees are a table of all nodes that several pages have, and a page
+looks up only its own. Pages with the same content count once, since copies say nothing about the
+template. ``page_pruning`` holds the steps on a single page.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Mapping
-from math import log
-from typing import NamedTuple
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tidecast.llm.dom import LAYOUT_TAGS, PROSE_TAGS, Block, Element, Page, hash_of, parse_page
-from tidecast.llm.rows import free_name
+from tidecast.llm.dom import parse_page
+from tidecast.llm.page_pruning import CONTENT, PAGES, STYLE, TreeNode, main_text, observe, paths_of
+from tidecast.llm.rows import attach, content_key, free_name
 from tidecast.llm.scratch import MAX_BROADCAST_BYTES, Scratch
 from tidecast.operators.skew import salted_join
 
-_PAGES, _STYLE, _CONTENT = range(3)
-# The parent of the nodes that stand for a passage of an article and not for an element.
-_PASSAGES = -2
-_ATTENUATION = 0.9
-# How many pages' worth of belief a node starts with that it is content, outside and in an article.
-_PRIOR_PAGES, _PRIOR_PAGES_IN_ARTICLE = 0.5, 5.0
-_MAX_SHORT_BLOCK = 12
-# A branch with a headline and a few times its words is a story, and needs less of its parent's.
-_STORY_IN_HEADLINES, _SHARE_OF_STORY, _SHARE_OF_MAIN_BRANCH = 4, 0.2, 0.5
-_TREE_NODE_BYTES = 64
-_DIGITS = re.compile(r"\d+")
+_NODE_BYTES = 8 * (1 + len(TreeNode._fields))
 _FEATURES = pa.struct(
     {
         "path": pa.list_(pa.int64()),
@@ -58,297 +40,123 @@ _FEATURES = pa.struct(
 _OBSERVATION = pa.struct({"content": pa.int64(), "features": _FEATURES})
 
 
-class TreeNode(NamedTuple):
-    """What the pages of a site say about one node: its importance, and its words on each."""
-
-    n_pages: int
-    importance: float
-    n_words: float
-
-
 def host_of(url: Column) -> Column:
     """The lower-case host of a URL; empty if it has none."""
     host = F.regexp_extract(url, r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)", 1)
     return F.coalesce(F.lower(host), F.lit(""))
 
 
-def extract_main_text(
-    pages: DataFrame, threshold: float = 0.3, min_share: float = 0.05
-) -> DataFrame:
+def root_path(url: Column) -> Column:
+    """The path of the root of a host's tree, from which all its other paths are hashed."""
+    return F.shiftrightunsigned(F.xxhash64(host_of(url)), 1)
+
+
+def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Add to rows of ``url`` and ``html`` the ``text`` of the article, one block on each line.
 
-    A branch is removed if all of it has less than ``threshold`` times the importance of the page's
-    best text. An article always keeps its headline and its tables of figures, and loses only
-    passages that other articles of its site repeat. Character references are decoded and white
-    space is collapsed. A null or empty page, or one with nothing but furniture, gives an empty
-    text. Pages without a host form one site. Copies of a page count once, and each gets its text.
+    A passage is removed if other pages of the host repeat it and it has less than ``threshold``
+    times the importance of the best text beside it. Of the branches that remain, the one with most
+    of the site's content is read; of equal ones, the first. Character references are decoded and
+    white space is collapsed. A null or empty page, or one with nothing but furniture, gives an
+    empty text. Pages without a host form one site. Copies of a page count once, and each gets its
+    text.
     """
-    host, tree, salt = (free_name(pages, name) for name in ("_host", "_tree", "_page"))
-    trees = site_style_trees(pages, min_share).toDF(host, tree)
-    n_nodes = trees.agg(F.zeroifnull(F.sum(F.size(tree) + 1))).first()[0]
-    located = pages.withColumns({host: host_of(F.col("url")), salt: F.xxhash64("url", "html")})
-    if n_nodes * _TREE_NODE_BYTES <= MAX_BROADCAST_BYTES:
-        joined = located.join(F.broadcast(trees), host, "left")
-    else:
-        joined = salted_join(
-            located, trees, [host], salt_by=[salt], how="left", rows_per_salt=10_000
-        )
+    nodes, root = site_style_trees(pages), root_path(F.col("url"))
+    if nodes.count() * _NODE_BYTES > MAX_BROADCAST_BYTES:
+        return _with_joined_nodes(pages, nodes, threshold)
+    paths, *figures = (column.to_numpy() for column in nodes.toArrow().sort_by("path").columns)
+    shared = pages.sparkSession.sparkContext.broadcast((paths, np.column_stack(figures)))
+
+    def text_of(html: pa.Scalar, site: int) -> str:
+        page, (known, figures) = parse_page(html.as_py(), site), shared.value
+        wanted = np.fromiter(paths_of(page), np.int64)
+        first, end = (known.searchsorted(wanted, side) for side in ("left", "right"))
+        own = map(TreeNode._make, figures[first[end > first]].tolist())
+        return main_text(page, dict(zip(wanted[end > first].tolist(), own)), threshold)
 
     @F.arrow_udf("string")
-    def extract(markup: pa.Array, hosts: pa.Array, nodes: pa.Array) -> pa.Array:
-        sites, texts = {}, []
-        for html, name, own in zip(markup, hosts.to_pylist(), nodes):
-            if name not in sites:
-                sites[name] = {node.pop("path"): TreeNode(**node) for node in own.as_py() or ()}
-            texts.append(main_text(parse_page(html.as_py()), sites[name], threshold))
-        return pa.array(texts, pa.string())
+    def extract(markup: pa.Array, sites: pa.Array) -> pa.Array:
+        return pa.array(map(text_of, markup, sites.to_pylist()), pa.string())
+
+    return pages.withColumn("text", extract("html", root))
+
+
+def site_style_trees(pages: DataFrame) -> DataFrame:
+    """List the ``path`` and the fields of ``TreeNode`` for every node that several pages have."""
+    count, weight, n_pages = F.col("count").cast("double"), F.col("weight"), F.col("n_pages")
+    features = (
+        _features_of_distinct_pages(pages)
+        .groupBy("path", "kind", "feature")
+        .agg(
+            F.sum(count).alias("count"),
+            F.sum(count * F.ln(count)).alias("count_log_count"),
+            F.sum(count * F.col("n_words")).alias("weight"),
+        )
+    )
 
-    return joined.withColumn("text", extract("html", host, tree)).drop(host, tree, salt)
+    def total(kind: int, value: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("kind") == kind, value)))
 
+    def importance(summed: str, n: Column) -> Column:
+        return F.round(F.greatest(1 - F.try_divide(summed, n * F.ln(n_pages)), F.lit(0.0)), 9)
 
-def site_style_trees(pages: DataFrame, min_share: float = 0.05) -> DataFrame:
-    """List the ``nodes``, as ``path`` and ``TreeNode``, of each ``host`` with several pages."""
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be above 0 and at most 1")
+    sums = features.groupBy("path").agg(
+        total(PAGES, count).alias("n_pages"),
+        total(STYLE, F.lit(1.0)).alias("n_styles"),
+        total(STYLE, count * F.ln(count)).alias("style_sum"),
+        total(CONTENT, weight).alias("weight"),
+        total(CONTENT, weight * (F.ln(count) - F.col("count_log_count") / count)).alias("spread"),
+    )
+    nodes = sums.where(n_pages > 1).select(
+        *("path", "n_pages", "n_styles"),
+        (weight / n_pages).alias("n_words"),
+        importance("style_sum", n_pages).alias("presentation"),
+        importance("spread", weight).alias("content"),
+    )
     with Scratch(pages.sparkSession, "style-tree") as scratch:
-        nodes = scratch.store(_node_sums(_features_of_distinct_pages(pages)))
-        return scratch.keep(_trees(nodes, min_share))
+        return scratch.keep(nodes)
 
 
 def _features_of_distinct_pages(pages: DataFrame) -> DataFrame:
+    def by_column(html: pa.Scalar, site: int) -> tuple[int, tuple]:
+        content, features = observe(parse_page(html.as_py(), site))
+        return content, (*zip(*features), tuple(features.values()))
+
     @F.arrow_udf(from_arrow_type(_OBSERVATION))
-    def observe(markup: pa.Array) -> pa.Array:
-        return pa.array((_observe(parse_page(html.as_py())) for html in markup), _OBSERVATION)
+    def observed(markup: pa.Array, sites: pa.Array) -> pa.Array:
+        return pa.array(map(by_column, markup, sites.to_pylist()), _OBSERVATION)
 
     return (
-        pages.select(host_of(F.col("url")).alias("host"), observe("html").alias("page"))
-        .groupBy("host", "page.content")
+        pages.select(observed("html", root_path(F.col("url"))).alias("page"))
+        .groupBy("page.content")
         .agg(F.min("page.features").alias("features"))
-        .select("host", "features.*")
-        .select("host", F.inline(F.arrays_zip(*(field.name for field in _FEATURES))))
+        .select("features.*")
+        .select(F.inline(F.arrays_zip(*(field.name for field in _FEATURES))))
     )
 
 
-def _node_sums(observed: DataFrame) -> DataFrame:
-    """Add up what the entropies need, for the nodes that are on several pages."""
-    count, weight = F.col("count").cast("double"), F.col("weight")
-    features = observed.groupBy("host", "path", "kind", "feature").agg(
-        F.sum(count).alias("count"),
-        F.sum(count * F.ln(count)).alias("count_log_count"),
-        F.sum(count * F.col("n_words")).alias("weight"),
-    )
+def _with_joined_nodes(pages: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Bring each page its own nodes by a join, which is salted for those that many pages have."""
 
-    def total(kind: int, value: Column) -> Column:
-        return F.sum(F.when(F.col("kind") == kind, value))
-
-    nodes = features.groupBy("host", "path").agg(
-        total(_PAGES, count).cast("long").alias("n_pages"),
-        total(_PAGES, F.col("feature")).alias("parent"),
-        total(_STYLE, F.lit(1)).alias("n_styles"),
-        total(_STYLE, count * F.ln(count)).alias("style_sum"),
-        F.zeroifnull(total(_CONTENT, weight)).alias("n_words"),
-        total(_CONTENT, weight * (F.ln(count) - F.col("count_log_count") / count)).alias("spread"),
-    )
-    return nodes.where(F.col("n_pages") > 1)
-
-
-def _trees(nodes: DataFrame, min_share: float) -> DataFrame:
-    n_pages = F.col("n_pages")
-    sites = nodes.where(F.col("parent") == -1).select("host", n_pages.alias("n_in_site"))
-    presentation = 1 - F.col("style_sum") / (n_pages * F.ln(n_pages))
-    content = 1 - F.try_divide("spread", F.col("n_words") * F.ln(n_pages))
-    node = F.struct(
-        *("path", "parent", "n_pages", "n_styles", "n_words"),
-        presentation.alias("presentation"),
-        content.alias("content"),
-    )
-
-    @F.arrow_udf("array<struct<path: long, n_pages: long, importance: double, n_words: double>>")
-    def compose(trees: pa.Array) -> pa.Array:
-        return pa.array([_composite_importance(tree.as_py()) for tree in trees])
-
-    return (
-        nodes.join(sites, "host")
-        .where(n_pages >= min_share * F.col("n_in_site"))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
-        .withColumn("nodes", compose("nodes"))
-    )
-
-
-def _observe(page: Page) -> tuple[int, tuple]:
-    """Hash a page's content, whatever furniture surrounds it, and list its features by column."""
-    blocks = _unfurnished(page)
-    articles = [block for block in blocks if block.element.in_article]
-    features = _features(page)
-    features.update((passage, _PAGES, _PASSAGES, 0) for passage in set(_passages(articles)))
-    content = hash_of("\n".join(block.text for block in articles or blocks))
-    return content, (*zip(*features), tuple(features.values()))
+    @F.arrow_udf("array<long>")
+    def paths(markup: pa.Array, sites: pa.Array) -> pa.Array:
+        parsed = map(parse_page, (html.as_py() for html in markup), sites.to_pylist())
+        return pa.array((list(paths_of(page)) for page in parsed), pa.list_(pa.int64()))
 
+    def text_of(html: pa.Scalar, site: int, own: pa.Scalar) -> str:
+        known = {node.pop("path"): TreeNode(**node) for node in own.as_py() or ()}
+        return main_text(parse_page(html.as_py(), site), known, threshold)
 
-def _passages(blocks: list[Block]) -> list[int]:
-    """Hash for each block its passage: its whole table or list, or else all text at its node."""
-    paths = [block.element.listing or block.element.path for block in blocks]
-    texts = defaultdict(list)
-    for path, block in zip(paths, blocks):
-        texts[path].append(block.text)
-    hashes = {path: hash_of("\n".join(["", *parts]), path) for path, parts in texts.items()}
-    return [hashes[path] for path in paths]
-
-
-def _features(page: Page) -> Counter[tuple[int, int, int, int]]:
-    """A short block is its words; a long one is one heavy feature.
-
-    Single figures recur by chance, so they repeat only if all those of their passage do. Other
-    numbers outside an article are made alike, as the counters and dates of a template's phrases.
-    """
-    features = Counter()
-    # The feature of a page count is the parent.
-    for element in page.elements:
-        features[element.path, _PAGES, element.parent.path if element.parent else -1, 0] = 1
-    for element in {element.path: element for element in page.elements}.values():
-        features[element.path, _STYLE, hash_of(element.style), 0] = 1
-    figures = []
-    for block in page.blocks:
-        element, text, _ = block
-        if (n_words := _n_words(block)) > _MAX_SHORT_BLOCK:
-            features[element.path, _CONTENT, hash_of(text), n_words] += 1
-        elif _is_figure(block):
-            figures.append(block)
-        else:
-            words = (text if element.in_article else _DIGITS.sub("0", text)).lower().split()
-            features.update((element.path, _CONTENT, hash_of(word), 1) for word in words)
-    for block, passage in zip(figures, _passages(figures)):
-        features[block.element.path, _CONTENT, hash_of(block.text, passage), _n_words(block)] += 1
-    return features
-
-
-def _is_figure(block: Block) -> bool:
-    """Tell whether a short block is mostly numbers; half is enough in a table or list: "3 kg"."""
-    if (n_words := _n_words(block)) > _MAX_SHORT_BLOCK or not _DIGITS.search(block.text):
-        return False
-    n_numbers = sum(1 for word in block.text.split() if _DIGITS.search(word))
-    return 2 * n_numbers >= n_words if block.element.listing else 2 * n_numbers > n_words
-
-
-def _composite_importance(nodes: list[dict]) -> list[dict]:
-    """Work from the leaves up. A node's own text counts as one more child."""
-    children = defaultdict(list)
-    for node in nodes:
-        children[node["parent"]].append(node)
-    top_down = list(children[-1])
-    for node in top_down:
-        top_down += children[node["path"]]
-
-    tree = {node["path"]: TreeNode(node["n_pages"], 0.0, 0.0) for node in children[_PASSAGES]}
-    for node in reversed(top_down):
-        parts = [tree[child["path"]].importance for child in children[node["path"]]]
-        parts += [] if node["content"] is None else [node["content"]]
-        inherited = _ATTENUATION ** node["n_styles"] if children[node["path"]] else 1.0
-        held = sum(parts) / max(len(parts), 1)
-        importance = (1 - inherited) * node["presentation"] + inherited * held
-        n_words = node["n_words"] / node["n_pages"]
-        tree[node["path"]] = TreeNode(node["n_pages"], round(max(importance, 0.0), 9), n_words)
-    return [{"path": path, **node._asdict()} for path, node in tree.items()]
-
-
-def main_text(page: Page, site: Mapping[int, TreeNode], threshold: float) -> str:
-    """Map a page onto its site's tree, prune the noisy branches and read the main one."""
-    furniture, blocks = _furniture(page), _unfurnished(page)
-    best = {element: _importance(element, site) for element in page.elements}
-    floor = threshold * max((best[block.element] for block in blocks), default=0.0)
-    for element in reversed(page.elements[1:]):
-        if element not in furniture:
-            best[element.parent] = max(best[element.parent], best[element])
-    articles = [block for block in blocks if block.element.in_article]
-    if articles:
-        kept = _without_template(articles, best, site, threshold)
-    else:
-        kept = _main_branch(page, [block for block in blocks if best[block.element] >= floor], site)
-    return "\n".join(block.text for block in kept)
-
-
-def _without_template(
-    article: list[Block],
-    best: Mapping[Element, float],
-    site: Mapping[int, TreeNode],
-    threshold: float,
-) -> list[Block]:
-    """Remove the passages that other articles repeat and that are far below this one's best."""
-    floor = threshold * max(best[block.element] for block in article)
-    passages, sizes, kept = _passages(article), Counter(), set()
-    for block, passage in zip(article, passages):
-        sizes[passage] += _n_words(block)
-        is_template = passage in site and best[block.element] < floor
-        if not is_template or block.element.tag == "h1" or _is_figure(block):
-            kept.add(passage)
-    own = [_n_words(b) for b, p in zip(article, passages) if p in kept and b.element.tag != "h1"]
-    [(story, _)] = sizes.most_common(1)
-    has_body = max(own, default=0) > _MAX_SHORT_BLOCK or 2 * sum(own) > sizes.total()
-    if story not in kept and not has_body:
-        # Pages that differ only in a headline or a date line share a story. Their template is
-        # what is on more pages than that story.
-        kept.update(p for p in sizes.keys() - kept if site[p].n_pages <= site[story].n_pages)
-    return [block for block, passage in zip(article, passages) if passage in kept]
-
-
-def _n_words(block: Block) -> int:
-    return block.text.count(" ") + 1
-
-
-def _furniture(page: Page) -> set[Element]:
-    furniture = set()
-    for element in page.elements:
-        if element.is_furniture or element.parent in furniture:
-            furniture.add(element)
-    return furniture
-
-
-def _unfurnished(page: Page) -> list[Block]:
-    furniture = _furniture(page)
-    return [b for b in page.blocks if b.element not in furniture and not _is_link_list(b)]
-
-
-def _is_link_list(block: Block) -> bool:
-    is_prose = block.element.in_article or block.element.tag in PROSE_TAGS
-    return not is_prose and 2 * block.n_linked > len(block.text)
-
-
-def _importance(element: Element, site: Mapping[int, TreeNode]) -> float:
-    """Blend the measured importance with the belief in content; a node off the tree is content."""
-    n_pages, importance, _ = site.get(element.path, (1, 1.0, 0.0))
-    prior = _PRIOR_PAGES_IN_ARTICLE if element.in_article else _PRIOR_PAGES
-    return (importance * (n_pages - 1) + prior) / (n_pages - 1 + prior)
-
-
-def _main_branch(page: Page, blocks: list[Block], site: Mapping[int, TreeNode]) -> list[Block]:
-    """Descend while one container has most of the words, to an element that holds prose itself.
-
-    Words are counted as the site averages them, so one long comment does not outweigh an article.
-    """
-    n_at_path = Counter(block.element.path for block in blocks)
-    mass, titled = Counter(), {block.element for block in blocks if block.element.tag == "h1"}
-    for element, text, _ in blocks:
-        node = site.get(element.path)
-        mass[element] += node.n_words / n_at_path[element.path] if node else text.count(" ") + 1
-    holds_prose = {block.element.parent for block in blocks if block.element.tag in PROSE_TAGS}
-    least_story = _STORY_IN_HEADLINES * sum(mass[element] for element in titled)
-    for element in reversed(page.elements[1:]):
-        mass[element.parent] += mass[element]
-        if element in titled:
-            titled.add(element.parent)
-
-    root = page.elements[0]
-    while root not in holds_prose:
-        containers = [child for child in root.children if child.tag in LAYOUT_TAGS]
-        stories = [child for child in containers if child in titled and mass[child] > least_story]
-        main = max(stories or containers, key=mass.__getitem__, default=None)
-        loses_title = root in titled and main not in titled
-        least_share = _SHARE_OF_STORY if stories else _SHARE_OF_MAIN_BRANCH
-        if main is None or loses_title or mass[main] <= least_share * mass[root]:
-            break
-        root = main
-
-    inside = {root}
-    inside.update(element for element in page.elements if element.parent in inside)
-    return [block for block in blocks if block.element in inside]
+    @F.arrow_udf("string")
+    def extract(markup: pa.Array, sites: pa.Array, own: pa.Array) -> pa.Array:
+        return pa.array(map(text_of, markup, sites.to_pylist(), own), pa.string())
+
+    key, root, name = content_key("url", "html"), root_path(F.col("url")), free_name(pages, "_own")
+    wanted = pages.select(key.alias("key"), F.explode(paths("html", root)).alias("path"))
+    with Scratch(pages.sparkSession, "page-nodes") as scratch:
+        found = scratch.keep(
+            salted_join(scratch.store(wanted.distinct()), nodes, ["path"], salt_by=["key"])
+            .groupBy("key")
+            .agg(F.collect_list(F.struct(*nodes.columns)).alias(name))
+        )
+    return attach(pages, key, found).withColumn("text", extract("html", root, name)).drop(name)
