@@ -70,6 +70,22 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def partitions_read(rows: DataFrame) -> tuple[list[tuple], list[int]]:
+    """Run a query and return its rows, and how many partitions each of its Parquet scans read."""
+    found, waiting, counts = rows.collect(), [rows._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            counts.append(node.metrics().apply("numPartitions").value())
+        else:
+            waiting += [node.children().apply(at) for at in range(node.children().size())]
+    return sorted(map(tuple, found)), counts
+
+
 def all_at_once(steps: Mapping[str, Callable[[], object]]) -> dict[str, Future]:
     """Run small Spark queries side by side, as one alone leaves most cores idle."""
     with ThreadPoolExecutor(4) as pool:

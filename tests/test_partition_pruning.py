@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bar, day, frame, rows_of
+from tests.builders import bar, day, frame, partitions_read, rows_of
 from tidecast.operators.prices import load_prices, requested_prices
 from tidecast.sources.price_store import write_price_store
 from tidecast.sources.stored_table import StoredTable
@@ -12,22 +12,6 @@ FEEDS = ("primary", "local")
 SYMBOLS = [*(f"S{number}" for number in range(60)), "", "s1", "A/B = 100%"]
 
 
-def partitions_read(rows):
-    """Run a query and return its rows, and how many partitions each of its Parquet scans read."""
-    found, waiting, counts = rows.collect(), [rows._jdf.queryExecution().executedPlan()], []
-    while waiting:
-        node = waiting.pop()
-        if node.nodeName() == "AdaptiveSparkPlan":
-            waiting.append(node.executedPlan())
-        elif node.nodeName().endswith("QueryStage"):
-            waiting.append(node.plan())
-        elif node.nodeName().startswith("Scan parquet"):
-            counts.append(node.metrics().apply("numPartitions").value())
-        else:
-            waiting += [node.children().apply(at) for at in range(node.children().size())]
-    return sorted(map(tuple, found)), counts
-
-
 @pytest.fixture(scope="module")
 def bars(spark):
     days = [(name, day(at), 1.0, feed) for name in SYMBOLS for at in (0, 1, 1) for feed in FEEDS]
@@ -44,7 +28,8 @@ def store(spark, bars, tmp_path_factory):
 def test_listed_symbols_are_pruned_when_the_query_is_planned(bars, store):
     for symbol in ("S1", "", "A/B = 100%"):
         expected = rows_of(load_prices(bars, [symbol]))
-        assert len(expected) == 2 and partitions_read(load_prices(store, [symbol])) == (expected, [1])
+        assert len(expected) == 2
+        assert partitions_read(load_prices(store, [symbol])) == (expected, [1])
     assert partitions_read(load_prices(store)) == (rows_of(load_prices(bars)), [8])
 
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import file_lines, frame, rows_of
+from tests.builders import file_lines, frame, partitions_read, rows_of
 from tidecast import session
 from tidecast.operators.prices import DEFAULT_DATES, load_prices
 from tidecast.sources import files
@@ -99,12 +99,9 @@ def test_a_read_of_one_group_opens_only_its_bucket(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["k"])
     table.upsert(rows.withColumn("v", -F.col("v")), "second")
 
-    def buckets(read):
-        return {Path(file).parent.name for file in read.inputFiles()}
-
-    one = table.read(frame(spark, "k string", [("k7",)]))
-    assert rows_of(one) == [("k7", -7)]
-    assert len(buckets(one)) == 1 and len(buckets(table.read())) == 8
+    # Each of the two versions has its own partition for a bucket.
+    assert partitions_read(table.read(frame(spark, "k string", [("k7",)]))) == ([("k7", -7)], [2])
+    assert partitions_read(table.read())[1] == [16]
 
 
 def test_a_stopped_change_leaves_the_table_as_it_was(spark, tmp_path):

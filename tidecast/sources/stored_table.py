@@ -130,8 +130,13 @@ class StoredTable:
         if not self._layouts.exists():
             layout = self._layouts.next_version(str(self._n_buckets_if_new))
             keyed_writer(numbered.limit(0)).parquet(layout.path)
-        bucketed = numbered.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
-        keyed_writer(bucketed).partitionBy("_bucket").parquet(version.path)
+        bucketed = numbered.withColumn("_bucket", self._bucket())
+        if isinstance(self._bucket_by, Column):
+            # Such buckets may be many or few, and ranges of them keep all tasks busy either way.
+            writer = keyed_writer(bucketed, order=["_bucket", *self.keys])
+        else:
+            writer = keyed_writer(bucketed.hint("rebalance", "_bucket"))
+        writer.partitionBy("_bucket").parquet(version.path)
 
     @cached_property
     def _layout(self) -> tuple[StructType, int]:
