@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.builders import KEY, bar, day, file_lines, frame, rows_of, series
+from tidecast.jobs.exploration import explore_prices
 from tidecast.jobs.yearly import compare_uploads
 from tidecast.operators import diagnostics, extraction, features, metrics, prices, splits, triage
 from tidecast.plans import yearly
@@ -215,3 +216,14 @@ def test_an_upload_is_compared_by_the_means_of_its_valid_rows(spark, output):
         (2021, 6, 1, 3, 100),
         *[(year, None, 0, None, None) for year in (2022, 2023, 2024)],
     ]
+
+
+def test_the_price_report_of_five_days(spark, output):
+    # Filled, the closes are 1, 2, 2, 2, 3: deviations -1, 0, 0, 0, 1 and returns 1, 0, 0, 0.5.
+    closes = {0: 1.0, 1: 2.0, 3: NAN, 4: 3.0}
+    bars = frame(spark, "price_bars", [bar(at, "A", day(at), y) for at, y in closes.items()])
+    [report] = explore_prices(bars, output).collect()
+    assert (report.n_days, report.n_missing, report.longest_gap) == (5, 2, 2)
+    assert (report.acf_1, report.acf_7, report.weekly_swing) == (0, None, None)
+    returns = (report.mean_return, report.std_return, report.median_return)
+    assert returns == pytest.approx((0.375, (0.6875 / 3) ** 0.5, 0.25))

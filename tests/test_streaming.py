@@ -165,9 +165,10 @@ def test_the_trend_log_advances_from_its_state_alone_across_restarts(spark, tmp_
         for _ in range(5):
             history = [*history, (history[-1] + history[-7] + sum(history[-7:]) / 7) / 3]
         ahead, level = sum(history[-5:]) / 5, sum(recent) / len(recent)
-        trend = "increase" if ahead > 1.02 * level else "decrease"
+        moved = "increase" if ahead > level else "decrease"
+        trend = "similar" if abs(ahead / level - 1) <= 0.02 else moved
         figures = map(pytest.approx, (history[-5], ahead, level))
-        expected.append(("a", day(at), *figures, "similar" if abs(ahead / level - 1) <= 0.02 else trend))
+        expected.append(("a", day(at), *figures, trend))
     assert run(2, 0, 1) == []
     assert run(*range(19, 2, -1)) == expected[:7]
     assert run(19, 20, *range(20, len(values))) == expected

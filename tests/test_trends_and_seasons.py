@@ -12,7 +12,8 @@ from tidecast.models.shared_seasons import SharedSeasonForecaster
 
 
 def waves(days):
-    angles = [np.outer(days, np.arange(1, n + 1)) * 2 * np.pi / p for p, n in ((7, 3), (365.25, 10))]
+    seasons = ((7, 3), (365.25, 10))
+    angles = [np.outer(days, np.arange(1, n + 1)) * 2 * np.pi / period for period, n in seasons]
     return np.hstack([wave(angle) for angle in angles for wave in (np.sin, np.cos)])
 
 
@@ -42,13 +43,14 @@ def test_the_noise_search_finds_the_lowest_of_several_minima(size, noise):
 
     def cost(found):
         squares = np.square(target - design @ found).mean()
-        return 50 * np.log(squares + 1e-10) + 20 * np.abs(found[2:]).sum() + found[:2] @ found[:2] / 50
+        penalty = 20 * np.abs(found[2:]).sum() + found[:2] @ found[:2] / 50
+        return 50 * np.log(squares + 1e-10) + penalty
 
     def reweighted_ridge(variance):
-        found = np.ones(12)
+        found, gram = np.ones(12), design.T @ design
         for _ in range(150):
             penalties = np.append([1 / 25] * 2, 20 / np.maximum(np.abs(found[2:]), 1e-12))
-            found = np.linalg.solve(design.T @ design + variance * np.diag(penalties), target @ design)
+            found = np.linalg.solve(gram + variance * np.diag(penalties), target @ design)
         return found
 
     searched = min(cost(reweighted_ridge(variance)) for variance in np.geomspace(1e-10, 1, 40))
