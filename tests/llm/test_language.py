@@ -5,7 +5,14 @@ import pytest
 
 from tests.llm.corpora import assert_columns_survive, documents
 from tidecast.llm import gru, queries
-from tidecast.llm.language import Training, fit_language_model, identify_language, keep_languages
+from tidecast.llm.language import (
+    WINDOW_BYTES,
+    LanguageModel,
+    Training,
+    fit_language_model,
+    identify_language,
+    keep_languages,
+)
 
 LABELLED = "text string, lang string"
 # Two made-up languages with the same letters, which only their order tells apart.
@@ -45,6 +52,35 @@ def test_padding_changes_no_label_and_context_counts_from_both_sides():
     assert not np.allclose(plain[1], other_start[1]) and not np.allclose(plain[1], other_end[1])
 
 
+def test_pooled_probabilities_equal_a_recurrence_byte_by_byte():
+    weights = gru.initial_weights(4, 3, np.random.default_rng(2))
+
+    def scores(window, direction):
+        state = np.zeros(4)
+        for byte in window:
+            read = weights.inputs[:, byte + direction * (gru.PAD + 1)]
+            recalled = state @ weights.recurrent[:, direction]
+            reset, update = 1 / (1 + np.exp(-(read + recalled)[:2]))
+            state = update * state + (1 - update) * np.tanh(read[2] + reset * recalled[2])
+            yield weights.output[direction] @ state
+
+    def plain(text):
+        windows = [text[at : at + WINDOW_BYTES] for at in range(0, len(text), WINDOW_BYTES)]
+        both = [np.add([*scores(w, 0)], [*scores(w[::-1], 1)][::-1]) for w in windows]
+        odds = np.exp(np.vstack(both) + weights.bias.T)
+        return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+
+    texts = [b"a", "déjà vu".encode(), np.random.default_rng(3).bytes(600)]
+    pooled = LanguageModel(("a", "b", "c"), weights).pooled_probabilities(texts)
+    np.testing.assert_allclose(pooled, list(map(plain, texts)), atol=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    blind = model.weights._replace(output=0 * model.weights.output, bias=0 * model.weights.bias)
+    tied = identify_language(documents(spark, [(1, FORWARD)]), LanguageModel(("bw", "fw"), blind))
+    assert tuple(tied.select("lang_pred", "score").first()) == ("bw", 0.5)
+
+
 def test_odd_and_very_long_texts(spark, model):
     texts = [None, "", "12 !?", FORWARD, FORWARD, BACKWARD, FORWARD * 50 + BACKWARD * 5_000]
     docs = documents(spark, [(None, text) for text in texts])

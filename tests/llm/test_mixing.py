@@ -95,3 +95,37 @@ def test_odd_rows(spark):
 def test_an_empty_table(spark):
     mix = mix_sources(spark.createDataFrame([], SCHEMA), {}, RECIPE)
     assert mix.usage().collect() == mix.shards().collect() == []
+
+
+def test_the_shards_equal_dealing_blocks_from_a_pile_for_each_source(spark):
+    sizes = {"a": [300_000, 7], "b": [90_000, 1, 0, 20_011]}
+    rows = [
+        (size, source, " ".join(f"{size}.{n}" for n in range(size)))
+        for source, own in sizes.items()
+        for size in own
+    ]
+    recipe = Recipe(volume=1, max_epochs=2, block_words=5_000, shard_blocks=20)
+    mix = mix_sources(spark.createDataFrame(rows, SCHEMA), {"a": 1, "b": 1}, recipe)
+
+    piles, width = [], recipe.block_words
+    for number, source in enumerate(sizes):
+        laid_out = mix.layout.where(mix.layout.source == source).orderBy("start").collect()
+        stream = [f"{doc.size}.{n}" for doc in laid_out for n in range(doc.size)]
+        n_full, left = len(stream) // width, round(laid_out[0].target)
+        piles.append([])
+        for epoch in range(2):
+            keys = (recipe.seed, number, epoch)
+            for block in [*permute(np.arange(n_full), np.full(n_full, n_full), keys), n_full]:
+                taken = stream[block * width :][: min(width, left)]
+                piles[-1] += [taken] * bool(taken)
+                left -= len(taken)
+
+    quotas, pieces = np.array(list(map(len, piles))), mix.shards().collect()
+    n_shards = -(-quotas.sum() // recipe.shard_blocks)
+    for shard in range(n_shards):
+        _, counts = shard_quota(quotas, n_shards, shard, recipe.seed)
+        hand = [pile.pop(0) for pile, count in zip(piles, counts) for _ in range(count)]
+        order = np.random.default_rng([recipe.seed, shard]).permutation(len(hand)).argsort()
+        found = " ".join(piece.text for piece in pieces if piece.shard == shard).split()
+        assert found == [word for position in order for word in hand[position]]
+    assert not any(piles)

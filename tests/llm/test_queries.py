@@ -107,6 +107,34 @@ def test_core_notices_are_counted_apart_from_the_others(spark, folder):
     assert rows[-1] == rows[-2] == (0, 0, None, None, "", "", 0.0)
 
 
+def test_known_formats_and_core_notices_equal_plain_searches(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    assign = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    formats = {"assign": (assign, 12), "access": ("(AKIA[A-Z0-9]+)", 18)}
+    formats["hex"] = ("([0-9a-f]+)", 16)
+    secrets, licenses = (
+        {row.doc_id: row for row in query(spark, folder).collect()}
+        for query in (queries.document_secrets, queries.document_licenses)
+    )
+    for doc in queries.read_corpus(spark, folder).collect():
+        spans = sorted(
+            (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
+            for number, (kind, (pattern, least)) in enumerate(formats.items())
+            for match in re.finditer(pattern, doc.text or "", re.ASCII)
+            if len(match[1]) >= least
+        )
+        listed = ",".join(span for *_, span in spans)
+        assert secrets[doc.doc_id].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+        words = re.findall(rb"[a-z0-9\x80-\xff]+", (doc.text or "").encode().lower())
+        phrases = [phrase.encode().split() for phrase in queries.CORE_NOTICES]
+        places = [at for at in range(len(words)) for p in phrases if words[at : at + len(p)] == p]
+        ends = min(places, default=None), max(places, default=None)
+        assert licenses[doc.doc_id][1:5] == (len(words), len(places), *ends)
+    assert any(row.n_assign for row in secrets.values())
+    assert any(row.n_base for row in licenses.values())
+
+
 def test_a_query_runs_from_the_command_line(spark, folder, output):
     main(["document-licenses", "--data", folder, "--output", output.root])
     n_documents = queries.read_corpus(spark, folder).count()

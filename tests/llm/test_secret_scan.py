@@ -95,3 +95,9 @@ def test_a_password_is_found_in_every_exact_or_near_copy(spark, text, words):
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert scan_secrets(docs, frequent_words(docs)).collect() == []
+
+
+def test_a_very_long_value_is_judged_whole(spark):
+    value = "z" * 30_000 + "k9#Vt2qLw"
+    [row] = scan_secrets(documents(spark, [(1, f"pwd: {value} or pwd: {value[:-9]}")])).collect()
+    assert [span[:3] for span in row.secrets] == [("credential", 5, 5 + len(value))]
