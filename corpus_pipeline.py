@@ -1,7 +1,8 @@
 """From raw documents to the shards of a training mix, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept and the data folder. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``, with any extra ones. Every stage reads whole texts of
+any length, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,12 +20,20 @@ from tidecast.llm.scratch import Scratch
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are not mostly in one of the labelled languages."""
+    """Drop the documents that have no letter or are not mostly in one of the labelled languages.
+
+    Null and empty texts have no letter. A null ``lang`` only keeps a row out of the training, and
+    repeated rows stay or go together.
+    """
     return keep_languages(docs, fit_language_model(docs))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that are like earlier ones, and the documents of which nothing is then left."""
+    """Remove lines that are like earlier ones, and the documents of which nothing is then left.
+
+    Of equal lines the one with the least ``doc_id`` stays, nulls last. Null and blank texts pass,
+    and repeated rows count as one document and all get its result. ``n_chars`` is recounted.
+    """
     wrapped = docs.select(F.struct("*").alias("row"), "doc_id", "text")
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -33,17 +42,29 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    That is the one with the least ``doc_id``, nulls last, and only one of its repeats. Null and
+    blank texts are in no group and pass.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark.
+
+    Only the text decides, so repeated rows stay or go together. Null and empty texts pass.
+    """
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the sources' words to shuffled shards by weight; a row is a piece of a document."""
+    """Deal the sources' words to shuffled shards by weight; a row is a piece of a document.
+
+    It has ``doc_id``, ``source``, ``shard``, ``position``, ``block_offset``, ``epoch``,
+    ``first_word``, ``n_words`` and ``text``; join on ``doc_id`` for any other column. Null and
+    empty texts give no piece, a null source is a source, and every repeat of a row counts.
+    """
     return mix_sources(docs, rotating_weights, UPSAMPLED).shards()
 
 
