@@ -26,8 +26,9 @@ from tidecast.llm.batches import bounded_runs, cut_bytes, flat_bytes, offsets_of
 ID_BITS = 32
 ID_MASK = (1 << ID_BITS) - 1
 
-_BYTES_PER_CALL = 1 << 12
-_MAX_LEXICON_BYTES = 48 << 20
+_BYTES_PER_CALL = 1 << 14
+_WORDS_PER_RUN = 32
+_MAX_LEXICON_BYTES = 64 << 20
 _PIECE_SPACE = "\u2581"
 # The bytes that a byte-level vocabulary writes as themselves; the others count up from U+0100.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -74,6 +75,7 @@ def _byte_level_encoder(description: str) -> _Encoder:
     spellings = [entry.translate(moved).encode("latin-1", "ignore") for entry in entries]
     splitter = settings["pre_tokenizer"] or {}
     is_standard = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    is_standard &= all(token["special"] for token in settings["added_tokens"])
 
     def encode(texts: list[str]) -> list[list[int]]:
         return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -206,7 +208,7 @@ def _spaces_after_words(data: np.ndarray) -> np.ndarray:
 
 def _align_words(words: pa.Array, encoders: Sequence[_Encoder]) -> pa.RecordBatch:
     """Describe each word's groups and links; it has none unless both sides spell it back."""
-    encoded = [_encode(words, encoder) for encoder in encoders]
+    encoded = [_encode_in_runs(words, encoders[0]), _encode(words, encoders[1])]
     is_faithful = np.all([is_same for *_, is_same in encoded], axis=0)
     ids = [own[np.repeat(is_faithful, counts)] for own, counts, _ in encoded]
     widths = [pc.binary_length(encoder.spellings).to_numpy() for encoder in encoders]
@@ -244,6 +246,19 @@ def _encode(words: pa.Array, encoder: _Encoder) -> tuple[np.ndarray, np.ndarray,
     return ids, counts, is_same.to_numpy(zero_copy_only=False)
 
 
+def _encode_in_runs(words: pa.Array, encoder: _Encoder) -> tuple[np.ndarray, ...]:
+    """Do as ``_encode`` with fewer calls, by joining words wherever a text could be cut again."""
+    data, offsets = flat_bytes(words)
+    is_cut = np.arange(len(offsets)) % _WORDS_PER_RUN == 0
+    is_cut |= ~np.isin(offsets, _spaces_after_words(data), kind="table")
+    if encoder.stops_at_words:
+        ids, _, is_same = _encode(cut_bytes(data, offsets[is_cut]), encoder)
+        if is_same.all():
+            starts = offsets_of(pc.binary_length(encoder.spellings).to_numpy()[ids])
+            return ids, np.diff(starts.searchsorted(offsets)), np.ones(len(words), bool)
+    return _encode(words, encoder)
+
+
 def _link(ids: Sequence[np.ndarray], groups: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
     """Return each group's distinct pairs, their numbers of links, and the groups' offsets.
 
