@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from enum import IntEnum
 from html.parser import HTMLParser
@@ -50,6 +50,7 @@ _SHAPE_NAMES = frozenset(
 )
 # First words of names that state a property, as in "has-sidebar" or "tag-social".
 _PROPERTY_NAMES = frozenset("category has is no tag topic with without".split())
+_TELLING_ATTRIBUTES = frozenset("class hidden id role style".split())
 
 
 class Suspicion(IntEnum):
@@ -75,7 +76,7 @@ class Element:
     # The path of the nearest table or list around it, unless that only lays out its article.
     listing: int | None = None
     children: list[Element] = field(default_factory=list)
-    n_labelled: Counter[str] = field(default_factory=Counter)
+    n_labelled: dict[str, int] = field(default_factory=dict)
 
     @property
     def style(self) -> str:
@@ -88,6 +89,7 @@ class Block(NamedTuple):
 
     element: Element
     text: str
+    n_words: int
     n_linked: int
 
 
@@ -121,6 +123,8 @@ def _names(attrs: dict[str, str | None]) -> list[list[str]]:
 
 def _suspicion(attrs: dict[str, str | None]) -> Suspicion:
     """A name declares what its last telling word says, and only hints at its other words."""
+    if _TELLING_ATTRIBUTES.isdisjoint(attrs):
+        return Suspicion.NONE
     if "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", ""):
         return Suspicion.HIDDEN
     found = Suspicion.NONE
@@ -135,7 +139,7 @@ class _PageBuilder(HTMLParser):
     def __init__(self, site: int) -> None:
         super().__init__()
         self.elements, self.blocks = [Element("body", "body", site, None)], []
-        self._current, self._n_open = self.elements[0], Counter()
+        self._current, self._n_open = self.elements[0], defaultdict(int)
         self._pieces, self._n_linked, self._in_link = [], 0, False
         self._unseen: list[str] = []
         # The inline tags from one that is furniture on; they end with their block at the latest.
@@ -175,14 +179,18 @@ class _PageBuilder(HTMLParser):
             while tag in self._muted and self._muted.pop() != tag:
                 pass
 
+    def updatepos(self, start: int, end: int) -> int:
+        """Skip the counting of lines, which nothing here reads."""
+        return end
+
     def handle_data(self, data: str) -> None:
         if not (self._unseen or self._muted):
             self._pieces.append(data)
             self._n_linked += len(data.strip()) * self._in_link
 
     def end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.blocks.append(Block(self._current, text, self._n_linked))
+        if self._pieces and (words := "".join(self._pieces).split()):
+            self.blocks.append(Block(self._current, " ".join(words), len(words), self._n_linked))
         self._pieces, self._n_linked = [], 0
 
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> None:
@@ -190,7 +198,7 @@ class _PageBuilder(HTMLParser):
         names = sorted({word for words in _names(attrs) for word in words}) if attrs else []
         label = ".".join([tag, *names])
         # The first few like containers have roles of their own; further ones are entries of a list.
-        parent.n_labelled[label] += tag in LAYOUT_TAGS
+        parent.n_labelled[label] = parent.n_labelled.get(label, 0) + (tag in LAYOUT_TAGS)
         path = hash_of(f"{label} {min(parent.n_labelled[label], 6)}", parent.path)
 
         element = Element(tag, label, path, parent)

@@ -56,13 +56,13 @@ def observe(page: Page) -> tuple[int, Counter[tuple[int, int, int, int]]]:
     for block in page.blocks:
         path = block.element.path
         if _is_long(block):
-            features[path, CONTENT, hash_of(block.text), _n_words(block)] += 1
+            features[path, CONTENT, hash_of(block.text), block.n_words] += 1
         elif _is_figure(block):
             figures.append(block)
         else:
             features.update((path, CONTENT, hash_of(w), 1) for w in _folded(block).lower().split())
     for block, passage in zip(figures, _passages(figures)):
-        features[block.element.path, CONTENT, hash_of(block.text, passage), _n_words(block)] += 1
+        features[block.element.path, CONTENT, hash_of(block.text, passage), block.n_words] += 1
     return hash_of("\n".join(map(_folded, blocks)), page.elements[0].path), features
 
 
@@ -104,12 +104,8 @@ def main_text(page: Page, site: Site, threshold: float) -> str:
     return "\n".join(block.text for block in _main_branch(page, blocks, site))
 
 
-def _n_words(block: Block) -> int:
-    return block.text.count(" ") + 1
-
-
 def _is_long(block: Block) -> bool:
-    return _n_words(block) > _MAX_SHORT_BLOCK
+    return block.n_words > _MAX_SHORT_BLOCK
 
 
 def _is_headline(block: Block) -> bool:
@@ -121,7 +117,7 @@ def _is_figure(block: Block) -> bool:
     if _is_long(block) or not _DIGITS.search(block.text):
         return False
     n_numbers = sum(1 for word in block.text.split() if _DIGITS.search(word))
-    return 2 * n_numbers + bool(block.element.listing) > _n_words(block)
+    return 2 * n_numbers + bool(block.element.listing) > block.n_words
 
 
 def _is_link_list(block: Block) -> bool:
@@ -176,7 +172,7 @@ def _wrappers(page: Page, blocks: list[Block], best: Mapping[Element, float]) ->
         if element.tag == "main" or (element.tag == "h1" and element.article):
             hosts.add(zone[element])
     for block in blocks:
-        own, weight = zone[block.element], _n_words(block) * best[block.element]
+        own, weight = zone[block.element], block.n_words * best[block.element]
         mass[own] += weight
         headlines[own] += weight * _is_headline(block)
         if own and own.tag == "form" and _is_long(block):
@@ -203,14 +199,14 @@ def _original_passages(
     floor = threshold * max(best[block.element] for block, _ in part)
     sizes, kept = Counter(), set()
     for block, passage in part:
-        sizes[passage] += _n_words(block)
+        sizes[passage] += block.n_words
         is_own = passage not in site and (block.element.article or _is_long(block))
         is_vital = block.element.article and (_is_headline(block) or _is_figure(block))
         if is_own or is_vital or best[block.element] >= floor:
             kept.add(passage)
 
     body = [block for block, passage in part if passage in kept and not _is_headline(block)]
-    has_body = any(map(_is_long, body)) or 2 * sum(map(_n_words, body)) > sizes.total()
+    has_body = any(map(_is_long, body)) or 2 * sum(b.n_words for b in body) > sizes.total()
     [(story, _)] = sizes.most_common(1)
     if story not in kept and not has_body:
         # Pages that differ only in a headline or a date line share a story. Their template is
@@ -229,7 +225,7 @@ def _main_branch(page: Page, blocks: list[Block], site: Site) -> list[Block]:
     mass, titled = Counter(), {block.element for block in blocks if _is_headline(block)}
     for block in blocks:
         node, element = site.get(block.element.path), block.element
-        n_words = node.n_words / n_at_path[element.path] if node else _n_words(block)
+        n_words = node.n_words / n_at_path[element.path] if node else block.n_words
         mass[element] += n_words * (_WEIGHT_OF_ARTICLES if element.article else 1)
     holds_prose = {block.element.parent for block in blocks if block.element.tag in PROSE_TAGS}
     marked = {element for element in page.elements if element.tag in ("article", "main")}
