@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 
 from tests.llm.corpora import assert_columns_survive, documents, edited, words
+from tidecast.llm import line_dedup
 from tidecast.llm.line_dedup import remove_similar_lines
 
 
@@ -22,8 +23,12 @@ def dedup_by_comparing(texts, threshold):
         yield "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
+@pytest.mark.parametrize("crowded", [False, True], ids=["single tokens", "in twos and salted"])
 @pytest.mark.parametrize("threshold", ["0.8", "0.5"])
-def test_equals_all_pairs(spark, threshold):
+def test_equals_all_pairs(spark, monkeypatch, threshold, crowded):
+    limits = {"_FREQUENT": 13, "_MAX_PAIRED_SET": 20, "_SETS_PER_SALT": 9, "_HOLDERS_PER_SALT": 9}
+    for name, limit in limits.items() if crowded else ():
+        monkeypatch.setattr(line_dedup, name, limit)
     rng = random.Random(7)
     bases = [words(rng, size, 300) for size in (1, 4, 5, 9, 10, 20, 40, 40, 300)]
     lines = [

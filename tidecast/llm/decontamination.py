@@ -25,13 +25,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidecast.functions.columns import let
 from tidecast.llm.expressions import (
     bucket_count,
     bucket_of,
     bucket_table,
     explode_once,
     indices,
-    let,
     with_table,
 )
 from tidecast.llm.rows import attach, content_key, free_name

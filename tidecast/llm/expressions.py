@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +9,6 @@ MAX_BUCKETS = 1 << 22
 _PAGE_BITS = 12
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``; inside a lambda it would run for each element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def indices(first: Column | int, last: Column) -> Column:
     """The integers from ``first`` to ``last``; none, where ``sequence`` would count down."""
     first = F.lit(first)

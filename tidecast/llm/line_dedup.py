@@ -5,6 +5,8 @@
 2. Lines with the same token set collapse into the first of them.
 3. Similar sets share a token of their prefixes. Length and positional filters, and a parity bitmap
    that bounds the symmetric difference (Sandes et al., 2020), discard most such pairs in the join.
+   Where even the rarest tokens are frequent, as in rows of figures, sets meet on two tokens at once
+   (Wang, Li and Feng, 2012). The holders of whatever is still crowded are split over tasks.
 4. Jaccard similarity is verified on the tokens themselves. One earlier match condemns a line, so it
    meets the earliest holders of its tokens first, and all others only while it has no match. A
    group of near copies thus costs about as many pairs as it has lines.
@@ -19,6 +21,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.functions.columns import let
 from tidecast.llm.expressions import (
     MAX_BUCKETS,
     bucket_count,
@@ -26,19 +29,21 @@ from tidecast.llm.expressions import (
     bucket_table,
     explode_once,
     indices,
-    let,
     with_table,
 )
 from tidecast.llm.rows import attach, content_key, first_by_id, free_name, with_fields
 from tidecast.llm.scratch import Scratch, broadcast_if_small
 from tidecast.llm.words import as_fraction, is_blank
-from tidecast.operators.skew import top_rows
+from tidecast.operators.skew import salted_sides, top_rows
 
 # How many of a token's earliest holders a line meets in each pass; the last pass takes them all.
 _HOLDERS_BY_PASS = (1, 32, None)
 _RARITY_SHIFT = 55
 # Sets above this size would fill a bitmap of 64 bits, and get a second one.
 _SMALL_SET = 64
+# Tokens from this rarity on, of some 3,000 uses, are joined in twos in sets of up to this size.
+_FREQUENT, _MAX_PAIRED_SET = 24, 40
+_SETS_PER_SALT, _HOLDERS_PER_SALT = 5_000, 250
 _PLACE_BYTES, _TOKEN_BYTES = 100, 32
 
 
@@ -125,13 +130,14 @@ def _distinct_sets(
         with_table(_numbered_lines(texts), rarity), "place", F.array(ranks), "ranks"
     )
     size = F.size("ranks").cast("long")
-    n_prefix = size - F.ceil(size * threshold.numerator / threshold.denominator) + 1
+    n_prefix = _prefix_length(size, threshold)
+    has_second = _is_frequent(F.get("ranks", n_prefix - 1)).cast("int")
     summary = F.struct(
         "place",
         size.alias("size"),
         parity("1L").alias("bits"),
         F.when(size > _SMALL_SET, parity("x & 1L")).alias("half_bits"),
-        F.slice("ranks", 1, n_prefix.cast("int")).alias("prefix"),
+        F.slice("ranks", 1, n_prefix + has_second).alias("prefix"),
     )
     digests = [F.xxhash64(F.lit(seed), "ranks").alias(f"digest_{seed}") for seed in range(2)]
     return (
@@ -143,11 +149,42 @@ def _distinct_sets(
     )
 
 
+def _prefix_length(size: Column, threshold: Fraction) -> Column:
+    return (size - F.ceil(size * threshold.numerator / threshold.denominator) + 1).cast("int")
+
+
+def _is_frequent(token: Column) -> Column:
+    return F.shiftright(token, _RARITY_SHIFT) >= _FREQUENT
+
+
+def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """List the prefix tokens of each set, joining a frequent one with each token after it.
+
+    Similar sets have their second common token at most one place beyond their prefixes. A set that
+    may match one too small or too large for that also lists its frequent tokens alone.
+    """
+    size, at, first = F.col("size"), F.col("at"), F.col("first")
+    top, bottom = threshold.numerator, threshold.denominator
+    in_twos = _is_frequent(first) & (size <= _MAX_PAIRED_SET)
+    never_alone = (size * top > bottom) & (size * bottom <= _MAX_PAIRED_SET * top)
+    seconds = F.when(in_twos, F.sequence(at + never_alone.cast("int"), F.size("prefix") - 1))
+    joined = F.xxhash64(first, F.get("prefix", "second"))
+    return (
+        sets.select("*", F.posexplode("prefix").alias("at", "first"))
+        # A token of rarity 0 occurs once in the corpus.
+        .where((F.shiftright(first, _RARITY_SHIFT) > 0) & (at < _prefix_length(size, threshold)))
+        .withColumn("second", F.explode_outer(seconds))
+        .withColumn("position", F.greatest(at, F.col("second") - 1))
+        .withColumn("token", F.when(F.col("second") > at, joined).otherwise(first))
+        .select("set_id", "size", "bits", "half_bits", "position", "token")
+    )
+
+
 def _may_match(threshold: Fraction) -> Column:
     """The filters for postings ``a`` and ``b``; similar sets pass at their rarest common token."""
     top, bottom = threshold.numerator, threshold.denominator
     return F.expr(f"""
-        a.token = b.token
+        a.token = b.token AND a.salt = b.salt
         AND least(a.size - a.position, b.size - b.position) * {top + bottom}
             >= (a.size + b.size) * {top}
         AND least(a.size, b.size) * {bottom} >= greatest(a.size, b.size) * {top}
@@ -165,16 +202,19 @@ def _paired_postings(sets: DataFrame, threshold: Fraction, scratch: Scratch) ->
 
     The smaller set of a pair has the common token in a shorter prefix, of still rarer tokens.
     """
-    postings = sets.select(
-        "set_id", "size", "bits", "half_bits", F.posexplode("prefix").alias("position", "token")
-    )
-    # A token of rarity 0 occurs once in the corpus.
-    postings = postings.where(F.shiftright("token", _RARITY_SHIFT) > 0)
+    postings = _postings(sets, threshold)
+    common = _postings(sets.where(_is_frequent(F.element_at("prefix", -1))), threshold)
+    sizes = common.groupBy("token").agg(F.count("*").alias("n_rows"))
+    sizes = scratch.store(sizes.where(F.col("n_rows") > _SETS_PER_SALT))
     top, bottom = threshold.numerator, threshold.denominator
     short = postings.where(F.col("position") * (top + bottom) <= F.col("size") * (bottom - top))
 
     def paired(own: DataFrame, others: DataFrame) -> DataFrame:
-        return scratch.store(own.alias("a").join(others.alias("b"), _may_match(threshold), "semi"))
+        own, others = salted_sides(
+            own, others, ["token"], salt_by=["set_id"], sizes=sizes, rows_per_salt=_SETS_PER_SALT
+        )
+        passing = own.alias("a").join(others.alias("b"), _may_match(threshold), "semi")
+        return scratch.store(passing.drop("salt"))
 
     larger = paired(postings, short)
     tokens = broadcast_if_small(larger.select("token").distinct(), larger.count() * _TOKEN_BYTES)
@@ -203,8 +243,11 @@ def _sets_with_earlier_match(
     matched = places.select("order").limit(0)
     for n_holders in _HOLDERS_BY_PASS:
         earliest = top_rows(holders, ["token"], ["order"], n_holders) if n_holders else holders
+        asking, earliest = salted_sides(
+            unmatched, earliest, ["token"], salt_by=["order"], rows_per_salt=_HOLDERS_PER_SALT
+        )
         candidates = scratch.store(
-            unmatched.alias("a")
+            asking.alias("a")
             .join(earliest.alias("b"), _may_match(threshold) & F.expr("b.order < a.order"))
             .select("a.order", F.col("b.order").alias("other"))
             .distinct()
