@@ -31,7 +31,7 @@ from tidecast.llm.expressions import (
     indices,
     with_table,
 )
-from tidecast.llm.rows import attach, content_key, first_by_id, free_name, with_fields
+from tidecast.llm.rows import attach, first_by_id, free_name, with_fields
 from tidecast.llm.scratch import Scratch, broadcast_if_small
 from tidecast.llm.words import as_fraction, is_blank
 from tidecast.operators.skew import salted_sides, top_rows
@@ -62,7 +62,10 @@ def remove_similar_lines(
     that loses all of its tokens is left out.
     """
     threshold = as_fraction(threshold)
-    key, kept_lines = content_key("doc_id", "text"), free_name(docs, "_kept_lines")
+    # Only texts under one id have to be told apart, for which a fast hash is enough.
+    hashes = (F.lpad(F.hex(F.xxhash64(name)), 16, "0") for name in ("doc_id", "text"))
+    key = F.coalesce(F.unhex(F.concat(*hashes)), F.lit(b""))
+    kept_lines = free_name(docs, "_kept_lines")
     texts = docs.select(key.alias("key"), "doc_id", "text")
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         sets = scratch.store(_distinct_sets(texts, *_rarity_table(texts, scratch), threshold))
@@ -102,7 +105,7 @@ def _numbered_lines(texts: DataFrame) -> DataFrame:
 def _rarity_table(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """Count all tokens by hash bucket; return the logarithms of the counts and their number."""
     tokens = _numbered_lines(texts).select(F.explode(_pieces(F.col("line"))).alias("token"))
-    bucket = bucket_of(F.hash("token"), MAX_BUCKETS).alias("bucket")
+    bucket = bucket_of(F.xxhash64("token"), MAX_BUCKETS).alias("bucket")
     counts = scratch.store(tokens.groupBy(bucket).count())
     n_buckets = bucket_count(2 * counts.count())
     levels = counts.groupBy(bucket_of(F.col("bucket"), n_buckets).alias("bucket")).agg(
@@ -116,16 +119,17 @@ def _distinct_sets(
 ) -> DataFrame:
     """One row for each token set, with its first ``place`` and what the filters need."""
 
-    def rank(token: Column) -> Column:
+    def rank(hashed: Column) -> Column:
         # An array that cannot hold null is sorted without boxing its elements.
-        level = F.zeroifnull(F.get("table", bucket_of(F.hash(token), n_buckets)).cast("long"))
-        tie_break = F.shiftrightunsigned(F.xxhash64(token), 64 - _RARITY_SHIFT)
+        level = F.zeroifnull(F.get("table", bucket_of(hashed, n_buckets)).cast("long"))
+        tie_break = F.shiftrightunsigned(hashed, 64 - _RARITY_SHIFT)
         return F.shiftleft(level, _RARITY_SHIFT).bitwiseOR(tie_break)
 
     def parity(bit: str) -> Column:
         return F.expr(f"aggregate(ranks, 0L, (bits, x) -> bits ^ shiftleft({bit}, hash(x)))")
 
-    ranks = F.sort_array(F.array_distinct(F.transform(_tokens(F.col("line")), rank)))
+    hashes = F.array_distinct(F.transform(_pieces(F.col("line")), lambda piece: F.xxhash64(piece)))
+    ranks = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), rank))
     ranked = explode_once(
         with_table(_numbered_lines(texts), rarity), "place", F.array(ranks), "ranks"
     )
