@@ -24,7 +24,7 @@ class TableStream:
 
     Progress is kept in the table's own folder. After a stop, Spark delivers the last batch again;
     ``apply`` labels its change with the batch, so one that had gone through is not applied twice.
-    ``reconcile`` adds what the stream cannot see, after each batch and after catching up.
+    ``reconcile`` adds what the stream cannot see: after each batch, or once after catching up.
     """
 
     changes: DataFrame
@@ -43,7 +43,8 @@ class TableStream:
                 batch.write.format("noop").mode("append").save()
             else:
                 self.apply(batch, label)
-            self.reconcile()
+            if not trigger.get("availableNow"):
+                self.reconcile()
 
         writer = (
             self.changes.writeStream.outputMode(self.output_mode)
