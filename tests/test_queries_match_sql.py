@@ -77,6 +77,8 @@ STATEMENTS = {
     diagnostics.export_series_json: diagnostics_sql.SERIES_SUMMARIES,
     forecasting.forecast_recursive_rule: forecasting_sql.RULE_FORECASTS,
     forecasting.backtest_rule: forecasting_sql.RULE_BACKTEST,
+    forecasting.custom_model_job: forecasting_sql.LINEAR_MODEL_TRIAL,
+    forecasting.shared_season_forecast: forecasting_sql.SHARED_SEASON_FORECASTS,
     scoring.forecast_metrics: scoring_sql.RUN_METRICS,
     scoring.error_by_horizon: scoring_sql.ERROR_BY_HORIZON,
     scoring.forecast_bias: scoring_sql.FORECAST_BIAS,
