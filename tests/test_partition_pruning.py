@@ -1,10 +1,14 @@
 """Reads of partitioned tables touch only the partitions that they need."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bar, day, frame, partitions_read, rows_of
+from tests.builders import KEY, bar, day, frame, partitions_read, rows_of
+from tidecast.jobs.refresh import DailyGrid
 from tidecast.operators.prices import load_prices, requested_prices
+from tidecast.sources.daily_table import DailyTable
 from tidecast.sources.price_store import write_price_store
 from tidecast.sources.stored_table import StoredTable
 
@@ -49,3 +53,30 @@ def test_a_batch_of_one_month_reads_only_that_month_of_each_version(spark, tmp_p
         table.upsert(frame(spark, "name string, month int, y int", rows), f"load{version}")
     touched = frame(spark, "name string, month int", [(name, 5) for name in SYMBOLS])
     assert partitions_read(table.read(touched)) == (sorted((name, 5, 1) for name in SYMBOLS), [2])
+
+
+@pytest.fixture(scope="module")
+def year_of_days(spark, tmp_path_factory):
+    """Series that run from January to 20 December, and one that stops on 10 March."""
+    path = str(tmp_path_factory.mktemp("grid"))
+    ends = dict.fromkeys(SYMBOLS, date(2021, 12, 20)) | {"dormant": date(2021, 3, 10)}
+    rows = [(name, ds, 1.0) for name, end in ends.items() for ds in (date(2021, 1, 1), end)]
+    DailyGrid(spark, path, KEY).merge(frame(spark, "daily_series", rows), "ds", "y", "year")
+    return DailyTable(spark, path, KEY)
+
+
+@pytest.mark.parametrize(
+    ("names", "ds", "n_days", "n_months"),
+    [
+        (SYMBOLS, date(2021, 12, 21), len(SYMBOLS), 1),
+        ([*SYMBOLS, "dormant", "unseen"], date(2022, 2, 1), len(SYMBOLS) + 1, 2),
+        (["S1"], date(2021, 11, 1), 1 + 30 + 20, 3),
+    ],
+    ids=["the next day of all", "a dormant series wakes", "a late day"],
+)
+def test_a_load_reads_only_the_months_in_reach(spark, year_of_days, names, ds, n_days, n_months):
+    schema = "series_id string, ds date, n_readings long, total double"
+    load = frame(spark, schema, [(name, ds, 1, 2.0) for name in names])
+    stored = year_of_days.stacked_with(load, context=1).where(F.isnotnull("before"))
+    days, partitions = partitions_read(stored.select(*KEY, "ds"))
+    assert (len(days), partitions) == (n_days, [n_months])

@@ -1,7 +1,7 @@
 """Stored daily tables that take new and late rows without being rebuilt.
 
 A load can change a series only from its earliest day in that load onwards. A merge opens just the
-buckets of its series, shuffles just those stored rows and writes just the ones that change. The
+months from there on, shuffles just its series' rows and writes just the ones that change. The
 outcome equals that of a full rebuild.
 """
 
@@ -15,32 +15,7 @@ from pyspark.sql import functions as F
 from tidecast.operators.features import COMPACT, build_features
 from tidecast.operators.grids import fill_calendar, in_time_order, slot_totals
 from tidecast.operators.prices import SYMBOL, load_prices
-from tidecast.session import materialize
-from tidecast.sources.stored_table import StoredTable
-
-
-def _with_stored_rows(
-    arrived: DataFrame, table: StoredTable, keys: Sequence[str], context: int
-) -> DataFrame:
-    """Stack a load with the stored rows that it can change, and the ``context`` days before those.
-
-    A stored row brings its old state as ``before``. The first of a series also brings ``carried``,
-    the value that the history before it has left to be filled forward.
-    """
-    state = [name for name in arrived.columns if name not in table.keys]
-    stored = arrived.limit(0).withColumns({"y": F.lit(0.0), "_since": F.col("ds")})
-    if table.exists():
-        arrived = materialize(arrived)
-        firsts = arrived.groupBy(*keys).agg(F.min("ds").alias("_first"))
-        ends = table.written_keys(arrived).groupBy(*keys).agg((F.max("ds") + 1).alias("_end"))
-        since = (F.least("_first", "_end") - context).alias("_since")
-        reach = materialize(firsts.join(ends, list(keys)).select(*keys, since))
-        stored = table.read(reach, F.col("ds") >= F.col("_since")).join(reach, list(keys))
-    return stored.select(
-        *arrived.columns,
-        F.struct(*state, "y").alias("before"),
-        F.when(F.col("ds") == F.col("_since"), F.col("y")).alias("carried"),
-    ).unionByName(arrived, allowMissingColumns=True)
+from tidecast.sources.daily_table import DailyTable
 
 
 def differs_from_before(*names: str) -> Column:
@@ -48,7 +23,7 @@ def differs_from_before(*names: str) -> Column:
     return ~F.equal_null(F.struct(*names), F.struct(*[f"before.{name}" for name in names]))
 
 
-def merged_closes(table: StoredTable, bars: DataFrame, context: int) -> DataFrame:
+def merged_closes(table: DailyTable, bars: DataFrame, context: int) -> DataFrame:
     """Merge primary bars into the stored daily ``bar_id``, ``close_price`` and filled close ``y``.
 
     Returns each touched symbol from ``context`` days before its first changed day to its end.
@@ -58,7 +33,7 @@ def merged_closes(table: StoredTable, bars: DataFrame, context: int) -> DataFram
     )
     close = F.max_by("close_price", "bar_id")
     days = (
-        _with_stored_rows(arrived, table, SYMBOL, context)
+        table.stacked_with(arrived, context)
         .groupBy(*SYMBOL, "ds")
         .agg(
             F.max("bar_id").alias("bar_id"),
@@ -78,7 +53,7 @@ class DailyGrid:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         self._keys = list(keys)
-        self._table = StoredTable(spark, path, [*keys, "ds"], bucket_by=keys)
+        self._table = DailyTable(spark, path, keys)
 
     def read(self) -> DataFrame:
         """Return the grid as it is now."""
@@ -91,8 +66,8 @@ class DailyGrid:
         arrived = slot_totals(readings, self._keys, time, value)
         count, total = F.sum("n_readings"), F.sum("total")
         days = (
-            _with_stored_rows(arrived, self._table, self._keys, context=1)
-            .groupBy(*self._table.keys)
+            self._table.stacked_with(arrived, context=1)
+            .groupBy(*self._keys, "ds")
             .agg(
                 count.alias("n_readings"),
                 total.alias("total"),
@@ -101,15 +76,14 @@ class DailyGrid:
             )
         )
         grid = fill_calendar(days, self._keys).fillna(0, ["n_readings"])
-        changed = grid.where(differs_from_before("n_readings", "y"))
-        self._table.upsert(changed.drop("before"), load_id)
+        self._table.write(grid, differs_from_before("n_readings", "y"), load_id)
 
 
 class PriceFeatures:
     """A stored table of the daily close ``y`` with ``lag_1``, ``lag_7`` and ``roll_7``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, [*SYMBOL, "ds"])
+        self._table = DailyTable(spark, path, SYMBOL)
 
     def read(self, load_id: str) -> DataFrame:
         """Return the table with the ``change`` that the latest load, ``load_id``, made to each row.
@@ -118,7 +92,7 @@ class PriceFeatures:
         """
         change = F.when(F.col("load_id") == load_id, F.col("change")).otherwise("same")
         return self._table.read().select(
-            *self._table.keys, "y", "lag_1", "lag_7", "roll_7", change.alias("change")
+            *SYMBOL, "ds", "y", "lag_1", "lag_7", "roll_7", change.alias("change")
         )
 
     def merge(self, bars: DataFrame, load_id: str) -> None:
@@ -131,10 +105,10 @@ class PriceFeatures:
             .when(F.max(differs_from_before("y")).over(in_reach), "revised")
             .otherwise("same")
         )
-        changed = (
+        days = (
             build_features(merged_closes(self._table, bars, COMPACT.depth), SYMBOL, COMPACT)
             .withColumns({"change": change, "load_id": F.lit(load_id)})
-            .where((F.col("change") != "same") | differs_from_before("bar_id"))
             .withColumnRenamed("roll_mean_7", "roll_7")
         )
-        self._table.upsert(changed.drop("before"), load_id)
+        is_changed = (F.col("change") != "same") | differs_from_before("bar_id")
+        self._table.write(days, is_changed, load_id)

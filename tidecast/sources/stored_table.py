@@ -93,10 +93,6 @@ class StoredTable:
             rows = latest_per_key(rows, self.keys, [*self._latest_by, "_version"])
         return rows.where(~F.col("_deleted")).select(*columns).drop("_version", "_deleted")
 
-    def written_keys(self, near: DataFrame) -> DataFrame:
-        """Return the keys, repeated and deleted ones too, in the buckets of some groups."""
-        return self._scan(self._live_versions(), near).select(*self.keys)
-
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
         self._change(rows.withColumn("_deleted", F.lit(False)), label)

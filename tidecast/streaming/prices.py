@@ -11,6 +11,7 @@ from tidecast.operators.features import recent_values, without_gaps
 from tidecast.operators.grids import DEFAULT_HORIZON, check_horizon
 from tidecast.operators.prices import BAR_KEYS, PRICE_COLUMNS, SYMBOL, current_bars
 from tidecast.session import materialize
+from tidecast.sources.daily_table import DailyTable
 from tidecast.sources.stored_table import StoredTable
 from tidecast.streaming.table_stream import TableStream
 
@@ -38,13 +39,12 @@ def current_forecasts(
     of the symbols that it touches, and removes those that can no longer be made.
     """
     check_horizon(horizon)
-    closes = StoredTable(bars.sparkSession, f"{path}/closes", [*SYMBOL, "ds"])
+    closes = DailyTable(bars.sparkSession, f"{path}/closes", SYMBOL)
     table = StoredTable(bars.sparkSession, path, [*SYMBOL, "step"])
 
     def apply(batch: DataFrame, label: str) -> None:
         days = materialize(merged_closes(closes, batch, model.reach))
-        is_changed = F.isnull("before") | differs_from_before("bar_id", "y")
-        closes.upsert(days.where(is_changed).drop("before"), label)
+        closes.write(days, differs_from_before("bar_id", "y"), label)
         recent = materialize(recent_values(days, SYMBOL, model.reach))
         forecasts = model.project(without_gaps(recent, model.reach), SYMBOL, horizon)
         table.replace(recent.select(*SYMBOL), forecasts, label)
