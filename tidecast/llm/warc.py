@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import base64
 import io
+import math
 import string
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -41,6 +43,7 @@ from tidecast.sources.file_system import FileSystem
 
 SUFFIX = ".warc.zst"
 MAX_RECORD_BYTES = 1 << 30
+SPLIT_BYTES = 512 << 20
 NO_URL = "about:blank"
 INDEX_FIELDS = "page_id string, url string, archive string, offset long, length long"
 RECORD_FIELDS = (
@@ -123,18 +126,38 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, path: str, *, strict: bool = True, max_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    *,
+    strict: bool = True,
+    max_bytes: int = MAX_RECORD_BYTES,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Read every record of the ``.warc.zst`` files under ``path``, with ``RECORD_FIELDS``.
 
     A revisit has no payload; see ``resolve_revisits``. A record with a wrong header, length, digest
     or checksum, or of more than ``max_bytes``, fails the job. Unless ``strict``, it gives a row
     with an ``error`` instead, and reading goes on if the next frame can still be found.
+
+    An archive of more than ``split_bytes`` is decoded and checked by several tasks. One task first
+    follows its frame headers, decoding nothing: a search for the magic number could stop inside a
+    payload that is an archive itself.
     """
     options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
     listed = spark.read.load(path, "binaryFile", **options)
-    archives = listed.select(F.col("_metadata.file_path").alias("archive"))
-    return _read(spread(archives, "archive"), strict, max_bytes)
+    archives = listed.select(F.col("_metadata.file_path").alias("archive"), "length")
+    is_large = F.col("length") > split_bytes
+    whole = archives.where(~is_large).selectExpr("archive", "0L AS start", "length AS end")
+    schema = to_arrow_schema(whole.schema)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _one_by_one(batches):
+            cuts = [*_split_starts(row["archive"], split_bytes, max_bytes), row["length"]]
+            ranges = (row | {"start": start, "end": end} for start, end in pairwise(cuts))
+            yield from _in_batches(ranges, schema)
+
+    splits = spread(archives.where(is_large), "archive").mapInArrow(cut, whole.schema)
+    return _read(spread(whole.union(splits), "archive", "start"), strict, max_bytes)
 
 
 def fetch_records(
@@ -282,7 +305,7 @@ def _read(archives: DataFrame, strict: bool, max_bytes: int) -> DataFrame:
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for wanted in _one_by_one(batches):
-            for row in _read_archive(wanted["archive"], wanted.get("offsets"), max_bytes):
+            for row in _read_archive(wanted, max_bytes):
                 if strict and "error" in row:
                     raise WarcError(f"{wanted['archive']}, byte {row['offset']}: {row['error']}")
                 yield row | {"archive": wanted["archive"]}
@@ -290,18 +313,34 @@ def _read(archives: DataFrame, strict: bool, max_bytes: int) -> DataFrame:
     return archives.mapInArrow(lambda batches: _in_batches(records(batches), schema), RECORD_FIELDS)
 
 
-def _read_archive(uri: str, offsets: list[int] | None, max_bytes: int) -> Iterator[dict]:
-    """Yield the records at ``offsets``, or else all of them."""
+def _open(uri: str) -> io.BufferedReader:
     files, path = pyarrow.fs.FileSystem.from_uri(_escaped(uri))
-    with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as stream:
+    return io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES)
+
+
+def _split_starts(uri: str, split_bytes: int, max_bytes: int) -> list[int]:
+    """List frames about ``split_bytes`` apart. Damage is left to the last split's reader."""
+    starts = [0]
+    with _open(uri) as stream, suppress(WarcError):
+        archive = Archive(stream, max_bytes)
+        for _ in archive.frames():
+            if archive.offset >= starts[-1] + split_bytes:
+                starts.append(archive.offset)
+    return starts
+
+
+def _read_archive(wanted: dict, max_bytes: int) -> Iterator[dict]:
+    """Yield an ``archive``'s records at some ``offsets``, or else from ``start`` to ``end``."""
+    offsets, end = wanted.get("offsets"), wanted.get("end", math.inf)
+    with _open(wanted["archive"]) as stream:
         try:
             archive = Archive(stream, max_bytes)
         except WarcError as error:
             yield {"offset": 0, "error": str(error)}
             return
-        for start in offsets or [0]:
+        for start in offsets or [wanted["start"]]:
             try:
-                for frame in islice(archive.frames(start), 1 if offsets else None):
+                for frame in islice(archive.frames(start, end), 1 if offsets else None):
                     yield _row_of(archive, frame) | {"offset": archive.offset}
             except WarcError as error:
                 yield {"offset": archive.offset, "error": str(error)}

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import struct
 from collections.abc import Iterator, Mapping
@@ -129,11 +130,11 @@ class Archive:
             except zstandard.ZstdError as error:
                 raise WarcError(f"the dictionary cannot be loaded: {error}") from error
 
-    def frames(self, start: int = 0) -> Iterator[bytes]:
-        """Yield the frames of the records from a byte on; ``offset`` is where the latest began."""
+    def frames(self, start: int = 0, end: float = math.inf) -> Iterator[bytes]:
+        """Yield the records' frames that begin in a range; ``offset`` is where the latest began."""
         self._stream.seek(start)
         self.offset = start
-        while opening := self._stream.read(4):
+        while self.offset < end and (opening := self._stream.read(4)):
             magic = int.from_bytes(opening, "little")
             if magic == FRAME_MAGIC:
                 frame = self._rest_of_frame(bytearray(opening))
