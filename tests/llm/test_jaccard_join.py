@@ -72,6 +72,33 @@ def test_the_recursion_loses_no_pair_at_a_border(threshold):
     assert sorted(found) == list(map(tuple, expected))
 
 
+def links_along_a_chain(n_sets):
+    """Each set is similar to the one before and the one after it, and to no other."""
+    sets, every = [np.arange(4 * at, 4 * at + 40) for at in range(n_sets)], np.arange(n_sets)
+    pairs = zip(*voronoi.similar_pairs(sets, every, every, Fraction(4, 5)))
+    return sorted((one, other) for one, other in pairs if one < other)
+
+
+@pytest.mark.parametrize("n_sets", [6, 12, 400])
+def test_links_across_borders_need_the_windows_in_groups_of_any_size(monkeypatch, n_sets):
+    assert links_along_a_chain(n_sets) == [(at, at + 1) for at in range(n_sets - 1)]
+    regions_at = voronoi.regions_at
+    monkeypatch.setattr(voronoi, "regions_at", lambda distances, _: regions_at(distances, 1))
+    assert len(links_along_a_chain(n_sets)) < n_sets - 1
+
+
+def test_regions_spare_most_distances(monkeypatch):
+    overlaps, sizes = voronoi.overlaps, []
+
+    def counted(left, right):
+        sizes.append(len(left) * len(right))
+        return overlaps(left, right)
+
+    monkeypatch.setattr(voronoi, "overlaps", counted)
+    links_along_a_chain(400)
+    assert sum(sizes) < 400**2 / 3
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(words(random.Random(5), 200))
     rows = [(3, text), (2, text + " x"), (2, text + " x"), (None, text), (None, "alone")]

@@ -2,8 +2,8 @@
 
 Pivots cut the documents into regions, windows from the triangle inequality copy those near a border
 into the neighbouring regions, and regions are cut again: by Spark while they are too large for a
-task, then inside the task (Jacox and Samet, 2008; Das Sarma et al., 2014). A region of near copies,
-which no pivot can cut, is compared in tiles.
+task, then inside the task, however small they are (Jacox and Samet, 2008; Das Sarma et al., 2014).
+A region of near copies, which no pivot can cut, is compared in tiles.
 
 Unrelated texts are all at distance 1, where a pivot tells nothing, so cutting a whole corpus would
 need as many pivots as it has documents. The recursion therefore starts from neighbourhoods, in

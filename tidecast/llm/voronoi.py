@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -74,9 +75,14 @@ def assign_regions(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return each set's home region, and which regions it visits; the outer region comes last."""
     shared, joint = _shared_and_joint(sets, pivots)
-    distances, radius = 1 - shared / joint, float(1 - threshold) + _ROUNDING
+    return regions_at(1 - shared / joint, threshold)
+
+
+def regions_at(distances: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """Do as ``assign_regions``, given each set's distance to each pivot."""
+    radius = float(1 - threshold) + _ROUNDING
     nearest = distances.min(axis=1, keepdims=True)
-    homes = np.where(nearest[:, 0] <= REACH, distances.argmin(axis=1), len(pivots))
+    homes = np.where(nearest[:, 0] <= REACH, distances.argmin(axis=1), distances.shape[1])
     windows = distances <= np.minimum(nearest + 2 * radius, REACH + radius)
     return homes, np.hstack([windows, nearest > REACH - radius])
 
@@ -86,30 +92,33 @@ def similar_pairs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Find every pair of a home and a probe, given as indices, that reaches the threshold.
 
-    Regions are split by pivots until their homes are few enough to be the pivots themselves, or so
-    close together that splitting gains nothing. Their distances are then the result.
+    A region of any size draws pivots from its homes. The distances to them settle the pivots' own
+    links and cut all other members into regions, which are joined in the same way. Where those lie
+    so close together that a cut gains nothing, all homes become pivots at once.
     """
-
-    def chosen(rows: np.ndarray) -> list[np.ndarray]:
-        return [sets[row] for row in rows]
-
-    found, regions = [(homes[:0], probes[:0])], [(homes, probes)]
+    on_both_sides = np.intersect1d(homes, probes)
+    found, regions = [(on_both_sides, on_both_sides)], [(homes, probes, False)]
     while regions:
-        homes, probes = regions.pop()
-        if len(homes) > MAX_PIVOTS and len(probes):
-            pivots = chosen(homes[:: -(-len(homes) // MAX_PIVOTS)])
-            members = np.union1d(homes, probes)
-            home_of, visits = assign_regions(chosen(members), pivots, threshold)
-            home_of = home_of[members.searchsorted(homes)]
-            visits = visits[members.searchsorted(probes)]
+        homes, probes, is_tight = regions.pop()
+        if not len(homes) or not len(probes) or len(np.union1d(homes, probes)) == 1:
+            continue
+        n_pivots = len(homes) if is_tight else min(isqrt(len(homes)), MAX_PIVOTS)
+        pivots = homes[:: ceil(len(homes) / n_pivots)]
+        homes = np.setdiff1d(homes, pivots)
+        members = np.union1d(homes, probes)
+        shared, joint = _shared_and_joint(*([sets[at] for at in own] for own in (members, pivots)))
+        is_link = shared * threshold.denominator >= joint * threshold.numerator
+        at_home, at_probe = members.searchsorted(homes), members.searchsorted(probes)
+
+        rows, columns = np.nonzero(is_link[at_probe] & (probes[:, None] != pivots))
+        found.append((pivots[columns], probes[rows]))
+        if len(homes):
+            rows, columns = np.nonzero(is_link[at_home] & np.isin(pivots, probes))
+            found.append((homes[rows], pivots[columns]))
+            home_of, visits = regions_at(1 - shared / joint, threshold)
+            home_of, visits, stays = home_of[at_home], visits[at_probe], ~np.isin(probes, pivots)
             tight = visits.mean(axis=0) > MAX_KEPT_SHARE
-            regions += [(homes[home_of == n], probes[visits[:, n]]) for n in np.flatnonzero(~tight)]
-            homes = homes[tight[home_of]]
-        if len(homes) and len(probes):
-            shared, joint = _shared_and_joint(chosen(homes), chosen(probes))
-            rows, columns = np.nonzero(
-                shared * threshold.denominator >= joint * threshold.numerator
-            )
-            found.append((homes[rows], probes[columns]))
+            for n in np.unique(home_of):
+                regions.append((homes[home_of == n], probes[visits[:, n] & stays], tight[n]))
     left, right = zip(*found)
     return np.concatenate(left), np.concatenate(right)
