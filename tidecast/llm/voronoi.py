@@ -19,6 +19,8 @@ REACH = 0.5
 MAX_PIVOTS = 16
 # A region that keeps more of its parent's members than this is too tight for pivots to split.
 MAX_KEPT_SHARE = 0.98
+# A few homes are not worth another pass over most of the probes.
+_MAX_KEPT_BY_FEW = 0.5
 _ROUNDING = 1e-9
 _MAX_CELLS = 1 << 22
 
@@ -93,8 +95,8 @@ def similar_pairs(
     """Find every pair of a home and a probe, given as indices, that reaches the threshold.
 
     A region of any size draws pivots from its homes. The distances to them settle the pivots' own
-    links and cut all other members into regions, which are joined in the same way. Where those lie
-    so close together that a cut gains nothing, all homes become pivots at once.
+    links and cut all other members into regions, which are joined in the same way. Regions whose
+    windows hold nearly all probes are merged, and all of their homes become pivots at once.
     """
     on_both_sides = np.intersect1d(homes, probes)
     found, regions = [(on_both_sides, on_both_sides)], [(homes, probes, False)]
@@ -117,8 +119,11 @@ def similar_pairs(
             found.append((homes[rows], pivots[columns]))
             home_of, visits = regions_at(1 - shared / joint, threshold)
             home_of, visits, stays = home_of[at_home], visits[at_probe], ~np.isin(probes, pivots)
-            tight = visits.mean(axis=0) > MAX_KEPT_SHARE
-            for n in np.unique(home_of):
-                regions.append((homes[home_of == n], probes[visits[:, n] & stays], tight[n]))
+            most = MAX_KEPT_SHARE if len(homes) > MAX_PIVOTS else _MAX_KEPT_BY_FEW
+            tight = visits.mean(axis=0) > most
+            for n in np.flatnonzero(~tight):
+                regions.append((homes[home_of == n], probes[visits[:, n] & stays], False))
+            in_window = visits[:, tight].any(axis=1)
+            regions.append((homes[tight[home_of]], probes[in_window & stays], True))
     left, right = zip(*found)
     return np.concatenate(left), np.concatenate(right)
