@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from tidecast.jobs import shared_models
 from tidecast.jobs.backtests import resumable_backtest
 from tidecast.jobs.model_trial import try_model
 from tidecast.jobs.series_summary import SERIES_FIGURES, summarize_series
-from tidecast.models import evaluation
+from tidecast.models import evaluation, origins
 from tidecast.models.additive import PUBLISHED_PRIORS, AdditiveForecaster, changepoints
 from tidecast.models.base import FEATURE_ROW_OFFSETS
 from tidecast.models.least_squares import LeastSquares
@@ -31,13 +30,7 @@ from tidecast.operators.features import (
     training_rows,
 )
 from tidecast.operators.grids import resample
-from tidecast.operators.splits import (
-    MIN_POINTS,
-    MIN_TRAINING_ROWS,
-    QUARTERLY_FOLDS,
-    at_least,
-    rolling_origin_folds,
-)
+from tidecast.operators.splits import MIN_POINTS, MIN_TRAINING_ROWS, QUARTERLY_FOLDS, at_least
 from tidecast.plans.inputs import SERIES, daily_series
 from tidecast.session import materialize
 from tidecast.sources.outputs import Output
@@ -62,16 +55,7 @@ def forecast_recursive_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the baseline rule's one-step and multi-step error from rolling origins."""
-    fold, folds = [*SERIES, "fold_end"], replace(QUARTERLY_FOLDS, max_train=BASELINE.reach)
-    prepared = BASELINE.prepare(daily_series(spark, data_dir), SERIES)
-    split = materialize(rolling_origin_folds(prepared, SERIES, folds))
-    one_step, recursive = (
-        evaluation.evaluate(split, fold, BASELINE, mode).scores.select(
-            *fold, "n_test", F.col("mae").alias(f"{mode}_mae")
-        )
-        for mode in evaluation.MODES
-    )
-    return one_step.join(recursive.drop("n_test"), fold)
+    return origins.backtest_rule(daily_series(spark, data_dir), SERIES, BASELINE, QUARTERLY_FOLDS)
 
 
 def boosted_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,4 +198,4 @@ def pooled_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the additive model's 30-day forecasts per series from quarterly origins."""
     series, model = _known_values(spark, data_dir), AdditiveForecaster()
-    return evaluation.backtest(series, SERIES, model, QUARTERLY_FOLDS).scores
+    return origins.backtest_additive(series, SERIES, model, QUARTERLY_FOLDS)
