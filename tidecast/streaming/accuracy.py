@@ -19,22 +19,21 @@ def monthly_errors(
     """Keep ``n``, ``mae`` and ``rmse`` per series, ``model_name`` and ``month``.
 
     A partner may come after any delay, so a stream join would hold both inputs in its state for
-    good. They go to tables partitioned by month instead, and a batch reads and scores only the
-    months that it touches. Forecasts that agree in series, model, origin and day are one forecast.
+    good. They share one table partitioned by month instead, in which an actual value has no model
+    or origin, and a batch reads and scores only the months that it touches. Forecasts that agree
+    in series, model, origin and day are one forecast.
     """
     spark, month = forecasts.sparkSession, [*keys, "month"]
     score = [*keys, "model_name", "month"]
     table = StoredTable(spark, path, score, bucket_by=keys)
     by_month = F.unix_date("month")
-    issued = StoredTable(spark, f"{path}/forecasts", [*score, "origin", "ds"], bucket_by=by_month)
-    observed = StoredTable(spark, f"{path}/actuals", [*month, "ds"], bucket_by=by_month)
+    arrived = StoredTable(spark, f"{path}/arrived", [*score, "origin", "ds"], bucket_by=by_month)
 
     def apply(batch: DataFrame, label: str) -> None:
-        batch = materialize(batch.distinct())
-        for side, value in ((issued, "forecast"), (observed, "y")):
-            side.upsert(batch.where(F.isnotnull(value)).select(*side.keys, value), label)
-        touched = materialize(batch.select(*month).distinct())
-        pairs = align_predictions(issued.read(touched), observed.read(touched), month)
+        batch = materialize(batch.select(*arrived.keys, "forecast", "y").distinct())
+        arrived.upsert(batch.dropna("all", subset=["forecast", "y"]), label)
+        touched = arrived.read(batch.select(*month).distinct())
+        pairs = align_predictions(touched.drop("y"), touched.select(*month, "ds", "y"), month)
         table.upsert(forecast_metrics(pairs, score).drop("mape"), label)
 
     arriving = forecasts.unionByName(actuals, allowMissingColumns=True)
