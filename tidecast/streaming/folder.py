@@ -25,8 +25,8 @@ def watch_folder(
     """Add each new file to a catalogue with its ``name``, ``status``, ``type`` and ``n_rows``.
 
     Files must appear whole, as by a rename. Spark's stream does not see empty files, or names that
-    start with ``_`` or ``.``; a listing adds those after each batch and when the stream has caught
-    up.
+    start with ``_`` or ``.``; a listing adds those when the stream has caught up, and between
+    batches, the less often the longer it takes.
     """
     table, inbox = StoredTable(spark, path, FILE), CsvFolder(spark, folder, prefixes_of(roots))
 

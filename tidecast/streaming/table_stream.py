@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,8 @@ OFF_HEAP_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     )
 }
+# Reconciling may walk a whole folder, so a running stream gives it this share of its time at most.
+MAX_RECONCILE_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -24,7 +27,8 @@ class TableStream:
 
     Progress is kept in the table's own folder. After a stop, Spark delivers the last batch again;
     ``apply`` labels its change with the batch, so one that had gone through is not applied twice.
-    ``reconcile`` adds what the stream cannot see: after each batch, or once after catching up.
+    ``reconcile`` adds what the stream cannot see: once after catching up, or else after as many
+    batches as ``MAX_RECONCILE_SHARE`` allows.
     """
 
     changes: DataFrame
@@ -35,16 +39,19 @@ class TableStream:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+        reconcile_from = monotonic()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
+            nonlocal reconcile_from
             label = f"batch{batch_id}"
             if self.table.has(label):
                 # The stream's own state has yet to take this batch in.
                 batch.write.format("noop").mode("append").save()
             else:
                 self.apply(batch, label)
-            if not trigger.get("availableNow"):
+            if not trigger.get("availableNow") and (began := monotonic()) >= reconcile_from:
                 self.reconcile()
+                reconcile_from = began + (monotonic() - began) / MAX_RECONCILE_SHARE
 
         writer = (
             self.changes.writeStream.outputMode(self.output_mode)
