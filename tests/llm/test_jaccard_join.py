@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import assert_columns_survive, documents, edited, links_and_components, words
-from tidecast.llm import voronoi
+from tidecast.llm import jaccard_join, voronoi
 from tidecast.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
 from tidecast.llm.links import component_roots
 from tidecast.llm.scratch import Scratch
@@ -118,3 +118,19 @@ def test_components_of_a_long_path(spark):
     with Scratch(spark, "components") as scratch:
         roots = dict(component_roots(edges, scratch, edges_per_task=60).collect())
     assert roots == {**dict.fromkeys(range(1, 100), 0), 501: 500}
+
+
+def test_texts_that_share_rare_shingles_by_chance_enter_no_neighbourhood(spark, monkeypatch):
+    rng, compare, n_members = random.Random(5), jaccard_join.compare_in_tiles, []
+    texts = [words(rng, rng.randrange(300, 340), 25) for _ in range(150)]
+    texts += [text[:-12] for text in texts[:10]]
+
+    def counting(members, *rest):
+        n_members.append(members.count())
+        return compare(members, *rest)
+
+    monkeypatch.setattr(jaccard_join, "compare_in_tiles", counting)
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = jaccard_components(docs, Similarity(3, 0.9)).collect()
+    assert {row.doc_id: row.component_id for row in found} == {n: n % 150 for n in range(160)}
+    assert n_members == [20]
