@@ -22,7 +22,7 @@ from tidecast.models.rules import RuleForecaster, forecast_recursive
 from tidecast.models.trees import Boosting, Forest
 from tidecast.operators.features import COMPACT, SHORT, FeatureSet
 from tidecast.operators.grids import future_dates
-from tidecast.operators.splits import Folds
+from tidecast.operators.splits import Folds, holdout_split
 
 SMALL_BOOSTING = Boosting(n_trees=30, rate=0.3)
 
@@ -241,3 +241,14 @@ def test_the_recurrent_network_learns_the_pattern(two_scales, output):
     )
     assert_continues_the_pattern(forecast, 7)
     assert forecasts_of(forecast, "flat") == [3] * 7
+
+
+@pytest.mark.parametrize("mode", evaluation.MODES)
+def test_models_that_nobody_stores_are_tested_where_they_are_fitted(spark, mode):
+    model = TreeForecaster(COMPACT, (Forest(5),))
+    rows = series(spark, a=weekly(90), b=[*weekly(50, 1), None, *weekly(9)], c=[None] * 40)
+    split = holdout_split(model.prepare(rows, KEY), KEY)
+    in_task = evaluation.evaluate(split, KEY, model, mode).predictions
+    shuffled = evaluation.evaluate(split, KEY, model, mode, lambda models: models).predictions
+    assert rows_of(in_task) == rows_of(shuffled) != []
+    assert "CoGroup" not in in_task._jdf.queryExecution().executedPlan().toString()
