@@ -252,3 +252,12 @@ def test_models_that_nobody_stores_are_tested_where_they_are_fitted(spark, mode)
     shuffled = evaluation.evaluate(split, KEY, model, mode, lambda models: models).predictions
     assert rows_of(in_task) == rows_of(shuffled) != []
     assert "CoGroup" not in in_task._jdf.queryExecution().executedPlan().toString()
+
+
+def test_validation_rows_are_predicted_without_shuffling_a_forest(spark):
+    model, rows = TreeForecaster(COMPACT, (Forest(5),)), series(spark, a=weekly(60), b=weekly(9))
+    split = evaluation.validation_split(rows, KEY, model)
+    models = model.fit(split.where("NOT is_validation"), KEY)
+    found = evaluation.predict_validation(rows, KEY, model)
+    assert rows_of(found) == rows_of(model.predict(models, split.where("is_validation"), KEY)) != []
+    assert "CoGroup" not in found._jdf.queryExecution().executedPlan().toString()
