@@ -117,3 +117,9 @@ def test_lstm_gradient_matches_finite_differences():
 def test_an_untrained_lstm_repeats_the_last_value():
     windows = np.random.default_rng(0).random((3, 30))
     np.testing.assert_array_equal(lstm.predict(lstm.initial_weights(0), windows), windows[:, -1])
+
+
+@pytest.mark.parametrize(("n_rows", "nodes_per_tree"), [(30, 1), (50, 3)])
+def test_a_boosted_model_holds_only_the_nodes_that_a_row_can_reach(n_rows, nodes_per_tree):
+    model = fit(Boosting(20), *noisy_steps(n_rows, 0))
+    assert (len(model.root), len(model.value)) == (20, 20 * nodes_per_tree)

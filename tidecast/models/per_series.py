@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, pairwise
+from itertools import pairwise
 from operator import or_
 from typing import Protocol
 
@@ -36,7 +36,8 @@ MODEL_FIELDS = (
 )
 # A forest has millions of nodes, which Spark would handle one by one in an array column.
 _NODE_TYPES = {"root": "<i4", "feature": "<i2", "value": "<f8", "left": "<i4"}
-_SERIES_AT_ONCE = 8
+# Short series are fitted many at a time. A forest grows with its rows, so those are bounded too.
+_SERIES_AT_ONCE, _ROWS_AT_ONCE = 128, 12_000
 
 
 class Learner(Protocol):
@@ -86,7 +87,7 @@ class TreeForecaster:
         learners, arrow_schema = self.learners, to_arrow_schema(schema)
 
         def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for groups in batched(_whole_groups(batches), _SERIES_AT_ONCE):
+            for groups in _in_batches(_whole_groups(batches)):
                 samples = [(_matrix(group, names), group["y"].to_numpy()) for group in groups]
                 owners = [group.select(keys)[:1].to_pylist()[0] for group in groups]
                 models = map(or_, owners, fit_with_fallback(learners, samples))
@@ -118,7 +119,7 @@ class TreeForecaster:
             def is_testable(group: pa.Table) -> bool:
                 return all(group[flag].to_numpy().any() for flag in ("_trains", "is_test"))
 
-            for groups in batched(filter(is_testable, _whole_groups(batches)), _SERIES_AT_ONCE):
+            for groups in _in_batches(filter(is_testable, _whole_groups(batches))):
                 trains = [group.filter(group["_trains"]) for group in groups]
                 samples = [(_matrix(own, features.names), own["y"].to_numpy()) for own in trains]
                 for group, record in zip(groups, fit_with_fallback(learners, samples)):
@@ -196,6 +197,17 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     yield from unfinished
 
 
+def _in_batches(groups: Iterator[pa.Table]) -> Iterator[list[pa.Table]]:
+    batch: list[pa.Table] = []
+    for group in groups:
+        batch.append(group)
+        if len(batch) == _SERIES_AT_ONCE or sum(map(len, batch)) >= _ROWS_AT_ONCE:
+            yield batch
+            batch = []
+    if batch:
+        yield batch
+
+
 def fit_with_fallback(
     learners: Sequence[Learner], samples: Sequence[Sample], failures: Sequence[str] = ()
 ) -> list[dict]:

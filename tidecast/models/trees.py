@@ -64,32 +64,45 @@ def _centred(y: np.ndarray, n_train: int) -> tuple[float, np.ndarray]:
 class _Fit:
     """One series on its way to a boosted model; only its first ``n_train`` rows are learnt from.
 
-    ``cells`` holds, per feature and row, the row's quantile bin, numbered across all features.
+    ``bins`` holds, per feature and row, the row's quantile bin. Equal quantiles are one edge, so a
+    short series has few bins. A *cell* is a bin numbered across all features.
     """
 
     def __init__(self, x: np.ndarray, y: np.ndarray, n_train: int, depth: int, n_bins: int) -> None:
         x = _coarse(x)
         quantiles = np.sort(x[:n_train], axis=0)[np.arange(1, n_bins) * n_train // n_bins].T
-        bins = [np.searchsorted(edges, x[:, f]) + f * n_bins for f, edges in enumerate(quantiles)]
-        self.cells, self.n_train, self.n_bins = np.array(bins), n_train, n_bins
-        self.edges = np.pad(quantiles, ((0, 0), (0, 1)), constant_values=np.inf).ravel()
+        distinct, self.edges = map(np.unique, quantiles), np.full((len(quantiles), n_bins), np.inf)
+        self.bins, self.n_train, self.n_bins = np.empty(x.T.shape, np.intp), n_train, 1
+        for feature, edges in enumerate(distinct):
+            self.edges[feature, : len(edges)] = edges
+            self.bins[feature] = edges.searchsorted(x[:, feature])
+            self.n_bins = max(self.n_bins, len(edges) + 1)
         self.base, self.residual = _centred(y, n_train)
         self.splits, self.leaves = np.empty((0, 2**depth - 1), np.intp), np.empty((0, 2**depth))
         self.held_out_errors = [np.square(self.residual[n_train:]).sum()]
 
-    def add(self, splits: np.ndarray, leaves: np.ndarray) -> None:
-        """Append complete trees, one per row, with their nodes in level order."""
-        self.splits = np.vstack([self.splits, splits])
+    def add(self, splits: np.ndarray, n_bins: int, leaves: np.ndarray) -> None:
+        """Append complete trees, one per row, that split at cells of ``n_bins`` in level order."""
+        cells = splits // n_bins * self.edges.shape[1] + splits % n_bins
+        self.splits = np.vstack([self.splits, cells])
         self.leaves = np.vstack([self.leaves, leaves])
 
     def model(self, size: int) -> Trees:
-        """Keep the first ``size`` trees."""
+        """Keep the first ``size`` trees, without the nodes that no row can reach."""
         cells, leaves = self.splits[:size], self.leaves[:size]
-        value, of_leaves = np.hstack([self.edges[cells], leaves]), np.zeros(leaves.shape, np.intp)
-        root = np.arange(size) * value.shape[1]
-        left = np.hstack([root[:, None] + 2 * np.arange(cells.shape[1]) + 1, of_leaves])
-        feature = np.hstack([cells // self.n_bins, of_leaves])
-        return Trees(root, feature.ravel(), value.ravel(), left.ravel(), self.base)
+        value, n_splits = np.hstack([self.edges.take(cells), leaves]), cells.shape[1]
+        is_leaf, is_kept = np.ones((2, *value.shape), bool)
+        for node in reversed(range(n_splits)):
+            is_leaf[:, node] = (value[:, node] == np.inf) & is_leaf[:, 2 * node + 1]
+            np.copyto(value[:, node], value[:, 2 * node + 1], where=is_leaf[:, node])
+        for node in range(n_splits):
+            has_children = is_kept[:, node] & ~is_leaf[:, node]
+            is_kept[:, 2 * node + 1] = is_kept[:, 2 * node + 2] = has_children
+        number = is_kept.cumsum().reshape(value.shape) - 1
+        feature, left = np.zeros((2, *value.shape), np.intp)
+        feature[:, :n_splits], left[:, :n_splits] = cells // self.edges.shape[1], number[:, 1::2]
+        left[is_leaf] = 0
+        return Trees(number[:, 0], feature[is_kept], value[is_kept], left[is_kept], self.base)
 
 
 class _Grower:
@@ -97,10 +110,12 @@ class _Grower:
 
     def __init__(self, fits: Sequence[_Fit], min_leaf: int) -> None:
         sizes = [len(fit.residual) for fit in fits]
-        self.cells, self.ends = np.hstack([fit.cells for fit in fits]), np.cumsum(sizes)
+        self.min_leaf, self.n_bins = min_leaf, max(fit.n_bins for fit in fits)
+        bins, self.ends = np.hstack([fit.bins for fit in fits]), np.cumsum(sizes)
+        self.cells = bins + self.n_bins * np.arange(len(bins))[:, None]
         self.root = np.repeat(np.arange(len(sizes)), sizes)
         self.trains = np.concatenate([np.arange(n) < f.n_train for n, f in zip(sizes, fits)]) * 1.0
-        self.min_leaf, self.n_bins = min_leaf, fits[0].n_bins
+        self._index = np.empty_like(self.cells)
 
     def grow(self, target: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return each tree's split cells and leaf means, and the mean that each row ends at."""
@@ -114,7 +129,7 @@ class _Grower:
             # Nodes that are too small to split share histogram 0, which is not searched.
             is_open = np.bincount(node, self.trains, n_trees << level) >= 2 * self.min_leaf
             slot = is_open.cumsum()
-            index = (self.cells + (slot * is_open * width)[node]).ravel()
+            index = np.add(self.cells, (slot * is_open * width)[node], out=self._index).ravel()
             histograms = np.bincount(index, weights, (slot[-1] + 1) * width)
             histograms = histograms.reshape(-1, n_features, self.n_bins)[1:]
             split = np.full(n_trees << level, self.n_bins - 1)
@@ -127,21 +142,23 @@ class _Grower:
         return np.hstack(splits), means.reshape(n_trees, -1), means[node]
 
     def _best_cells(self, histograms: np.ndarray, width: int) -> np.ndarray:
-        gain = histograms.cumsum(axis=2, out=histograms)
-        n_left = np.rint(gain)
-        n_rows = n_left[:, :1, -1:].copy()
-        gain -= n_left * (gain[:, :1, -1:] / n_rows)
+        gain = histograms.cumsum(axis=2, out=histograms).reshape(-1, width)
+        n_left, last = np.rint(gain), slice(self.n_bins - 1, self.n_bins)
+        n_rows = n_left[:, last].copy()
+        spare = n_left * (gain[:, last] / n_rows)
+        gain -= spare
         gain *= gain
-        n_left *= n_rows - n_left
-        n_left[n_left < self.min_leaf * (n_rows - self.min_leaf)] = np.inf
+        n_left *= np.subtract(n_rows, n_left, out=spare)
+        np.copyto(n_left, np.inf, where=n_left < self.min_leaf * (n_rows - self.min_leaf))
         gain /= n_left
         # A last bin sends every row left. It wins where no real split gains anything.
-        gain[:, 0, -1] = 1e-24
-        return gain.reshape(-1, width).argmax(axis=1)
+        gain[:, last] = 1e-24
+        return gain.argmax(axis=1)
 
 
 def _cache_sized(fits: Sequence[_Fit]) -> Iterator[list[_Fit]]:
-    filled = accumulate(fit.cells.size + fit.edges.size for fit in fits)
+    fits = sorted(fits, key=lambda fit: fit.n_bins)
+    filled = accumulate(fit.bins.size + len(fit.bins) * fit.n_bins for fit in fits)
     for _, together in groupby(zip(filled, fits), key=lambda pair: pair[0] // _CELLS_AT_ONCE):
         yield [fit for _, fit in together]
 
@@ -188,7 +205,7 @@ class Boosting:
         rests = np.split(residual, grower.ends[:-1])
         for fit, rest, splits, leaves, errors in zip(fits, rests, *by_fit):
             fit.residual = rest
-            fit.add(splits, leaves)
+            fit.add(splits, grower.n_bins, leaves)
             fit.held_out_errors.extend(errors)
 
     def _best_size(self, fit: _Fit) -> int:
