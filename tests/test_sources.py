@@ -1,5 +1,6 @@
 """Files, versioned outputs and upsert tables."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -172,3 +173,24 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_folders_on_a_mounted_file_system_hold_sparks_bytes_and_no_side_files(spark, tmp_path):
+    texts = ["", None, " padded ", 'a,"b"', "two\nlines", "back\\slash", "#x", "é", "k/.."]
+    moments = [datetime(2024, 3, 10, 2, 30), datetime(2024, 1, 2, 3, 4, 5, 6), None]
+    cells = [(n, at, at and at.date(), at and 1e-9) for n, at in enumerate(moments)]
+    rows = [(text, *own, text) for text in texts for own in cells]
+    table = frame(spark, "k string, n int, ts timestamp_ntz, ds date, x double, z string", rows)
+    files.write_csv(table, f"{tmp_path}/new dir", ["k"], ["n"])
+    options = files._CSV_OPTIONS | files._TIME_FORMATS
+    files.keyed_writer(table, ["k"], ["n"]).options(**options).csv(f"{tmp_path}/spark")
+
+    def contents(name):
+        found = {}
+        for path in sorted(tmp_path.glob(f"{name}/*/*.csv")):
+            header, body = path.read_bytes().split(b"\n", 1)
+            found[path.parent.name, header] = found.get((path.parent.name, header), b"") + body
+        return found
+
+    assert contents("new dir") == contents("spark") != {}
+    assert {path.suffix for path in tmp_path.glob("new dir/*/*")} == {".csv"}

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidecast.functions.columns import named
 from tidecast.functions.text import folder_name
 from tidecast.session import task_count
+from tidecast.sources.file_system import FileSystem
 
 _TIME_FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_OPTIONS = {
@@ -75,7 +84,55 @@ def write_csv(
     rows: DataFrame, path: str, by: Sequence[str] = (), order: Sequence[str] = ()
 ) -> None:
     """Write headed CSV files to a new ``path``, laid out as ``keyed_writer`` describes."""
-    keyed_writer(rows, by, order).options(**_CSV_OPTIONS, **_TIME_FORMATS).csv(path)
+    files = FileSystem(rows.sparkSession, path)
+    if by and order and files.uri(path).startswith("file:") and not files.exists(path):
+        _write_mounted_folders(rows, files.absolute(path), by, order)
+        files.touch(f"{path}/_SUCCESS")
+    else:
+        keyed_writer(rows, by, order).options(**_CSV_OPTIONS, **_TIME_FORMATS).csv(path)
+
+
+def _write_mounted_folders(
+    rows: DataFrame, root: str, by: Sequence[str], order: Sequence[str]
+) -> None:
+    """Have Spark sort and format the lines, and each task put its own into their keys' folders.
+
+    On a local or mounted file system, Hadoop may start a process for each file and folder to set
+    its permissions, and the driver then moves them one by one. That takes far longer than writing.
+    """
+
+    def line(cells: Iterator[Column]) -> Column:
+        text = F.to_csv(F.struct(*cells), {**_CSV_OPTIONS, **_TIME_FORMATS})
+        return F.concat_ws("", text, F.lit("\n"))
+
+    spark = rows.sparkSession
+    header = spark.range(1).select(line(map(F.lit, rows.columns))).first()[0].encode()
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Scalar]]:
+        for batch in batches:
+            folders, lines = pc.run_end_encode(batch["folder"]), batch["line"]
+            grouped = pa.ListArray.from_arrays([0, *folders.run_ends.to_pylist()], lines)
+            texts = pc.binary_join(grouped, pa.scalar("", lines.type))
+            yield from zip(folders.values.to_pylist(), texts)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, n_files = TaskContext.get(), 0
+        for folder, texts in groupby(runs(batches), itemgetter(0)):
+            path = Path(root, folder, f"part-{task.partitionId():05d}-{n_files:07d}.csv")
+            # Readers pass over hidden files, so an attempt that dies leaves nothing half written.
+            draft = path.with_name(f".attempt-{task.taskAttemptId()}")
+            path.parent.mkdir(parents=True, exist_ok=True)
+            with draft.open("wb") as file:
+                file.write(header)
+                file.writelines(text.as_buffer() for _, text in texts)
+            draft.replace(path)
+            n_files += 1
+        yield pa.record_batch({"n_files": [n_files]})
+
+    folder = F.concat_ws("/", *[F.concat(F.lit(f"by_{key}="), folder_name(key)) for key in by])
+    ranges = rows.repartitionByRange(task_count(spark), *by, *order)
+    lines = ranges.sortWithinPartitions(*by, *order).select(folder, line(map(named, rows.columns)))
+    lines.toDF("folder", "line").mapInArrow(write, "n_files long").collect()
 
 
 def write_json(rows: DataFrame, path: str) -> None:
