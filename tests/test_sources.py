@@ -1,5 +1,6 @@
 """Files, versioned outputs and upsert tables."""
 
+import time
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -194,3 +195,18 @@ def test_folders_on_a_mounted_file_system_hold_sparks_bytes_and_no_side_files(sp
 
     assert contents("new dir") == contents("spark") != {}
     assert {path.suffix for path in tmp_path.glob("new dir/*/*")} == {".csv"}
+
+
+def test_materializing_frees_the_shuffle_files_behind_the_rows(spark):
+    manager = spark._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in manager.localDirsString()]
+
+    def shuffle_files():
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    earlier, sizes = shuffle_files(), spark.range(90).groupBy(F.col("id") % 3).count()
+    stored, deadline = session.materialize(sizes), time.monotonic() + 20
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= earlier
+    assert rows_of(stored) == rows_of(sizes) == [(0, 30), (1, 30), (2, 30)]
