@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidecast.models import lstm
+from tidecast.models import lstm, trees
 from tidecast.models.trees import Boosting, Forest
 
 
@@ -123,3 +123,23 @@ def test_an_untrained_lstm_repeats_the_last_value():
 def test_a_boosted_model_holds_only_the_nodes_that_a_row_can_reach(n_rows, nodes_per_tree):
     model = fit(Boosting(20), *noisy_steps(n_rows, 0))
     assert (len(model.root), len(model.value)) == (20, 20 * nodes_per_tree)
+
+
+@pytest.fixture
+def searches(monkeypatch):
+    """The number of nodes and NumPy's buffer size in every search for splits."""
+    seen, search = [], trees._Grower._best_cells
+
+    def watched(grower, histograms, width):
+        seen.append((len(histograms), np.getbufsize()))
+        return search(grower, histograms, width)
+
+    monkeypatch.setattr(trees._Grower, "_best_cells", watched)
+    return seen
+
+
+def test_histograms_are_searched_without_buffering_and_the_setting_is_restored(searches):
+    before = np.getbufsize()
+    fit(Boosting(2), *noisy_steps(600, 0))
+    assert max(size for _, size in searches) < 3 * Boosting().n_bins
+    assert np.getbufsize() == before
