@@ -143,3 +143,9 @@ def test_histograms_are_searched_without_buffering_and_the_setting_is_restored(s
     fit(Boosting(2), *noisy_steps(600, 0))
     assert max(size for _, size in searches) < 3 * Boosting().n_bins
     assert np.getbufsize() == before
+
+
+@pytest.mark.parametrize(("n_rows", "n_levels"), [(30, 0), (50, 1)])
+def test_trees_stop_at_the_first_level_that_cannot_split(searches, n_rows, n_levels):
+    fit(Boosting(20), *noisy_steps(n_rows, 0))
+    assert [n_nodes for n_nodes, _ in searches] == [1] * 20 * n_levels

@@ -131,6 +131,10 @@ class _Grower:
             # Nodes that are too small to split share histogram 0, which is not searched.
             is_open = np.bincount(node, self.trains, n_trees << level) >= 2 * self.min_leaf
             slot = is_open.cumsum()
+            if not slot[-1]:
+                splits.append(np.full((n_trees, 2**depth - 2**level), self.n_bins - 1))
+                node = node << depth - level
+                break
             index = np.add(self.cells, (slot * is_open * width)[node], out=self._index).ravel()
             histograms = np.bincount(index, weights, (slot[-1] + 1) * width)
             histograms = histograms.reshape(-1, n_features, self.n_bins)[1:]
