@@ -149,3 +149,10 @@ def test_histograms_are_searched_without_buffering_and_the_setting_is_restored(s
 def test_trees_stop_at_the_first_level_that_cannot_split(searches, n_rows, n_levels):
     fit(Boosting(20), *noisy_steps(n_rows, 0))
     assert [n_nodes for n_nodes, _ in searches] == [1] * 20 * n_levels
+
+
+def test_validation_rows_stay_out_of_the_histograms(monkeypatch):
+    sizes, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *rest: sizes.append(len(x)) or bincount(x, *rest))
+    fit(Boosting(3, patience=5), *noisy_steps(200, 0))
+    assert max(sizes) == 3 * 160

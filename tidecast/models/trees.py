@@ -117,7 +117,10 @@ class _Grower:
         self.cells = bins + self.n_bins * np.arange(len(bins))[:, None]
         self.root = np.repeat(np.arange(len(sizes)), sizes)
         self.trains = np.concatenate([np.arange(n) < f.n_train for n, f in zip(sizes, fits)]) * 1.0
-        self._index = np.empty_like(self.cells)
+        self._learnt = slice(None) if self.trains.all() else np.flatnonzero(self.trains)
+        self._learnt_cells = np.ascontiguousarray(self.cells[:, self._learnt])
+        self._index = np.empty_like(self._learnt_cells)
+        self._weights = np.empty(self._index.shape)
 
     def grow(self, target: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return each tree's split cells and leaf means, and the mean that each row ends at."""
@@ -126,7 +129,8 @@ class _Grower:
         target = target * self.trains
         # Each row weighs 1 plus a sliver of its target, so one histogram holds counts and sums.
         slivers = target / np.maximum(4 * np.bincount(self.root, np.abs(target)), 1e-300)[self.root]
-        weights, node, splits = np.tile(self.trains + slivers, n_features), self.root, []
+        self._weights[:] = (self.trains + slivers)[self._learnt]
+        weights, node, splits = self._weights.ravel(), self.root, []
         for level in range(depth):
             # Nodes that are too small to split share histogram 0, which is not searched.
             is_open = np.bincount(node, self.trains, n_trees << level) >= 2 * self.min_leaf
@@ -135,7 +139,8 @@ class _Grower:
                 splits.append(np.full((n_trees, 2**depth - 2**level), self.n_bins - 1))
                 node = node << depth - level
                 break
-            index = np.add(self.cells, (slot * is_open * width)[node], out=self._index).ravel()
+            first_cell = (slot * is_open * width)[node[self._learnt]]
+            index = np.add(self._learnt_cells, first_cell, out=self._index).ravel()
             histograms = np.bincount(index, weights, (slot[-1] + 1) * width)
             histograms = histograms.reshape(-1, n_features, self.n_bins)[1:]
             split = np.full(n_trees << level, self.n_bins - 1)
