@@ -156,3 +156,10 @@ def test_validation_rows_stay_out_of_the_histograms(monkeypatch):
     monkeypatch.setattr(np, "bincount", lambda x, *rest: sizes.append(len(x)) or bincount(x, *rest))
     fit(Boosting(3, patience=5), *noisy_steps(200, 0))
     assert max(sizes) == 3 * 160
+
+
+def test_early_stopping_grows_no_tree_beyond_its_patience(searches):
+    x, y = noisy_steps(200, 3)
+    y += np.random.default_rng(0).normal(0, 2, 200)
+    model = fit(Boosting(500, 0.5, patience=3, depth=1), x, y)
+    assert len(searches) == len(model.root) + 3

@@ -198,10 +198,11 @@ class Boosting:
         """Fit one model per sample."""
         share = 1 if self.patience is None else self.training_share
         fits = [_Fit(x, y, int(share * len(y)), self.depth, self.n_bins) for x, y in samples]
-        for grown in range(0, self.n_trees, _TREES_BETWEEN_CHECKS):
-            growing = [fit for fit in fits if self._can_improve(fit)]
+        growing = fits
+        while growing := [fit for fit in growing if self._n_wanted(fit) > 0]:
             for together in _cache_sized(growing):
-                self._extend(together, min(_TREES_BETWEEN_CHECKS, self.n_trees - grown))
+                n_left = self.n_trees - max(len(fit.leaves) for fit in together)
+                self._extend(together, min(max(map(self._n_wanted, together)), n_left))
         return [fit.model(self._best_size(fit)) for fit in fits]
 
     def _extend(self, fits: Sequence[_Fit], n_trees: int) -> None:
@@ -230,10 +231,12 @@ class Boosting:
                 best = size
         return best
 
-    def _can_improve(self, fit: _Fit) -> bool:
-        n_idle = len(fit.leaves) - self._best_size(fit)
-        has_stalled = self.patience is not None and n_idle >= self.patience
-        return fit.residual[: fit.n_train].any() and not has_stalled
+    def _n_wanted(self, fit: _Fit) -> int:
+        """How many trees to add before the next check: none past the end of the patience."""
+        if not fit.residual[: fit.n_train].any():
+            return 0
+        end = self.n_trees if self.patience is None else self._best_size(fit) + self.patience
+        return min(min(end, self.n_trees) - len(fit.leaves), _TREES_BETWEEN_CHECKS)
 
 
 @dataclass(frozen=True)
