@@ -5,8 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidecast.models import lstm, trees
+from tidecast.models import lstm, per_series, trees
 from tidecast.models.trees import Boosting, Forest
+from tidecast.operators.features import FeatureSet
 
 
 def noisy_steps(n_rows, seed):
@@ -163,3 +164,18 @@ def test_early_stopping_grows_no_tree_beyond_its_patience(searches):
     y += np.random.default_rng(0).normal(0, 2, 200)
     model = fit(Boosting(500, 0.5, patience=3, depth=1), x, y)
     assert len(searches) == len(model.root) + 3
+
+
+@pytest.mark.parametrize("offset", [0, 1])
+def test_series_forecast_together_get_the_very_values_that_each_gets_alone(offset):
+    features, draw = FeatureSet((1,), (14,), (9,)), np.random.default_rng(0)
+    learners = [Boosting(150), Boosting(0), Forest(7), Boosting(9)]
+    models = [fit(learner, *noisy_steps(90, seed)) for seed, learner in enumerate(learners)]
+    known = [draw.uniform(-1, 1, n_days) for n_days in (40, 15, 3, 0)]
+    paths = per_series.recursive_paths(models, features, offset, known, 12)
+    for model, values, path in zip(models, known, paths):
+        values = np.append(values, np.full(15, np.nan))
+        for _ in range(12):
+            row = per_series._next_features(values[None, offset:], features)
+            values = np.append(model.predict(np.nan_to_num(row)), values)
+        np.testing.assert_array_equal(path, values[11::-1])

@@ -14,12 +14,13 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidecast.models.base import feature_row_offset, keyed_schema
-from tidecast.models.trees import Boosting, Forest, Sample, Trees
+from tidecast.models.trees import Boosting, Ensembles, Forest, Sample, Trees
 from tidecast.operators.features import (
     FeatureSet,
     build_features,
@@ -38,6 +39,8 @@ MODEL_FIELDS = (
 _NODE_TYPES = {"root": "<i4", "feature": "<i2", "value": "<f8", "left": "<i4"}
 # Short series are fitted many at a time. A forest grows with its rows, so those are bounded too.
 _SERIES_AT_ONCE, _ROWS_AT_ONCE = 128, 12_000
+# Series are also forecast many at a time, while their models have about this many nodes in all.
+_NODES_AT_ONCE = 200_000
 
 
 class Learner(Protocol):
@@ -141,9 +144,16 @@ class TreeForecaster:
         """Forecast recursively. Of the history, only the rows that the features reach are sent."""
         offset = feature_row_offset(self.feature_row)
         recent = recent_values(history, keys, self.features.depth + offset)
+        days = F.collect_list(F.struct(*future.drop(*keys).columns)).alias("_days")
+        asked = future.groupBy(*keys).agg(days, F.max("step").alias("_horizon"))
+        fitted = models.where(F.isnotnull("model_name")).select(*keys, *Trees._fields)
         # Spark cannot tell how large model rows are, and might otherwise broadcast them.
-        starts = models.join(recent.hint("shuffle_hash"), list(keys))
-        return _apply(starts, future, keys, partial(_recurse, self.features, offset))
+        starts = fitted.join(asked.join(recent, list(keys)).hint("shuffle_hash"), list(keys))
+        kept = [*keys, "_days"]
+        schema = keyed_schema(starts, kept, "_path array<double>")
+        paths = starts.mapInArrow(partial(_recurse, self.features, offset, kept), schema)
+        forecast = F.get("_path", (F.col("step") - 1).cast("int")).alias("forecast")
+        return paths.select(*keys, "_path", F.inline("_days")).select(*future.columns, forecast)
 
 
 def _apply(
@@ -245,24 +255,44 @@ def _one_step(names: Sequence[str], model: pa.Table, rows: pa.Table) -> np.ndarr
     return trees_of(model.to_pylist()[0]).predict(_zeroed(_matrix(rows, names)))
 
 
-def _recurse(features: FeatureSet, offset: int, model: pa.Table, future: pa.Table) -> np.ndarray:
-    [record], steps = model.to_pylist(), future["step"].to_numpy()
-    known = np.array(record["recent"], float)
-    return recursive_path(trees_of(record), features, offset, known, steps.max())[steps - 1]
+def _recurse(
+    features: FeatureSet, offset: int, kept: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        n_nodes = pc.binary_length(batch["value"]).to_numpy().cumsum() // 8
+        starts = np.flatnonzero(np.diff(n_nodes // _NODES_AT_ONCE, prepend=-1))
+        for rows in (batch[start:end] for start, end in pairwise([*starts, len(batch)])):
+            models = list(map(trees_of, rows.select(Trees._fields).to_pylist()))
+            known = [np.array(values, float) for values in rows["recent"].to_pylist()]
+            horizon = pc.max(rows["_horizon"]).as_py()
+            paths = recursive_paths(models, features, offset, known, horizon)
+            yield rows.select(kept).append_column("_path", pa.array(paths.tolist()))
 
 
 def recursive_path(
     trees: Trees, features: FeatureSet, offset: int, known: np.ndarray, horizon: int
 ) -> np.ndarray:
     """Forecast the days after ``known``, given newest first, feeding each forecast back in."""
+    return recursive_paths([trees], features, offset, [known], horizon)[0]
+
+
+def recursive_paths(
+    models: Sequence[Trees],
+    features: FeatureSet,
+    offset: int,
+    known: Sequence[np.ndarray],
+    horizon: int,
+) -> np.ndarray:
+    """Give each model its ``recursive_path``; every step advances all of them at once."""
     # Newest first: the forecasts to come, the known values, then NaN for rows that never existed.
-    reach = features.depth + offset
-    path, known = np.full(horizon + reach, np.nan), known[:reach]
-    path[horizon : horizon + len(known)] = known
+    reach, ensembles = features.depth + offset, Ensembles(models)
+    paths = np.full((len(models), horizon + reach), np.nan)
+    for path, values in zip(paths, known):
+        path[horizon : horizon + len(values)] = values[:reach]
     for at in reversed(range(horizon)):
-        row = _next_features(path[None, at + 1 + offset :], features)
-        path[at] = trees.predict(_zeroed(row))[0]
-    return path[horizon - 1 :: -1]
+        rows = _next_features(paths[:, at + 1 + offset :], features)
+        paths[:, at] = ensembles.predict(_zeroed(rows))
+    return paths[:, horizon - 1 :: -1]
 
 
 def _next_features(earlier: np.ndarray, features: FeatureSet) -> np.ndarray:

@@ -56,6 +56,34 @@ class Trees(NamedTuple):
         return (self.base + self.value[node].sum(axis=1)).clip(self.low, self.high)
 
 
+class Ensembles:
+    """Many models in shared arrays, so that one pass predicts a row for each of them."""
+
+    def __init__(self, models: Sequence[Trees]) -> None:
+        # Node 0 is a leaf of no value. Each model's sum starts from it, as in ``Trees.predict``.
+        firsts = list(accumulate((len(model.left) for model in models), initial=1))
+        roots = [np.append(0, model.root + first) for model, first in zip(models, firsts)]
+        lefts = [(model.left + first) * (model.left > 0) for model, first in zip(models, firsts)]
+        self._root, self._left = np.concatenate(roots), np.concatenate([[0], *lefts])
+        self._value = np.concatenate([[0.0], *(model.value for model in models)])
+        self._feature = np.concatenate([[0], *(model.feature for model in models)])
+        self._starts = np.flatnonzero(self._root == 0)
+        self._owner = np.cumsum(self._root == 0) - 1
+        self._base, self._low, self._high = np.array([(m.base, m.low, m.high) for m in models]).T
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """Predict each row of a feature matrix by the model with its number."""
+        x, node = _coarse(x), self._root.copy()
+        walking = np.flatnonzero(self._left[node])
+        while len(walking):
+            at = node[walking]
+            goes_right = x[self._owner[walking], self._feature[at]] > self._value[at]
+            node[walking] = children = self._left[at] + goes_right
+            walking = walking[self._left[children] > 0]
+        sums = np.add.reduceat(self._value[node], self._starts)
+        return (self._base + sums).clip(self._low, self._high)
+
+
 def _centred(y: np.ndarray, n_train: int) -> tuple[float, np.ndarray]:
     """Return the mean of the training targets, exact for a constant, and all targets less it."""
     shifted = _coarse(y) - _coarse(y[0])
