@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import file_lines, frame, partitions_read, rows_of
 from tidecast import session
+from tidecast.functions.text import folder_name, folder_name_of, key_text
 from tidecast.operators.prices import DEFAULT_DATES, load_prices
 from tidecast.sources import files
 from tidecast.sources.datasets import Datasets
@@ -210,3 +211,10 @@ def test_materializing_frees_the_shuffle_files_behind_the_rows(spark):
         time.sleep(0.1)
     assert shuffle_files() <= earlier
     assert rows_of(stored) == rows_of(sizes) == [(0, 30), (1, 30), (2, 30)]
+
+
+def test_a_task_names_a_folder_as_spark_does(spark):
+    keys = ["", None, "plain-1.csv", "a/b c", "é🌊", "x" * 80, "x" * 81, "two\nlines\n"]
+    table = frame(spark, "k string", zip(keys))
+    named = table.select(key_text("k"), F.xxhash64(key_text("k")), folder_name("k")).collect()
+    assert [folder_name_of(text, hashed) for text, hashed, _ in named] == [row[2] for row in named]

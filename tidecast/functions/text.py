@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import as_column
 
 _FOLDER_NAME_LENGTH = 80
+_UNSAFE_IN_NAMES = r"[^A-Za-z0-9._-]"
 
 
 def terms(text: Column | str) -> Column:
@@ -22,12 +25,23 @@ def secondary_symbol(ticker: Column | str) -> Column:
     return F.when(is_plain, F.concat(F.lower(ticker), F.lit(".us"))).otherwise(ticker)
 
 
+def key_text(key: Column | str) -> Column:
+    """Spell a key of any type; null is empty."""
+    return F.coalesce(as_column(key).cast("string"), F.lit(""))
+
+
 def folder_name(key: Column | str) -> Column:
     """Turn any key into a short ASCII name that every file system accepts.
 
     A key that has to be altered gets a hash suffix, so that unlike keys keep unlike names.
     """
-    text = F.coalesce(as_column(key).cast("string"), F.lit(""))
-    safe = F.right(F.regexp_replace(text, r"[^A-Za-z0-9._-]", "_"), F.lit(_FOLDER_NAME_LENGTH))
+    text = key_text(key)
+    safe = F.right(F.regexp_replace(text, _UNSAFE_IN_NAMES, "_"), F.lit(_FOLDER_NAME_LENGTH))
     hashed = F.concat_ws("-", safe, F.hex(F.xxhash64(text)))
     return F.when((safe == text) & (text != ""), text).otherwise(hashed)
+
+
+def folder_name_of(text: str, hashed: int) -> str:
+    """Return the ``folder_name`` of one key, from its ``key_text`` and the ``xxhash64`` of that."""
+    safe = re.sub(_UNSAFE_IN_NAMES, "_", text)[-_FOLDER_NAME_LENGTH:]
+    return text if safe == text != "" else f"{safe}-{hashed % 2**64:X}"

@@ -7,6 +7,7 @@ from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidecast.functions.columns import named
-from tidecast.functions.text import folder_name
+from tidecast.functions.text import folder_name, folder_name_of, key_text
 from tidecast.session import task_count
 from tidecast.sources.file_system import FileSystem
 
@@ -99,6 +100,7 @@ def _write_mounted_folders(
 
     On a local or mounted file system, Hadoop may start a process for each file and folder to set
     its permissions, and the driver then moves them one by one. That takes far longer than writing.
+    A folder is named once for each run of its lines, not for every line.
     """
 
     def line(cells: Iterator[Column]) -> Column:
@@ -108,12 +110,20 @@ def _write_mounted_folders(
     spark = rows.sparkSession
     header = spark.range(1).select(line(map(F.lit, rows.columns))).first()[0].encode()
 
+    def folder_of(keys: dict[str, dict]) -> str:
+        return "/".join(
+            f"by_{name}=" + folder_name_of(key["text"].decode(errors="replace"), key["hash"])
+            for name, key in keys.items()
+        )
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Scalar]]:
         for batch in batches:
-            folders, lines = pc.run_end_encode(batch["folder"]), batch["line"]
-            grouped = pa.ListArray.from_arrays([0, *folders.run_ends.to_pylist()], lines)
+            keys, lines = batch["keys"], batch["line"]
+            changes = [pc.run_end_encode(key.field("text")).run_ends for key in keys.flatten()]
+            bounds = np.unique(np.concatenate([[0], *changes])).tolist()
+            grouped = pa.ListArray.from_arrays(bounds, lines)
             texts = pc.binary_join(grouped, pa.scalar("", lines.type))
-            yield from zip(folders.values.to_pylist(), texts)
+            yield from zip(map(folder_of, keys.take(bounds[:-1]).to_pylist()), texts)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, n_files = TaskContext.get(), 0
@@ -129,10 +139,14 @@ def _write_mounted_folders(
             n_files += 1
         yield pa.record_batch({"n_files": [n_files]})
 
-    folder = F.concat_ws("/", *[F.concat(F.lit(f"by_{key}="), folder_name(key)) for key in by])
+    def described(key: str) -> Column:
+        text = key_text(key)
+        return F.struct(text.cast("binary").alias("text"), F.xxhash64(text).alias("hash"))
+
+    keys = F.struct(*[described(key).alias(key) for key in by])
     ranges = rows.repartitionByRange(task_count(spark), *by, *order)
-    lines = ranges.sortWithinPartitions(*by, *order).select(folder, line(map(named, rows.columns)))
-    lines.toDF("folder", "line").mapInArrow(write, "n_files long").collect()
+    lines = ranges.sortWithinPartitions(*by, *order).select(keys, line(map(named, rows.columns)))
+    lines.toDF("keys", "line").mapInArrow(write, "n_files long").collect()
 
 
 def write_json(rows: DataFrame, path: str) -> None:
