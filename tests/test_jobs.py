@@ -257,3 +257,13 @@ def test_inputs_without_the_needed_columns_or_rows_are_rejected(spark, output):
         recommendations.summarize_items(frame(spark, "seq long, item_id long", []), output)
     with pytest.raises(ValueError, match="no bars"):
         exports.export_bars(frame(spark, "price_bars", []), output)
+
+
+def test_a_large_backtest_fits_all_folds_in_a_bounded_number_of_waves(spark, output, monkeypatch):
+    monkeypatch.setattr(backtests, "FOLDS_PER_CORE_AND_WAVE", 1)
+    monkeypatch.setattr(backtests, "MAX_WAVES", 2)
+    table = series(spark, **{f"s{seed}": weekly(50, seed) for seed in range(12)})
+    settings = {"folds": Folds(40, 5, 10), "model": TreeForecaster(COMPACT, [Boosting(2)])}
+    results = backtests.resumable_backtest(table, KEY, output, **settings)
+    assert results.where(F.isnotnull("mae")).count() == 12
+    assert len(list(Path(output.folder("folds")).glob("*/*change*"))) == 2
