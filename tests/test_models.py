@@ -261,3 +261,16 @@ def test_validation_rows_are_predicted_without_shuffling_a_forest(spark):
     found = evaluation.predict_validation(rows, KEY, model)
     assert rows_of(found) == rows_of(model.predict(models, split.where("is_validation"), KEY)) != []
     assert "CoGroup" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_folds_of_a_task_are_fitted_together(spark):
+    class BatchSize:
+        name = "batch_size"
+
+        def fit(self, samples):
+            return [trees._replace(base=float(len(samples))) for trees in Boosting(0).fit(samples)]
+
+    table, model = series(spark, a=[0] * 40), TreeForecaster(COMPACT, [BatchSize()])
+    scores = rows_of(backtest_trees(table, KEY, model, Folds(5, 5, 5)), "fold_end", "mae")
+    assert scores[0] == (5, None) and len(scores) == 7
+    assert all(mae >= 2 for _, mae in scores[1:])

@@ -179,3 +179,24 @@ def test_series_forecast_together_get_the_very_values_that_each_gets_alone(offse
             row = per_series._next_features(values[None, offset:], features)
             values = np.append(model.predict(np.nan_to_num(row)), values)
         np.testing.assert_array_equal(path, values[11::-1])
+
+
+def test_below_the_root_only_the_smaller_child_of_a_split_is_counted(monkeypatch):
+    sizes, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *rest: sizes.append(len(x)) or bincount(x, *rest))
+    fit(Boosting(4), *noisy_steps(2000, 0))
+    assert sizes.count(3 * 2000) == 4
+
+
+@pytest.mark.parametrize("learner", [Boosting(40), Boosting(40, 1.0, 5, min_leaf=1, n_bins=13)])
+def test_tied_splits_fall_as_if_every_node_were_counted_from_its_rows(monkeypatch, learner):
+    walk = np.random.default_rng(0).normal(size=700).cumsum().round()
+    x = np.column_stack([walk[:-1], -walk[:-1], walk[:-1] // 2, np.arange(699) % 7])
+    samples = [(x[:n_rows], walk[1 : n_rows + 1]) for n_rows in (5, 45, 130, 699)]
+    models, search = learner.fit(samples), trees._Grower._best_cells
+
+    def never_sure(grower, histograms, width):
+        return *search(grower, histograms, width)[:2], np.ones(len(histograms), bool)
+
+    monkeypatch.setattr(trees._Grower, "_best_cells", never_sure)
+    np.testing.assert_equal(list(map(tuple, models)), list(map(tuple, learner.fit(samples))))
