@@ -11,6 +11,7 @@ from tests.builders import KEY, frame, rows_of
 from tidecast.jobs import yearly
 from tidecast.operators import ordering, yoy
 from tidecast.operators.year_edits import apply_edits
+from tidecast.session import task_count
 
 YEARLY = "series_id string, year int, value double, count bigint"
 
@@ -146,3 +147,22 @@ def test_a_longer_log_removes_stored_rows(spark, output):
     yearly.replay_edits(entries, frame(spark, "year_edits", []), KEY, output)
     stored = yearly.replay_edits(entries, frame(spark, "year_edits", log), KEY, output)
     assert rows_of(stored) == [("a", 2020, 5.0, 1, None, None, False)]
+
+
+def shared_export(output):
+    """Return the lines of an export whose series share a few files, in the files' order."""
+    parts = sorted(Path(output.path("yoy")).rglob("*.csv"))
+    assert len(parts) <= task_count(output.spark)
+    files = [list(csv.reader(part.read_text().splitlines())) for part in parts]
+    assert {tuple(lines[0]) for lines in files} == {("series_id", *yearly.EXPORT_HEADER)}
+    return [line for lines in files for line in lines[1:]]
+
+
+def test_very_many_corrected_series_share_sorted_files(spark, output):
+    names = [f"s{number:04d}" for number in range(1_001)]
+    entries = [(at, name, 2019, 100.0, 1) for at, name in enumerate(names)]
+    edits = [(at, name, "save", 2020, None, 1334.5, 2, None, None) for at, name in enumerate(names)]
+    tables = frame(spark, "yearly_entries", entries), frame(spark, "year_edits", edits)
+    yearly.replay_edits(*tables, KEY, output)
+    years = [["2019", "100.0", "1", "-", "-"], ["2020", "1334.5", "2", "1,234.5", "1234.50%"]]
+    assert shared_export(output) == [[name, *year] for name in names for year in years]

@@ -21,13 +21,22 @@ from tidecast.sources.yearly import read_yearly
 
 # The header of an exported comparison, after the columns that name its series.
 EXPORT_HEADER = ("Year", "Value", "Count", "Diff", "Pct")
+# A series has only a few years, so making its folder costs far more than writing its lines.
+MAX_SERIES_FOLDERS = 1_000
 
 
 def export_comparison(comparison: DataFrame, keys: Sequence[str], output: Output) -> DataFrame:
-    """Write a comparison, formatted for reading, as the CSV ``yoy``; return it unformatted."""
+    """Write a comparison, formatted for reading, as the CSV ``yoy``; return it unformatted.
+
+    Up to ``MAX_SERIES_FOLDERS`` series get a folder each. More of them share files, sorted by
+    series and year, with the same header and lines.
+    """
     comparison = materialize(comparison)
     formatted = yoy.format_yoy(comparison, keys).toDF(*keys, *EXPORT_HEADER)
-    output.csv("yoy", formatted, keys, ["Year"])
+    if comparison.select(*keys).distinct().count() <= MAX_SERIES_FOLDERS:
+        output.csv("yoy", formatted, keys, ["Year"])
+    else:
+        output.csv("yoy", formatted, order=[*keys, "Year"])
     return comparison
 
 
