@@ -200,3 +200,15 @@ def test_tied_splits_fall_as_if_every_node_were_counted_from_its_rows(monkeypatc
 
     monkeypatch.setattr(trees._Grower, "_best_cells", never_sure)
     np.testing.assert_equal(list(map(tuple, models)), list(map(tuple, learner.fit(samples))))
+
+
+def test_ten_series_of_eight_years_grow_their_trees_together_but_not_their_forests(searches):
+    samples = [noisy_steps(3000, seed) for seed in range(10)]
+
+    def batches(learner):
+        return list(per_series.in_batches(iter(samples), [learner], lambda own: len(own[1])))
+
+    assert list(map(len, batches(Forest()))) == [4, 4, 2]
+    for batch in batches(Boosting()):
+        Boosting(2, depth=1).fit(batch)
+    assert [n_nodes for n_nodes, _ in searches] == [10, 10]
