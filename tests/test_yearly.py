@@ -166,3 +166,12 @@ def test_very_many_corrected_series_share_sorted_files(spark, output):
     yearly.replay_edits(*tables, KEY, output)
     years = [["2019", "100.0", "1", "-", "-"], ["2020", "1334.5", "2", "1,234.5", "1234.50%"]]
     assert shared_export(output) == [[name, *year] for name in names for year in years]
+
+
+def test_very_many_imported_series_share_sorted_files(spark, output):
+    names = [f"s{number:04d}" for number in range(1_001)]
+    lines = [(upload, 1, name, "2019,100,1") for upload, name in enumerate(names)]
+    years = yoy.YearRange(2019, 2020)
+    yearly.import_yearly(frame(spark, "yearly_lines", lines), KEY, output, years=years)
+    expected = [["2019", "100.0", "1", "-", "-"], ["2020", "", "0", "-", "-"]]
+    assert shared_export(output) == [[name, *year] for name in names for year in expected]
