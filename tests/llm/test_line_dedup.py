@@ -1,14 +1,17 @@
 """Line dedup against a comparison of every line with all earlier ones."""
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_columns_survive, documents, edited, words
 from tidecast.llm import line_dedup
 from tidecast.llm.line_dedup import remove_similar_lines
+from tidecast.llm.scratch import Scratch
 
 
 def dedup_by_comparing(texts, threshold):
@@ -64,3 +67,17 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
+
+
+def test_the_rarity_of_every_bucket_is_gathered_from_an_eighth_as_many_rows(spark, monkeypatch):
+    sizes, gather = [], line_dedup.bucket_table
+    monkeypatch.setattr(line_dedup, "bucket_table", lambda of, n: sizes.append(n) or gather(of, n))
+    text = " ".join(f"w{number}" for number in range(1, 80) for _ in range(number))
+    texts = documents(spark, [(1, text)]).withColumn("key", F.lit(b"a"))
+    with Scratch(spark, "rarity") as scratch:
+        table, n_buckets = line_dedup._rarity_table(texts, scratch)
+        levels = table.first().table
+    hashes = texts.select(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
+    counts = Counter(hashed % n_buckets for hashed in hashes.first()[0])
+    assert levels == [math.ceil(2 * math.log2(counts[at] or 1)) for at in range(n_buckets)]
+    assert sizes == [n_buckets // 8]
