@@ -81,3 +81,29 @@ def test_the_rarity_of_every_bucket_is_gathered_from_an_eighth_as_many_rows(spar
     counts = Counter(hashed % n_buckets for hashed in hashes.first()[0])
     assert levels == [math.ceil(2 * math.log2(counts[at] or 1)) for at in range(n_buckets)]
     assert sizes == [n_buckets // 8]
+
+
+def test_one_pass_over_the_texts_serves_both_the_counts_and_the_sets(spark):
+    docs = documents(spark, [(1, "a b c d e\nx"), (2, "a b c d\ny")]).select("doc_id", "text")
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    cleaned = remove_similar_lines(docs.mapInArrow(counted, docs.schema))
+    # The other pass fetches the lines that have candidates.
+    assert n_read.value == 2 * docs.count()
+    assert [row.text for row in cleaned.orderBy("doc_id").collect()] == ["a b c d e\nx", "y"]
+
+
+def test_postings_far_from_every_holder_of_their_token_are_not_joined(spark):
+    schema = "set_id long, token long, size long, bits long"
+    holders = spark.createDataFrame([(1, 7, 10, 0b001111), (2, 7, 9, 0b010111)], schema)
+    near = [(3, 7, 8, 0b011111), (4, 7, 8, 0b000001), (5, 7, 8, 0b100011)]
+    far = [(6, 7, 8, 0b100001), (7, 7, 7, 0b000001), (8, 9, 8, 0b001111)]
+    postings = spark.createDataFrame(near + far, schema)
+    with Scratch(spark, "reach") as scratch:
+        kept = line_dedup._within_reach(postings, holders, Fraction(4, 5), scratch).collect()
+    assert sorted(map(tuple, kept)) == near
